@@ -73,6 +73,10 @@ class Catalog:
         """Whether a mixed row names one of the tables."""
         return F.col("table_name").isin(*self.keys)
 
+    def is_parent_table(self) -> Column:
+        """Whether a mixed row belongs to a table that some foreign key points to."""
+        return F.col("table_name").isin([fk.parent for fk in self.foreign_keys])
+
     def has_null_key(self) -> Column:
         """Whether part of a mixed row's primary key is null."""
         return any_of(
@@ -88,17 +92,20 @@ class Catalog:
         )
         return F.struct("table_name", *own)
 
-    def references(self, rows: DataFrame) -> DataFrame:
-        """Repeat each mixed row for each of its non-null foreign keys.
+    def references(self, rows: DataFrame, only: Iterable[ForeignKey] | None = None) -> DataFrame:
+        """Repeat each mixed row for each of its non-null foreign keys, or ``only`` for some.
 
         Adds ``constraint_name`` and ``parent``, the ``row_id`` that is referred to.
         """
-        by_table = [
-            (F.col("table_name") == table, F.array(*map(self._reference, self.parents_of(table))))
-            for table in self.keys
-            if self.parents_of(table)
-        ]
-        return rows.select("*", F.inline(first_match(*by_table))).where(F.isnotnull("parent"))
+        keys = self.foreign_keys if only is None else only
+        held = _per_table((fk.table, self._reference(fk)) for fk in keys)
+        return rows.select("*", F.inline(held)).where(F.isnotnull("parent"))
+
+    def referrers(self, rows: DataFrame, only: Iterable[ForeignKey] | None = None) -> DataFrame:
+        """Repeat each mixed row for each key that points to its table, as ``constraint_name``."""
+        keys = self.foreign_keys if only is None else only
+        names = _per_table((fk.parent, F.lit(fk.name)) for fk in keys)
+        return rows.withColumn("constraint_name", F.explode(names))
 
     def _reference(self, fk: ForeignKey) -> Column:
         ids = (fk.column if name == fk.parent_column else F.lit(None) for name in self.key_columns)
@@ -114,3 +121,11 @@ class Catalog:
         for name, tables in self.key_columns.items():
             row_id.add(name, self.schemas[tables[0]][name].dataType)
         return row_id
+
+
+def _per_table(values: Iterable[tuple[str, Column]]) -> Column:
+    """The array of the values that are paired with a mixed row's table."""
+    arrays: dict[str, list[Column]] = {}
+    for table, value in values:
+        arrays.setdefault(table, []).append(value)
+    return first_match(*((F.col("table_name") == name, F.array(*own)) for name, own in arrays.items()))

@@ -12,7 +12,7 @@ from tableguard.operators.catalog import Catalog
 from tableguard.operators.constraints import Tables, group_sizes
 from tableguard.operators.joins import lookup, stack
 from tableguard.operators.merging import DELETED, latest
-from tableguard.operators.running import last_value, running
+from tableguard.operators.running import running
 
 
 def check_changes(catalog: Catalog, tables: Tables, changes: DataFrame) -> DataFrame:
@@ -113,8 +113,8 @@ def broken_in_transactions(
         inclusive=True,
         written=(F.sum, F.col("written")),
         released=(F.sum, F.col("released")),
-        present=last_value("present", "_step", where=F.isnotnull("present")),
-    ).withColumn("present", F.col("present.value"))
+        present=(F.max, F.col("present")),
+    )
 
     last_steps = changes.groupBy(transaction).agg(F.max(statement).alias("_last"))
     return (
@@ -138,8 +138,8 @@ def _stored_ids(catalog: Catalog, tables: Tables) -> DataFrame:
 
 
 def _stored_parents(catalog: Catalog, tables: Tables) -> DataFrame:
-    is_parent = F.col("row_id.table_name").isin([fk.parent for fk in catalog.foreign_keys])
-    return _stored_ids(catalog, tables).where(is_parent).withColumnRenamed("row_id", "parent")
+    parents = catalog.stack(tables).where(catalog.is_parent_table())
+    return parents.select(catalog.row_id().alias("parent"), F.lit(True).alias("stored"))
 
 
 def _stored_children(catalog: Catalog, tables: Tables) -> DataFrame:
@@ -173,19 +173,13 @@ def _events(
     )
     replaced = lookup(first_writes.select(scope, "_step", "row_id"), stored, "row_id", "inner")
 
-    pointing_here = [
-        (F.col("table_name") == table, F.lit([fk.name for fk in catalog.children_of(table)]))
-        for table in catalog.keys
-        if catalog.children_of(table)
-    ]
-    parents = writes.select(
-        "*", F.col("row_id").alias("parent"), F.explode(first_match(*pointing_here)).alias(place[1])
-    )
+    parents = catalog.referrers(writes).withColumn("parent", F.col("row_id"))
+    present = (~F.col(DELETED)).alias("value")
     return stack(
         [
             new_children.select(*place, F.lit(1).alias("written")),
             catalog.references(replaced).select(*place, F.lit(1).alias("released")),
-            parents.select(*place, (~F.col(DELETED)).alias("present")),
+            parents.select(*place, F.struct("_step", present).alias("present")),
         ]
     )
 
@@ -201,7 +195,7 @@ def _net_per_parent(events: DataFrame, scope: str) -> DataFrame:
 def _broken(catalog: Catalog, tables: Tables, balance: DataFrame) -> DataFrame:
     """Keep the balances whose parent is absent while rows still refer to it."""
     absent = lookup(balance, _stored_parents(catalog, tables), "parent").where(
-        ~is_true(F.coalesce("present", "stored"))
+        ~is_true(F.coalesce("present.value", "stored"))
     )
     reason = first_match(
         (F.col("written") > 0, reasons.MISSING_PARENT),

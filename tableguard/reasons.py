@@ -24,4 +24,7 @@ CAPACITY_BELOW_LOAD = "CAPACITY_BELOW_LOAD"
 LEAD_QUOTA = "LEAD_QUOTA"
 DEPARTMENT_QUOTA = "DEPARTMENT_QUOTA"
 HEAD_OUTEARNED = "HEAD_OUTEARNED"
+
+# Requests that cannot be understood
 UNKNOWN_PROCEDURE = "UNKNOWN_PROCEDURE"
+UNKNOWN_CHANGE = "UNKNOWN_CHANGE"

@@ -12,6 +12,7 @@ from tableguard.functions import concat_message
 # What each reason means. When several apply to a transaction, the first here is reported.
 EXPLANATIONS = {
     reasons.UNKNOWN_PROCEDURE: "there is no such procedure",
+    reasons.UNKNOWN_CHANGE: "there is no such table or operation",
     reasons.NOT_FOUND: "the row to change does not exist",
     reasons.NUMBER_TOO_WIDE: "a number has more digits than its column allows",
     reasons.STRING_TOO_LONG: "a name is longer than its column allows",
@@ -100,6 +101,11 @@ def translate(calls: DataFrame) -> DataFrame:
     )
 
 
+def guard_code(reason: Column) -> Column:
+    """The code that a guard raises for a reason; null for reasons that come from no guard."""
+    return _mapping(GUARD_CODES)[reason]
+
+
 def precedence(reason: Column) -> Column:
     """A number that is lower for the reason that is reported first; null for no reason."""
     return F.array_position(F.lit(list(EXPLANATIONS)), reason)

@@ -76,11 +76,12 @@ def heads_outearned_by_leads(
     """The heads who earn no more than some other lead, anywhere in the company."""
     best_leads = top_two(matching(employee, project, AS_LEAD), [], "salary")
     best_leads = best_leads.select(F.struct("top", "runner_up")).scalar()
+    own_salary = F.when(F.col("leads"), F.col("salary"))
     return (
-        matching(employee, department, AS_HEAD)
-        .select("emp_id", "salary", best_leads.alias("leads"))
-        .select("emp_id", "salary", "leads.*")
-        .select("emp_id", "salary", top_without(F.col("salary")).alias("top_lead_salary"))
+        flag_matching(matching(employee, department, AS_HEAD), project, AS_LEAD, "leads")
+        .withColumn("best_leads", best_leads)
+        .select("*", "best_leads.*")
+        .select("emp_id", "salary", top_without(own_salary).alias("top_lead_salary"))
         .where("salary <= top_lead_salary")
     )
 
