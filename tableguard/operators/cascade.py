@@ -61,12 +61,12 @@ def judge_deletes(
 def delete_cascading(
     catalog: Catalog, tables: Tables, table: str, keys: DataFrame
 ) -> dict[str, DataFrame]:
-    """The table without the given keys, and each table it cascades to without their children."""
-    remaining = {table: not_matching(tables[table], keys, catalog.keys[table])}
+    """The table without the distinct ``keys``, and each table it cascades to without their children."""
+    remaining = {table: not_matching(tables[table], keys, catalog.keys[table], unique=True)}
     for fk in catalog.children_of(table):
         if fk.cascades:
             children = remaining[fk.table] if fk.table in remaining else tables[fk.table]
-            remaining[fk.table] = not_matching(children, keys, fk.on)
+            remaining[fk.table] = not_matching(children, keys, fk.on, unique=True)
     return remaining
 
 

@@ -1,10 +1,12 @@
 """Joins that stay spread over the cluster when one key carries a large share of the rows."""
 
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # One column name, several, or a mapping from the left side's names to the right side's.
 JoinKey = str | Sequence[str] | Mapping[str, str]
@@ -17,30 +19,43 @@ def lookup(
 
     Adaptive execution splits a hot key over many tasks only if the join owns both of its shuffles.
     It gives up when a side is already partitioned by the key, as a fresh aggregate is, or when the
-    next step wants to reuse that partitioning. Packing the key into a struct rules both out. Spark
-    still broadcasts ``table`` whenever it measures it to be small.
+    next step wants to reuse that partitioning. Joining on a scrambled form of the key, different
+    for each table, rules both out. Spark still broadcasts ``table`` if it measures it to be small.
     """
     pairs = _key_pairs(on)
-    if not nulls_match:
-        table = table.dropna(subset=list(pairs.values()))
-    packed = F.struct(*(F.col(right).alias(left) for left, right in pairs.items()))
-    table = table.withColumn("_lookup_key", packed).drop(*pairs.values())
-    return rows.join(table, F.struct(*pairs) == F.col("_lookup_key"), how).drop("_lookup_key")
+    aliases = {right: f"_key_{number}" for number, right in enumerate(pairs.values())}
+    sides = [(F.col(left), F.col(aliases[right])) for left, right in pairs.items()]
 
+    salt = F.lit(zlib.crc32(repr((how, table.columns)).encode()))
+    key_type = table.schema[next(iter(aliases))].dataType
+    if isinstance(key_type, IntegralType):
+        sides[0] = tuple(key.bitwiseXOR(salt) for key in sides[0])
+    else:
+        alike = (key.try_cast(key_type.simpleString()) for key in sides[0])
+        sides.insert(0, tuple(F.xxhash64(key, salt) for key in alike))
 
-def matching(rows: DataFrame, other: DataFrame, on: JoinKey) -> DataFrame:
-    """The rows whose key occurs in ``other``: SQL's ``IN`` and ``EXISTS``."""
-    return lookup(rows, _distinct_keys(other, on), on, "left_semi")
+    equal = [left.eqNullSafe(right) if nulls_match else left == right for left, right in sides]
+    return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def not_matching(rows: DataFrame, other: DataFrame, on: JoinKey) -> DataFrame:
+def matching(rows: DataFrame, other: DataFrame, on: JoinKey, unique: bool = False) -> DataFrame:
+    """The rows whose key occurs in ``other``: SQL's ``IN`` and ``EXISTS``.
+
+    Here and below, ``unique`` promises that no key repeats in ``other``, which saves a shuffle.
+    """
+    return lookup(rows, _keys(other, on, unique), on, "left_semi")
+
+
+def not_matching(rows: DataFrame, other: DataFrame, on: JoinKey, unique: bool = False) -> DataFrame:
     """The rows whose key is null or absent from ``other``: SQL's ``NOT EXISTS``."""
-    return lookup(rows, _distinct_keys(other, on), on, "left_anti")
+    return lookup(rows, _keys(other, on, unique), on, "left_anti")
 
 
-def flag_matching(rows: DataFrame, other: DataFrame, on: JoinKey, name: str) -> DataFrame:
+def flag_matching(
+    rows: DataFrame, other: DataFrame, on: JoinKey, name: str, unique: bool = False
+) -> DataFrame:
     """Add the column ``name``, never null: whether the row's key occurs in ``other``."""
-    keys = _distinct_keys(other, on).withColumn(name, F.lit(True))
+    keys = _keys(other, on, unique).withColumn(name, F.lit(True))
     return lookup(rows, keys, on).withColumn(name, F.isnotnull(name))
 
 
@@ -89,5 +104,6 @@ def _key_pairs(on: JoinKey) -> dict[str, str]:
     return {name: name for name in ([on] if isinstance(on, str) else on)}
 
 
-def _distinct_keys(table: DataFrame, on: JoinKey) -> DataFrame:
-    return table.select(*_key_pairs(on).values()).distinct()
+def _keys(table: DataFrame, on: JoinKey, unique: bool) -> DataFrame:
+    keys = table.select(*_key_pairs(on).values())
+    return keys if unique else keys.distinct()

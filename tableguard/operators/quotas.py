@@ -38,7 +38,7 @@ def admit_in_order(
         earliest = pending.groupBy(key).agg(F.min(order).alias(order))
         winners = materialize(placed.join(earliest, order, "left_semi").select(order, key, owner))
         admitted.append(winners)
-        pending = with_room(not_matching(pending, winners, key), winners)
+        pending = with_room(not_matching(pending, winners, key, unique=True), winners)
         pending, waiting = materialize_and_count(pending)
     return stack(admitted)
 
@@ -96,7 +96,7 @@ def _free_places(
     """One row for each free place of each receiver, with the fewer than ``limit`` items it has."""
     full = group_sizes(links, [owner], "_size").where(F.col("_size") >= limit)
     open_owners = receivers.select(owner).join(full, owner, "left_anti")
-    held = matching(links, open_owners, owner)
+    held = matching(links, open_owners, owner, unique=True)
     return (
         stack([open_owners, held])
         .groupBy(F.col(owner).alias("target"))

@@ -36,31 +36,32 @@ def running(
     if block_bits is None:
         block_bits = settings.block_bits(rows.sparkSession)
     *coarse, position = (F.col(term) if isinstance(term, str) else term for term in order)
+    block_terms = [*coarse, F.shiftright(position.cast("bigint"), block_bits)]
+    block = {f"_block_{number}": term for number, term in enumerate(block_terms)}
+    inputs = {name: value for name, (_, value) in aggregates.items()}
+    # Sorting is much faster when it starts with a number that tells most groups apart.
     rows = rows.withColumns(
-        {
-            "_block": F.struct(*coarse, F.shiftright(position.cast("bigint"), block_bits)),
-            "_position": position,
-            **{name: value for name, (_, value) in aggregates.items()},
-        }
+        {"_group": F.xxhash64(F.lit(0), *group), **block, "_position": position, **inputs}
     )
+    group = ["_group", *group]
     totals = {name: aggregate(name) for name, (aggregate, _) in aggregates.items()}
 
-    across = Window.partitionBy(*group).orderBy("_block")
+    across = Window.partitionBy(*group).orderBy(*block)
     across = across.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        rows.groupBy(*group, "_block")
+        rows.groupBy(*group, *block)
         .agg(*(total.alias(name) for name, total in totals.items()))
         .withColumns({name: total.over(across) for name, total in totals.items()})
         .dropna(how="all", subset=list(totals))
     )
 
-    within = Window.partitionBy(*group, "_block").orderBy(F.asc_nulls_first("_position"), *ties)
+    within = Window.partitionBy(*group, *block).orderBy(F.asc_nulls_first("_position"), *ties)
     within = within.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     return (
         rows.unionByName(carried, allowMissingColumns=True)
         .withColumns({name: total.over(within) for name, total in totals.items()})
         .where(F.isnotnull("_position"))
-        .drop("_block", "_position")
+        .drop("_group", *block, "_position")
     )
 
 

@@ -35,7 +35,8 @@ def purge_ordinary_assignments(
     tables = open_source(spark, source)
     assignment = tables["work_assignment"]
     roles = pay.with_role(tables["employee"], tables["department"], tables["project"])
-    remaining = not_matching(assignment, roles.where("staff_role = 'staff'"), "emp_id")
+    ordinary = roles.where("staff_role = 'staff'")
+    remaining = not_matching(assignment, ordinary, "emp_id", unique=True)
     return _publish_assignments(open_dest(spark, source, dest), assignment, remaining)
 
 
@@ -79,7 +80,7 @@ def sweep_orphans(spark: SparkSession, source: str, dest: str | None = None) ->
     def summary(fk: ForeignKey) -> DataFrame:
         projects = tables[fk.table].groupBy(fk.column).count()
         rows, found = F.col("count"), F.col("found")
-        return flag_matching(projects, tables["project"], fk.on, "found").agg(
+        return flag_matching(projects, tables["project"], fk.on, "found", unique=True).agg(
             F.lit(fk.table).alias("table_name"),
             F.zeroifnull(F.sum(rows)).alias("rows_before"),
             F.zeroifnull(F.sum(F.when(~found, rows))).alias("rows_deleted"),
@@ -87,7 +88,7 @@ def sweep_orphans(spark: SparkSession, source: str, dest: str | None = None) ->
             F.count_if(~found).alias("missing_projects"),
         )
 
-    swept = {fk.table: matching(tables[fk.table], tables["project"], fk.on) for fk in keys}
+    swept = {fk.table: matching(tables[fk.table], tables["project"], fk.on, unique=True) for fk in keys}
     store = open_dest(spark, source, dest)
     return store.publish(**swept, sweep_report=stack(map(summary, keys)))["sweep_report"]
 
@@ -129,7 +130,7 @@ def _delete_parents(
         written = version.replace_all(cascade.delete_cascading(CATALOG, tables, table, deleted))
 
         def none_left(fk: ForeignKey) -> CustomRule:
-            return CustomRule(fk.name, fk.table, lambda new: matching(new[fk.table], deleted, fk.on))
+            return CustomRule(fk.name, fk.table, lambda new: matching(new[fk.table], deleted, fk.on, unique=True))
 
         require(written, [none_left(fk) for fk in CATALOG.children_of(table) if fk.cascades])
     return verdicts

@@ -28,11 +28,11 @@ def insert_rows(spark: SparkSession, source: str, dest: str | None = None) -> Da
     """
     tables = open_source(spark, source)
     employee = tables["employee"]
-    newcomers = not_matching(tables["src_employee"], employee, "emp_id")
+    newcomers = not_matching(tables["src_employee"], employee, "emp_id", unique=True)
     store = open_dest(spark, source, dest).publish(employee=employee)
     with store.new_version() as version:
         version.append("employee", statements.conform(newcomers, employee, newcomers.columns))
-    result = flag_matching(store["employee"], employee, "emp_id", "stored")
+    result = flag_matching(store["employee"], employee, "emp_id", "stored", unique=True)
     return result.select(*EMPLOYEE.names, (~F.col("stored")).alias("appended"))
 
 
@@ -70,7 +70,7 @@ def update_by_key(spark: SparkSession, source: str, dest: str | None = None) ->
     updated = statements.update_by_key(assignment, merging.latest(updates, key, "change_id"), key)
     open_dest(spark, source, dest).publish(
         work_assignment=updated.drop("change_id"),
-        unmatched_updates=not_matching(updates, assignment, key).distinct(),
+        unmatched_updates=not_matching(updates, assignment, key, unique=True).distinct(),
     )
     return updated
 

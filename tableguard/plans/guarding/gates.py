@@ -65,7 +65,7 @@ def commit_or_rollback(spark: SparkSession, source: str, dest: str | None = None
 
     with open_dest(spark, source, dest).new_version() as version:
         failures = version.replace("transaction_failures", failures).result()
-        version.replace("committed_changes", not_matching(log, failures, "txn_id").distinct())
+        version.replace("committed_changes", not_matching(log, failures, "txn_id", unique=True).distinct())
         version.replace("transaction_quarantine", lookup(log, failures, "txn_id", "inner").distinct())
 
     verdicts = log.select("txn_id").distinct().join(failures, "txn_id", "left")

@@ -25,8 +25,8 @@ from tableguard.staffing.model import MAX_PROJECTS
 
 def judge_new_projects(tables: Tables, inserts: DataFrame, limit: int = MAX_PROJECTS) -> DataFrame:
     """Judge project inserts. A refused one leaves its id free for a later insert."""
-    rows = flag_matching(inserts, tables["project"], "proj_id", "stored")
-    rows = flag_matching(rows, tables["employee"], {"lead_id": "emp_id"}, "lead_found")
+    rows = flag_matching(inserts, tables["project"], "proj_id", "stored", unique=True)
+    rows = flag_matching(rows, tables["employee"], {"lead_id": "emp_id"}, "lead_found", unique=True)
     fault = first_match(
         (F.isnull("proj_id"), NULL_KEY),
         (F.col("stored"), DUPLICATE_KEY),
@@ -51,7 +51,7 @@ def judge_links(tables: Tables, changes: DataFrame, limit: int = MAX_PROJECTS) -
     departments = tables["department"].select("dept_id", F.lit(True).alias("dept_found"))
     departments = departments.join(group_sizes(links, ["dept_id"], "links"), "dept_id", "full")
     rows = flag_matching(lookup(changes, departments, "dept_id"), links, pair, "linked")
-    rows = flag_matching(rows, tables["project"], "proj_id", "project_found").select(
+    rows = flag_matching(rows, tables["project"], "proj_id", "project_found", unique=True).select(
         *changes.columns,
         "linked",
         any_null(pair).alias("null_key"),

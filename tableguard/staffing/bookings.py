@@ -32,7 +32,8 @@ def judge_bookings(tables: Tables, calls: DataFrame, hires: DataFrame | None = N
 
     ``hires`` are accepted ``create_employee`` calls; each employee exists from their ``seq`` on.
     """
-    return _judge(tables, flag_matching(calls, tables["project"], "proj_id", "project_found"), hires)
+    calls = flag_matching(calls, tables["project"], "proj_id", "project_found", unique=True)
+    return _judge(tables, calls, hires)
 
 
 def judge_hour_changes(tables: Tables, calls: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def _requests(tables: Tables, calls: DataFrame) -> DataFrame:
     person = F.when(is_call(_MOVE), F.col("head_id")).otherwise(F.col("emp_id"))
     rows = lookup(calls.withColumn("emp_id", person), stored, "emp_id")
     rows = flag_matching(rows, tables["department"], AS_HEAD, "named_head")
-    rows = flag_matching(rows, tables["department"], "dept_id", "dept_stored")
+    rows = flag_matching(rows, tables["department"], "dept_id", "dept_stored", unique=True)
     fault = first_match(
         (is_call(_HIRE), F.coalesce(bad_hire(), F.when(F.col("emp_stored"), DUPLICATE_KEY))),
         (is_call(_PAY), bad_salary()),

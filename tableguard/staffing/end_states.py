@@ -59,7 +59,7 @@ def statement_violations(tables: Tables, writes: DataFrame) -> DataFrame:
         errors.raising(salaries.where("salary < old_row.salary"), reasons.SALARY_DECREASE),
         errors.raising(weeks.where("weekly_hours > old_row.weekly_hours"), reasons.HOURS_INCREASE),
         errors.raising(_removed_role_holders(drafts), reasons.STILL_REFERENCED),
-        matching(load_checks, _overloaded(drafts, load_checks), ["stmt_id", "emp_id"]),
+        load_checks.distinct().join(_overloaded(drafts, load_checks), ["stmt_id", "emp_id"]),
         over_quota(projects, projects.writes.where(gives_value("lead_id")), LEAD_QUOTA, "count"),
         over_quota(links, links.written, DEPARTMENT_QUOTA, "count"),
         errors.raising(_with_outearned_head(drafts, salaries), reasons.HEAD_OUTEARNED),
@@ -137,7 +137,7 @@ def _role_counts(table: Draft, role: str, employees: DataFrame) -> DataFrame:
 def _removed_role_holders(drafts: Drafts) -> DataFrame:
     """The stored employees that a scope removes although they still head or lead."""
     employees = drafts["employee"]
-    removed = matching(employees.writes.where(DELETED), employees.stored, "emp_id")
+    removed = matching(employees.writes.where(DELETED), employees.stored, "emp_id", unique=True)
     heads = _role_counts(drafts["department"], "head_id", removed)
     return heads.union(_role_counts(drafts["project"], "lead_id", removed)).where("roles > 0")
 

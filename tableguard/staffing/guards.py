@@ -77,7 +77,7 @@ def overbooking_updates(tables: Tables, log: DataFrame) -> DataFrame:
     """Each statement and employee who is overloaded after updates of their stored assignments."""
     stored = tables["work_assignment"]
     edits = log.where(is_op("update") & (F.col("table_name") == "work_assignment"))
-    edits = matching(edits, stored, CATALOG.keys["work_assignment"])
+    edits = matching(edits, stored, CATALOG.keys["work_assignment"], unique=True)
     assignments = draft(tables, edits, "work_assignment", "stmt_id")
     totals = assignments.totals(assignments.written, "emp_id", F.col("hours"), "total_hours")
     overbooked = (

@@ -51,7 +51,7 @@ def screen_keys(tables: Tables, calls: DataFrame) -> DataFrame:
         (inserts & CATALOG.has_null_key(), reasons.NULL_KEY),
         (inserts & F.col("stored"), reasons.DUPLICATE_KEY),
     )
-    return flag_matching(aimed, stored, "row_id", "stored").withColumn("reason", reason)
+    return flag_matching(aimed, stored, "row_id", "stored", unique=True).withColumn("reason", reason)
 
 
 def bad_hire() -> Column:
@@ -84,7 +84,7 @@ def judge_hires(tables: Tables, calls: DataFrame) -> DataFrame:
     pay = _pay_by_department(flag_matching(tables["employee"], tables["department"], AS_HEAD, "heads"))
     departments = tables["department"].select("dept_id", F.lit(True).alias("dept_stored"))
     rows = lookup(calls, departments.join(pay, "dept_id", "left"), "dept_id")
-    rows = flag_matching(rows, tables["employee"], "emp_id", "emp_stored").withColumns(
+    rows = flag_matching(rows, tables["employee"], "emp_id", "emp_stored", unique=True).withColumns(
         {
             "own_fault": F.coalesce(bad_hire(), F.when(F.col("emp_stored"), reasons.DUPLICATE_KEY)),
             "dept_fault": first_match(
@@ -103,8 +103,8 @@ def judge_hires(tables: Tables, calls: DataFrame) -> DataFrame:
 
 def judge_new_departments(tables: Tables, calls: DataFrame) -> DataFrame:
     """Judge ``add_department``: for each new id, the first call with an existing head wins."""
-    rows = flag_matching(calls, tables["department"], "dept_id", "dept_stored")
-    rows = flag_matching(rows, tables["employee"], {"head_id": "emp_id"}, "head_found")
+    rows = flag_matching(calls, tables["department"], "dept_id", "dept_stored", unique=True)
+    rows = flag_matching(rows, tables["employee"], {"head_id": "emp_id"}, "head_found", unique=True)
     reason = first_match(
         (F.isnull("dept_id"), reasons.NULL_KEY),
         (F.expr("dept_stored OR first_seq < seq"), reasons.DUPLICATE_KEY),
@@ -157,7 +157,7 @@ def judge_salaries(tables: Tables, calls: DataFrame) -> DataFrame:
     members = flag_matching(tables["employee"], tables["department"], AS_HEAD, "heads")
     pay = _pay_by_department(members).withColumnRenamed("dept_id", "home_id")
     rows = materialize(lookup(_with_stored_pay(calls, members), pay, "home_id"))
-    rows = lookup(rows, materialize(_rulers(rows)), "home_id")
+    rows = lookup(rows, _rulers(rows), "home_id")
 
     salary, usable = F.col("salary"), F.isnull("fault")
     from_start = F.expr("paid_heads = 1 AND (staff_pay IS NULL OR staff_pay < head_pay)")

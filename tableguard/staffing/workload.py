@@ -29,7 +29,8 @@ def over_capacity(employee: DataFrame, assignment: DataFrame) -> DataFrame:
 
 def trim_hours(employee: DataFrame, assignment: DataFrame, step: int = 1) -> DataFrame:
     """The assignments after each of an overloaded employee has lost ``step``, even below zero."""
-    flagged = flag_matching(assignment, over_capacity(employee, assignment), "emp_id", "overloaded")
+    overloaded = over_capacity(employee, assignment)
+    flagged = flag_matching(assignment, overloaded, "emp_id", "overloaded", unique=True)
     hours = F.col("hours") - F.when(F.col("overloaded"), step).otherwise(0)
     return flagged.withColumn("hours", hours).drop("overloaded")
 
