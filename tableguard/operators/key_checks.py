@@ -7,44 +7,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableguard import reasons
-from tableguard.functions import first_match, is_true
+from tableguard.functions import first_match
 from tableguard.operators.catalog import Catalog
 from tableguard.operators.constraints import Tables, group_sizes
-from tableguard.operators.joins import lookup, stack
-from tableguard.operators.merging import DELETED, latest
-from tableguard.operators.running import running
+from tableguard.operators.joins import flag_matching, lookup, matching, stack
+from tableguard.sources.scratch import materialize
 
 
 def check_changes(catalog: Catalog, tables: Tables, changes: DataFrame) -> DataFrame:
     """Judge each change alone: ``change_id``, ``table_name``, ``op`` and the ``reason`` against."""
-    stored = catalog.stack(tables)
-    row_id, parent = catalog.row_id().alias("row_id"), F.col("parent").alias("row_id")
-    facts = (
-        stack(
-            [
-                stored.select(row_id, F.lit(True).alias("stored")),
-                catalog.references(stored).select(parent, F.lit(False).alias("stored")),
-            ]
-        )
-        .groupBy("row_id")
-        .agg(F.bool_or("stored").alias("stored"), F.bool_or(~F.col("stored")).alias("referenced"))
-    )
-
     change = ["change_id", "table_name", "op"]
     inserts, deletes = F.col("op") == "insert", F.col("op") == "delete"
     changes = changes.where(catalog.is_known_table())
-    own_rows = changes.select(*change, row_id, catalog.has_null_key().alias("null_key"))
-    parent_rows = catalog.references(changes.where(~deletes)).select(*change, parent)
 
-    own, found = F.isnotnull("null_key"), is_true(F.col("stored"))
+    own_rows = changes.select(
+        *change, catalog.row_id().alias("row_id"), catalog.has_null_key().alias("null_key")
+    )
+    children = children_of_deleted(catalog, tables, changes.where(deletes))
+    own_rows = flag_matching(own_rows, children, {"row_id": "parent"}, "referenced")
+    parents = catalog.references(changes.where(~deletes)).selectExpr(*change, "parent AS row_id")
+
+    own, stored = F.isnotnull("null_key"), F.col("stored")
     reason = first_match(
-        (~inserts & ~F.bool_or(own & found), reasons.NOT_FOUND),
+        (~inserts & ~F.bool_or(own & stored), reasons.NOT_FOUND),
         (inserts & F.bool_or("null_key"), reasons.NULL_KEY),
-        (inserts & F.bool_or(own & found), reasons.DUPLICATE_KEY),
-        (F.bool_or(~own & ~found), reasons.MISSING_PARENT),
-        (deletes & F.bool_or(own & F.col("referenced")), reasons.STILL_REFERENCED),
+        (inserts & F.bool_or(own & stored), reasons.DUPLICATE_KEY),
+        (F.bool_or(~own & ~stored), reasons.MISSING_PARENT),
+        (deletes & F.bool_or("referenced"), reasons.STILL_REFERENCED),
     )
-    answers = lookup(stack([own_rows, parent_rows]), facts, "row_id")
+    answers = _flag_stored(catalog, tables, stack([own_rows, parents]))
     return answers.groupBy(*change).agg(reason.alias("reason"))
 
 
@@ -57,9 +48,9 @@ def affected_rows(catalog: Catalog, tables: Tables, changes: DataFrame, scope: s
         .groupBy(scope, "row_id", "adds")
         .count()
     )
-    affected = F.when(F.col("adds"), F.col("count")).when(F.col("stored"), 1).otherwise(0)
+    affected = F.when(F.col("adds"), F.col("count")).otherwise(F.col("stored").cast("int"))
     return (
-        lookup(targets, _stored_ids(catalog, tables), "row_id")
+        _flag_stored(catalog, tables, targets)
         .groupBy(scope)
         .agg(F.sum("count").alias("change_count"), F.sum(affected).alias("rows_affected"))
     )
@@ -67,146 +58,32 @@ def affected_rows(catalog: Catalog, tables: Tables, changes: DataFrame, scope: s
 
 def restricted_deletes(catalog: Catalog, tables: Tables, changes: DataFrame) -> DataFrame:
     """Each stored ``parent`` that a change deletes, with its ``child_rows`` per constraint."""
-    requested = changes.where(F.col("op") == "delete").select(catalog.row_id().alias("parent"))
-    doomed = requested.distinct().join(_stored_parents(catalog, tables), "parent", "left_semi")
-    return _stored_children(catalog, tables).join(doomed, "parent", "left_semi")
+    children = children_of_deleted(catalog, tables, changes.where("op = 'delete'"))
+    return group_sizes(children, ["parent", "constraint_name"], "child_rows")
 
 
-def broken_at_end(catalog: Catalog, tables: Tables, changes: DataFrame, scope: str) -> DataFrame:
-    """The foreign keys that each scope, applied alone, leaves broken through its own doing.
+def children_of_deleted(catalog: Catalog, tables: Tables, deletes: DataFrame) -> DataFrame:
+    """Each stored ``row_id`` that refers, by ``constraint_name``, to a deleted stored ``parent``.
 
-    The ``reason`` is ``MISSING_PARENT`` if it wrote a row without a parent, or else
-    ``STILL_REFERENCED`` if it removed a stored parent. There is a row for each such ``parent``.
+    The deleted parents are written out first. Spark then knows their size and, if they are few,
+    filters the large child tables without shuffling them.
     """
-    writes = _row_writes(catalog, changes.withColumn("_step", F.lit(0)), scope)
-    balance = _net_per_parent(_events(catalog, tables, writes, writes, scope), scope)
-    return _broken(catalog, tables, balance).drop("_step")
-
-
-def broken_in_transactions(
-    catalog: Catalog, tables: Tables, changes: DataFrame, transaction: str, statement: str
-) -> DataFrame:
-    """Run each transaction alone and find the first statement after which each key is broken.
-
-    Deferred keys are only looked at after the last statement. What a transaction does to each
-    parent is kept as running counts, so no intermediate table is ever built.
-    """
-    writes = _row_writes(catalog, changes.withColumn("_step", F.col(statement)), transaction)
-    first_writes = writes.groupBy(transaction, "row_id").agg(F.min("_step").alias("_step"))
-    backwards = [F.bitwise_not("_step")]
-    rewritten = running(writes, [transaction, "row_id"], backwards, _next=(F.min, F.col("_step")))
-    withdrawn = catalog.references(rewritten.dropna(subset=["_next"])).select(
-        transaction,
-        "constraint_name",
-        "parent",
-        F.col("_next").alias("_step"),
-        F.lit(-1).alias("written"),
-    )
-
-    deferred = F.col("constraint_name").isin([fk.name for fk in catalog.foreign_keys if fk.deferred])
-    events = stack([_events(catalog, tables, writes, first_writes, transaction), withdrawn])
-    events = events.withColumn("_step", F.when(deferred, 0).otherwise(F.col("_step")))
-    balance = running(
-        _net_per_parent(events, transaction),
-        [transaction, "constraint_name", "parent"],
-        ["_step"],
-        inclusive=True,
-        written=(F.sum, F.col("written")),
-        released=(F.sum, F.col("released")),
-        present=(F.max, F.col("present")),
-    )
-
-    last_steps = changes.groupBy(transaction).agg(F.max(statement).alias("_last"))
-    return (
-        _broken(catalog, tables, balance)
-        .groupBy(transaction, "constraint_name")
-        .agg(F.min("_step").alias("_step"))
-        .join(last_steps, transaction)
-        .select(
-            transaction,
-            "constraint_name",
-            deferred.alias("is_deferred"),
-            F.when(deferred, F.col("_last")).otherwise(F.col("_step")).alias(statement),
-        )
-    )
-
-
-def _stored_ids(catalog: Catalog, tables: Tables) -> DataFrame:
-    return catalog.stack(tables).select(
-        catalog.row_id().alias("row_id"), F.lit(True).alias("stored")
-    )
 
+    def stored_and_deleted(table: str) -> DataFrame:
+        own, key = deletes.where(F.col("table_name") == table), catalog.keys[table]
+        return matching(tables[table].select(*key), own, key)
 
-def _stored_parents(catalog: Catalog, tables: Tables) -> DataFrame:
-    parents = catalog.stack(tables).where(catalog.is_parent_table())
-    return parents.select(catalog.row_id().alias("parent"), F.lit(True).alias("stored"))
+    parents = {name: stored_and_deleted(name) for name in catalog.keys if catalog.children_of(name)}
+    deleted = materialize(catalog.stack(parents, only=parents))
 
+    children = []
+    for fk in catalog.foreign_keys:
+        own = deleted.where(F.col("table_name") == fk.parent)
+        rows = matching(tables[fk.table], own, fk.on, unique=True)
+        children.append(catalog.references(rows.withColumn("table_name", F.lit(fk.table)), [fk]))
+    return stack(children).select(catalog.row_id().alias("row_id"), "constraint_name", "parent")
 
-def _stored_children(catalog: Catalog, tables: Tables) -> DataFrame:
-    references = catalog.references(catalog.stack(tables))
-    return group_sizes(references, ["constraint_name", "parent"], "child_rows")
 
-
-def _row_writes(catalog: Catalog, changes: DataFrame, scope: str) -> DataFrame:
-    """The deciding change of each row in each step of each scope."""
-    effective = changes.where(catalog.is_known_table() & ~catalog.has_null_key()).select(
-        scope,
-        "_step",
-        "table_name",
-        catalog.row_id().alias("row_id"),
-        "change_id",
-        (F.col("op") == "delete").alias(DELETED),
-        *catalog.id_columns,
-    )
-    return latest(effective, [scope, "_step", "table_name", "row_id"], "change_id")
-
-
-def _events(
-    catalog: Catalog, tables: Tables, writes: DataFrame, first_writes: DataFrame, scope: str
-) -> DataFrame:
-    """What writes do to parents: add a child, release a stored child, or come and go themselves."""
-    place = [scope, "constraint_name", "parent", "_step"]
-    new_children = catalog.references(writes.where(~F.col(DELETED)))
-
-    stored = catalog.stack(tables).select(
-        catalog.row_id().alias("row_id"), "table_name", *catalog.id_columns
-    )
-    replaced = lookup(first_writes.select(scope, "_step", "row_id"), stored, "row_id", "inner")
-
-    parents = catalog.referrers(writes).withColumn("parent", F.col("row_id"))
-    present = (~F.col(DELETED)).alias("value")
-    return stack(
-        [
-            new_children.select(*place, F.lit(1).alias("written")),
-            catalog.references(replaced).select(*place, F.lit(1).alias("released")),
-            parents.select(*place, F.struct("_step", present).alias("present")),
-        ]
-    )
-
-
-def _net_per_parent(events: DataFrame, scope: str) -> DataFrame:
-    return events.groupBy(scope, "constraint_name", "parent", "_step").agg(
-        F.sum("written").alias("written"),
-        F.sum("released").alias("released"),
-        F.max("present").alias("present"),
-    )
-
-
-def _broken(catalog: Catalog, tables: Tables, balance: DataFrame) -> DataFrame:
-    """Keep the balances whose parent is absent while rows still refer to it."""
-    absent = lookup(balance, _stored_parents(catalog, tables), "parent").where(
-        ~is_true(F.coalesce("present.value", "stored"))
-    )
-    reason = first_match(
-        (F.col("written") > 0, reasons.MISSING_PARENT),
-        (
-            F.col("stored") & (F.col("child_rows") > F.zeroifnull("released")),
-            reasons.STILL_REFERENCED,
-        ),
-    )
-    return (
-        lookup(absent, _stored_children(catalog, tables), ["constraint_name", "parent"])
-        .withColumn("reason", reason)
-        .dropna(subset=["reason"])
-        .drop("written", "released", "present", "stored", "child_rows")
-    )
+def _flag_stored(catalog: Catalog, tables: Tables, rows: DataFrame) -> DataFrame:
+    stored = catalog.stack(tables).select(catalog.row_id().alias("row_id"))
+    return flag_matching(rows, stored, "row_id", "stored", unique=True)

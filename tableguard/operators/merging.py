@@ -31,8 +31,8 @@ def latest(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
 def net_writes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The change that decides each non-null key, with ``deleted`` telling if it removes the row."""
-    deciding = latest(changes.dropna(subset=list(key)), key, "change_id")
-    return deciding.withColumn(DELETED, F.col("op") == "delete")
+    keyed = changes.dropna(subset=list(key)).withColumn(DELETED, F.col("op") == "delete")
+    return latest(keyed, key, "change_id")
 
 
 def upsert(table: DataFrame, writes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard.operators.constraints import Rule, group_sizes, validate
-from tableguard.operators.joins import lookup, not_matching
+from tableguard.operators.joins import lookup, matching, not_matching
 from tableguard.operators.merging import net_writes, upsert
 from tableguard.plans.guarding.triggers import append_alerts
 from tableguard.plans.stores import open_dest, open_source
-from tableguard.sources.scratch import materialize
 from tableguard.staffing import end_states
 from tableguard.staffing.logs import changes_to
 from tableguard.staffing.model import (
@@ -33,7 +32,7 @@ def enforce_change_rules(spark: SparkSession, source: str, dest: str | None = No
     """
     tables, store = open_source(spark, source), open_dest(spark, source, dest)
     log = tables["row_change"]
-    writes = materialize(end_states.deciding_changes(log, "stmt_id"))
+    writes = end_states.deciding_changes(log, "stmt_id")
     violations = end_states.statement_violations(tables, writes)
 
     with store.new_version() as version:
@@ -41,13 +40,14 @@ def enforce_change_rules(spark: SparkSession, source: str, dest: str | None = No
         # A statement has at most one violation for each guard.
         listed = F.sort_array(F.collect_list(F.struct("reason", "code"))).alias("violations")
         refused = violations.groupBy("stmt_id").agg(listed)
-        version.replace("statement_quarantine", lookup(log.distinct(), refused, "stmt_id", "inner"))
+        version.replace("statement_quarantine", lookup(log, refused, "stmt_id", "inner").distinct())
         version.replace("accepted_changes", not_matching(log, violations, "stmt_id").distinct())
 
         accepted = not_matching(writes, violations, "stmt_id")
         version.replace("cascaded_deletes", end_states.cascaded_deletes(tables, accepted))
-        high_salary = end_states.gives_value("salary") & (F.col("salary") > ALERT_SALARY)
-        append_alerts(store, version, accepted.where(high_salary))
+        high = changes_to(log, "employee").where(F.col("salary") > ALERT_SALARY)
+        alerts = matching(high, accepted.where("sets_salary"), "change_id", unique=True)
+        append_alerts(store, version, alerts)
 
     verdicts = log.select("stmt_id").distinct().join(violations, "stmt_id", "left")
     return verdicts.select("stmt_id", "reason").fillna({"reason": "ACCEPTED"})
@@ -60,7 +60,7 @@ def commit_or_rollback(spark: SparkSession, source: str, dest: str | None = None
     """
     tables = open_source(spark, source)
     log = tables["row_change"]
-    writes = materialize(end_states.deciding_changes(log, "txn_id"))
+    writes = end_states.deciding_changes(log, "txn_id")
     failures = end_states.transaction_failures(tables, writes)
 
     with open_dest(spark, source, dest).new_version() as version:

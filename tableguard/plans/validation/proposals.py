@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.operators import key_checks
+from tableguard.operators import dangling, key_checks
+from tableguard.operators.joins import lookup
 from tableguard.plans.stores import open_dest, open_source
 from tableguard.staffing.model import CATALOG
 
@@ -20,7 +21,7 @@ def check_changes_against_keys(
     with open_dest(spark, source, dest).new_version() as version:
         verdicts = version.replace("change_verdicts", verdicts).result()
         refused = verdicts.where(~F.col("accepted")).select("change_id", "reason")
-        version.replace("change_quarantine", log.distinct().join(refused, "change_id"))
+        version.replace("change_quarantine", lookup(log, refused, "change_id", "inner").distinct())
     return verdicts
 
 
@@ -41,7 +42,7 @@ def check_deferred_keys(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = open_source(spark, source)
     log = tables["row_change"]
-    return key_checks.broken_in_transactions(CATALOG, tables, log, "txn_id", "stmt_id")
+    return dangling.first_broken(CATALOG, tables, log, "txn_id", "stmt_id")
 
 
 def affected_rows(spark: SparkSession, source: str) -> DataFrame:

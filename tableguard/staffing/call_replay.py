@@ -58,7 +58,7 @@ def _judge_people(tables: Tables, calls: DataFrame) -> DataFrame:
     history = _histories(requests.withColumn("objection", F.lit(None).cast("string")))
     history, changed = materialize_and_count(history, F.isnotnull("event"))
     while changed:
-        history = _histories(requests.join(_objections(history, members), "seq", "left"))
+        history = _histories(materialize(requests.join(_objections(history, members), "seq", "left")))
         history, changed = materialize_and_count(history, F.expr("NOT event <=> judged_event"))
 
     employed, pay = F.col("employed"), F.col("pay")
@@ -132,7 +132,7 @@ def _histories(requests: DataFrame) -> DataFrame:
     )
     rows = lookup(requests, hired, "emp_id")
     rows = rows.withColumn("employed", is_true(F.expr("emp_stored OR hired_at < seq")))
-    rows = with_first_seq(materialize(rows), "dept_id", is_call(_MOVE) & valid & employed)
+    rows = with_first_seq(rows, "dept_id", is_call(_MOVE) & valid & employed)
 
     moves = F.col("seq") == F.col("first_seq")
     rows = running(

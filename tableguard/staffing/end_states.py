@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tableguard import reasons
 from tableguard.operators.constraints import Tables
+from tableguard.operators.dangling import broken_at_end
 from tableguard.operators.drafts import Draft
 from tableguard.operators.joins import flag_matching, lookup, matching, stack
-from tableguard.operators.key_checks import broken_at_end
 from tableguard.operators.merging import DELETED, net_writes
 from tableguard.sources.scratch import materialize
 from tableguard.staffing import errors
@@ -26,28 +26,38 @@ Drafts = Mapping[str, Draft]
 
 
 def deciding_changes(log: DataFrame, scope: str) -> DataFrame:
-    """Each scope's last change to each row, with the new image spread into plain columns."""
-    rows = log.where(CATALOG.is_known_table() & ~CATALOG.has_null_key())
-    rows = rows.select("*", "new_row.*", CATALOG.row_id().alias("row_id"))
-    return net_writes(rows.drop("new_row", "changed_at"), [scope, "row_id"]).drop("row_id")
+    """Each scope's last change to each row, reduced to what the rules look at, and materialized.
 
-
-def gives_value(column: str) -> Column:
-    """Whether a deciding change sets the column: an insert, or another write that lists it."""
-    return ~F.col(DELETED) & (is_op("insert") | F.array_contains("set_columns", column))
+    Leaving out the names and lists lets Spark aggregate by hashing, where it would have to sort.
+    """
+    facts = {
+        "inserts": is_op("insert"),
+        "lowers_salary": F.expr("new_row.salary < old_row.salary"),
+        "lengthens_week": F.expr("new_row.weekly_hours > old_row.weekly_hours"),
+    }
+    for name in ("salary", "weekly_hours", "lead_id"):
+        listed = F.array_contains("set_columns", name) & ~is_op("delete")
+        facts[f"sets_{name}"] = is_op("insert") | listed
+    rows = log.where(CATALOG.is_known_table() & ~CATALOG.has_null_key()).select(
+        *(scope, "change_id", "table_name", "op", *CATALOG.id_columns),
+        *("new_row.weekly_hours", "new_row.salary", "new_row.hours"),
+        *(value.alias(name) for name, value in facts.items()),
+        CATALOG.row_id().alias("row_id"),
+    )
+    return materialize(net_writes(rows, [scope, "table_name", "row_id"]).drop("op"))
 
 
 def statement_violations(tables: Tables, writes: DataFrame) -> DataFrame:
     """Every guard that each statement trips: ``stmt_id``, ``reason`` and ``code``.
 
-    ``writes`` are the ``deciding_changes`` by statement. They are read many times.
+    ``writes`` are the ``deciding_changes`` by statement.
     """
     drafts = _drafts(tables, writes, "stmt_id")
     employees, projects, links = drafts["employee"], drafts["project"], drafts["dept_project"]
-    salaries = employees.writes.where(gives_value("salary"))
-    weeks = employees.writes.where(gives_value("weekly_hours"))
-    bookings = drafts["work_assignment"].written.where(~is_op("insert") | F.isnotnull("hours"))
-    booking_code = F.when(is_op("insert"), errors.GUARD_CODES[reasons.OVER_CAPACITY]).otherwise(
+    salaries = employees.writes.where("sets_salary")
+    weeks = employees.writes.where("sets_weekly_hours")
+    bookings = drafts["work_assignment"].written.where("NOT inserts OR hours IS NOT NULL")
+    booking_code = F.when(F.col("inserts"), errors.GUARD_CODES[reasons.OVER_CAPACITY]).otherwise(
         errors.OVER_CAPACITY_ON_UPDATE
     )
     load_checks = [
@@ -56,11 +66,11 @@ def statement_violations(tables: Tables, writes: DataFrame) -> DataFrame:
     ]
     load_checks = stack(rows.select("stmt_id", "emp_id", "reason", "code") for rows in load_checks)
     found = [
-        errors.raising(salaries.where("salary < old_row.salary"), reasons.SALARY_DECREASE),
-        errors.raising(weeks.where("weekly_hours > old_row.weekly_hours"), reasons.HOURS_INCREASE),
+        errors.raising(salaries.where("lowers_salary"), reasons.SALARY_DECREASE),
+        errors.raising(weeks.where("lengthens_week"), reasons.HOURS_INCREASE),
         errors.raising(_removed_role_holders(drafts), reasons.STILL_REFERENCED),
         load_checks.distinct().join(_overloaded(drafts, load_checks), ["stmt_id", "emp_id"]),
-        over_quota(projects, projects.writes.where(gives_value("lead_id")), LEAD_QUOTA, "count"),
+        over_quota(projects, projects.writes.where("sets_lead_id"), LEAD_QUOTA, "count"),
         over_quota(links, links.written, DEPARTMENT_QUOTA, "count"),
         errors.raising(_with_outearned_head(drafts, salaries), reasons.HEAD_OUTEARNED),
     ]
@@ -71,7 +81,7 @@ def statement_violations(tables: Tables, writes: DataFrame) -> DataFrame:
 def transaction_failures(tables: Tables, writes: DataFrame) -> DataFrame:
     """The ``txn_id`` and first ``reason`` of each transaction that may not commit.
 
-    ``writes`` are the ``deciding_changes`` by transaction. They are read many times.
+    ``writes`` are the ``deciding_changes`` by transaction.
     """
     drafts = _drafts(tables, writes, "txn_id")
     employees, projects, links = drafts["employee"], drafts["project"], drafts["dept_project"]
@@ -116,8 +126,7 @@ def cascaded_deletes(tables: Tables, writes: DataFrame) -> DataFrame:
 
 def _drafts(tables: Tables, writes: DataFrame, scope: str) -> Drafts:
     def of(name: str) -> DataFrame:
-        columns = [scope, "op", "set_columns", "old_row", DELETED, *CATALOG.schemas[name].names]
-        return writes.where(F.col("table_name") == name).select(*columns)
+        return writes.where(F.col("table_name") == name)
 
     return {name: Draft(tables[name], of(name), key, scope) for name, key in CATALOG.keys.items()}
 
@@ -163,10 +172,10 @@ def _with_head_flag(employees: Draft, departments: Draft) -> Draft:
     )
     bystanders = named.distinct().join(employees.writes, place, "left_anti")
     rewritten = lookup(bystanders, employees.stored, "emp_id", "inner")
-    writes = materialize(stack([employees.writes, rewritten.withColumn(DELETED, F.lit(False))]))
+    writes = stack([employees.writes, rewritten.withColumn(DELETED, F.lit(False))])
     counted = writes.join(_role_counts(departments, "head_id", writes), place)
     return replace(
         employees,
         stored=flag_matching(employees.stored, departments.stored, AS_HEAD, "heads"),
-        writes=counted.withColumn("heads", F.col("roles") > 0),
+        writes=materialize(counted.selectExpr(*place, DELETED, "dept_id", "salary", "roles > 0 AS heads")),
     )
