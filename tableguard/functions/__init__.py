@@ -1,6 +1,7 @@
 """Column expressions that Spark has no built-in for. All of them run in the JVM."""
 
 from tableguard.functions.logic import any_null, any_of, first_match, is_true
+from tableguard.functions.quoting import identifier, literals
 from tableguard.functions.values import cents, concat_message, floor_div, too_long, too_wide
 
 __all__ = [
@@ -10,7 +11,9 @@ __all__ = [
     "concat_message",
     "first_match",
     "floor_div",
+    "identifier",
     "is_true",
+    "literals",
     "too_long",
     "too_wide",
 ]

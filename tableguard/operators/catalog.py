@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableguard.functions import any_of, first_match
+from tableguard.functions import identifier, literals
 from tableguard.operators.constraints import ForeignKey, PrimaryKey, Tables
 from tableguard.operators.joins import stack
 
@@ -71,61 +71,64 @@ class Catalog:
 
     def is_known_table(self) -> Column:
         """Whether a mixed row names one of the tables."""
-        return F.col("table_name").isin(*self.keys)
+        return F.expr(_is_table(self.keys))
 
     def is_parent_table(self) -> Column:
         """Whether a mixed row belongs to a table that some foreign key points to."""
-        return F.col("table_name").isin([fk.parent for fk in self.foreign_keys])
+        return F.expr(_is_table(filter(self.children_of, self.keys)))
 
     def has_null_key(self) -> Column:
         """Whether part of a mixed row's primary key is null."""
-        return any_of(
-            F.col("table_name").isin(tables) & F.isnull(name)
+        parts = (
+            f"({_is_table(tables)} AND {identifier(name)} IS NULL)"
             for name, tables in self.key_columns.items()
         )
+        return F.expr(" OR ".join(parts))
 
     def row_id(self) -> Column:
         """A mixed row's identity: its ``table_name`` and all key columns, null if not its own."""
-        own = (
-            F.when(F.col("table_name").isin(tables), F.col(name)).alias(name)
+        own = {
+            name: f"if({_is_table(tables)}, {identifier(name)}, NULL)"
             for name, tables in self.key_columns.items()
-        )
-        return F.struct("table_name", *own)
+        }
+        return F.expr(self._row_id("table_name", own))
 
     def references(self, rows: DataFrame, only: Iterable[ForeignKey] | None = None) -> DataFrame:
         """Repeat each mixed row for each of its non-null foreign keys, or ``only`` for some.
 
         Adds ``constraint_name`` and ``parent``, the ``row_id`` that is referred to.
         """
-        keys = self.foreign_keys if only is None else only
-        held = _per_table((fk.table, self._reference(fk)) for fk in keys)
-        return rows.select("*", F.inline(held)).where(F.isnotnull("parent"))
+
+        def reference(fk: ForeignKey) -> str:
+            column = identifier(fk.column)
+            parent = self._row_id(literals([fk.parent]), {fk.parent_column: column})
+            parent = f"if({column} IS NULL, NULL, {parent})"
+            return f"struct({literals([fk.name])} AS constraint_name, {parent} AS parent)"
+
+        held = _per_table((fk.table, reference(fk)) for fk in only or self.foreign_keys)
+        return rows.selectExpr("*", f"inline({held})").where("parent IS NOT NULL")
 
     def referrers(self, rows: DataFrame, only: Iterable[ForeignKey] | None = None) -> DataFrame:
         """Repeat each mixed row for each key that points to its table, as ``constraint_name``."""
-        keys = self.foreign_keys if only is None else only
-        names = _per_table((fk.parent, F.lit(fk.name)) for fk in keys)
-        return rows.withColumn("constraint_name", F.explode(names))
-
-    def _reference(self, fk: ForeignKey) -> Column:
-        ids = (fk.column if name == fk.parent_column else F.lit(None) for name in self.key_columns)
-        parent = F.struct(F.lit(fk.parent), *ids).cast(self._row_id_type)
-        return F.struct(
-            F.lit(fk.name).alias("constraint_name"),
-            F.when(F.isnotnull(fk.column), parent).alias("parent"),
-        )
+        names = _per_table((fk.parent, literals([fk.name])) for fk in only or self.foreign_keys)
+        return rows.selectExpr("*", f"explode({names}) AS constraint_name")
 
-    @cached_property
-    def _row_id_type(self) -> StructType:
-        row_id = StructType().add("table_name", "string")
+    def _row_id(self, table: str, values: Mapping[str, str]) -> str:
+        fields = [f"{table} AS table_name"]
         for name, tables in self.key_columns.items():
-            row_id.add(name, self.schemas[tables[0]][name].dataType)
-        return row_id
+            data_type = self.schemas[tables[0]][name].dataType.simpleString()
+            fields.append(f"CAST({values.get(name, 'NULL')} AS {data_type}) AS {identifier(name)}")
+        return f"struct({', '.join(fields)})"
+
+
+def _is_table(tables: Iterable[str]) -> str:
+    return f"table_name IN ({literals(tables)})"
 
 
-def _per_table(values: Iterable[tuple[str, Column]]) -> Column:
+def _per_table(values: Iterable[tuple[str, str]]) -> str:
     """The array of the values that are paired with a mixed row's table."""
-    arrays: dict[str, list[Column]] = {}
+    arrays: dict[str, list[str]] = {}
     for table, value in values:
         arrays.setdefault(table, []).append(value)
-    return first_match(*((F.col("table_name") == name, F.array(*own)) for name, own in arrays.items()))
+    cases = (f"WHEN {literals([name])} THEN array({', '.join(own)})" for name, own in arrays.items())
+    return f"CASE table_name {' '.join(cases)} END"

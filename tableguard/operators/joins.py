@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tableguard.functions import identifier
+
 # One column name, several, or a mapping from the left side's names to the right side's.
 JoinKey = str | Sequence[str] | Mapping[str, str]
 
@@ -24,18 +26,19 @@ def lookup(
     """
     pairs = _key_pairs(on)
     aliases = {right: f"_key_{number}" for number, right in enumerate(pairs.values())}
-    sides = [(F.col(left), F.col(aliases[right])) for left, right in pairs.items()]
+    sides = [(identifier(left), aliases[right]) for left, right in pairs.items()]
 
-    salt = F.lit(zlib.crc32(repr((how, table.columns)).encode()))
+    salt = zlib.crc32(repr((how, table.columns)).encode())
     key_type = table.schema[next(iter(aliases))].dataType
     if isinstance(key_type, IntegralType):
-        sides[0] = tuple(key.bitwiseXOR(salt) for key in sides[0])
+        sides[0] = tuple(f"({key} ^ {salt})" for key in sides[0])
     else:
-        alike = (key.try_cast(key_type.simpleString()) for key in sides[0])
-        sides.insert(0, tuple(F.xxhash64(key, salt) for key in alike))
+        alike = (f"try_cast({key} AS {key_type.simpleString()})" for key in sides[0])
+        sides.insert(0, tuple(f"xxhash64({key}, {salt})" for key in alike))
 
-    equal = [left.eqNullSafe(right) if nulls_match else left == right for left, right in sides]
-    return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
+    equals = " <=> " if nulls_match else " = "
+    condition = F.expr(" AND ".join(map(equals.join, sides)))
+    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
 def matching(rows: DataFrame, other: DataFrame, on: JoinKey, unique: bool = False) -> DataFrame:

@@ -66,17 +66,16 @@ def rebalance(
     """
     pair = [owner, item]
     moves = [links.select(*pair, F.col(owner).alias("target")).limit(0)]
-    current = links.select(*pair)
+    current, link_count = links.select(*pair), links.count()
     for seed in itertools.count():
-        excess = number_shuffled(current, [owner], pair, "_number", seed)
+        excess = number_shuffled(current, [owner], pair, "_number", seed, link_count)
         excess, excess_count = materialize_and_count(excess.where(F.col("_number") > limit))
         places = _free_places(current, receivers, owner, item, limit)
         places, place_count = materialize_and_count(places)
 
-        matched = number_shuffled(excess, [], pair, "_number", seed).join(
-            number_shuffled(places, [], ["target", "_place"], "_number", seed), "_number"
-        )
-        allowed = matched.where(~F.array_contains("_held", F.col(item)))
+        offered = number_shuffled(excess, [], pair, "_number", seed, excess_count)
+        free = number_shuffled(places, [], ["target", "_place"], "_number", seed, place_count)
+        allowed = offered.join(free, "_number").where(~F.array_contains("_held", F.col(item)))
         moved = allowed.groupBy("target", item).agg(F.min(owner).alias(owner))
         moved, moved_count = materialize_and_count(moved)
         moves.append(moved)

@@ -1,6 +1,6 @@
 """Running aggregates that never sort a whole group in one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,8 +10,7 @@ from tableguard import settings
 # An aggregate that can be applied to its own partial results (sum, min or max), and its input.
 Running = tuple[Callable[[str], Column], Column]
 
-# Shuffled order cuts the 64-bit hashes into this many blocks, as a power of two.
-_SHUFFLED_BLOCK_COUNT_BITS = 14
+_SHUFFLED_BLOCKS = 2**16
 
 
 def running(
@@ -20,49 +19,20 @@ def running(
     order: Sequence[Column | str],
     *,
     inclusive: bool = False,
-    ties: Sequence[str] = (),
-    block_bits: int | None = None,
+    row_bound: int | None = None,
     **aggregates: Running,
 ) -> DataFrame:
     """Add a column for each aggregate, taken over the earlier rows of the row's group.
 
     It is null where there are none; ``inclusive`` counts the row itself too. The last ``order``
-    term must be a whole number that is never null. The terms together should tell the rows of a
-    group apart; the ``ties`` columns order the few rows that they do not.
-
-    A group is cut into blocks by the high bits of that number. One window runs over the block
-    totals, and a second inside each block, starting from an extra row that holds the total so far.
+    term must be a whole number that is never null, and the terms together should tell the rows of
+    a group apart. Groups are cut into blocks by the high bits of that number, unless ``row_bound``
+    says that no group has more rows than a block may hold.
     """
-    if block_bits is None:
-        block_bits = settings.block_bits(rows.sparkSession)
+    bits = settings.block_bits(rows.sparkSession)
     *coarse, position = (F.col(term) if isinstance(term, str) else term for term in order)
-    block_terms = [*coarse, F.shiftright(position.cast("bigint"), block_bits)]
-    block = {f"_block_{number}": term for number, term in enumerate(block_terms)}
-    inputs = {name: value for name, (_, value) in aggregates.items()}
-    # Sorting is much faster when it starts with a number that tells most groups apart.
-    rows = rows.withColumns(
-        {"_group": F.xxhash64(F.lit(0), *group), **block, "_position": position, **inputs}
-    )
-    group = ["_group", *group]
-    totals = {name: aggregate(name) for name, (aggregate, _) in aggregates.items()}
-
-    across = Window.partitionBy(*group).orderBy(*block)
-    across = across.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rows.groupBy(*group, *block)
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .withColumns({name: total.over(across) for name, total in totals.items()})
-        .dropna(how="all", subset=list(totals))
-    )
-
-    within = Window.partitionBy(*group, *block).orderBy(F.asc_nulls_first("_position"), *ties)
-    within = within.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    return (
-        rows.unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: total.over(within) for name, total in totals.items()})
-        .where(F.isnotnull("_position"))
-        .drop("_group", *block, "_position")
-    )
+    block = [*coarse, F.shiftright(position.cast("bigint"), bits)]
+    return _scan(rows, group, block, [position], inclusive, row_bound, aggregates)
 
 
 def last_value(value: Column | str, order: Column | str, where: Column | None = None) -> Running:
@@ -82,25 +52,68 @@ def value_or(name: str, default: Column) -> Column:
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    name: str,
+    row_bound: int | None = None,
 ) -> DataFrame:
-    """Number the rows of each group from 1. ``order`` is as for ``running``."""
-    return running(rows, group, order, inclusive=True, **{name: (F.sum, F.lit(1))})
+    """Number the rows of each group from 1. The other arguments are as for ``running``."""
+    count = {name: (F.sum, F.lit(1))}
+    return running(rows, group, order, inclusive=True, row_bound=row_bound, **count)
 
 
 def number_shuffled(
-    rows: DataFrame, group: Sequence[str], key: Sequence[str], name: str, seed: int = 0
+    rows: DataFrame,
+    group: Sequence[str],
+    key: Sequence[str],
+    name: str,
+    seed: int = 0,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1, in an order that only ``key`` and ``seed`` decide.
 
     Hashing fills a fixed number of blocks evenly whatever the keys are, so ``group`` may be empty.
     """
-    return running(
-        rows,
-        group,
-        [F.xxhash64(F.lit(seed), *key)],
-        inclusive=True,
-        ties=key,
-        block_bits=64 - _SHUFFLED_BLOCK_COUNT_BITS,
-        **{name: (F.sum, F.lit(1))},
-    )
+    position = F.xxhash64(F.lit(seed), *key)
+    block = [F.pmod(position, F.lit(_SHUFFLED_BLOCKS))]
+    order = [position, *map(F.col, key)]
+    return _scan(rows, group, block, order, True, row_bound, {name: (F.sum, F.lit(1))})
+
+
+def _scan(
+    rows: DataFrame,
+    group: Sequence[str],
+    block: Sequence[Column],
+    order: Sequence[Column],
+    inclusive: bool,
+    row_bound: int | None,
+    aggregates: Mapping[str, Running],
+) -> DataFrame:
+    """One window runs over the totals of the blocks, and a second inside each block.
+
+    The second starts from an extra row that holds the total of the earlier blocks, so no join is
+    needed. ``rows`` is read twice.
+    """
+    block = {f"_block_{number}": term for number, term in enumerate(block)}
+    order = {f"_order_{number}": term for number, term in enumerate(order)}
+    inputs = {name: value for name, (_, value) in aggregates.items()}
+    totals = {name: aggregate(name) for name, (aggregate, _) in aggregates.items()}
+    # Sorting is much faster when it starts with a number that tells most groups apart.
+    helpers = {"_group": F.xxhash64(F.lit(0), *group), **block, **order}
+    rows, group = rows.withColumns({**helpers, **inputs}), ["_group", *group]
+
+    def accumulate(frame: DataFrame, by: list[str], terms: list[str], last: int) -> DataFrame:
+        window = Window.partitionBy(*by).orderBy(*terms).rowsBetween(Window.unboundedPreceding, last)
+        return frame.withColumns({name: total.over(window) for name, total in totals.items()})
+
+    last = 0 if inclusive else -1
+    if row_bound is not None and row_bound <= 2 ** settings.block_bits(rows.sparkSession):
+        return accumulate(rows, group, [*block, *order], last).drop(*helpers)
+
+    blocks = rows.groupBy(*group, *block).agg(*(total.alias(name) for name, total in totals.items()))
+    carried = accumulate(blocks, group, [*block], -1).dropna(how="all", subset=list(totals))
+    # The carried rows have a null order, which sorts first.
+    both = rows.unionByName(carried, allowMissingColumns=True)
+    scanned = accumulate(both, [*group, *block], [*order], last)
+    return scanned.where("_order_0 IS NOT NULL").drop(*helpers)

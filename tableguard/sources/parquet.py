@@ -1,7 +1,5 @@
 """Plain Parquet tables: ``FOLDER/NAME.parquet``, each a single file or a folder of files."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -17,8 +15,7 @@ def read_table(
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
     """Read a table as a stream; files added to its folder arrive as new batches."""
     # The file source takes a literal path for a folder. A pattern matches a lone file as well.
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", f"{folder}/{name}")
-    return spark.readStream.schema(schema).parquet(literal + ".{parquet}")
+    return spark.readStream.schema(schema).parquet(f"{folder}/{name}." + "{parquet}")
 
 
 def write_table(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:

@@ -73,7 +73,9 @@ def _judge(tables: Tables, calls: DataFrame, hires: DataFrame | None) -> DataFra
 
 def _step(employee, assignment, call):
     """One call. An employee is ``(week, load)`` and an assignment is ``(booked, hours)``."""
-    week, load = employee or (call.week, call.load)
+    week, load = employee or (None, call.load)
+    # A hire can give a week to an id whose assignments have already been changed.
+    week = call.week if week is None else week
     booked, hours = assignment or (call.booked, call.booked_hours)
 
     def refuse(reason):

@@ -52,13 +52,14 @@ def judge_call_log(tables: Tables, calls: DataFrame) -> DataFrame:
 
 
 def _judge_people(tables: Tables, calls: DataFrame) -> DataFrame:
-    requests = materialize(_requests(tables, calls))
+    requests, count = materialize_and_count(_requests(tables, calls))
     members = materialize(_stored_members(tables, requests))
 
-    history = _histories(requests.withColumn("objection", F.lit(None).cast("string")))
+    history = _histories(requests.withColumn("objection", F.lit(None).cast("string")), count)
     history, changed = materialize_and_count(history, F.isnotnull("event"))
     while changed:
-        history = _histories(materialize(requests.join(_objections(history, members), "seq", "left")))
+        answered = materialize(requests.join(_objections(history, members), "seq", "left"))
+        history = _histories(answered, count)
         history, changed = materialize_and_count(history, F.expr("NOT event <=> judged_event"))
 
     employed, pay = F.col("employed"), F.col("pay")
@@ -116,7 +117,7 @@ def _stored_members(tables: Tables, requests: DataFrame) -> DataFrame:
     )
 
 
-def _histories(requests: DataFrame) -> DataFrame:
+def _histories(requests: DataFrame, count: int) -> DataFrame:
     """Follow each person, taking the calls without an ``objection`` as passed.
 
     Adds whether they are ``employed`` and their ``current_pay`` before each call, their last move
@@ -139,6 +140,7 @@ def _histories(requests: DataFrame) -> DataFrame:
         rows,
         ["emp_id"],
         ["seq"],
+        row_bound=count,
         moved=last_value("dept_id", "seq", where=moves),
         raised_to=(F.max, F.when(is_call(_PAY) & passed & employed, F.col("pay"))),
     ).withColumn("current_pay", F.greatest("stored_pay", "hired_for", "raised_to"))

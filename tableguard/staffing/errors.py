@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableguard import reasons
-from tableguard.functions import concat_message
+from tableguard.functions import concat_message, literals
 
 # What each reason means. When several apply to a transaction, the first here is reported.
 EXPLANATIONS = {
@@ -111,5 +111,6 @@ def precedence(reason: Column) -> Column:
     return F.array_position(F.lit(list(EXPLANATIONS)), reason)
 
 
-def _mapping(values: dict) -> Column:
-    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+def _mapping(values: dict[str, int] | dict[str, str]) -> Column:
+    items = (literals([value]) if isinstance(value, str) else str(value) for value in values.values())
+    return F.expr(f"map_from_arrays(array({literals(values)}), array({', '.join(items)}))")

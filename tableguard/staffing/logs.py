@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableguard.functions import literals
 from tableguard.operators.constraints import Tables
 from tableguard.operators.drafts import Draft
 from tableguard.staffing.model import CATALOG
@@ -22,12 +23,12 @@ def draft(tables: Tables, log: DataFrame, table: str, scope: str, *extra: str) -
 
 def is_op(op: str) -> Column:
     """Whether a change is an ``insert``, an ``update`` or a ``delete``."""
-    return F.col("op") == op
+    return F.expr(f"op = {literals([op])}")
 
 
 def updates(column: str) -> Column:
     """Whether a change is an update that assigns the column, even to the value it had."""
-    return is_op("update") & F.array_contains("set_columns", column)
+    return F.expr(f"op = 'update' AND array_contains(set_columns, {literals([column])})")
 
 
 def sets(column: str) -> Column:
@@ -37,4 +38,4 @@ def sets(column: str) -> Column:
 
 def is_call(*procedures: str) -> Column:
     """Whether a call is to one of the procedures."""
-    return F.col("proc_name").isin(*procedures)
+    return F.expr(f"proc_name IN ({literals(procedures)})")

@@ -13,7 +13,7 @@ from tableguard.functions import first_match, is_true, too_long, too_wide
 from tableguard.operators.constraints import Tables
 from tableguard.operators.joins import flag_matching, lookup
 from tableguard.operators.running import running
-from tableguard.sources.scratch import materialize
+from tableguard.sources.scratch import materialize_and_count
 from tableguard.staffing.logs import is_call
 from tableguard.staffing.model import (
     CAPACITY,
@@ -131,7 +131,8 @@ def judge_weeks(tables: Tables, calls: DataFrame) -> DataFrame:
         (asked < F.col("load"), reasons.CAPACITY_BELOW_LOAD),
     )
     fitting = F.when(fault.isNull(), asked)
-    rows = running(lookup(calls, employees, "emp_id"), ["emp_id"], ["seq"], lowest=(F.min, fitting))
+    rows, count = materialize_and_count(lookup(calls, employees, "emp_id"))
+    rows = running(rows, ["emp_id"], ["seq"], row_bound=count, lowest=(F.min, fitting))
     current = F.least("week", "lowest")
     return rows.withColumns(
         {
@@ -144,7 +145,7 @@ def judge_weeks(tables: Tables, calls: DataFrame) -> DataFrame:
 def judge_salary_cuts(tables: Tables, calls: DataFrame) -> DataFrame:
     """Judge ``set_salary`` without regard to the head's pay, and add ``salary_after``."""
     rows = _with_stored_pay(calls, tables["employee"].withColumn("heads", F.lit(False)))
-    return _refuse_cuts(rows.withColumn("fits_hierarchy", F.lit(True)))
+    return _refuse_cuts(*materialize_and_count(rows.withColumn("fits_hierarchy", F.lit(True))))
 
 
 def judge_salaries(tables: Tables, calls: DataFrame) -> DataFrame:
@@ -156,14 +157,15 @@ def judge_salaries(tables: Tables, calls: DataFrame) -> DataFrame:
     """
     members = flag_matching(tables["employee"], tables["department"], AS_HEAD, "heads")
     pay = _pay_by_department(members).withColumnRenamed("dept_id", "home_id")
-    rows = materialize(lookup(_with_stored_pay(calls, members), pay, "home_id"))
-    rows = lookup(rows, _rulers(rows), "home_id")
+    rows, count = materialize_and_count(lookup(_with_stored_pay(calls, members), pay, "home_id"))
+    rows = lookup(rows, _rulers(rows, count), "home_id")
 
     salary, usable = F.col("salary"), F.isnull("fault")
     from_start = F.expr("paid_heads = 1 AND (staff_pay IS NULL OR staff_pay < head_pay)")
     ruled = is_true(from_start | (F.col("ruler_since") <= F.col("seq")))
     by_ruler = ruled & (F.col("emp_id") == F.col("ruler_id"))
-    rows = running(rows, ["home_id"], ["seq"], raised_to=(F.max, F.when(usable & by_ruler, salary)))
+    ruler_salary = F.when(usable & by_ruler, salary)
+    rows = running(rows, ["home_id"], ["seq"], row_bound=count, raised_to=(F.max, ruler_salary))
 
     fits = first_match(
         (F.isnull("home_id"), True),
@@ -171,7 +173,7 @@ def judge_salaries(tables: Tables, calls: DataFrame) -> DataFrame:
         (ruled, salary < F.greatest("head_pay", "raised_to")),
         default=F.col("paid_heads") == 0,
     )
-    return _refuse_cuts(materialize(rows.withColumn("fits_hierarchy", fits)))
+    return _refuse_cuts(rows.withColumn("fits_hierarchy", fits), count)
 
 
 def with_first_seq(rows: DataFrame, key: str, eligible: Column) -> DataFrame:
@@ -197,7 +199,7 @@ def _with_stored_pay(calls: DataFrame, members: DataFrame) -> DataFrame:
     return lookup(calls, stored, "emp_id").withColumn("fault", fault)
 
 
-def _rulers(rows: DataFrame) -> DataFrame:
+def _rulers(rows: DataFrame, count: int) -> DataFrame:
     """Per department, the first call that leaves its only salaried head above all staff.
 
     Until then staff pay rises freely if no head is salaried, and is frozen if one is out-earned.
@@ -205,19 +207,19 @@ def _rulers(rows: DataFrame) -> DataFrame:
     contested = rows.where("fault IS NULL AND (paid_heads = 0 OR (paid_heads = 1 AND heads))")
     staff_salary = F.when(~F.col("heads"), F.col("salary"))
     return (
-        running(contested, ["home_id"], ["seq"], staff_raised_to=(F.max, staff_salary))
+        running(contested, ["home_id"], ["seq"], row_bound=count, raised_to=(F.max, staff_salary))
         .where("heads AND (paid_heads = 0 OR pay IS NOT NULL)")
-        .where(~is_true(F.col("salary") <= F.greatest("staff_pay", "staff_raised_to")))
+        .where(~is_true(F.col("salary") <= F.greatest("staff_pay", "raised_to")))
         .groupBy("home_id")
         .agg(F.min("seq").alias("ruler_since"), F.min_by("emp_id", "seq").alias("ruler_id"))
     )
 
 
-def _refuse_cuts(rows: DataFrame) -> DataFrame:
+def _refuse_cuts(rows: DataFrame, count: int) -> DataFrame:
     """Give the verdicts. Current pay is the running maximum of the calls that pass all else."""
     salary = F.col("salary")
     allowed = F.when(F.isnull("fault") & F.col("fits_hierarchy"), salary)
-    rows = running(rows, ["emp_id"], ["seq"], highest=(F.max, allowed))
+    rows = running(rows, ["emp_id"], ["seq"], row_bound=count, highest=(F.max, allowed))
     current = F.greatest("pay", "highest")
     refusal = first_match(
         (salary < current, reasons.SALARY_DECREASE),

@@ -5,7 +5,7 @@ aggregate over the changes, and all transactions can be checked at once. So ``re
 all commit, checks them, takes the verdicts as the next guess, and stops when no verdict changes.
 A verdict depends only on earlier ones, so that fixed point is the serial result.
 
-- ``script`` prepares what no guess affects: the order, the assigned values and the checks due.
+- ``script`` prepares what no guess affects: the order and the assigned values.
 - ``history`` works out each row before and after each change, cascades included.
 - ``checks`` keeps running counts for each parent row, and finds what fails.
 """

@@ -1,13 +1,16 @@
 """The shared Spark session and the databases that jobs are run on."""
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
 
 from tableguard import settings
+from tableguard.plans.stores import open_source
 from tableguard.session import build_session
-from tests.support.databases import COMPANY, CrowdedDatabase, read_database, write_database
+from tests.support.databases import COMPANY, crowded_companies, read_database, write_database
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -27,7 +30,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Tiny blocks make every running aggregate cross block borders.
-            settings.BLOCK_BITS: "6",
+            settings.BLOCK_BITS: "8",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -65,7 +68,7 @@ def sample(pytestconfig):
 
 @pytest.fixture(scope="session")
 def crowded(pytestconfig, tmp_path_factory):
-    tables = CrowdedDatabase(pytestconfig.getoption("crowded_seed")).tables()
+    tables = crowded_companies(pytestconfig.getoption("crowded_seed"), count=8)
     return write_database(tmp_path_factory.mktemp("crowded"), tables)
 
 
@@ -80,6 +83,27 @@ def database(source):
     return read_database(source)
 
 
+@pytest.fixture(scope="module")
+def finished(spark, source, request, tmp_path_factory):
+    """Gives the result and the destination of each ``job`` that the module's tests are given.
+
+    Small jobs mostly wait on planning, so they are all started at once in a few threads.
+    """
+
+    def run(job, dest: str):
+        publishes = "dest" in inspect.signature(job).parameters
+        result = job(spark, source, dest) if publishes else job(spark, source)
+        result.collect()
+        return result, open_source(spark, dest)
+
+    tests = (item for item in request.session.items if item.module is request.module)
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in tests)
+    pool = ThreadPoolExecutor(max_workers=5)
+    runs = {job: pool.submit(run, job, str(tmp_path_factory.mktemp("dest"))) for job in jobs}
+    yield lambda job: runs[job].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def company(tmp_path):
     """Writes the small rule-abiding company, with some tables given or replaced."""

@@ -2,6 +2,24 @@
 
 from tests.support.state import State, above, first_reason, in_order, key_of
 
+# The procedures' own error codes. Every other refusal is -20999.
+CODES = {
+    ("create_employee", "DUPLICATE_KEY"): -20101,
+    ("create_employee", "MISSING_PARENT"): -20102,
+    ("create_employee", "CHECK_FAILED"): -20103,
+    ("create_employee", "NUMBER_TOO_WIDE"): -20104,
+    ("create_employee", "STRING_TOO_LONG"): -20105,
+    ("create_employee", "HEAD_OUTEARNED"): -20106,
+    ("set_weekly_hours", "NOT_FOUND"): -20101,
+    ("set_weekly_hours", "HOURS_INCREASE"): -20102,
+    ("set_weekly_hours", "CAPACITY_BELOW_LOAD"): -20112,
+    ("set_salary", "NOT_FOUND"): -20101,
+    ("set_salary", "SALARY_DECREASE"): -20103,
+    ("set_salary", "HEAD_OUTEARNED"): -20104,
+    ("set_assignment_hours", "NOT_FOUND"): -20105,
+    ("add_department", "NOT_FOUND"): -20109,
+}
+
 
 class CallModel:
     """Replays the calls to some procedures, or to all, and keeps ``verdicts`` and ``alerts``."""
@@ -31,6 +49,7 @@ class CallModel:
             | {
                 "accepted": reason is None,
                 "reason": reason,
+                "code": reason and CODES.get((call["proc_name"], reason), -20999),
                 "alerted": alerted,
                 "load_after": None if reason or pays else self.state.load(call["emp_id"]),
                 "weekly_hours_after": employee.get("weekly_hours"),

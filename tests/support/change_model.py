@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+from tableguard.staffing.errors import EXPLANATIONS
 from tests.support.state import (
     CASCADING,
     DEFERRED,
@@ -175,6 +176,13 @@ class TransactionModel:
             if failure is None:
                 self.state, self.alerts = draft, self.alerts + alerts
 
+    def verdicts(self) -> Iterator[dict]:
+        for txn_id, failure in self.failures.items():
+            stmt_id, raised = failure or (None, ())
+            reason = min(raised, key=list(EXPLANATIONS).index, default=None)
+            found = {"committed": failure is None, "failed_stmt_id": stmt_id, "reason": reason}
+            yield {"txn_id": txn_id, **found}
+
     def _run(self, state: State, changes: list[dict], alerts: list) -> tuple[int, set] | None:
         statements = grouped(changes, "stmt_id")
         for stmt_id, statement in statements.items():

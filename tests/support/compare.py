@@ -1,7 +1,9 @@
 """Comparing results without regard to row order."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,25 @@ def assert_same_tables(tables: Tables, state: State) -> None:
         assert_same_rows(tables[name], rows.values())
 
 
+def assert_rebalanced(pairs: list[tuple], receivers: Collection, placed: list[tuple]) -> None:
+    """``placed``, as (owner, item, target), moves as many excess pairs as a limit of 3 allows."""
+    assert sorted((owner, item) for owner, item, _ in placed) == sorted(pairs)
+    assert len({(target, item) for _, item, target in placed}) == len(pairs)
+    before, after = Counter(owner for owner, _ in pairs), Counter(row[2] for row in placed)
+    for owner, _, target in placed:
+        if owner != target:
+            assert before[owner] > 3 and after[owner] >= 3
+            assert target in receivers and before[target] < after[target] <= 3
+    assert max(after.values(), default=0) <= 3 or all(after[owner] >= 3 for owner in receivers)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, which is the final one once the rows have been collected."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def run_duckdb(source: str, sql: str) -> tuple[list[str], list[dict]]:
     """The columns and rows of a query over the tables of a source folder."""
     with duckdb.connect() as connection:

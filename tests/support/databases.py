@@ -105,6 +105,19 @@ def change_log(*transactions: list) -> list[dict]:
     return log
 
 
+def crowded_companies(seed: int, count: int) -> dict[str, list]:
+    """Several ``CrowdedDatabase``s side by side, with their ids and logs interleaved."""
+    ids = {*CATALOG.id_columns, "seq", "change_id", "txn_id", "stmt_id"}
+    merged = {name: [] for name in SCHEMAS}
+    for number in range(count):
+        tables = CrowdedDatabase(seed * count + number).tables()
+        for name, rows in merged.items():
+            for row in tables[name]:
+                known = (column for column in ids & row.keys() if row[column] is not None)
+                rows.append(row | {column: row[column] * count + number for column in known})
+    return tables | merged
+
+
 class CrowdedDatabase:
     """Random rows drawn from so few ids and amounts that every odd case comes up.
 

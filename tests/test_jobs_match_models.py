@@ -6,99 +6,91 @@ from tableguard.plans.guarding import gates
 from tableguard.plans.loading import cleansing
 from tableguard.plans.repairing import cleanup, repairs
 from tableguard.plans.replaying import calls, requests
-from tableguard.plans.stores import open_source
 from tableguard.plans.validation import proposals
-from tableguard.staffing.errors import EXPLANATIONS
 from tests.support import change_model, repair_model
 from tests.support.call_model import CallModel
 from tests.support.compare import assert_same_rows, assert_same_tables
 
 PROCEDURES = {
+    calls.replay_call_log: [],
     calls.create_employees: ["create_employee"],
     calls.set_weekly_hours: ["set_weekly_hours"],
     calls.set_salaries: ["set_salary"],
     calls.set_assignment_hours: ["set_assignment_hours"],
     calls.add_assignments: ["add_assignment"],
     calls.add_departments: ["add_department"],
-    calls.replay_call_log: [],
+}
+MODELS = {
+    proposals.check_deferred_keys: change_model.check_deferred_keys,
+    gates.commit_or_rollback: change_model.commit_or_rollback,
+    gates.enforce_change_rules: change_model.enforce_change_rules,
+    cleanup.audit_and_repair_staffing: repair_model.audit_and_repair_staffing,
+    repairs.raise_heads_until_compliant: repair_model.raise_heads_until_compliant,
+}
+ADMISSIONS = {
+    requests.admit_projects: ("project", change_model.admit_projects),
+    requests.admit_department_links: ("dept_project", change_model.admit_department_links),
 }
 
 
-@pytest.mark.parametrize("job", PROCEDURES, ids=lambda job: job.__name__)
-def test_calls_are_judged_as_if_one_at_a_time(spark, source, database, dest, job):
-    model = CallModel(database, *PROCEDURES[job])
-    assert_same_rows(job(spark, source, dest).drop("code", "message"), model.verdicts)
+@pytest.mark.parametrize("job", [requests.replay_change_log])
+def test_transactions_are_replayed_as_if_one_at_a_time(database, finished, job):
+    model = change_model.TransactionModel(database)
+    result, store = finished(job)
+    assert_same_rows(result.drop("code"), model.verdicts())
+    assert_same_tables(store, model.state)
+    assert_same_rows(store["salary_alert"], model.alerts)
 
-    store = open_source(spark, dest)
-    assert_same_rows(store["call_verdicts"].select("seq", "reason"), model.verdicts)
+
+@pytest.mark.parametrize("job", PROCEDURES)
+def test_calls_are_judged_as_if_one_at_a_time(database, finished, job):
+    model = CallModel(database, *PROCEDURES[job])
+    result, store = finished(job)
+    assert_same_rows(result.drop("message"), model.verdicts)
+    assert_same_rows(store["call_verdicts"].select("seq", "reason", "code"), model.verdicts)
+    assert store["call_verdicts"].where("accepted != (message IS NULL)").isEmpty()
     assert_same_tables(store, model.state)
     if model.alerts or "salary_alert" in store.published:
         assert_same_rows(store["salary_alert"], model.alerts)
 
 
-def test_workload_calls_leave_the_serial_plan(spark, source, database, dest):
+@pytest.mark.parametrize("job", [calls.replay_workload_calls])
+def test_workload_calls_leave_the_serial_plan(database, finished, job):
     model = CallModel(database, "set_weekly_hours", "set_assignment_hours", "add_assignment")
-    bookings = [row for row in model.verdicts if row["accepted"] and "assignment" in row["proc_name"]]
+    accepted = [row for row in model.verdicts if row["accepted"]]
+    bookings = [row for row in accepted if row["proc_name"] != "set_weekly_hours"]
     last_seq = {(row["emp_id"], row["proj_id"]): row["seq"] for row in bookings}
     weeks = {row["emp_id"]: row["weekly_hours"] for row in model.state["employee"].values()}
     plan = [
         row | {"weekly_hours": weeks.get(row["emp_id"]), "last_seq": last_seq.get(key)}
         for key, row in model.state["work_assignment"].items()
     ]
-    assert_same_rows(calls.replay_workload_calls(spark, source, dest), plan)
-
-    store = open_source(spark, dest)
-    assert_same_rows(store["call_verdicts"].select("seq", "reason"), model.verdicts)
+    result, store = finished(job)
+    assert_same_rows(result, plan)
+    assert_same_rows(store["call_verdicts"].select("seq", "reason", "code"), model.verdicts)
     assert_same_tables(store, model.state)
 
 
-@pytest.mark.parametrize(
-    ("job", "table"),
-    [(requests.admit_projects, "project"), (requests.admit_department_links, "dept_project")],
-)
-def test_admissions_are_serial(spark, source, database, dest, job, table):
-    verdicts, rows = getattr(change_model, job.__name__)(database)
-    assert_same_rows(job(spark, source, dest), verdicts)
-    assert_same_rows(open_source(spark, dest)[table], rows)
+@pytest.mark.parametrize("job", ADMISSIONS)
+def test_admissions_are_serial(database, finished, job):
+    table, model = ADMISSIONS[job]
+    verdicts, rows = model(database)
+    result, store = finished(job)
+    assert_same_rows(result, verdicts)
+    assert_same_rows(store[table], rows)
 
 
-@pytest.mark.parametrize(
-    ("job", "model"),
-    [
-        (proposals.check_deferred_keys, change_model.check_deferred_keys),
-        (gates.commit_or_rollback, change_model.commit_or_rollback),
-        (gates.enforce_change_rules, change_model.enforce_change_rules),
-        (cleanup.audit_and_repair_staffing, repair_model.audit_and_repair_staffing),
-        (repairs.raise_heads_until_compliant, repair_model.raise_heads_until_compliant),
-    ],
-)
-def test_job_matches_its_model(spark, source, database, job, model):
-    assert_same_rows(job(spark, source), model(database))
+@pytest.mark.parametrize("job", MODELS)
+def test_job_matches_its_model(database, finished, job):
+    expected = list(MODELS[job](database))
+    assert_same_rows(finished(job)[0], expected)
 
 
-def test_consistent_subset_is_what_repeated_pruning_leaves(spark, source, database, dest):
+@pytest.mark.parametrize("job", [cleansing.load_consistent_subset])
+def test_consistent_subset_is_what_repeated_pruning_leaves(database, finished, job):
     report, survivors = repair_model.load_consistent_subset(database)
-    assert_same_rows(cleansing.load_consistent_subset(spark, source, dest), report)
-
-    store = open_source(spark, dest)
+    result, store = finished(job)
+    assert_same_rows(result, report)
     assert_same_tables(store, survivors)
     quarantined = sum(store[f"{table}_quarantine"].count() for table in survivors)
     assert quarantined == sum(row["row_count"] for row in report)
-
-
-def test_transactions_are_replayed_as_if_one_at_a_time(spark, source, database, dest):
-    model = change_model.TransactionModel(database)
-    verdicts = [
-        {
-            "txn_id": txn_id,
-            "committed": failure is None,
-            "failed_stmt_id": failure and failure[0],
-            "reason": failure and min(failure[1], key=list(EXPLANATIONS).index),
-        }
-        for txn_id, failure in model.failures.items()
-    ]
-    assert_same_rows(requests.replay_change_log(spark, source, dest).drop("code"), verdicts)
-
-    store = open_source(spark, dest)
-    assert_same_tables(store, model.state)
-    assert_same_rows(store["salary_alert"], model.alerts)

@@ -3,14 +3,18 @@
 import pytest
 
 from tableguard.jobs import all_jobs, equivalent_sql
-from tests.support.compare import assert_same_rows, run_duckdb
+from tests.support.compare import assert_same_rows, plan_of, run_duckdb
 
-JOBS = {name: job for name, job in sorted(all_jobs().items()) if equivalent_sql(job)}
+pytestmark = pytest.mark.parametrize("job", list(filter(equivalent_sql, all_jobs().values())))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, source, name):
-    result = JOBS[name](spark, source)
-    columns, expected = run_duckdb(source, equivalent_sql(JOBS[name]))
+def test_job_matches_its_sql(source, finished, job):
+    result, _ = finished(job)
+    columns, expected = run_duckdb(source, equivalent_sql(job))
     assert result.columns == columns
     assert_same_rows(result, expected)
+
+
+def test_result_needs_no_pairing_of_rows_or_python(finished, job):
+    plan = plan_of(finished(job)[0])
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
