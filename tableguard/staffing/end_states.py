@@ -72,7 +72,7 @@ def statement_violations(tables: Tables, writes: DataFrame) -> DataFrame:
         load_checks.distinct().join(_overloaded(drafts, load_checks), ["stmt_id", "emp_id"]),
         over_quota(projects, projects.writes.where("sets_lead_id"), LEAD_QUOTA, "count"),
         over_quota(links, links.written, DEPARTMENT_QUOTA, "count"),
-        errors.raising(_with_outearned_head(drafts, salaries), reasons.HEAD_OUTEARNED),
+        _outearned_heads(drafts, salaries),
     ]
     violations = stack(rows.select("stmt_id", "reason", "code") for rows in found)
     return violations.groupBy("stmt_id", "reason").agg(F.max("code").alias("code"))
@@ -151,17 +151,30 @@ def _removed_role_holders(drafts: Drafts) -> DataFrame:
     return heads.union(_role_counts(drafts["project"], "lead_id", removed)).where("roles > 0")
 
 
-def _with_outearned_head(drafts: Drafts, asked: DataFrame) -> DataFrame:
-    """The scopes and departments in ``asked`` where a head ends up no higher than a colleague."""
+def _outearned_heads(drafts: Drafts, asked: DataFrame) -> DataFrame:
+    """The scopes that leave a head no higher than a colleague in a department in ``asked``."""
     roster = _with_head_flag(drafts["employee"], drafts["department"])
+    place = [roster.scope, "dept_id"]
+    paid_heads = roster.totals(asked, "dept_id", F.expr("heads AND salary IS NOT NULL"), "paid")
+
+    # Every salaried head of a department fails, except one who is above everybody else.
     both_kinds = asked.withColumn("heads", F.explode(F.lit([True, False])))
-    tops = roster.top_two(both_kinds, ["dept_id", "heads"], "salary")
-    heads, top = F.col("heads"), F.col("top")
-    # Of two salaried heads in one department, one always fails.
-    outearned = F.bool_or(heads & F.isnotnull("runner_up")) | (
-        F.max(F.when(heads, top)) <= F.max(F.when(~heads, top))
+    on_top = (
+        roster.top_two(both_kinds, ["dept_id", "heads"], "salary")
+        .groupBy(*place)
+        .agg(
+            F.expr("max(if(heads, top, NULL)) AS best_head"),
+            F.expr("max(if(heads, runner_up, top)) AS best_other"),
+        )
+        .where("best_other IS NULL OR best_other < best_head")
+    )
+    counts = (
+        stack([paid_heads, on_top.withColumn("paid", F.lit(-1))])
+        .groupBy(roster.scope)
+        .agg(F.sum("paid").alias("heads"))
+        .where("heads > 0")
     )
-    return tops.groupBy(roster.scope, "dept_id").agg(outearned.alias("outearned")).where("outearned")
+    return errors.raising(counts, reasons.HEAD_OUTEARNED, errors.head_pay_code(F.col("heads")))
 
 
 def _with_head_flag(employees: Draft, departments: Draft) -> Draft:

@@ -106,6 +106,12 @@ def guard_code(reason: Column) -> Column:
     return _mapping(GUARD_CODES)[reason]
 
 
+def head_pay_code(outearned_heads: Column) -> Column:
+    """The code for a statement that leaves so many heads out-earned by colleagues."""
+    one = GUARD_CODES[reasons.HEAD_OUTEARNED]
+    return F.when(outearned_heads > 1, HEADS_OUTEARNED_WIDELY).otherwise(one)
+
+
 def precedence(reason: Column) -> Column:
     """A number that is lower for the reason that is reported first; null for no reason."""
     return F.array_position(F.lit(list(EXPLANATIONS)), reason)

@@ -138,9 +138,7 @@ def heads_below_peers(tables: Tables, log: DataFrame) -> DataFrame:
         .where("head_salary <= top_peer_salary")
     )
     counted = lookup(outearned, group_sizes(outearned, ["stmt_id"], "heads"), "stmt_id")
-    code = F.when(F.col("heads") > 1, errors.HEADS_OUTEARNED_WIDELY).otherwise(
-        errors.GUARD_CODES[reasons.HEAD_OUTEARNED]
-    )
+    code = errors.head_pay_code(F.col("heads"))
     return errors.raising(counted, reasons.HEAD_OUTEARNED, code).drop("heads")
 
 

@@ -93,6 +93,22 @@ def change(op: str, table: str, row: tuple, **assigned) -> dict:
     }
 
 
+def insert(table: str, *row) -> dict:
+    return change("insert", table, row)
+
+
+def update(table: str, *key, **assigned) -> dict:
+    return change("update", table, _company_row(table, key), **assigned)
+
+
+def delete(table: str, *key) -> dict:
+    return change("delete", table, _company_row(table, key))
+
+
+def _company_row(table: str, key: tuple) -> tuple:
+    return next((row for row in COMPANY[table] if row[: len(key)] == key), key)
+
+
 def change_log(*transactions: list) -> list[dict]:
     """Number transactions from 1. Each is a list of statements: a change, or a list of changes."""
     log, statement_count = [], 0
