@@ -26,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
     parser.add_argument("source", help="a folder of Parquet tables, or an earlier job's --dest")
     parser.add_argument("--dest", help="the folder to publish changed tables in")
-    parser.add_argument("--every", help="keep a stream running at this interval, as in '30 seconds'")
+    parser.add_argument("--every", help="keep a stream running at an interval like '30 seconds'")
     parser.add_argument("--output", help="write the whole result as Parquet to this new folder")
     args = parser.parse_args(argv)
 

@@ -61,7 +61,7 @@ def judge_deletes(
 def delete_cascading(
     catalog: Catalog, tables: Tables, table: str, keys: DataFrame
 ) -> dict[str, DataFrame]:
-    """The table without the distinct ``keys``, and each table it cascades to without their children."""
+    """The table without the distinct ``keys``, and those it cascades to without their children."""
     remaining = {table: not_matching(tables[table], keys, catalog.keys[table], unique=True)}
     for fk in catalog.children_of(table):
         if fk.cascades:
@@ -96,7 +96,8 @@ def dependents(
             )
             for fk in through
         )
-        nearest = stack([reached[table], *children]).groupBy(*key).agg(F.min("depth").alias("depth"))
+        paths = stack([reached[table], *children])
+        nearest = paths.groupBy(*key).agg(F.min("depth").alias("depth"))
         return materialize(nearest) if through and catalog.children_of(table) else nearest
 
     for group in _table_groups(catalog):

@@ -113,6 +113,10 @@ class Catalog:
         names = _per_table((fk.parent, literals([fk.name])) for fk in only or self.foreign_keys)
         return rows.selectExpr("*", f"explode({names}) AS constraint_name")
 
+    def is_deferred(self) -> Column:
+        """Whether ``constraint_name`` is a deferred key."""
+        return F.col("constraint_name").isin([fk.name for fk in self.foreign_keys if fk.deferred])
+
     def _row_id(self, table: str, values: Mapping[str, str]) -> str:
         fields = [f"{table} AS table_name"]
         for name, tables in self.key_columns.items():
@@ -130,5 +134,7 @@ def _per_table(values: Iterable[tuple[str, str]]) -> str:
     arrays: dict[str, list[str]] = {}
     for table, value in values:
         arrays.setdefault(table, []).append(value)
-    cases = (f"WHEN {literals([name])} THEN array({', '.join(own)})" for name, own in arrays.items())
+    cases = (
+        f"WHEN {literals([table])} THEN array({', '.join(own)})" for table, own in arrays.items()
+    )
     return f"CASE table_name {' '.join(cases)} END"

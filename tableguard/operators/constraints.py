@@ -3,6 +3,7 @@
 Nulls follow SQL: a null foreign key and a comparison with null both pass.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -97,57 +98,54 @@ class ForeignKey:
 
 
 @dataclass(frozen=True)
-class Check:
-    """The SQL ``condition`` is never false."""
+class RowRule(ABC):
+    """A rule that looks at one row at a time. Each kind adds a ``reason``."""
 
     name: str
     table: str
-    condition: str
-    reason: str = reasons.CHECK_FAILED
 
+    @abstractmethod
     def fails(self) -> Column:
         """True on the rows that break the rule."""
-        return ~F.expr(self.condition)
 
     def violations(self, tables: Tables, columns: Sequence[str]) -> DataFrame:
         return _each_row(tables[self.table].where(self.fails()), columns, self.reason)
 
 
 @dataclass(frozen=True)
-class MaxDigits:
+class Check(RowRule):
+    """The SQL ``condition`` is never false."""
+
+    condition: str
+    reason: str = reasons.CHECK_FAILED
+
+    def fails(self) -> Column:
+        return ~F.expr(self.condition)
+
+
+@dataclass(frozen=True)
+class MaxDigits(RowRule):
     """A number has at most ``digits`` digits before the point."""
 
-    name: str
-    table: str
     column: str
     digits: int
     reason: str = reasons.NUMBER_TOO_WIDE
 
     def fails(self) -> Column:
-        """True on the rows that break the rule."""
         return too_wide(self.column, self.digits)
 
-    def violations(self, tables: Tables, columns: Sequence[str]) -> DataFrame:
-        return _each_row(tables[self.table].where(self.fails()), columns, self.reason)
-
 
 @dataclass(frozen=True)
-class MaxLength:
+class MaxLength(RowRule):
     """A string has at most ``limit`` code points."""
 
-    name: str
-    table: str
     column: str
     limit: int
     reason: str = reasons.STRING_TOO_LONG
 
     def fails(self) -> Column:
-        """True on the rows that break the rule."""
         return too_long(self.column, self.limit)
 
-    def violations(self, tables: Tables, columns: Sequence[str]) -> DataFrame:
-        return _each_row(tables[self.table].where(self.fails()), columns, self.reason)
-
 
 @dataclass(frozen=True)
 class CountLimit:

@@ -55,7 +55,7 @@ def first_broken(
     rewritten = catalog.references(rewritten.where(~F.col(DELETED) & F.isnotnull("next_step")))
     withdrawn = rewritten.selectExpr(transaction, *_LINK, "next_step AS step", "-1 AS written")
 
-    deferred = F.col("constraint_name").isin([fk.name for fk in catalog.foreign_keys if fk.deferred])
+    deferred = catalog.is_deferred()
     events = stack([_events(catalog, children, writes, first_writes, transaction), withdrawn])
     events = events.withColumn("step", F.when(deferred, 0).otherwise(step))
     balances = running(
@@ -112,7 +112,9 @@ def _net_per_step(events: DataFrame, scope: str) -> DataFrame:
     )
 
 
-def _broken(catalog: Catalog, tables: Tables, children: DataFrame, balances: DataFrame) -> DataFrame:
+def _broken(
+    catalog: Catalog, tables: Tables, children: DataFrame, balances: DataFrame
+) -> DataFrame:
     """Keep the balances whose parent is absent while rows refer to it, and add the ``reason``."""
     parents = catalog.stack(tables).where(catalog.is_parent_table())
     parents = parents.select(catalog.row_id().alias("parent"))

@@ -58,7 +58,7 @@ class Draft:
         return both.select(*rows.columns, value.alias(name))
 
     def totals(self, asked: DataFrame, group: str, amount: Column, name: str) -> DataFrame:
-        """For each scope and non-null group in ``asked``, the sum of ``amount`` afterwards, or 0."""
+        """For each scope and non-null group in ``asked``, the total ``amount`` afterwards, or 0."""
         amount = amount.cast("bigint")
         place = [self.scope, group]
         entries = [

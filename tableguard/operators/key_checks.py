@@ -10,7 +10,7 @@ from tableguard import reasons
 from tableguard.functions import first_match
 from tableguard.operators.catalog import Catalog
 from tableguard.operators.constraints import Tables, group_sizes
-from tableguard.operators.joins import flag_matching, lookup, matching, stack
+from tableguard.operators.joins import flag_matching, matching, stack
 from tableguard.sources.scratch import materialize
 
 

@@ -14,9 +14,11 @@ def cuts_to_fit(
     """For each overloaded key, its ``cut``: how often all its positive amounts must lose 1.
 
     No loop is run. After a cut of ``k`` the positive amounts add up to the largest
-    ``sum(top j) - j * k`` over all ``j``, so ``k`` is the largest ``ceil((sum(top j) - room) / j)``,
-    where ``room`` is the capacity plus what negative amounts free. Equal amounts are counted
-    before the shuffle, so the window sees one row per distinct amount, however hot the key.
+    ``top(j) - j * k``, with ``top(j)`` the sum of the ``j`` highest. So ``k`` is the largest
+    ``ceil((top(j) - room) / j)``, where ``room`` is the capacity plus what negative amounts free.
+
+    Equal amounts are counted before the shuffle, so the window sees one row per distinct amount,
+    however hot the key.
     """
     value, rows = F.col(amount), F.col("_rows")
     whole = Window.partitionBy(key)

@@ -48,7 +48,8 @@ def unseen(rows: DataFrame, seen: DataFrame, position: str) -> DataFrame:
     The lowest new position goes to the scan as a literal, so older files of ``seen`` are skipped.
     """
     (lowest,) = rows.agg(F.min(position)).first()
-    return lookup(rows, seen.select(position).where(F.col(position) >= lowest), position, "left_anti")
+    recent = seen.where(F.col(position) >= lowest)
+    return not_matching(rows, recent, position, unique=True)
 
 
 def merge_log(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -104,14 +104,16 @@ def _scan(
     rows, group = rows.withColumns({**helpers, **inputs}), ["_group", *group]
 
     def accumulate(frame: DataFrame, by: list[str], terms: list[str], last: int) -> DataFrame:
-        window = Window.partitionBy(*by).orderBy(*terms).rowsBetween(Window.unboundedPreceding, last)
+        window = Window.partitionBy(*by).orderBy(*terms)
+        window = window.rowsBetween(Window.unboundedPreceding, last)
         return frame.withColumns({name: total.over(window) for name, total in totals.items()})
 
     last = 0 if inclusive else -1
     if row_bound is not None and row_bound <= 2 ** settings.block_bits(rows.sparkSession):
         return accumulate(rows, group, [*block, *order], last).drop(*helpers)
 
-    blocks = rows.groupBy(*group, *block).agg(*(total.alias(name) for name, total in totals.items()))
+    named = (total.alias(name) for name, total in totals.items())
+    blocks = rows.groupBy(*group, *block).agg(*named)
     carried = accumulate(blocks, group, [*block], -1).dropna(how="all", subset=list(totals))
     # The carried rows have a null order, which sorts first.
     both = rows.unionByName(carried, allowMissingColumns=True)

@@ -17,7 +17,7 @@ doomed(table_name, id, depth) AS (
     UNION ALL
     SELECT child_table, child_id, depth + 1
     FROM doomed JOIN edges ON parent_table = table_name AND parent_id = id
-    WHERE NOT EXISTS (SELECT 1 FROM requested r WHERE r.table_name = child_table AND r.id = child_id)
+    WHERE NOT EXISTS (FROM requested r WHERE r.table_name = child_table AND r.id = child_id)
 )
 SELECT table_name,
        CASE table_name WHEN 'employee' THEN id END AS emp_id,

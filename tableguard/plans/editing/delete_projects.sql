@@ -1,5 +1,7 @@
 WITH requests AS (
-    SELECT DISTINCT change_id, proj_id FROM row_change WHERE table_name = 'project' AND op = 'delete'
+    SELECT DISTINCT change_id, proj_id
+    FROM row_change
+    WHERE table_name = 'project' AND op = 'delete'
 ),
 judged AS (
     SELECT change_id, proj_id,

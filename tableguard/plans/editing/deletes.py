@@ -88,7 +88,9 @@ def sweep_orphans(spark: SparkSession, source: str, dest: str | None = None) ->
             F.count_if(~found).alias("missing_projects"),
         )
 
-    swept = {fk.table: matching(tables[fk.table], tables["project"], fk.on, unique=True) for fk in keys}
+    swept = {
+        fk.table: matching(tables[fk.table], tables["project"], fk.on, unique=True) for fk in keys
+    }
     store = open_dest(spark, source, dest)
     return store.publish(**swept, sweep_report=stack(map(summary, keys)))["sweep_report"]
 
@@ -130,7 +132,8 @@ def _delete_parents(
         written = version.replace_all(cascade.delete_cascading(CATALOG, tables, table, deleted))
 
         def none_left(fk: ForeignKey) -> CustomRule:
-            return CustomRule(fk.name, fk.table, lambda new: matching(new[fk.table], deleted, fk.on, unique=True))
+            left = matching(written[fk.table], deleted, fk.on, unique=True)
+            return CustomRule(fk.name, fk.table, lambda _: left)
 
         require(written, [none_left(fk) for fk in CATALOG.children_of(table) if fk.cascades])
     return verdicts

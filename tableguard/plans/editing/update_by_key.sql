@@ -4,5 +4,5 @@ WITH updates AS (
     WHERE table_name = 'work_assignment' AND op = 'update'
     QUALIFY row_number() OVER (PARTITION BY emp_id, proj_id ORDER BY change_id DESC) = 1
 )
-SELECT emp_id, proj_id, CASE WHEN change_id IS NULL THEN a.hours ELSE u.hours END AS hours, change_id
+SELECT emp_id, proj_id, if(change_id IS NULL, a.hours, u.hours) AS hours, change_id
 FROM work_assignment a LEFT JOIN updates u USING (emp_id, proj_id)

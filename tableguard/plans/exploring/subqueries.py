@@ -21,7 +21,8 @@ def inner_join(spark: SparkSession, source: str) -> DataFrame:
 def left_join(spark: SparkSession, source: str) -> DataFrame:
     """List every employee's assignments, with one empty row for those who have none."""
     tables = open_source(spark, source)
-    weeks, assignment = tables["employee"].select("emp_id", "weekly_hours"), tables["work_assignment"]
+    weeks = tables["employee"].select("emp_id", "weekly_hours")
+    assignment = tables["work_assignment"]
     # Spark cannot split a hot key on the optional side of an outer join, but can in an inner one.
     busy = joins.lookup(assignment, weeks, "emp_id", "inner")
     return joins.stack([joins.not_matching(weeks, assignment, "emp_id"), busy])
@@ -36,7 +37,8 @@ def in_subquery(spark: SparkSession, source: str) -> DataFrame:
 def exists_subquery(spark: SparkSession, source: str) -> DataFrame:
     """List the employees who head the very department they belong to."""
     tables = open_source(spark, source)
-    return joins.matching(tables["employee"], tables["department"], {**AS_HEAD, "dept_id": "dept_id"})
+    at_home = {**AS_HEAD, "dept_id": "dept_id"}
+    return joins.matching(tables["employee"], tables["department"], at_home, unique=True)
 
 
 def not_in_subquery(spark: SparkSession, source: str) -> DataFrame:

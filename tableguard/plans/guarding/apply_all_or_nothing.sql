@@ -14,7 +14,8 @@ candidate AS (
                               WHEN 'dept_project' THEN [dept_id, proj_id] END AS row_key
     FROM versions
     WHERE list_count(row_key) = len(row_key)
-    QUALIFY row_number() OVER (PARTITION BY table_name, row_key ORDER BY change_id DESC NULLS LAST) = 1
+    WINDOW newest_first AS (PARTITION BY table_name, row_key ORDER BY change_id DESC NULLS LAST)
+    QUALIFY row_number() OVER newest_first = 1
         AND op IS DISTINCT FROM 'delete'
 ),
 e AS (FROM candidate WHERE table_name = 'employee'),

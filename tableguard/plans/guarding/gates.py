@@ -47,7 +47,7 @@ def enforce_change_rules(spark: SparkSession, source: str, dest: str | None = No
         version.replace("cascaded_deletes", end_states.cascaded_deletes(tables, accepted))
         high = changes_to(log, "employee").where(F.col("salary") > ALERT_SALARY)
         alerts = matching(high, accepted.where("sets_salary"), "change_id", unique=True)
-        append_alerts(store, version, alerts)
+        append_alerts(version, alerts)
 
     verdicts = log.select("stmt_id").distinct().join(violations, "stmt_id", "left")
     return verdicts.select("stmt_id", "reason").fillna({"reason": "ACCEPTED"})
@@ -65,8 +65,10 @@ def commit_or_rollback(spark: SparkSession, source: str, dest: str | None = None
 
     with open_dest(spark, source, dest).new_version() as version:
         failures = version.replace("transaction_failures", failures).result()
-        version.replace("committed_changes", not_matching(log, failures, "txn_id", unique=True).distinct())
-        version.replace("transaction_quarantine", lookup(log, failures, "txn_id", "inner").distinct())
+        passed = not_matching(log, failures, "txn_id", unique=True)
+        failed = lookup(log, failures, "txn_id", "inner")
+        version.replace("committed_changes", passed.distinct())
+        version.replace("transaction_quarantine", failed.distinct())
 
     verdicts = log.select("txn_id").distinct().join(failures, "txn_id", "left")
     return verdicts.select("txn_id", F.isnull("reason").alias("committed"), "reason")

@@ -26,7 +26,9 @@ def load_consistent_subset(spark: SparkSession, source: str, dest: str | None =
         {name: merging.collapse_by_key(upstream[name], key) for name, key in CATALOG.keys.items()}
     )
     usable = {name: rows.where(F.isnull("reason")) for name, rows in keyed.items()}
-    orphans = {name: stack(fk.orphans(usable) for fk in CATALOG.parents_of(name)) for name in usable}
+    orphans = {
+        name: stack(fk.orphans(usable) for fk in CATALOG.parents_of(name)) for name in usable
+    }
     lost = dependents(CATALOG, usable, orphans)
 
     verdict = {
@@ -83,4 +85,5 @@ def diff_source_assignments(spark: SparkSession, source: str) -> DataFrame:
     """List the changes that would bring the stored assignments in line with upstream."""
     tables, key = open_source(spark, source), CATALOG.keys["work_assignment"]
     changes = merging.diff(tables["work_assignment"], tables["src_assignment"], key)
-    return changes.selectExpr(*key, "op", "old_row.hours AS old_hours", "new_row.hours AS new_hours")
+    hours = ("old_row.hours AS old_hours", "new_row.hours AS new_hours")
+    return changes.selectExpr(*key, "op", *hours)

@@ -6,7 +6,8 @@ trimmed AS (
 ),
 extended AS (
     SELECT * REPLACE (
-        weekly_hours + if(sum(hours) OVER (PARTITION BY emp_id) > weekly_hours, 1, 0) AS weekly_hours
+        weekly_hours + if(sum(hours) OVER (PARTITION BY emp_id) > weekly_hours, 1, 0)
+        AS weekly_hours
     )
     FROM trimmed
 ),

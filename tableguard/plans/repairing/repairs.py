@@ -96,11 +96,13 @@ def reassign_projects(spark: SparkSession, source: str, dest: str | None = None)
     That can overload the target, repeat a pair or find no target. The keys it breaks are published
     as ``broken_link_keys``; ``rebalance_projects`` is the careful alternative.
     """
-    moves = quotas.move_all_to_one(open_source(spark, source)["dept_project"], "dept_id", MAX_PROJECTS)
+    links, key = open_source(spark, source)["dept_project"], CATALOG.primary_key("dept_project")
+    moves = quotas.move_all_to_one(links, "dept_id", MAX_PROJECTS)
     owner = F.when(F.col("moved"), F.col("target")).otherwise(F.col("dept_id"))
     with open_dest(spark, source, dest).new_version() as version:
-        written = version.replace_all({"dept_project": moves.select(owner.alias("dept_id"), "proj_id")})
-        version.replace("broken_link_keys", CATALOG.primary_key("dept_project").broken_keys(written))
+        moved = moves.select(owner.alias("dept_id"), "proj_id")
+        written = version.replace_all({"dept_project": moved})
+        version.replace("broken_link_keys", key.broken_keys(written))
     return moves.withColumnsRenamed({"dept_id": "old_dept_id", "target": "target_dept_id"})
 
 

@@ -48,7 +48,8 @@ def departments_over_quota(spark: SparkSession, source: str) -> DataFrame:
 def departments_under_quota(spark: SparkSession, source: str) -> DataFrame:
     """List the linked departments that still have room for a project."""
     sizes = group_sizes(open_source(spark, source)["dept_project"], ["dept_id"], "link_count")
-    return sizes.withColumn("free_slots", MAX_PROJECTS - F.col("link_count")).where("free_slots > 0")
+    free = MAX_PROJECTS - F.col("link_count")
+    return sizes.where(free > 0).withColumn("free_slots", free)
 
 
 def heads_outearned(spark: SparkSession, source: str) -> DataFrame:
@@ -86,13 +87,13 @@ def department_scorecard(spark: SparkSession, source: str) -> DataFrame:
     )
     links = group_sizes(tables["dept_project"], ["dept_id"], "link_count")
     outearned = pay.heads_outearned(employee, department)
-    counts = ["member_count", "capacity_hours", "assigned_hours", "overloaded_members", "link_count"]
+    counts = ["member_count", "capacity_hours", "assigned_hours", "overloaded_members"]
     return (
         department.select("dept_id", "head_id")
         .join(staff, "dept_id", "left")
         .join(links, "dept_id", "left")
         .join(outearned.selectExpr("dept_id", "true AS head_outearned"), "dept_id", "left")
-        .fillna({**dict.fromkeys(counts, 0), "head_outearned": False})
+        .fillna({**dict.fromkeys(counts, 0), "link_count": 0, "head_outearned": False})
     )
 
 

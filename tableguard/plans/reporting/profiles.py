@@ -1,6 +1,6 @@
 """Cheap statistical looks at keys and pay."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard.operators.joins import stack
@@ -19,6 +19,9 @@ def approx_key_profile(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the distinct ids in every key column of the upstream tables, in one scan of each."""
     tables = open_source(spark, source)
 
+    def distinct(column: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS))
+
     def profile(name: str) -> DataFrame:
         columns = (
             F.struct(
@@ -26,7 +29,7 @@ def approx_key_profile(spark: SparkSession, source: str) -> DataFrame:
                 F.lit(column).alias("column_name"),
                 F.count("*").alias("row_count"),
                 F.count_if(F.isnull(column)).alias("null_count"),
-                F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)).alias("approx_distinct"),
+                distinct(column).alias("approx_distinct"),
             )
             for column in tables[name].columns
             if column in CATALOG.id_columns

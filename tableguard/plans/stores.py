@@ -13,5 +13,5 @@ def open_source(spark: SparkSession, source: str) -> TableStore:
 
 
 def open_dest(spark: SparkSession, source: str, dest: str | None) -> TableStore:
-    """The store that a job publishes to. Tables it has not published read as those of the source."""
+    """The store that a job publishes to. Tables that it lacks are read from the source."""
     return TableStore(spark, dest or scratch_path(spark), SCHEMAS, origin=source)

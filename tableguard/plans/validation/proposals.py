@@ -12,7 +12,7 @@ from tableguard.staffing.model import CATALOG
 def check_changes_against_keys(
     spark: SparkSession, source: str, dest: str | None = None
 ) -> DataFrame:
-    """Judge each change alone by the keys, and publish the refused ones as ``change_quarantine``."""
+    """Judge each change alone by the keys, and publish those refused as ``change_quarantine``."""
     tables = open_source(spark, source)
     log = tables["row_change"]
     verdicts = key_checks.check_changes(CATALOG, tables, log).select(

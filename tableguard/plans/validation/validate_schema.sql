@@ -33,7 +33,8 @@ offending AS (
     SELECT 'fk_' || short_name || '_proj', 'MISSING_PARENT', *
     FROM upstream ANTI JOIN src_project p ON p.proj_id = proj_ref WHERE proj_ref IS NOT NULL
     UNION ALL SELECT 'max_weekly_hours', 'CHECK_FAILED', * FROM upstream WHERE weekly_hours > 35
-    UNION ALL SELECT 'hours_width', 'NUMBER_TOO_WIDE', * FROM upstream WHERE hours NOT BETWEEN -99 AND 99
+    UNION ALL
+    SELECT 'hours_width', 'NUMBER_TOO_WIDE', * FROM upstream WHERE hours NOT BETWEEN -99 AND 99
     UNION ALL SELECT 'name_width', 'STRING_TOO_LONG', * FROM upstream WHERE length(name) > 30
 )
 SELECT rule_name, table_name, emp_id, dept_id, proj_id, reason, count(*) AS row_count

@@ -35,7 +35,7 @@ def _fallback_root(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return them without their lineage, in their session or ``spark``."""
+    """Compute ``rows`` once and return them without their lineage, in ``spark`` if given."""
     return write_table(rows, scratch_path(rows.sparkSession), spark)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableguard.operators.merging import DELETED, upsert
+from tableguard.operators.merging import DELETED, unseen, upsert
 from tableguard.sources.manifest import ManifestLog
 from tableguard.sources.parquet import read_table, stream_table, write_table
 
@@ -74,6 +74,10 @@ class TableStore:
             return self._origin[name]
         return read_table(self.spark, self.root, name, self._schemas.get(name))
 
+    def published_or_empty(self, name: str, schema: StructType) -> DataFrame:
+        """A published table, or no rows if nothing has been written to it yet."""
+        return self[name] if name in self.published else self.spark.createDataFrame([], schema)
+
     def stream(self, name: str) -> DataFrame:
         """An input log with a declared schema, as a stream."""
         if self._origin:
@@ -150,6 +154,12 @@ class Version:
 
         return self._write(name, rows.to(self._store[name].schema), with_earlier_rows)
 
+    def append_unseen(self, name: str, rows: DataFrame, position: str) -> Future[DataFrame]:
+        """Append log rows, each ``position`` once however often it is or has been delivered."""
+        if name in self._store.published:
+            rows = unseen(rows, self._store[name], position)
+        return self.append(name, rows.distinct())
+
     def patch(self, name: str, rows: DataFrame, key: Sequence[str]) -> Future[DataFrame]:
         """Write ``rows`` over the table by key; rows with a true ``deleted`` column are removed.
 

@@ -56,7 +56,9 @@ def salary_alerts(
     return alerting.select(*EMPLOYEE.names)
 
 
-def _employee_versions(tables: Tables, accepted: DataFrame, procedures: Collection[str]) -> DataFrame:
+def _employee_versions(
+    tables: Tables, accepted: DataFrame, procedures: Collection[str]
+) -> DataFrame:
     """The employee row as it stands after each call that writes it."""
     writers = _EMPLOYEE_WRITERS.intersection(procedures)
     person = F.when(is_call("add_department"), F.col("head_id")).otherwise(F.col("emp_id"))

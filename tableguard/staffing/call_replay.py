@@ -202,7 +202,7 @@ def _step(department, _, event):
         heads = sorted([head for head in heads if head[:2] != stay] + [own])[-2:]
     elif event.pay is not None:
         if not any(leaves >= event.leaves and pay >= event.pay for leaves, pay in staff):
-            staff = [[leaves, pay] for leaves, pay in staff if leaves > event.leaves or pay > event.pay]
+            staff = [other for other in staff if other[0] > event.leaves or other[1] > event.pay]
             staff = sorted([*staff, [event.leaves, event.pay]])
 
     if not event.called or event.proc_name == _MOVE:

@@ -6,7 +6,7 @@ Each is applied alone to the stored tables, and only the state at its end is jud
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableguard import reasons
@@ -187,8 +187,9 @@ def _with_head_flag(employees: Draft, departments: Draft) -> Draft:
     rewritten = lookup(bystanders, employees.stored, "emp_id", "inner")
     writes = stack([employees.writes, rewritten.withColumn(DELETED, F.lit(False))])
     counted = writes.join(_role_counts(departments, "head_id", writes), place)
+    counted = counted.withColumn("heads", F.col("roles") > 0)
     return replace(
         employees,
         stored=flag_matching(employees.stored, departments.stored, AS_HEAD, "heads"),
-        writes=materialize(counted.selectExpr(*place, DELETED, "dept_id", "salary", "roles > 0 AS heads")),
+        writes=materialize(counted.select(*place, DELETED, "dept_id", "salary", "heads")),
     )

@@ -118,5 +118,5 @@ def precedence(reason: Column) -> Column:
 
 
 def _mapping(values: dict[str, int] | dict[str, str]) -> Column:
-    items = (literals([value]) if isinstance(value, str) else str(value) for value in values.values())
+    items = (literals([item]) if isinstance(item, str) else str(item) for item in values.values())
     return F.expr(f"map_from_arrays(array({literals(values)}), array({', '.join(items)}))")

@@ -44,7 +44,8 @@ def weeks_below_load(tables: Tables, log: DataFrame) -> DataFrame:
     """The updates that set a week below the hours already assigned."""
     weeks = _column_updates(log, "weekly_hours").drop("old_weekly_hours").dropna(subset=["emp_id"])
     loaded = _with_stored_load(tables, weeks, "total_hours")
-    return errors.raising(loaded.where("total_hours > new_weekly_hours"), reasons.CAPACITY_BELOW_LOAD)
+    too_short = loaded.where("total_hours > new_weekly_hours")
+    return errors.raising(too_short, reasons.CAPACITY_BELOW_LOAD)
 
 
 def high_salaries(log: DataFrame, threshold: int = ALERT_SALARY) -> DataFrame:
@@ -125,7 +126,8 @@ def heads_below_peers(tables: Tables, log: DataFrame) -> DataFrame:
     unchanged = lookup(tops, heads_among(employees.stored), "dept_id", "inner").join(
         employees.writes.select("stmt_id", "emp_id"), ["stmt_id", "emp_id"], "left_anti"
     )
-    changed = lookup(heads_among(employees.written, "stmt_id"), tops, ["stmt_id", "dept_id"], "inner")
+    changed = heads_among(employees.written, "stmt_id")
+    changed = lookup(changed, tops, ["stmt_id", "dept_id"], "inner")
     outearned = materialize(
         stack([unchanged, changed])
         .select(
@@ -143,7 +145,7 @@ def heads_below_peers(tables: Tables, log: DataFrame) -> DataFrame:
 
 
 def heads_below_staff_or_leads(tables: Tables, log: DataFrame) -> DataFrame:
-    """Each statement and head whose new salary does not beat all their staff and all other leads."""
+    """Each statement and head whose new salary fails to beat their staff or another lead."""
     employees = draft(tables, log.where(sets("salary")), "employee", "stmt_id")
     employees = employees.extend(lambda rows: with_superior(rows, tables["department"])).extend(
         lambda rows: flag_matching(rows, tables["project"], AS_LEAD, "leads")

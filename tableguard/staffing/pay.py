@@ -26,7 +26,7 @@ def with_role(employee: DataFrame, department: DataFrame, project: DataFrame) ->
     ]
     roles = stack(holders).groupBy("emp_id").agg(F.bool_or("heads").alias("heads"))
     role = first_match((F.col("heads"), "head"), (~F.col("heads"), "lead"), default="staff")
-    return employee.join(roles, "emp_id", "left").select(*employee.columns, role.alias("staff_role"))
+    return employee.join(roles, "emp_id", "left").withColumn("staff_role", role).drop("heads")
 
 
 def salary_by_role(
@@ -87,7 +87,7 @@ def heads_outearned_by_leads(
 
 
 def with_superior(rows: DataFrame, department: DataFrame) -> DataFrame:
-    """Add ``superior`` to employee rows: the head of their department, unless that is themselves."""
+    """Add ``superior`` to employee rows: the head of their department, if that is someone else."""
     headed = lookup(rows, department.select("dept_id", "head_id"), "dept_id")
     return headed.withColumn("superior", F.nullif("head_id", "emp_id")).drop("head_id")
 

@@ -51,7 +51,8 @@ def screen_keys(tables: Tables, calls: DataFrame) -> DataFrame:
         (inserts & CATALOG.has_null_key(), reasons.NULL_KEY),
         (inserts & F.col("stored"), reasons.DUPLICATE_KEY),
     )
-    return flag_matching(aimed, stored, "row_id", "stored", unique=True).withColumn("reason", reason)
+    aimed = flag_matching(aimed, stored, "row_id", "stored", unique=True)
+    return aimed.withColumn("reason", reason)
 
 
 def bad_hire() -> Column:
@@ -81,7 +82,8 @@ def judge_hires(tables: Tables, calls: DataFrame) -> DataFrame:
     An accepted hire earns less than the head, so it cannot sway the pay check of a later one. Order
     matters only between calls for one id, where the first that passes everything else wins.
     """
-    pay = _pay_by_department(flag_matching(tables["employee"], tables["department"], AS_HEAD, "heads"))
+    members = flag_matching(tables["employee"], tables["department"], AS_HEAD, "heads")
+    pay = _pay_by_department(members)
     departments = tables["department"].select("dept_id", F.lit(True).alias("dept_stored"))
     rows = lookup(calls, departments.join(pay, "dept_id", "left"), "dept_id")
     rows = flag_matching(rows, tables["employee"], "emp_id", "emp_stored", unique=True).withColumns(

@@ -66,7 +66,8 @@ def plan_overload_repair(employee: DataFrame, assignment: DataFrame) -> DataFram
             (F.col("weekly_hours") + (after_trim > 0).cast("int")).alias("new_weekly_hours"),
         )
     )
-    trimmed = lookup(assignment, plan, "emp_id", "inner").withColumn("hours", F.expr("hours - trims"))
+    trimmed = lookup(assignment, plan, "emp_id", "inner")
+    trimmed = trimmed.withColumn("hours", F.col("hours") - F.col("trims"))
     cuts = cuts_to_fit(trimmed, plan, "emp_id", "hours", "new_weekly_hours")
     return plan.join(cuts, "emp_id", "left").fillna({"cut": 0})
 

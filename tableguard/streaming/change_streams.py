@@ -1,19 +1,20 @@
 """Alerts, counts and table copies that follow the stream of row changes.
 
 Changes may come late, twice or out of order, and none may be dropped for it. So there is no
-watermark, and the state holds a row for each change or key seen. At scale, keep it in RocksDB, as
+watermark. Alerts and counts recognise repeats by a published table of change ids. The table copies
+keep each key's deciding change as streaming state; at scale keep that in RocksDB, as
 ``build_session`` does.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.operators.joins import lookup, matching
+from tableguard.functions import is_true
+from tableguard.operators.joins import matching, stack
 from tableguard.operators.merging import DELETED, net_writes, upsert
 from tableguard.operators.statements import add_column
 from tableguard.plans.guarding.triggers import ALERTED_CHANGES, append_alerts
 from tableguard.plans.stores import open_dest
-from tableguard.sources.store import TableStore
 from tableguard.staffing import guards, workload
 from tableguard.staffing.logs import changes_to, sets, updates
 from tableguard.staffing.model import ALERT_SALARY, CATALOG
@@ -31,11 +32,11 @@ def stream_salary_alerts(
 
     def log_alerts(alerts: DataFrame) -> None:
         with store.new_version() as version:
-            append_alerts(store, version, alerts)
+            append_alerts(version, alerts)
 
     alerts = guards.high_salaries(store.stream("row_change"))
     run_stream(alerts, store, "salary_alerts", log_alerts, every)
-    return _published_or_empty(store, ALERTED_CHANGES, alerts)
+    return store.published_or_empty(ALERTED_CHANGES, alerts.schema)
 
 
 def stream_daily_trigger_counts(
@@ -43,29 +44,30 @@ def stream_daily_trigger_counts(
 ) -> DataFrame:
     """Count per day how often the employee triggers fire; a late change revises its own day."""
     store = open_dest(spark, source, dest)
-    triggers = {
-        "salary_decreases": updates("salary") & F.expr("new_row.salary < old_row.salary"),
-        "hours_increases": updates("weekly_hours")
-        & F.expr("new_row.weekly_hours > old_row.weekly_hours"),
+    lowered = F.expr("new_row.salary < old_row.salary")
+    lengthened = F.expr("new_row.weekly_hours > old_row.weekly_hours")
+    fired = {
+        "change_count": F.lit(True),
+        "salary_decreases": updates("salary") & lowered,
+        "hours_increases": updates("weekly_hours") & lengthened,
         "salary_alerts": sets("salary") & (F.col("new_row.salary") > ALERT_SALARY),
     }
-    counts = (
-        store.stream("row_change")
-        .where(F.col("table_name") == "employee")
-        .withColumns({"change_date": F.to_date("changed_at"), **triggers})
-        .select("change_id", "change_date", *triggers)
-        .dropDuplicates(["change_id"])
-        .groupBy("change_date")
-        .agg(F.count("*").alias("change_count"), *(F.count_if(name).alias(name) for name in triggers))
+    changes = store.stream("row_change").where(F.col("table_name") == "employee")
+    changes = changes.select(
+        "change_id",
+        F.to_date("changed_at").alias("change_date"),
+        *(is_true(condition).cast("bigint").alias(name) for name, condition in fired.items()),
     )
 
-    def revise_days(revised: DataFrame) -> None:
-        days = _published_or_empty(store, DAILY_COUNTS, revised)
-        unchanged = lookup(days, revised, "change_date", "left_anti", nulls_match=True)
-        store.publish(**{DAILY_COUNTS: unchanged.unionByName(revised)})
+    def add_to_days(batch: DataFrame) -> None:
+        with store.new_version() as version:
+            new = version.append_unseen("counted_changes", batch, "change_id").result()
+            days = stack([store[DAILY_COUNTS], new]) if DAILY_COUNTS in store.published else new
+            totals = (F.sum(name).alias(name) for name in fired)
+            version.replace(DAILY_COUNTS, days.groupBy("change_date").agg(*totals))
 
-    run_stream(counts, store, DAILY_COUNTS, revise_days, every)
-    return _published_or_empty(store, DAILY_COUNTS, counts)
+    run_stream(changes, store, DAILY_COUNTS, add_to_days, every)
+    return store.published_or_empty(DAILY_COUNTS, changes.drop("change_id").schema)
 
 
 def stream_merge_assignments(
@@ -77,7 +79,8 @@ def stream_merge_assignments(
     """
     store, key = open_dest(spark, source, dest), CATALOG.keys["work_assignment"]
     if "last_change_id" not in store["work_assignment"].columns:
-        store.publish(work_assignment=add_column(store["work_assignment"], "last_change_id", "bigint"))
+        copy = add_column(store["work_assignment"], "last_change_id", "bigint")
+        store.publish(work_assignment=copy)
 
     def merge(writes: DataFrame) -> None:
         with store.new_version() as version:
@@ -110,7 +113,8 @@ def stream_overload_monitor(
                 version.patch(name, own, key)
                 after.append(upsert(matching(store[name], touched, "emp_id"), own, key))
             findings = touched.join(audit(*after), "emp_id", "left")
-            version.patch(OVERLOADS, findings.withColumn(DELETED, F.isnull("total_hours")), ["emp_id"])
+            closed = F.isnull("total_hours")
+            version.patch(OVERLOADS, findings.withColumn(DELETED, closed), ["emp_id"])
 
     if OVERLOADS not in store.published:
         store.publish(**{OVERLOADS: audit(*(store[name] for name in watched))})
@@ -118,15 +122,10 @@ def stream_overload_monitor(
         store.stream("row_change")
         .where(F.col("table_name").isin(*watched) & ~CATALOG.has_null_key())
         .select(
-            *("change_id", "table_name", "op", "new_row.*"),
-            *CATALOG.key_columns,
+            *("change_id", "table_name", "op", *CATALOG.key_columns),
+            *("new_row.emp_name", "new_row.weekly_hours", "new_row.salary", "new_row.hours"),
             CATALOG.row_id().alias("row_id"),
         )
     )
     run_stream(net_writes(changes, ["row_id"]), store, OVERLOADS, update_findings, every)
     return store[OVERLOADS]
-
-
-def _published_or_empty(store: TableStore, name: str, like: DataFrame) -> DataFrame:
-    """The table, or no rows if no batch has published it yet."""
-    return store[name] if name in store.published else store.spark.createDataFrame([], like.schema)

@@ -12,7 +12,7 @@ verdicts(emp_id, n, seq, reason, salary_after) AS (
     SELECT DISTINCT emp_id, 0::BIGINT, NULL::BIGINT, NULL::VARCHAR, stored_salary FROM calls
     UNION ALL
     SELECT c.emp_id, c.n, c.seq,
-           coalesce(fault, CASE WHEN c.salary < v.salary_after THEN 'SALARY_DECREASE' END) AS refusal,
+           coalesce(fault, if(c.salary < v.salary_after, 'SALARY_DECREASE', NULL)) AS refusal,
            if(refusal IS NULL, c.salary, v.salary_after)
     FROM verdicts v JOIN calls c ON c.emp_id IS NOT DISTINCT FROM v.emp_id AND c.n = v.n + 1
 )

@@ -74,7 +74,8 @@ def test_a_fold_is_exact_however_its_groups_are_sliced(spark, configured, paymen
     balances, spent, expected = {}, {}, []
     for row in spark.createDataFrame(payments, SCHEMA).collect():
         pair = row.account, row.shop
-        balances[row.account], spent[pair], out = _pay(balances.get(row.account), spent.get(pair), row)
+        states = balances.get(row.account), spent.get(pair)
+        balances[row.account], spent[pair], out = _pay(*states, row)
         expected.append(row.asDict() | dict(zip(["paid", "balance"], out)))
 
     fold = Fold(_pay, "account", ["seq"], ["amount"], "paid boolean, balance int", item="shop")

@@ -13,7 +13,8 @@ from tableguard.operators.hierarchy import steps_to_outrank
 from tableguard.operators.leveling import level
 from tests.support.compare import assert_rebalanced, tuples
 
-BINS = st.tuples(st.none() | st.integers(-5, 60), st.lists(st.none() | st.integers(-9, 40), max_size=6))
+AMOUNTS = st.lists(st.none() | st.integers(-9, 40), max_size=6)
+BINS = st.tuples(st.none() | st.integers(-5, 60), AMOUNTS)
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)

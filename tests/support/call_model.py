@@ -87,7 +87,8 @@ class CallModel:
 
     def create_employee(self, call: dict) -> str | None:
         return first_reason(
-            NUMBER_TOO_WIDE=abs(call["weekly_hours"] or 0) > 99 or abs(call["salary"] or 0) >= 10**10,
+            NUMBER_TOO_WIDE=abs(call["weekly_hours"] or 0) > 99
+            or abs(call["salary"] or 0) >= 10**10,
             STRING_TOO_LONG=len(call["emp_name"] or "") > 30,
             NULL_KEY=call["emp_id"] is None,
             CHECK_FAILED=above(call["weekly_hours"], 35),

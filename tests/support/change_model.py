@@ -53,7 +53,8 @@ def _over_quota(state: State, changes: list[dict], column: str) -> bool:
 
 def _broken_key(constraint: str, changes: list[dict], before: State, after: State) -> str | None:
     table, column, parent = FOREIGN_KEYS[constraint]
-    written = filter(None, (after[table].get(key_of(table, row)) for row in _writes(changes, table)))
+    keys = (key_of(table, row) for row in _writes(changes, table))
+    written = filter(None, map(after[table].get, keys))
     return first_reason(
         MISSING_PARENT=any(after.dangles(constraint, row) for row in written),
         STILL_REFERENCED=any(
@@ -195,11 +196,13 @@ class TransactionModel:
                 if reason := self._row_fault(state, change):
                     return stmt_id, {reason}
                 applied.append(change | self._write(state, change))
-            alerts += [row for row in _writes(applied, "employee", "salary") if above(row["salary"], 5000)]
+            salaries = _writes(applied, "employee", "salary")
+            alerts += [row for row in salaries if above(row["salary"], 5000)]
             raised = {reason for reason, holds in _group_guards(state, applied).items() if holds}
             for name in FOREIGN_KEYS:
                 if name not in DEFERRED or stmt_id == max(statements):
-                    raised |= self._key_faults(state, name, changes if name in DEFERRED else statement)
+                    since_last_check = changes if name in DEFERRED else statement
+                    raised |= self._key_faults(state, name, since_last_check)
             if raised:
                 return stmt_id, raised
         return None
@@ -209,10 +212,11 @@ class TransactionModel:
         if change["table_name"] not in KEYS or change["op"] not in ("insert", "update", "delete"):
             return "UNKNOWN_CHANGE"
         table = change["table_name"]
-        row = {name: value for name, value in written_row(change).items() if _writes([change], table, name)}
+        values = written_row(change).items()
+        row = {name: value for name, value in values if _writes([change], table, name)}
         return first_reason(
             NUMBER_TOO_WIDE=any(abs(row.get(name) or 0) > 99 for name in ("weekly_hours", "hours")),
-            STRING_TOO_LONG=any(isinstance(value, str) and len(value) > 30 for value in row.values()),
+            STRING_TOO_LONG=any(len(row[name] or "") > 30 for name in row if "name" in name),
             NULL_KEY=None in key_of(table, change),
             CHECK_FAILED=above(row.get("weekly_hours"), 35),
         )
@@ -233,7 +237,7 @@ class TransactionModel:
     def _write(state: State, change: dict) -> dict:
         table, key = change["table_name"], key_of(change["table_name"], change)
         if change["op"] != "delete":
-            assigned = {name: change[name] for name in change["set_columns"] or [] if name in change}
+            assigned = {name: change.get(name) for name in change["set_columns"] or []}
             state.put(table, change if change["op"] == "insert" else state[table][key] | assigned)
             return state[table][key]
         for child, column, parent in map(FOREIGN_KEYS.get, CASCADING):

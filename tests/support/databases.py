@@ -231,7 +231,8 @@ class CrowdedDatabase:
             # Changes of one transaction tend to concern the same ids.
             row = row | {name: recent[name] for name in row if name in recent and self._coin()}
             recent |= {name: row[name] for name in row if name in self._ids}
-            recent |= dict.fromkeys(["head_id", "lead_id"], row["emp_id"]) if "emp_id" in row else {}
+            if "emp_id" in row:
+                recent |= dict.fromkeys(["head_id", "lead_id"], row["emp_id"])
 
             settable = [name for name in row if name not in CATALOG.keys[table] and op == "update"]
             assigned = {name: self._value(name) for name in settable if self._coin()}

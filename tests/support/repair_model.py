@@ -41,7 +41,8 @@ def audit_and_repair_staffing(database: dict) -> Iterator[dict]:
     state = State.of(database)
     heads = {row["head_id"] for row in database["department"]}
     led = Counter(row["lead_id"] for row in database["project"])
-    pay = {key: 3500 if key in heads else 2500 if key in led else 1999 for (key,) in state["employee"]}
+    by_role = dict.fromkeys(led, 2500) | dict.fromkeys(heads, 3500)
+    pay = {emp_id: by_role.get(emp_id, 1999) for (emp_id,) in state["employee"]}
     raised = set(_outearned(_staff_by_head(state), pay))
     booked = defaultdict(list)
     for row in database["work_assignment"]:
@@ -58,7 +59,8 @@ def audit_and_repair_staffing(database: dict) -> Iterator[dict]:
 
 
 def raise_heads_until_compliant(database: dict) -> Iterator[dict]:
-    stored = {row["emp_id"]: row["salary"] for row in database["employee"] if row["salary"] is not None}
+    paid = (row for row in database["employee"] if row["salary"] is not None)
+    stored = {row["emp_id"]: row["salary"] for row in paid}
     staff = _staff_by_head(State.of(database))
 
     def below(head: int) -> set[int]:

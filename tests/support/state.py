@@ -87,9 +87,11 @@ class State(dict):
 
     def head_outearned(self, dept_id, may_be_head=lambda emp_id: True) -> bool:
         head_ids = {row["head_id"] for row in self["department"].values()}
-        paid = [row for row in self.where("employee", "dept_id", dept_id) if row["salary"] is not None]
+        members = self.where("employee", "dept_id", dept_id)
+        paid = [row for row in members if row["salary"] is not None]
         heads = [row for row in paid if row["emp_id"] in head_ids and may_be_head(row["emp_id"])]
-        return any(h is not other and h["salary"] <= other["salary"] for h in heads for other in paid)
+        pairs = ((head, other) for head in heads for other in paid if other is not head)
+        return any(head["salary"] <= other["salary"] for head, other in pairs)
 
     def dangles(self, constraint: str, row: dict) -> bool:
         _, column, parent = FOREIGN_KEYS[constraint]

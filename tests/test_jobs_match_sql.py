@@ -17,4 +17,5 @@ def test_job_matches_its_sql(source, finished, job):
 
 def test_result_needs_no_pairing_of_rows_or_python(finished, job):
     plan = plan_of(finished(job)[0])
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+    for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+        assert step not in plan

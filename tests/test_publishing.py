@@ -43,7 +43,7 @@ def test_a_stopped_cleanup_resumes_without_repeating_a_repair(spark, company, de
     assert tuples(result.where("emp_id = 71")) == [(71, 1999, 21, 21, 0)]
     assert tuples(store["overload_findings"]) == [(71, 18, 2, 21, 4)]
     assert store.version == len(cleanup.STEPS)
-    assert all(store[name].dtypes == open_source(spark, source)[name].dtypes for name in CATALOG.keys)
+    assert all(store[name].schema == schema for name, schema in CATALOG.schemas.items())
     assert store.published >= set(CATALOG.keys)
     assert tuples(open_source(spark, source)["work_assignment"]) == sorted(OVERBOOKED)
 
@@ -89,7 +89,8 @@ def test_a_batch_is_published_whole_or_not_at_all(spark, company, dest, hours, p
     store = open_source(spark, dest)
     assert store.published == {"broken_rows", *(CATALOG.keys if published else ())}
     assert store["employee"].count() == 10 + published
-    assert tuples(store["broken_rows"], "rule_name", "emp_id") == [("capacity", 90)] * (not published)
+    broken = tuples(store["broken_rows"], "rule_name", "emp_id")
+    assert broken == ([] if published else [("capacity", 90)])
 
 
 def test_every_change_of_a_failing_transaction_is_quarantined(spark, company, dest):
@@ -120,7 +121,7 @@ def test_inserting_twice_appends_once(spark, company, dest):
 
 
 def test_unusable_upstream_employees_are_quarantined(spark, company, dest):
-    rows = [(None, "A", 35, 1), (41, "B", 35, 1), (41, "b", 35, 1), (42, "C", 9, 1), (42, "C", 9, 1)]
+    rows = [(None, "A", 35, 1), (41, "B", 35, 1), (41, "b", 35, 1)] + [(42, "C", 9, 1)] * 2
     cleansing.upsert_source_employees(spark, company(src_employee=rows), dest)
     store = open_source(spark, dest)
     quarantined = tuples(store["employee_quarantine"], "emp_name", "reason")
@@ -143,7 +144,7 @@ def test_bulk_statements_report_their_row_counts(spark, company, dest, job, note
 
 
 def test_updates_that_find_no_row_are_reported(spark, company, dest):
-    log = change_log([update("work_assignment", emp_id, 1, hours=None) for emp_id in (14, 15, None)])
+    log = change_log([update("work_assignment", key, 1, hours=None) for key in (14, 15, None)])
     edits.update_by_key(spark, company(row_change=log), dest)
     store = open_source(spark, dest)
     assert tuples(store["unmatched_updates"], "change_id") == [(2,), (3,)]

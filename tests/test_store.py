@@ -47,8 +47,9 @@ def test_patches_and_appends_add_up_across_rewrites(spark, dest, monkeypatch):
     monkeypatch.setattr(store_module, "REWRITE_AFTER", 3)
     store = TableStore(spark, dest).publish(cells=spark.range(3).selectExpr("id", "-1 AS value"))
     cells = dict.fromkeys(range(3), -1)
-    for step, (key, deleted) in enumerate([(1, True), (1, False), (7, False), (0, True), (7, True)]):
-        write = spark.range(key, key + 1).selectExpr("id", f"{step} AS value", f"{deleted} AS deleted")
+    script = [(1, True), (1, False), (7, False), (0, True), (7, True)]
+    for step, (key, deleted) in enumerate(script):
+        write = spark.sql(f"SELECT {key}L AS id, {step} AS value, {deleted} AS deleted")
         with store.new_version() as version:
             version.patch("cells", write, ["id"])
             version.append("journal", write)
