@@ -22,13 +22,13 @@ def lookup(
     Adaptive execution splits a hot key over many tasks only if the join owns both of its shuffles.
     It gives up when a side is already partitioned by the key, as a fresh aggregate is, or when the
     next step wants to reuse that partitioning. Joining on a scrambled form of the key, different
-    for each table, rules both out. Spark still broadcasts ``table`` if it measures it to be small.
+    for each join, rules both out. Spark still broadcasts ``table`` if it measures it to be small.
     """
     pairs = _key_pairs(on)
     aliases = {right: f"_key_{number}" for number, right in enumerate(pairs.values())}
     sides = [(identifier(left), aliases[right]) for left, right in pairs.items()]
 
-    salt = zlib.crc32(repr((how, table.columns)).encode())
+    salt = zlib.crc32(repr((how, rows.columns, table.columns)).encode())
     key_type = table.schema[next(iter(aliases))].dataType
     if isinstance(key_type, IntegralType):
         sides[0] = tuple(f"({key} ^ {salt})" for key in sides[0])
