@@ -96,6 +96,28 @@ def lookup_exactly_one(rows: DataFrame, table: DataFrame, on: JoinKey) -> DataFr
     )
 
 
+def shared_neighbours(
+    pairs: DataFrame, left: DataFrame, right: DataFrame, keys: tuple[str, str], neighbour: str
+) -> DataFrame:
+    """Join each pair to the rows of ``left`` and ``right`` that name the same ``neighbour``.
+
+    They list the distinct neighbours of the first and the second of the pair's ``keys``. Each pair
+    walks the shorter of its two lists and probes the other, so a hot key is not read once per pair.
+    """
+    sides = list(zip(keys, (left, right)))
+    sized = pairs
+    for number, (key, edges) in enumerate(sides):
+        degrees = edges.groupBy(key).agg(F.count("*").alias(f"_degree_{number}"))
+        sized = lookup(sized, degrees, key, "inner")
+
+    def walk(condition: str, walked: tuple, probed: tuple) -> DataFrame:
+        reached = lookup(sized.where(condition), walked[1], walked[0], "inner")
+        return lookup(reached, probed[1], [probed[0], neighbour], "inner")
+
+    found = [walk("_degree_0 <= _degree_1", *sides), walk("_degree_0 > _degree_1", *sides[::-1])]
+    return stack(found).drop("_degree_0", "_degree_1")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a frame lacks is null on its rows."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

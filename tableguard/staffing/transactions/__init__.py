@@ -6,6 +6,7 @@ all commit, checks them, takes the verdicts as the next guess, and stops when no
 A verdict depends only on earlier ones, so that fixed point is the serial result.
 
 - ``script`` prepares what no guess affects: the order and the assigned values.
-- ``history`` works out each row before and after each change, cascades included.
+- ``cascades`` turns parent deletes into deletes of their children.
+- ``history`` works out each row before and after each change.
 - ``checks`` keeps running counts for each parent row, and finds what fails.
 """

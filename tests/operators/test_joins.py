@@ -66,3 +66,21 @@ def test_max_of_others_handles_ties_and_loners_and_limits_groups_before_the_shuf
     compared = extremes.max_of_others(rows, rows, ["team"], "score", "best")
     assert tuples(compared) == expected
     assert "2, Partial" in plan_of(compared)
+
+
+def test_shared_neighbours_are_found_from_whichever_side_has_fewer(spark):
+    likes = {"ann": range(20), "bo": [3, 40], "cy": []}
+    sells = {"mall": range(0, 60, 2), "stall": [3, 4]}
+    visits = [(person, shop) for person in likes for shop in sells]
+    left, right = (
+        spark.createDataFrame([(owner, item) for owner in lists for item in lists[owner]], names)
+        for lists, names in [(likes, ["person", "item"]), (sells, ["shop", "item"])]
+    )
+    pairs = spark.createDataFrame(visits, ["person", "shop"])
+    found = joins.shared_neighbours(pairs, left, right, ("person", "shop"), "item")
+    assert tuples(found) == [
+        (person, shop, item)
+        for person, shop in visits
+        for item in likes[person]
+        if item in sells[shop]
+    ]

@@ -250,10 +250,10 @@ class TransactionModel:
         table, column, parent = FOREIGN_KEYS[constraint]
         deletes = [row for row in changes if (row["table_name"], row["op"]) == (parent, "delete")]
         referring = _writes(changes, table, None if column in KEYS[table] else column)
-        suspects = [("MISSING_PARENT", row[column]) for row in referring]
-        suspects += [("STILL_REFERENCED", key_of(parent, row)[0]) for row in deletes]
-        return {
-            reason
-            for reason, key in suspects
-            if not state.row(parent, key) and state.where(table, column, key)
+        written = filter(None, (state.row(table, *key_of(table, row)) for row in referring))
+        removed = {key_of(parent, row) for row in deletes} - state[parent].keys()
+        faults = {
+            "MISSING_PARENT": any(state.dangles(constraint, row) for row in written),
+            "STILL_REFERENCED": any(state.where(table, column, *key) for key in removed),
         }
+        return {reason for reason, found in faults.items() if found}
