@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableguard import reasons
-from tableguard.functions import any_null, first_match
-from tableguard.operators.joins import lookup
+from tableguard.functions import any_null, any_of, first_match
+from tableguard.operators.joins import lookup, not_matching
 
 DELETED = "deleted"
 
@@ -99,21 +99,21 @@ def merge_log(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataF
 def collapse_by_key(source: DataFrame, key: Sequence[str]) -> DataFrame:
     """Reduce unkeyed rows to one row per key value, treating identical rows as one.
 
-    Adds ``row_count``, ``distinct_rows`` and ``reason``, which is null if the row can be used:
-    ``NULL_KEY`` for an incomplete key, ``DUPLICATE_KEY`` for a key with different rows. The other
-    columns are null where the rows differ.
+    Adds ``row_count`` and ``reason``, which is null if the row can be used: ``NULL_KEY`` for an
+    incomplete key, ``DUPLICATE_KEY`` for a key with different rows. The other columns mean nothing
+    where there is a reason.
     """
     columns = [name for name in source.columns if name not in key]
-    versions = source.groupBy(*source.columns).agg(F.count("*").alias("row_count"))
-    keys = versions.groupBy(*key).agg(
-        *(F.when(F.count("*") == 1, F.first(name)).alias(name) for name in columns),
-        F.sum("row_count").alias("row_count"),
-        F.count("*").alias("distinct_rows"),
+    rows = F.count("*")
+    differ = any_of(
+        (F.min(name) != F.max(name)) | F.count(name).between(1, rows - 1) for name in columns
     )
-    reason = first_match(
-        (any_null(key), reasons.NULL_KEY), (F.col("distinct_rows") > 1, reasons.DUPLICATE_KEY)
+    reason = first_match((any_null(key), reasons.NULL_KEY), (differ, reasons.DUPLICATE_KEY))
+    return source.groupBy(*key).agg(
+        *(F.min(name).alias(name) for name in columns),
+        rows.alias("row_count"),
+        reason.alias("reason"),
     )
-    return keys.withColumn("reason", reason)
 
 
 def merge_source(table: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -54,9 +54,9 @@ def update_where(spark: SparkSession, source: str, dest: str | None = None) -> D
     counts = Observation()
     counted = updated.observe(counts, F.count_if("matched").alias("rows_matched"))
     with open_dest(spark, source, dest).new_version() as version:
-        version.replace("employee", counted.drop("matched")).result()
+        written = version.replace("employee", counted, hidden=["matched"]).result()
         version.note(**counts.get)
-    return updated
+    return written
 
 
 def update_by_key(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
@@ -68,11 +68,10 @@ def update_by_key(spark: SparkSession, source: str, dest: str | None = None) ->
     assignment = tables["work_assignment"]
     updates = changes_to(tables["row_change"].where(is_op("update")), "work_assignment").drop("op")
     updated = statements.update_by_key(assignment, merging.latest(updates, key, "change_id"), key)
-    open_dest(spark, source, dest).publish(
-        work_assignment=updated.drop("change_id"),
-        unmatched_updates=not_matching(updates, assignment, key, unique=True).distinct(),
-    )
-    return updated
+    with open_dest(spark, source, dest).new_version() as version:
+        unmatched = not_matching(updates, assignment, key, unique=True)
+        version.replace("unmatched_updates", unmatched.distinct())
+        return version.replace("work_assignment", updated, hidden=["change_id"]).result()
 
 
 def merge_employee_changes(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:

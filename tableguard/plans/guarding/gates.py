@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.operators.constraints import Rule, group_sizes, validate
+from tableguard.operators.constraints import Rule, validate
 from tableguard.operators.joins import lookup, matching, not_matching
 from tableguard.operators.merging import net_writes, upsert
 from tableguard.plans.guarding.triggers import append_alerts
@@ -97,11 +97,16 @@ def apply_all_or_nothing(
         if not published:
             version.withdraw(*candidate)
 
-    each_once = broken.drop("rule_name", "reason", "row_count").distinct()
+    broken_counts = (
+        broken.groupBy(*broken.drop("rule_name", "reason", "row_count").columns)
+        .agg(F.max("row_count").alias("rows"))
+        .groupBy("table_name")
+        .agg(F.sum("rows").alias("broken_rows"))
+    )
     return (
         CATALOG.row_counts(tables, "stored_rows")
         .join(CATALOG.row_counts(candidate, "candidate_rows"), "table_name")
-        .join(group_sizes(each_once, ["table_name"], "broken_rows"), "table_name", "left")
+        .join(broken_counts, "table_name", "left")
         .fillna({"broken_rows": 0})
         .withColumn("published", F.lit(published))
         .withColumn("final_rows", F.col("candidate_rows" if published else "stored_rows"))

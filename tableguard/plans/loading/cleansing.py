@@ -74,11 +74,10 @@ def upsert_source_employees(spark: SparkSession, source: str, dest: str | None =
     usable = keyed.where(F.isnull("reason")).select(*upstream.columns)
     unusable = keyed.where(F.isnotnull("reason")).select("emp_id", "reason")
     merged = merging.merge_source(tables["employee"], usable, ["emp_id"])
-    open_dest(spark, source, dest).publish(
-        employee=merged.drop("action"),
-        employee_quarantine=lookup(upstream, unusable, "emp_id", "inner", nulls_match=True),
-    )
-    return merged
+    with open_dest(spark, source, dest).new_version() as version:
+        set_aside = lookup(upstream, unusable, "emp_id", "inner", nulls_match=True)
+        version.replace("employee_quarantine", set_aside)
+        return version.replace("employee", merged, hidden=["action"]).result()
 
 
 def diff_source_assignments(spark: SparkSession, source: str) -> DataFrame:

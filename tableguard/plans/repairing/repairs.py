@@ -53,8 +53,8 @@ def repair_overload(spark: SparkSession, source: str, dest: str | None = None) -
         plan = workload.plan_overload_repair(employee, assignment)
         plan = version.replace("overload_findings", plan).result()
         repaired = workload.repaired_assignments(assignment, plan)
-        version.replace("work_assignment", repaired.drop("old_hours"))
         version.replace("employee", workload.repaired_employees(employee, plan))
+        repaired = version.replace("work_assignment", repaired, hidden=["old_hours"]).result()
     return lookup(repaired, store["employee"].select("emp_id", "weekly_hours"), "emp_id")
 
 
@@ -62,8 +62,8 @@ def release_projects(spark: SparkSession, source: str, dest: str | None = None)
     """Clear the lead of all projects whose lead has too many, not only of the excess."""
     tables = open_source(spark, source)
     released = projects.release(tables["project"], LEAD_QUOTA.groups_over(tables, "project_count"))
-    open_dest(spark, source, dest).publish(project=released.drop("released"))
-    return released
+    with open_dest(spark, source, dest).new_version() as version:
+        return version.replace("project", released, hidden=["released"]).result()
 
 
 def raise_head_salary(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
@@ -73,8 +73,7 @@ def raise_head_salary(spark: SparkSession, source: str, dest: str | None = None)
         findings = pay.heads_outearned(tables["employee"], tables["department"])
         findings = version.replace("head_pay_findings", findings).result()
         raised = pay.raise_heads(tables["employee"], findings)
-        version.replace("employee", raised.drop("raised"))
-    return raised
+        return version.replace("employee", raised, hidden=["raised"]).result()
 
 
 def raise_heads_until_compliant(

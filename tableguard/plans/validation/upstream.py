@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard import reasons
 from tableguard.functions import too_wide
-from tableguard.operators.constraints import Rule, validate
-from tableguard.operators.joins import stack
-from tableguard.operators.merging import collapse_by_key
+from tableguard.operators.constraints import PrimaryKey, Rule, validate
+from tableguard.operators.joins import lookup, stack
 from tableguard.plans.loading.copies import upstream_tables
 from tableguard.plans.stores import open_dest, open_source
 from tableguard.staffing.model import (
@@ -25,20 +23,21 @@ from tableguard.staffing.model import (
 
 
 def check_primary_key(spark: SparkSession, source: str) -> DataFrame:
-    """Find the null and repeated ids of the tables with a single-column key."""
+    """Find the null and repeated single-column ids, and how many different rows carry each."""
     tables = open_source(spark, source)
-    ids = stack(
-        collapse_by_key(tables[UPSTREAM[name]], key).select(
-            F.lit(UPSTREAM[name]).alias("table_name"),
-            F.col(key[0]).alias("key_value"),
-            F.coalesce("reason", F.lit(reasons.DUPLICATE_KEY)).alias("reason"),
-            "row_count",
-            "distinct_rows",
+
+    def broken_ids(key: PrimaryKey) -> DataFrame:
+        rows, (column,) = tables[UPSTREAM[key.table]], key.columns
+        broken = key.broken_keys({key.table: rows})
+        return (
+            lookup(rows, broken, column, "inner", nulls_match=True)
+            .distinct()
+            .groupBy(F.col(column).alias("key_value"), "reason", "row_count")
+            .agg(F.count("*").alias("distinct_rows"))
+            .select(F.lit(UPSTREAM[key.table]).alias("table_name"), "*")
         )
-        for name, key in CATALOG.keys.items()
-        if len(key) == 1
-    )
-    return ids.where("key_value IS NULL OR row_count > 1")
+
+    return stack(broken_ids(key) for key in CATALOG.primary_keys if len(key.columns) == 1)
 
 
 def check_composite_key(spark: SparkSession, source: str) -> DataFrame:

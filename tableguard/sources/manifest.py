@@ -17,13 +17,11 @@ class ManifestLog:
     """The numbered manifests in one folder. A manifest appears whole or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(folder)
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._folder = _locate(spark, folder)
 
     def latest(self) -> int:
         """The highest version number, or 0 when nothing has been published."""
-        found = self._files.globStatus(self._path(self._folder, "*.json")) or []
+        found = self._files.globStatus(self._folder.suffix("/*.json")) or []
         names = (status.getPath().getName() for status in found)
         return max((int(name.removesuffix(".json")) for name in names), default=0)
 
@@ -37,7 +35,7 @@ class ManifestLog:
 
     def write(self, version: int, manifest: dict) -> None:
         """Publish a manifest by writing it under a private name and renaming it into place."""
-        draft = self._path(self._folder, f"{uuid.uuid4().hex}.draft")
+        draft = self._folder.suffix(f"/{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(manifest).encode())
@@ -48,4 +46,15 @@ class ManifestLog:
             raise ConcurrentPublishError(f"{target.toString()} was published by another writer")
 
     def _manifest(self, version: int):
-        return self._path(self._folder, f"{version:010d}.json")
+        return self._folder.suffix(f"/{version:010d}.json")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one absolute spelling of a path, with its file system."""
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toString()
+
+
+def _locate(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -7,8 +7,9 @@ these files, so expiring them is left to the retention policy of the folder.
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -41,12 +42,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Materialize several independent tables side by side."""
-    with ThreadPoolExecutor(thread_name_prefix="materialize") as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(rows.sparkSession)(materialize), rows)
-            for name, rows in tables.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
+    spark = next(iter(tables.values())).sparkSession
+    written = side_by_side(spark, *(partial(materialize, rows) for rows in tables.values()))
+    return dict(zip(tables, written))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps that start Spark jobs at the same time, and return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
 
 
 def materialize_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:

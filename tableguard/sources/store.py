@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableguard.operators.merging import DELETED, unseen, upsert
-from tableguard.sources.manifest import ManifestLog
+from tableguard.sources.manifest import ManifestLog, qualified
 from tableguard.sources.parquet import read_table, stream_table, write_table
 
 # A table that has been appended to or patched this often is rewritten in one piece.
@@ -41,12 +41,13 @@ class TableStore:
         origin: str | None = None,
     ):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = qualified(spark, root)
         self._schemas = schemas or {}
         self._log = ManifestLog(spark, f"{self.root}/_versions")
         self.version = self._log.latest()
 
-        origin = None if origin is None or origin.rstrip("/") == self.root else origin.rstrip("/")
+        origin = origin and qualified(spark, origin)
+        origin = None if origin == self.root else origin
         blank = {"origin": origin, "tables": {}, "notes": {}}
         self._manifest = self._log.read(self.version) if self.version else blank
         recorded = self._manifest["origin"]
@@ -132,9 +133,18 @@ class Version:
         """Record small JSON values, such as how far a job has come, along with the tables."""
         self._manifest["notes"].update(values)
 
-    def replace(self, name: str, rows: DataFrame) -> Future[DataFrame]:
-        """Make ``rows`` the whole table."""
-        return self._write(name, rows, lambda piece: piece)
+    def replace(self, name: str, rows: DataFrame, hidden: Sequence[str] = ()) -> Future[DataFrame]:
+        """Make ``rows`` the whole table.
+
+        ``hidden`` columns come back with the written rows but are no part of the table. A job can
+        so report what it did to each row without computing the rows twice.
+        """
+
+        def visible(piece: dict) -> dict:
+            fields = [field for field in piece["schema"]["fields"] if field["name"] not in hidden]
+            return {**piece, "schema": {**piece["schema"], "fields": fields}}
+
+        return self._write(name, rows, visible)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables, wait for them and return them as written."""
