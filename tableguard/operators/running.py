@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableguard import settings
+from tableguard.sources.scratch import materialize
 
 # An aggregate that can be applied to its own partial results (sum, min or max), and its input.
 Running = tuple[Callable[[str], Column], Column]
@@ -93,7 +94,7 @@ def _scan(
     """One window runs over the totals of the blocks, and a second inside each block.
 
     The second starts from an extra row that holds the total of the earlier blocks, so no join is
-    needed. ``rows`` is read twice.
+    needed. ``rows`` is read twice, and so is materialized first if it is known to be large.
     """
     block = {f"_block_{number}": term for number, term in enumerate(block)}
     order = {f"_order_{number}": term for number, term in enumerate(order)}
@@ -109,8 +110,10 @@ def _scan(
         return frame.withColumns({name: total.over(window) for name, total in totals.items()})
 
     last = 0 if inclusive else -1
-    if row_bound is not None and row_bound <= 2 ** settings.block_bits(rows.sparkSession):
-        return accumulate(rows, group, [*block, *order], last).drop(*helpers)
+    if row_bound is not None:
+        if row_bound <= 2 ** settings.block_bits(rows.sparkSession):
+            return accumulate(rows, group, [*block, *order], last).drop(*helpers)
+        rows = materialize(rows)
 
     named = (total.alias(name) for name, total in totals.items())
     blocks = rows.groupBy(*group, *block).agg(*named)

@@ -16,6 +16,8 @@ DEFAULTS = {
     ),
     # Loops and micro-batches come back to more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without the UI, nobody reads the plan text that is rendered after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,5 +8,6 @@ A verdict depends only on earlier ones, so that fixed point is the serial result
 - ``script`` prepares what no guess affects: the order and the assigned values.
 - ``cascades`` turns parent deletes into deletes of their children.
 - ``history`` works out each row before and after each change.
+- ``limits`` says which limit is checked when.
 - ``checks`` keeps running counts for each parent row, and finds what fails.
 """
