@@ -1,10 +1,14 @@
 """Keeping the number of rows per owner within a small limit: admitting rows, and moving them."""
 
 import itertools
+from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableguard import settings
 from tableguard.operators.constraints import group_sizes
 from tableguard.operators.extremes import first_rows
 from tableguard.operators.joins import flag_matching, lookup, matching, not_matching, stack
@@ -20,7 +24,8 @@ def admit_in_order(
     The requests are for keys that are not stored. A null owner has no limit. A refused request
     takes neither its key nor a place, so verdicts chain from owner to owner through shared keys.
     Each pass admits every request that is first for its key and sure of a place, and drops those
-    that thereby lose either. There are as many passes as the longest such chain has links.
+    that thereby lose either. That follows a chain by only one link, so a pass that settles little
+    is followed by one that walks a bounded number of the earliest requests that are left.
     """
 
     def with_room(rows: DataFrame, holders: DataFrame) -> DataFrame:
@@ -32,17 +37,44 @@ def admit_in_order(
     admitted = [requests.limit(0)]
     pending = with_room(requests.withColumn("_room", F.lit(limit)), stored)
     pending, waiting = materialize_and_count(pending)
+    walk_length, stalled = settings.slice_rows(requests.sparkSession), False
     while waiting:
-        queued = first_rows(pending.where(F.isnotnull(owner)), [owner], [order], limit)
-        placed = stack([queued.where("place <= _room"), pending.where(F.isnull(owner))])
-        earliest = pending.groupBy(key).agg(F.min(order).alias(order))
-        winners = materialize(placed.join(earliest, order, "left_semi").select(order, key, owner))
-        admitted.append(winners)
-        pending = with_room(not_matching(pending, winners, key, unique=True), winners)
-        pending, waiting = materialize_and_count(pending)
+        if stalled:
+            winners = _admit_earliest(pending, key, owner, order, walk_length)
+        else:
+            winners = _admit_certain(pending, key, owner, order, limit)
+        admitted.append(materialize(winners.select(*requests.columns)))
+        pending = with_room(not_matching(pending, admitted[-1], key, unique=True), admitted[-1])
+        pending, left = materialize_and_count(pending)
+        stalled = not stalled and waiting - left < min(left, walk_length)
+        waiting = left
     return stack(admitted)
 
 
+def _admit_certain(pending: DataFrame, key: str, owner: str, order: str, limit: int) -> DataFrame:
+    queued = first_rows(pending.where(F.isnotnull(owner)), [owner], [order], limit)
+    placed = stack([queued.where("place <= _room"), pending.where(F.isnull(owner))])
+    return placed.join(pending.groupBy(key).agg(F.min(order).alias(order)), order, "left_semi")
+
+
+def _admit_earliest(pending: DataFrame, key: str, owner: str, order: str, count: int) -> DataFrame:
+    """The winners among the first ``count`` requests, which no later request can affect."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken, used = set(), Counter()
+        for batch in batches:
+            wins = []
+            for request in batch.to_pylist():
+                wins.append(request[key] not in taken and used[request[owner]] < request["_room"])
+                if wins[-1]:
+                    taken.add(request[key])
+                    used[request[owner]] += request[owner] is not None
+            yield batch.filter(wins)
+
+    earliest = pending.orderBy(order).limit(count).coalesce(1).sortWithinPartitions(order)
+    return earliest.mapInArrow(walk, pending.schema)
+
+
 def move_all_to_one(links: DataFrame, owner: str, limit: int) -> DataFrame:
     """Mark all links of over-limit owners as ``moved`` to one ``target``.
 

@@ -66,11 +66,16 @@ def release_projects(spark: SparkSession, source: str, dest: str | None = None)
         return version.replace("project", released, hidden=["released"]).result()
 
 
-def raise_head_salary(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
-    """Give one raise to each head who earns no more than a member; it may not close the gap."""
+def raise_head_salary(
+    spark: SparkSession, source: str, dest: str | None = None, include_self: bool = False
+) -> DataFrame:
+    """Give one raise to each head who earns no more than a member; it may not close the gap.
+
+    With ``include_self`` the head counts among the members too.
+    """
     tables = open_source(spark, source)
     with open_dest(spark, source, dest).new_version() as version:
-        findings = pay.heads_outearned(tables["employee"], tables["department"])
+        findings = pay.heads_outearned(tables["employee"], tables["department"], include_self)
         findings = version.replace("head_pay_findings", findings).result()
         raised = pay.raise_heads(tables["employee"], findings)
         return version.replace("employee", raised, hidden=["raised"]).result()

@@ -52,10 +52,13 @@ def departments_under_quota(spark: SparkSession, source: str) -> DataFrame:
     return sizes.where(free > 0).withColumn("free_slots", free)
 
 
-def heads_outearned(spark: SparkSession, source: str) -> DataFrame:
-    """List the departments whose head earns no more than the best-paid other member."""
+def heads_outearned(spark: SparkSession, source: str, include_self: bool = False) -> DataFrame:
+    """List the departments whose head earns no more than the best-paid other member.
+
+    With ``include_self`` the head counts among the members too.
+    """
     tables = open_source(spark, source)
-    return pay.heads_outearned(tables["employee"], tables["department"])
+    return pay.heads_outearned(tables["employee"], tables["department"], include_self)
 
 
 def heads_outearned_by_peers(spark: SparkSession, source: str) -> DataFrame:

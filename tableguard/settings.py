@@ -12,5 +12,5 @@ def block_bits(spark: SparkSession) -> int:
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """An ordered fold gives one task at most this many consecutive rows of a group."""
+    """Work that must go row by row gives one task at most this many rows of a group."""
     return int(spark.conf.get(SLICE_ROWS, "250000"))

@@ -29,8 +29,9 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            # Tiny blocks make every running aggregate cross block borders.
+            # With such tiny blocks and slices, small inputs are split as hot keys would be.
             settings.BLOCK_BITS: "8",
+            settings.SLICE_ROWS: "55",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -11,6 +11,7 @@ from tableguard.operators.catalog import Catalog
 from tableguard.operators.constraints import ForeignKey, PrimaryKey
 from tableguard.operators.hierarchy import steps_to_outrank
 from tableguard.operators.leveling import level
+from tableguard.settings import SLICE_ROWS
 from tests.support.compare import assert_rebalanced, tuples
 
 AMOUNTS = st.lists(st.none() | st.integers(-9, 40), max_size=6)
@@ -60,6 +61,22 @@ def test_a_refusal_leaves_its_key_to_the_next_owner_down_a_chain(spark):
     assert tuples(admitted, "key", "owner") == [("a", 1), ("b", 2), ("c", 3), ("d", None)]
 
 
+def test_a_long_chain_of_refusals_is_walked_in_bounded_stretches(spark, configured):
+    chain = spark.range(3000).selectExpr(
+        "id AS seq", "(id + 1) div 2 AS key", "if(id % 1000 < 998, id div 2, NULL) AS owner"
+    )
+    with configured({SLICE_ROWS: "1200"}):
+        admitted = quotas.admit_in_order(chain, chain.limit(0), "key", "owner", "seq", limit=1)
+
+    keys, owners, expected = set(), set(), []
+    for seq, key, owner in tuples(chain):
+        if key not in keys and (owner is None or owner not in owners):
+            keys.add(key)
+            owners.add(owner)
+            expected.append((seq, key, owner))
+    assert tuples(admitted) == expected
+
+
 def test_raises_climb_a_long_chain_and_stop_short_of_a_ring(spark):
     chain = [(place, 0, place + 1) for place in range(200)]
     ring = [(200, 0, 201), (201, 0, 202), (202, 0, 200)]
