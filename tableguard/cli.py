@@ -1,6 +1,7 @@
 """The command line: run one job, or list them all."""
 
 import argparse
+import difflib
 import inspect
 from collections.abc import Sequence
 
@@ -23,13 +24,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         epilog="\n".join(["jobs:", *summaries]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
+    parser.add_argument("job", help="one of the jobs below")
     parser.add_argument("source", help="a folder of Parquet tables, or an earlier job's --dest")
     parser.add_argument("--dest", help="the folder to publish changed tables in")
     parser.add_argument("--every", help="keep a stream running at an interval like '30 seconds'")
     parser.add_argument("--output", help="write the whole result as Parquet to this new folder")
     args = parser.parse_args(argv)
 
+    if args.job not in jobs:
+        similar = difflib.get_close_matches(args.job, jobs, cutoff=0)
+        parser.error(f"there is no job {args.job}; the closest are {', '.join(similar)}")
     job = jobs[args.job]
     options = {name: value for name in _JOB_OPTIONS if (value := getattr(args, name))}
     for name in options.keys() - inspect.signature(job).parameters.keys():

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 BLOCK_BITS = "spark.tableguard.running.blockBits"
 SLICE_ROWS = "spark.tableguard.fold.sliceRows"
+BROADCAST_KEYS = "spark.tableguard.narrow.broadcastKeys"
 
 
 def block_bits(spark: SparkSession) -> int:
@@ -14,3 +15,8 @@ def block_bits(spark: SparkSession) -> int:
 def slice_rows(spark: SparkSession) -> int:
     """Work that must go row by row gives one task at most this many rows of a group."""
     return int(spark.conf.get(SLICE_ROWS, "250000"))
+
+
+def broadcast_keys(spark: SparkSession) -> int:
+    """At most this many touched keys are broadcast to filter a stored table."""
+    return int(spark.conf.get(BROADCAST_KEYS, "1000000"))

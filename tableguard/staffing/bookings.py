@@ -11,6 +11,7 @@ from tableguard.functions import any_null, first_match, is_true
 from tableguard.operators.constraints import Tables
 from tableguard.operators.folding import Fold, fold_in_order
 from tableguard.operators.joins import flag_matching, lookup, stack
+from tableguard.operators.narrowing import narrow
 from tableguard.reasons import (
     CAPACITY_BELOW_LOAD,
     CHECK_FAILED,
@@ -42,6 +43,7 @@ def judge_hour_changes(tables: Tables, calls: DataFrame) -> DataFrame:
 
 
 def _judge(tables: Tables, calls: DataFrame, hires: DataFrame | None) -> DataFrame:
+    tables = narrow(tables, ["employee", "work_assignment"], calls, "emp_id")
     employees = tables["employee"].withColumn("seq", F.lit(None).cast("bigint"))
     employees = stack([employees] if hires is None else [employees, hires]).selectExpr(
         "emp_id", "weekly_hours AS week", "seq AS hired_at", "true AS known"

@@ -1,6 +1,7 @@
 """The rows that accepted procedure calls write."""
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tableguard.operators.constraints import Tables
 from tableguard.operators.joins import lookup
 from tableguard.operators.merging import latest
+from tableguard.operators.narrowing import narrow
 from tableguard.operators.running import last_value, running, value_or
 from tableguard.staffing.logs import is_call
 from tableguard.staffing.model import ALERT_SALARY, ASSIGNMENT, CATALOG, DEPARTMENT, EMPLOYEE
@@ -23,19 +25,31 @@ _EMPLOYEE_WRITERS = set().union(*_EMPLOYEE_SETTERS.values())
 _ASSIGNMENT_WRITERS = {"add_assignment", "set_assignment_hours"}
 
 
-def table_writes(
-    tables: Tables, accepted: DataFrame, procedures: Collection[str]
-) -> dict[str, DataFrame]:
-    """The final version of each row that the calls write, for each table that they can write."""
-    writes = {}
+@dataclass(frozen=True)
+class Effects:
+    """The final version of each written row, by table, and the rows for ``salary_alert``.
+
+    Tables that the procedures never write are left out; ``alerts`` is None if none sets a salary.
+    """
+
+    writes: dict[str, DataFrame]
+    alerts: DataFrame | None
+
+
+def effects_of(tables: Tables, accepted: DataFrame, procedures: Collection[str]) -> Effects:
+    """What the accepted calls to the given procedures do to the stored tables."""
+    writes, alerts = {}, None
     if _EMPLOYEE_WRITERS.intersection(procedures):
-        versions = _employee_versions(tables, accepted, procedures).drop("proc_name")
-        writes["employee"] = latest(versions, ["emp_id"], "seq")
+        versions = _employee_versions(tables, accepted, procedures)
+        writes["employee"] = latest(versions.drop("proc_name"), ["emp_id"], "seq")
+        if setters := _EMPLOYEE_SETTERS["salary"].intersection(procedures):
+            high = versions.where(is_call(*setters) & (F.col("salary") > ALERT_SALARY))
+            alerts = high.select(*EMPLOYEE.names)
     if "add_department" in procedures:
         writes["department"] = accepted.where(is_call("add_department")).select(*DEPARTMENT.names)
     if _ASSIGNMENT_WRITERS.intersection(procedures):
         writes["work_assignment"] = last_bookings(accepted)
-    return writes
+    return Effects(writes, alerts)
 
 
 def last_bookings(accepted: DataFrame) -> DataFrame:
@@ -44,18 +58,6 @@ def last_bookings(accepted: DataFrame) -> DataFrame:
     return latest(bookings, CATALOG.keys["work_assignment"], "seq")
 
 
-def salary_alerts(
-    tables: Tables, accepted: DataFrame, procedures: Collection[str]
-) -> DataFrame | None:
-    """The employee's row just after each call that writes a high salary; None if none can."""
-    setters = _EMPLOYEE_SETTERS["salary"].intersection(procedures)
-    if not setters:
-        return None
-    versions = _employee_versions(tables, accepted, procedures)
-    alerting = versions.where(is_call(*setters) & (F.col("salary") > ALERT_SALARY))
-    return alerting.select(*EMPLOYEE.names)
-
-
 def _employee_versions(
     tables: Tables, accepted: DataFrame, procedures: Collection[str]
 ) -> DataFrame:
@@ -63,6 +65,7 @@ def _employee_versions(
     writers = _EMPLOYEE_WRITERS.intersection(procedures)
     person = F.when(is_call("add_department"), F.col("head_id")).otherwise(F.col("emp_id"))
     calls = accepted.where(is_call(*writers)).withColumn("emp_id", person)
+    tables = narrow(tables, ["employee"], calls, "emp_id")
     values = {
         name: last_value(name, "seq", where=is_call(*setters))
         for name, setters in _EMPLOYEE_SETTERS.items()

@@ -19,6 +19,7 @@ from tableguard.operators.constraints import Tables
 from tableguard.operators.extremes import first_rows
 from tableguard.operators.folding import Fold, fold_in_order
 from tableguard.operators.joins import flag_matching, lookup, matching, stack
+from tableguard.operators.narrowing import narrow
 from tableguard.operators.running import last_value, running, value_or
 from tableguard.reasons import (
     DUPLICATE_KEY,
@@ -79,14 +80,15 @@ def _judge_people(tables: Tables, calls: DataFrame) -> DataFrame:
 
 def _requests(tables: Tables, calls: DataFrame) -> DataFrame:
     """The calls by the person they concern, with what is stored. Amounts are in cents."""
-    stored = tables["employee"].select(
+    person = F.when(is_call(_MOVE), F.col("head_id")).otherwise(F.col("emp_id"))
+    calls = calls.withColumn("emp_id", person)
+    stored = narrow(tables, ["employee"], calls, "emp_id")["employee"].select(
         "emp_id",
         F.lit(True).alias("emp_stored"),
         F.col("dept_id").alias("home_id"),
         cents(F.col("salary")).alias("stored_pay"),
     )
-    person = F.when(is_call(_MOVE), F.col("head_id")).otherwise(F.col("emp_id"))
-    rows = lookup(calls.withColumn("emp_id", person), stored, "emp_id")
+    rows = lookup(calls, stored, "emp_id")
     rows = flag_matching(rows, tables["department"], AS_HEAD, "named_head")
     rows = flag_matching(rows, tables["department"], "dept_id", "dept_stored", unique=True)
     fault = first_match(
@@ -188,32 +190,42 @@ def _objections(history: DataFrame, members: DataFrame) -> DataFrame:
 def _step(department, _, event):
     """One event. A department is whether a call has created it, and its ``heads`` and ``staff``.
 
-    Since it is known when everyone leaves, few need keeping: the two salaried heads who stay
-    longest, and the staff whom no better-paid colleague outstays.
+    Both are lists of salaried members. It is known when each leaves, so few need keeping.
     """
     created, heads, staff = department or (False, [], [])
     if event.called:
-        heads = [head for head in heads if head[0] >= event.seq]
-        staff = [member for member in staff if member[0] >= event.seq]
-
+        heads = [[leaves, emp_id, pay] for leaves, emp_id, pay in heads if leaves >= event.seq]
+        staff = [[leaves, pay] for leaves, pay in staff if leaves >= event.seq]
     if event.pay is not None and event.heads:
-        stay = [event.leaves, event.emp_id]
-        own = max([head for head in heads if head[:2] == stay] + [[*stay, event.pay]])
-        heads = sorted([head for head in heads if head[:2] != stay] + [own])[-2:]
+        heads = _with_head(heads, event)
     elif event.pay is not None:
-        if not any(leaves >= event.leaves and pay >= event.pay for leaves, pay in staff):
-            staff = [other for other in staff if other[0] > event.leaves or other[1] > event.pay]
-            staff = sorted([*staff, [event.leaves, event.pay]])
+        staff = _with_staff(staff, event)
 
     if not event.called or event.proc_name == _MOVE:
         return [created or event.called, heads, staff], None, (None,)
     if event.proc_name == _HIRE and not (created or event.dept_stored):
         return department, None, (MISSING_PARENT,)
-    if len(heads) > 1 or any(head[2] <= pay for head in heads for _, pay in staff):
+    if len(heads) > 1 or any(head_pay <= pay for _, _, head_pay in heads for _, pay in staff):
         return department, None, (HEAD_OUTEARNED,)
     return [created, heads, staff] if event.binding else department, None, (None,)
 
 
+def _with_head(heads, event):
+    """Keep the two heads who stay longest: while both are there, every check fails anyway."""
+    pay = {(leaves, emp_id): amount for leaves, emp_id, amount in heads}
+    stay = event.leaves, event.emp_id
+    pay[stay] = max(event.pay, pay.get(stay, event.pay))
+    return [[*longest, pay[longest]] for longest in sorted(pay)[-2:]]
+
+
+def _with_staff(staff, event):
+    """Keep the staff whom no better-paid colleague outstays: only they are ever the best paid."""
+    if any(leaves >= event.leaves and pay >= event.pay for leaves, pay in staff):
+        return staff
+    kept = [[leaves, pay] for leaves, pay in staff if leaves > event.leaves or pay > event.pay]
+    return sorted([*kept, [event.leaves, event.pay]])
+
+
 _PAY_RULE = Fold(
     step=_step,
     group="dept_id",

@@ -15,6 +15,7 @@ from tableguard.operators.dangling import broken_at_end
 from tableguard.operators.drafts import Draft
 from tableguard.operators.joins import flag_matching, lookup, matching, stack
 from tableguard.operators.merging import DELETED, net_writes
+from tableguard.operators.narrowing import narrow
 from tableguard.sources.scratch import materialize
 from tableguard.staffing import errors
 from tableguard.staffing.guards import over_quota
@@ -125,6 +126,9 @@ def cascaded_deletes(tables: Tables, writes: DataFrame) -> DataFrame:
 
 
 def _drafts(tables: Tables, writes: DataFrame, scope: str) -> Drafts:
+    # Assignments matter only for the load of the employees that some write names.
+    tables = narrow(tables, ["work_assignment"], writes, "emp_id")
+
     def of(name: str) -> DataFrame:
         return writes.where(F.col("table_name") == name)
 

@@ -14,6 +14,7 @@ from tableguard.operators.constraints import CountLimit, Tables, group_sizes
 from tableguard.operators.drafts import Draft
 from tableguard.operators.extremes import top_without
 from tableguard.operators.joins import flag_matching, lookup, matching, stack
+from tableguard.operators.narrowing import narrow
 from tableguard.sources.scratch import materialize
 from tableguard.staffing import errors
 from tableguard.staffing.logs import changes_to, draft, is_op, sets, updates
@@ -43,6 +44,7 @@ def hours_increases(log: DataFrame) -> DataFrame:
 def weeks_below_load(tables: Tables, log: DataFrame) -> DataFrame:
     """The updates that set a week below the hours already assigned."""
     weeks = _column_updates(log, "weekly_hours").drop("old_weekly_hours").dropna(subset=["emp_id"])
+    tables = narrow(tables, ["work_assignment"], weeks, "emp_id")
     loaded = _with_stored_load(tables, weeks, "total_hours")
     too_short = loaded.where("total_hours > new_weekly_hours")
     return errors.raising(too_short, reasons.CAPACITY_BELOW_LOAD)
@@ -60,6 +62,7 @@ def high_salaries(log: DataFrame, threshold: int = ALERT_SALARY) -> DataFrame:
 def overbooking_inserts(tables: Tables, log: DataFrame) -> DataFrame:
     """Each statement and employee whose new assignments, on top of the stored, exceed the week."""
     inserts = changes_to(log.where(is_op("insert")), "work_assignment", "stmt_id")
+    tables = narrow(tables, ["employee", "work_assignment"], inserts, "emp_id")
     added = (
         inserts.dropna(subset=["hours"])
         .distinct()
@@ -76,8 +79,9 @@ def overbooking_inserts(tables: Tables, log: DataFrame) -> DataFrame:
 
 def overbooking_updates(tables: Tables, log: DataFrame) -> DataFrame:
     """Each statement and employee who is overloaded after updates of their stored assignments."""
-    stored = tables["work_assignment"]
     edits = log.where(is_op("update") & (F.col("table_name") == "work_assignment"))
+    tables = narrow(tables, ["employee", "work_assignment"], edits, "emp_id")
+    stored = tables["work_assignment"]
     edits = matching(edits, stored, CATALOG.keys["work_assignment"], unique=True)
     assignments = draft(tables, edits, "work_assignment", "stmt_id")
     totals = assignments.totals(assignments.written, "emp_id", F.col("hours"), "total_hours")

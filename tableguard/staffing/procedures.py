@@ -12,6 +12,7 @@ from tableguard import reasons
 from tableguard.functions import first_match, is_true, too_long, too_wide
 from tableguard.operators.constraints import Tables
 from tableguard.operators.joins import flag_matching, lookup
+from tableguard.operators.narrowing import narrow
 from tableguard.operators.running import running
 from tableguard.sources.scratch import materialize_and_count
 from tableguard.staffing.logs import is_call
@@ -121,6 +122,7 @@ def judge_weeks(tables: Tables, calls: DataFrame) -> DataFrame:
     A week only shrinks, so the current one is the running minimum of the calls that fit the load.
     Those of them that are refused lie above it and cannot disturb it.
     """
+    tables = narrow(tables, ["employee", "work_assignment"], calls, "emp_id")
     employees = (
         tables["employee"]
         .join(CAPACITY.totals(tables, "load"), "emp_id", "left")
@@ -146,6 +148,7 @@ def judge_weeks(tables: Tables, calls: DataFrame) -> DataFrame:
 
 def judge_salary_cuts(tables: Tables, calls: DataFrame) -> DataFrame:
     """Judge ``set_salary`` without regard to the head's pay, and add ``salary_after``."""
+    tables = narrow(tables, ["employee"], calls, "emp_id")
     rows = _with_stored_pay(calls, tables["employee"].withColumn("heads", F.lit(False)))
     return _refuse_cuts(*materialize_and_count(rows.withColumn("fits_hierarchy", F.lit(True))))
 

@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableguard.operators import extremes, joins
+from tableguard.operators.narrowing import narrow
+from tableguard.settings import BROADCAST_KEYS
 from tests.support.compare import plan_of, tuples
 
 # Thresholds so low that a test's rows count as too many to broadcast, and as skewed.
@@ -68,6 +70,14 @@ def test_max_of_others_handles_ties_and_loners_and_limits_groups_before_the_shuf
     assert "2, Partial" in plan_of(compared)
 
 
+@pytest.mark.parametrize(("limit", "kept"), [("2", 2), ("1", 10)])
+def test_a_table_is_narrowed_only_by_few_enough_keys(spark, configured, limit, kept):
+    tables = {"cut": numbers(spark, range(10)), "other": numbers(spark, range(10))}
+    with configured({BROADCAST_KEYS: limit}):
+        narrowed = narrow(tables, ["cut"], numbers(spark, [3, 3, 4]), "n")
+    assert (narrowed["cut"].count(), narrowed["other"].count()) == (kept, 10)
+
+
 def test_shared_neighbours_are_found_from_whichever_side_has_fewer(spark):
     likes = {"ann": range(20), "bo": [3, 40], "cy": []}
     sells = {"mall": range(0, 60, 2), "stall": [3, 4]}

@@ -176,6 +176,11 @@ def test_the_command_line_runs_a_job_and_writes_its_result(spark, company, dest,
     assert "rows_deleted: 1" in capsys.readouterr().out
     assert spark.read.parquet(output).count() == 4
 
+
+@pytest.mark.parametrize(
+    ("job", "hint"), [("over_capacity", "takes no --dest"), ("over_capcity", "are over_capacity")]
+)
+def test_the_command_line_explains_mistakes(capsys, job, hint):
     with pytest.raises(SystemExit):
-        cli.main(["over_capacity", source, "--dest", dest])
-    assert "takes no --dest" in capsys.readouterr().err
+        cli.main([job, "source", "--dest", "dest"])
+    assert hint in capsys.readouterr().err
