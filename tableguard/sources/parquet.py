@@ -18,7 +18,9 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType
     return spark.readStream.schema(schema).parquet(f"{folder}/{name}." + "{parquet}")
 
 
-def write_table(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, spark: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Write ``rows`` to a path that must not exist, and read them back in ``spark`` if given."""
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").parquet(path, compression=compression)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)

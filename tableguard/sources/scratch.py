@@ -5,7 +5,6 @@ columns and plan their joins from its true size. Nothing is deleted here: result
 these files, so expiring them is left to the retention policy of the folder.
 """
 
-import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,24 +19,24 @@ from tableguard.sources.parquet import write_table
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """A fresh path under the shared folder that the session names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get(CHECKPOINT_DIR, None) or _fallback_root(spark)
-    return f"{root.rstrip('/')}/tableguard/{uuid.uuid4().hex}"
+def scratch_root(spark: SparkSession) -> str | None:
+    """The shared folder that the session names in ``spark.checkpoint.dir``, if it names one."""
+    return spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
 
 
-def _fallback_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tableguard-"))
-    return context.getCheckpointDir()
+def scratch_path(spark: SparkSession) -> str:
+    """A fresh path under the shared folder."""
+    root = scratch_root(spark)
+    if root is None:
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    return f"{root.rstrip('/')}/tableguard/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once and return them without their lineage, in ``spark`` if given."""
-    return write_table(rows, scratch_path(rows.sparkSession), spark)
+    return write_table(rows, scratch_path(rows.sparkSession), spark, compression)
 
 
 def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
