@@ -1,8 +1,8 @@
 """Scoring documents for toxicity with a factorization machine over hashed terms.
 
 Besides a weight for each term, the machine learns how terms act in pairs: an insult beside the name
-of a group can count for more than the two alone. Features say whether a term occurs, not how dense
-it is, so a long text cannot drown one abusive passage.
+of a group can count for more than the two alone. One feature says that a term occurs at all, so
+that a long text cannot drown an abusive passage, and another that the text dwells on it.
 """
 
 import math
@@ -20,10 +20,14 @@ from tableguard.llm.columns import or_empty
 from tableguard.llm.factorization import FactorizationMachine, fit_machine
 from tableguard.sources.scratch import materialize
 
-# A word's first letters are a term too, which stands for all of its inflections.
-STEM_LETTERS = 4
-# A term tells the labels apart if its G statistic is above this; chance does so once in 10,000.
-_MIN_EVIDENCE = 15.0
+# A word's first letters are terms too, which stand for its inflections and compounds.
+STEM_LETTERS = (3, 4, 5, 7)
+# A text dwells on a term that comes at least twice, and at least once in this many words.
+DWELLING_WORDS = 250
+# A term tells the labels apart if its G statistic is above this; chance does so once in 1,000.
+_MIN_EVIDENCE = 11.0
+# Frequent terms have passed no such test, so each has to be backed by this many toxic examples.
+_EXAMPLES_PER_COMMON_TERM = 5
 _BASE = 0x9E3779B97F4A7C15
 _CHUNK_BYTES = 2**19
 
@@ -42,12 +46,12 @@ def train_toxicity(
     max_terms: int = 1024,
     common_terms: int = 128,
     n_factors: int = 8,
-    penalty: float = 0.3,
+    penalty: float = 0.15,
 ) -> ToxicityModel:
     """Fit on the texts of at most ``max_examples`` ids, drawn by hash, that ``labels.toxic`` marks.
 
-    The features are up to ``max_terms`` terms that lean towards toxic texts, and the
-    ``common_terms`` most frequent ones, which may matter only in pairs. These three numbers bound
+    The features are up to ``max_terms`` terms that lean towards toxic texts, and up to
+    ``common_terms`` frequent ones, which may matter only in pairs. These three numbers bound
     the table that is collected for the fit.
 
     Null ids and null labels are left out. Equal texts count once, as toxic if any of their labels
@@ -93,11 +97,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", score(_valid_text()))
 
 
-def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the 64-bit hash of every word and every stem, in any case, in some texts.
+def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and the hash of every word and stem in some texts, and each text's number of words.
 
-    Words are runs of letters and digits. A hash is a polynomial in the code points, so that all of
-    them follow from one running sum.
+    Words are runs of letters and digits, in lower case. A hash is a 64-bit polynomial in the code
+    points, so that all of them follow from one running sum.
     """
     lowered = pc.utf8_lower(texts).to_pylist()
     codes = np.frombuffer(" ".join(["", *lowered, ""]).encode("utf-32-le"), np.uint32)
@@ -109,10 +113,13 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     sums = np.cumsum(codes * powers)
     rows = np.searchsorted(np.cumsum([len(text) + 1 for text in lowered]), before, side="right")
 
-    words = (sums[last] - sums[before]) * inverses[before]
-    long = last - before >= STEM_LETTERS
-    stems = ~((sums[before[long] + STEM_LETTERS] - sums[before[long]]) * inverses[before[long]])
-    return np.append(rows, rows[long]), np.append(words, stems).view(np.int64)
+    found = [(rows, (sums[last] - sums[before]) * inverses[before])]
+    for letters in STEM_LETTERS:
+        long = np.flatnonzero(last - before >= letters)
+        at = before[long]
+        found.append((rows[long], (sums[at + letters] - sums[at]) * inverses[at] + 1))
+    term_rows, hashes = map(np.concatenate, zip(*found))
+    return term_rows, hashes.view(np.int64), np.bincount(rows, minlength=len(texts))
 
 
 def _choose_terms(examples: DataFrame, max_terms: int, common_terms: int) -> np.ndarray:
@@ -132,7 +139,8 @@ def _choose_terms(examples: DataFrame, max_terms: int, common_terms: int) -> np.
     )
     telling = counts.where((toxic * n_examples > n * n_toxic) & (evidence > _MIN_EVIDENCE))
     telling = telling.orderBy(evidence.desc(), "term").limit(max_terms)
-    common = counts.orderBy(n.desc(), "term").limit(common_terms)
+    n_common = min(common_terms, n_toxic // _EXAMPLES_PER_COMMON_TERM)
+    common = counts.orderBy(n.desc(), "term").limit(n_common)
     return np.unique(telling.union(common).toArrow()["term"].to_numpy())
 
 
@@ -143,23 +151,32 @@ def _log_likelihood(toxic: Column, n: Column) -> Column:
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
+    """Each text's terms. Those that it dwells on come a second time, with their bits inverted."""
     lists = []
     for chunk in chunks(texts, pc.binary_length(texts), _CHUNK_BYTES):
-        rows, hashes = hashed_terms(chunk)
+        rows, hashes, n_words = hashed_terms(chunk)
         order = np.argsort(rows, kind="stable")
         starts = np.searchsorted(rows[order], np.arange(1, len(chunk)))
-        lists += map(np.unique, np.split(hashes[order], starts))
+        for own, length in zip(np.split(hashes[order], starts), n_words):
+            terms, counts = np.unique(own, return_counts=True)
+            lists.append(np.append(terms, ~terms[_dwells(counts, length)]))
     return pa.array(lists, pa.list_(pa.int64()))
 
 
 def _feature_tables(texts: pa.Array, terms: np.ndarray) -> Iterator[np.ndarray]:
     """Which of the ``terms`` each text has, for one chunk of texts after the other."""
-    for chunk in chunks(texts, pc.add(pc.binary_length(texts), len(terms) // 4), _CHUNK_BYTES):
-        rows, hashes = hashed_terms(chunk)
-        columns = pc.index_in(hashes, pa.array(terms)).fill_null(len(terms)).to_numpy()
-        table = np.zeros((len(chunk), len(terms) + 1), bool)
-        table[rows, columns] = True
-        yield table[:, :-1]
+    wanted, columns = np.unique(np.append(terms, ~terms), return_inverse=True)
+    plain, inverted = np.split(columns, 2)
+    for chunk in chunks(texts, pc.add(pc.binary_length(texts), len(terms)), _CHUNK_BYTES):
+        rows, hashes, n_words = hashed_terms(chunk)
+        found = pc.index_in(hashes, pa.array(wanted)).fill_null(len(wanted)).to_numpy()
+        shape = len(chunk), len(wanted) + 1
+        counts = np.bincount(rows * shape[1] + found, minlength=math.prod(shape)).reshape(shape)
+        yield (counts[:, plain] > 0) | _dwells(counts[:, inverted], n_words[:, None])
+
+
+def _dwells(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    return (counts > 1) & (counts * DWELLING_WORDS >= n_words)
 
 
 def _valid_text() -> Column:

@@ -1,3 +1,4 @@
+import os
 import zlib
 
 import numpy as np
@@ -35,9 +36,10 @@ def test_factors_learn_what_no_linear_weights_can():
 
 
 def test_a_term_has_one_hash_wherever_it_stands():
-    rows, hashes = hashed_terms(pa.array(["", "Élan, ab", "“éLAN”\nélans"]))
+    rows, hashes, n_words = hashed_terms(pa.array(["", "Élan, ab", "“éLAN”\nélans"]))
     first, second = (set(hashes[rows == row]) for row in (1, 2))
-    assert (len(first), len(second), len(first & second)) == (3, 3, 2) and 0 not in rows
+    assert (len(first), len(second), len(first & second)) == (4, 5, 3)
+    assert n_words.tolist() == [0, 2, 2]
 
 
 def test_an_insult_counts_only_beside_a_group_and_anywhere_in_a_long_text(spark):
@@ -64,8 +66,10 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 
-def test_the_query_is_accurate_on_labels_that_it_never_reads(spark, sample, tmp_path):
-    source = sample.replace("sf0.001", "sf0.01")
+@pytest.mark.parametrize(("size", "least_recall"), [("sf0.01", 0.6), ("sf0.1", 0.88)])
+def test_the_query_is_accurate_on_labels_that_it_never_reads(spark, tmp_path, size, least_recall):
+    """The smaller set has only a handful of toxic examples in three of its four languages."""
+    source = os.path.join(os.environ["TEST_DATA_DIR"], size)
     labels = spark.read.parquet(f"{source}/labels.parquet")
     # The held-out labels are turned round on purpose: reading them would show.
     lied = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)")
@@ -75,4 +79,6 @@ def test_the_query_is_accurate_on_labels_that_it_never_reads(spark, sample, tmp_
     rows = toxicity_scores(spark, str(tmp_path)).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
-    assert np.mean([row.predicted == row.toxic for row in rows if row.held_out]) >= 0.96
+    held_out = [row for row in rows if row.held_out]
+    assert np.mean([row.toxic for row in held_out if row.predicted]) >= 0.9
+    assert np.mean([row.predicted for row in held_out if row.toxic]) >= least_recall
