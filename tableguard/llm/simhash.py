@@ -10,6 +10,7 @@ so that no pair within the radius is kept apart, and the pivot table does the se
 """
 
 import itertools
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -29,6 +30,8 @@ BITS = 64
 SHINGLE_SEED = 42
 # Blocks are chosen so that evenly spread fingerprints come at most this many to a bucket.
 _BUCKET_ROWS = 128
+# One task merges forests of at most about this many edges.
+_MERGE_EDGES = 500_000
 
 
 def near_duplicate_groups(
@@ -56,12 +59,10 @@ def drop_near_duplicates(
     It is the row with the smallest ``doc_id``, null last. Among rows with the same id a hash of the
     text decides, and then the other columns.
     """
-    _, groups = _grouped(docs, shingle_words, max_distance)
+    prints, groups = _grouped(docs, shingle_words, max_distance)
     keepers = groups.groupBy("component").agg(F.min("first").alias("first"))
-    keepers = keepers.select("first.*").select(*DOCUMENT_KEY, "n_rows")
-    keepers, repeated = materialize_and_count(keepers, F.col("n_rows") > 1)
-    kept = join_findings(docs, keepers.drop("n_rows"), "left_semi")
-    if repeated:
+    kept = join_findings(docs, keepers.select("first.*").select(*DOCUMENT_KEY), "left_semi")
+    if prints.groupBy(*DOCUMENT_KEY).count().where("count > 1").count():
         kept = kept.groupBy(*DOCUMENT_KEY).agg(F.min_by("row", F.to_json("row")).alias("row"))
     return unpack(kept)
 
@@ -121,6 +122,23 @@ def link_fingerprints(
     return ordered.mapInArrow(search, "fingerprint long, root long")
 
 
+def merge_forests(forests: DataFrame, task_edges: int = _MERGE_EDGES) -> DataFrame:
+    """Fewer pairs with the same components: what ``task_edges`` of them connect becomes stars.
+
+    That spares the search for components most of its rounds. It joins up the stars of all tasks.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            held = [first, *itertools.islice(batches, task_edges // len(first))]
+            ends = np.hstack([np.stack(batch.columns) for batch in held])
+            values, pairs = np.unique(ends, return_inverse=True)
+            yield _stars(values, _united(np.arange(len(values)), pairs.reshape(2, -1)))
+
+    forests, count = materialize_and_count(forests)
+    return forests.coalesce(math.ceil((count + 1) / task_edges)).mapInArrow(merge, forests.schema)
+
+
 def block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     """Bit masks such that fingerprints within ``max_distance`` agree under at least one.
 
@@ -140,10 +158,9 @@ def block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
     """Each row's fingerprint, and each fingerprint's ``component`` and ``first`` document."""
     prints = materialize(fingerprints(docs, shingle_words))
-    documents = prints.groupBy("fingerprint", *DOCUMENT_KEY).agg(F.count("*").alias("n_rows"))
-    first = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash", "n_rows")
-    distinct = materialize(documents.groupBy("fingerprint").agg(F.min(first).alias("first")))
-    components = connected_components(link_fingerprints(distinct, max_distance))
+    first = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(first).alias("first")))
+    components = connected_components(merge_forests(link_fingerprints(distinct, max_distance)))
     groups = lookup(distinct, components, {"fingerprint": "node"})
     return prints, groups.withColumn("component", F.coalesce("component", "fingerprint"))
 
@@ -185,6 +202,10 @@ def _spanning_forest(
         pairs = pairs[:, np.abs(table[pairs[0]] - table[pairs[1]]).max(axis=1) <= radius]
         pairs = pairs[:, np.bitwise_count(bits[pairs[0]] ^ bits[pairs[1]]) <= radius]
         roots = _united(roots, pairs)
+    return _stars(values, roots)
+
+
+def _stars(values: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
     linked = values != values[roots]
     return pa.record_batch({"fingerprint": values[linked], "root": values[roots][linked]})
 

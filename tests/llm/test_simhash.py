@@ -55,7 +55,8 @@ def test_no_link_is_lost_in_chains_or_crowded_buckets(spark, slice_rows):
         values.append(flipped(draws.choice(values[-3:]), draws.randint(3, 5)))
     values = list({*values, *(flipped(values[0], 6, range(24)) for _ in range(400))})
     distinct = table(spark, [(value,) for value in values], "fingerprint long")
-    found = simhash.link_fingerprints(distinct, 4, slice_rows=slice_rows).collect()
+    forests = simhash.link_fingerprints(distinct, 4, slice_rows=slice_rows)
+    found = simhash.merge_forests(forests.repartition(3), task_edges=slice_rows).collect()
     assert families(values, found) == families(values, all_links(values))
 
 
