@@ -1,5 +1,6 @@
 """Column expressions that Spark has no built-in for. All of them run in the JVM."""
 
+from tableguard.functions.arrays import last_where, let
 from tableguard.functions.logic import any_null, any_of, first_match, is_true
 from tableguard.functions.quoting import identifier, literals
 from tableguard.functions.values import cents, concat_message, floor_div, too_long, too_wide
@@ -13,6 +14,8 @@ __all__ = [
     "floor_div",
     "identifier",
     "is_true",
+    "last_where",
+    "let",
     "literals",
     "too_long",
     "too_wide",

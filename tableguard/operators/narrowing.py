@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tableguard import settings
 from tableguard.operators.constraints import Tables
+from tableguard.operators.joins import matching
 from tableguard.sources.scratch import materialize_and_count
 
 
@@ -15,11 +16,13 @@ def narrow(tables: Tables, names: Iterable[str], rows: DataFrame, key: str) -> T
     """``tables``, with those in ``names`` cut down to the values of ``key`` that ``rows`` has.
 
     The values are counted, and broadcast if they are few, so that a small batch scans a huge table
-    but does not shuffle it. If they are many, the tables stay whole: callers must not depend on
-    the cut for their result.
+    but does not shuffle it.
     """
-    keys, count = materialize_and_count(rows.select(key).distinct())
-    if count > settings.broadcast_keys(rows.sparkSession):
-        return tables
-    cut = {name: tables[name].join(F.broadcast(keys), key, "left_semi") for name in names}
-    return ChainMap(cut, tables)
+    keys = counted_keys(rows.select(key))
+    return ChainMap({name: matching(tables[name], keys, key, unique=True) for name in names}, tables)
+
+
+def counted_keys(keys: DataFrame) -> DataFrame:
+    """The distinct ``keys``, materialized, and marked for broadcast if there are few enough."""
+    keys, count = materialize_and_count(keys.distinct())
+    return F.broadcast(keys) if count <= settings.broadcast_keys(keys.sparkSession) else keys

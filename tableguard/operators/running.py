@@ -1,11 +1,13 @@
 """Running aggregates that never sort a whole group in one task."""
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableguard import settings
+from tableguard.operators.joins import stack
 from tableguard.sources.scratch import materialize
 
 # An aggregate that can be applied to its own partial results (sum, min or max), and its input.
@@ -26,14 +28,16 @@ def running(
     """Add a column for each aggregate, taken over the earlier rows of the row's group.
 
     It is null where there are none; ``inclusive`` counts the row itself too. The last ``order``
-    term must be a whole number that is never null, and the terms together should tell the rows of
-    a group apart. Groups are cut into blocks by the high bits of that number, unless ``row_bound``
-    says that no group has more rows than a block may hold.
+    term must be a whole number, and the terms together should tell the rows of a group apart; nulls
+    come first. Groups are cut into blocks by the high bits of that number, and the blocks into
+    sections by the highest, unless ``row_bound`` says that no group outgrows a block.
     """
     bits = settings.block_bits(rows.sparkSession)
     *coarse, position = (F.col(term) if isinstance(term, str) else term for term in order)
-    block = [*coarse, F.shiftright(position.cast("bigint"), bits)]
-    return _scan(rows, group, block, [position], inclusive, row_bound, aggregates)
+    position = position.cast("bigint")
+    section, block = F.shiftright(position, (64 + bits) // 2), F.shiftright(position, bits)
+    levels = [[*coarse, section], [block], [position]]
+    return _scan(rows, group, levels, inclusive, row_bound, aggregates)
 
 
 def last_value(value: Column | str, order: Column | str, where: Column | None = None) -> Running:
@@ -79,46 +83,48 @@ def number_shuffled(
     position = F.xxhash64(F.lit(seed), *key)
     block = [F.pmod(position, F.lit(_SHUFFLED_BLOCKS))]
     order = [position, *map(F.col, key)]
-    return _scan(rows, group, block, order, True, row_bound, {name: (F.sum, F.lit(1))})
+    return _scan(rows, group, [block, order], True, row_bound, {name: (F.sum, F.lit(1))})
 
 
 def _scan(
     rows: DataFrame,
     group: Sequence[str],
-    block: Sequence[Column],
-    order: Sequence[Column],
+    levels: Sequence[Sequence[Column]],
     inclusive: bool,
     row_bound: int | None,
     aggregates: Mapping[str, Running],
 ) -> DataFrame:
-    """One window runs over the totals of the blocks, and a second inside each block.
+    """Accumulate in the order of all ``levels`` of terms, with one window for each level.
 
-    The second starts from an extra row that holds the total of the earlier blocks, so no join is
-    needed. ``rows`` is read twice, and so is materialized first if it is known to be large.
+    A window starts from an extra row that holds the total of all that comes before it, so no join
+    is needed. ``rows`` is read twice, and so is materialized first if it is known to be large.
     """
-    block = {f"_block_{number}": term for number, term in enumerate(block)}
-    order = {f"_order_{number}": term for number, term in enumerate(order)}
+    names = [[f"_order_{i}_{j}" for j in range(len(terms))] for i, terms in enumerate(levels)]
     inputs = {name: value for name, (_, value) in aggregates.items()}
     totals = {name: aggregate(name) for name, (aggregate, _) in aggregates.items()}
     # Sorting is much faster when it starts with a number that tells most groups apart.
-    helpers = {"_group": F.xxhash64(F.lit(0), *group), **block, **order}
+    helpers = {"_group": F.xxhash64(F.lit(0), *group), **dict(zip(chain(*names), chain(*levels)))}
     rows, group = rows.withColumns({**helpers, **inputs}), ["_group", *group]
 
-    def accumulate(frame: DataFrame, by: list[str], terms: list[str], last: int) -> DataFrame:
+    def accumulate(frame: DataFrame, by: list[str], terms: list, last: int) -> DataFrame:
         window = Window.partitionBy(*by).orderBy(*terms)
         window = window.rowsBetween(Window.unboundedPreceding, last)
         return frame.withColumns({name: total.over(window) for name, total in totals.items()})
 
-    last = 0 if inclusive else -1
+    def scan(frame: DataFrame, nested: list[list[str]], last: int) -> DataFrame:
+        *upper, terms = nested
+        by = [*group, *chain(*upper)]
+        if not upper:
+            return accumulate(frame, by, terms, last)
+        sums = frame.groupBy(*by).agg(*(total.alias(name) for name, total in totals.items()))
+        carried = scan(sums, upper, -1).dropna(how="all", subset=list(totals))
+        both = stack([frame, carried.withColumn("_carried", F.lit(True))])
+        scanned = accumulate(both, by, [F.desc_nulls_last("_carried"), *terms], last)
+        return scanned.where("_carried IS NULL").drop("_carried")
+
     if row_bound is not None:
         if row_bound <= 2 ** settings.block_bits(rows.sparkSession):
-            return accumulate(rows, group, [*block, *order], last).drop(*helpers)
-        rows = materialize(rows)
-
-    named = (total.alias(name) for name, total in totals.items())
-    blocks = rows.groupBy(*group, *block).agg(*named)
-    carried = accumulate(blocks, group, [*block], -1).dropna(how="all", subset=list(totals))
-    # The carried rows have a null order, which sorts first.
-    both = rows.unionByName(carried, allowMissingColumns=True)
-    scanned = accumulate(both, [*group, *block], [*order], last)
-    return scanned.where("_order_0 IS NOT NULL").drop(*helpers)
+            names = [list(chain(*names))]
+        else:
+            rows = materialize(rows)
+    return scan(rows, names, 0 if inclusive else -1).drop(*helpers)
