@@ -45,11 +45,16 @@ def upsert(table: DataFrame, writes: DataFrame, key: Sequence[str]) -> DataFrame
 def unseen(rows: DataFrame, seen: DataFrame, position: str) -> DataFrame:
     """The log rows whose ``position`` is not in ``seen``.
 
-    The lowest new position goes to the scan as a literal, so older files of ``seen`` are skipped.
+    The ranges that ``rows`` lie in go to the scan as literals, so other files of ``seen`` are
+    skipped. There is one range for each power of two of distance from the highest position, at most
+    65, so a late repeat does not make the scan read all that has come since.
     """
-    (lowest,) = rows.agg(F.min(position)).first()
-    recent = seen.where(F.col(position) >= lowest)
-    return not_matching(rows, recent, position, unique=True)
+    highest = rows.agg(F.max(position)).scalar()
+    distance = F.floor(F.log2(highest.cast("double") - F.col(position) + 1))
+    ranges = rows.select(position, distance.alias("_distance")).groupBy("_distance")
+    ranges = ranges.agg(F.min(position), F.max(position)).collect()
+    inside = (F.col(position).between(low, high) for _, low, high in ranges)
+    return not_matching(rows, seen.where(any_of(inside)), position, unique=True)
 
 
 def merge_log(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

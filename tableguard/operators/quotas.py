@@ -1,16 +1,15 @@
 """Keeping the number of rows per owner within a small limit: admitting rows, and moving them."""
 
 import itertools
-from collections import Counter
-from collections.abc import Iterator
+import math
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableguard import settings
+from tableguard.operators.components import connected_components
 from tableguard.operators.constraints import group_sizes
 from tableguard.operators.extremes import first_rows
+from tableguard.operators.folding import Fold, fold_in_order
 from tableguard.operators.joins import flag_matching, lookup, matching, not_matching, stack
 from tableguard.operators.running import number_shuffled
 from tableguard.sources.scratch import materialize, materialize_and_count
@@ -24,8 +23,8 @@ def admit_in_order(
     The requests are for keys that are not stored. A null owner has no limit. A refused request
     takes neither its key nor a place, so verdicts chain from owner to owner through shared keys.
     Each pass admits every request that is first for its key and sure of a place, and drops those
-    that thereby lose either. That follows a chain by only one link, so a pass that settles little
-    is followed by one that walks a bounded number of the earliest requests that are left.
+    that thereby lose either. That follows a chain by only one link. So once a pass settles less
+    than half, the rest is split into the groups that keys and owners connect, and each is folded.
     """
 
     def with_room(rows: DataFrame, holders: DataFrame) -> DataFrame:
@@ -37,17 +36,15 @@ def admit_in_order(
     admitted = [requests.limit(0)]
     pending = with_room(requests.withColumn("_room", F.lit(limit)), stored)
     pending, waiting = materialize_and_count(pending)
-    walk_length, stalled = settings.slice_rows(requests.sparkSession), False
-    while waiting:
-        if stalled:
-            winners = _admit_earliest(pending, key, owner, order, walk_length)
-        else:
-            winners = _admit_certain(pending, key, owner, order, limit)
+    before = math.inf
+    while 0 < waiting <= before / 2:
+        winners = _admit_certain(pending, key, owner, order, limit)
         admitted.append(materialize(winners.select(*requests.columns)))
         pending = with_room(not_matching(pending, admitted[-1], key, unique=True), admitted[-1])
-        pending, left = materialize_and_count(pending)
-        stalled = not stalled and waiting - left < min(left, walk_length)
-        waiting = left
+        before, (pending, waiting) = waiting, materialize_and_count(pending)
+    if waiting:
+        chained = pending.select(order, key, owner, "_room").toDF("at", "key", "owner", "room")
+        admitted.append(_admit_chained(chained).toDF(*requests.columns))
     return stack(admitted)
 
 
@@ -57,22 +54,33 @@ def _admit_certain(pending: DataFrame, key: str, owner: str, order: str, limit:
     return placed.join(pending.groupBy(key).agg(F.min(order).alias(order)), order, "left_semi")
 
 
-def _admit_earliest(pending: DataFrame, key: str, owner: str, order: str, count: int) -> DataFrame:
-    """The winners among the first ``count`` requests, which no later request can affect."""
+def _admit_chained(pending: DataFrame) -> DataFrame:
+    # Two nodes with the same hash only put two groups together, which changes no verdict.
+    ends = [F.xxhash64(F.lit(side), side).alias(f"{side}_node") for side in ("key", "owner")]
+    groups = connected_components(pending.where("owner IS NOT NULL").select(*ends))
+    grouped = lookup(pending.select("*", ends[0]), groups, {"key_node": "node"})
+    grouped = grouped.withColumn("component", F.coalesce("component", "key_node"))
+    return fold_in_order(grouped, _ADMISSION).where("wins").select("at", "key", "owner")
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken, used = set(), Counter()
-        for batch in batches:
-            wins = []
-            for request in batch.to_pylist():
-                wins.append(request[key] not in taken and used[request[owner]] < request["_room"])
-                if wins[-1]:
-                    taken.add(request[key])
-                    used[request[owner]] += request[owner] is not None
-            yield batch.filter(wins)
 
-    earliest = pending.orderBy(order).limit(count).coalesce(1).sortWithinPartitions(order)
-    return earliest.mapInArrow(walk, pending.schema)
+def _wins_after(earlier: Column, request: Column) -> Column:
+    def winners(same: str) -> Column:
+        return F.size(F.filter(earlier, lambda row: row["wins"] & (row[same] == request[same])))
+
+    return F.struct(((winners("key") == 0) & (winners("owner") < request["room"])).alias("wins"))
+
+
+def _admit(request, _, key: dict, owner: dict) -> tuple:
+    wins = not key and owner.get("used", 0) < request.room
+    if wins:
+        key["taken"] = True
+        owner["used"] = owner.get("used", 0) + (request.owner is not None)
+    return (wins,)
+
+
+_ADMISSION = Fold(
+    _wins_after, _admit, "component", ["at"], ["room"], "wins boolean", items=["key", "owner"]
+)
 
 
 def move_all_to_one(links: DataFrame, owner: str, limit: int) -> DataFrame:

@@ -87,17 +87,17 @@ class Insert:
 
 @dataclass(frozen=True)
 class Update:
-    """``UPDATE ... SET values WHERE condition``."""
+    """``UPDATE ... SET values WHERE condition``. Strings are SQL expressions."""
 
-    condition: Column
-    values: Mapping[str, Column]
+    condition: Column | str
+    values: Mapping[str, Column | str]
 
 
 @dataclass(frozen=True)
 class Delete:
-    """``DELETE ... WHERE condition``."""
+    """``DELETE ... WHERE condition``. A string is an SQL expression."""
 
-    condition: Column
+    condition: Column | str
 
 
 def change_set(table: DataFrame, statements: Sequence[Insert | Update | Delete]) -> DataFrame:
@@ -116,13 +116,13 @@ def change_set(table: DataFrame, statements: Sequence[Insert | Update | Delete])
                 images = conform(rows, table).select(image.alias("new_row"))
                 table = insert_rows(table, rows)
             case Update(condition, values):
-                op, assigned = "update", list(values)
-                values = {name: value.cast(types[name]) for name, value in values.items()}
+                op, assigned, condition = "update", list(values), _expression(condition)
+                values = {name: _expression(values[name]).cast(types[name]) for name in values}
                 touched = table.where(condition).withColumns({"old_row": image, **values})
                 images = touched.select("old_row", image.alias("new_row"))
                 table = update_where(table, condition, values).select(*types)
             case Delete(condition):
-                op, assigned = "delete", None
+                op, assigned, condition = "delete", None, _expression(condition)
                 images = table.where(condition).select(image.alias("old_row"))
                 table = delete_where(table, condition)
             case _:
@@ -140,3 +140,7 @@ def change_set(table: DataFrame, statements: Sequence[Insert | Update | Delete])
             )
         )
     return stack(captured)
+
+
+def _expression(value: Column | str) -> Column:
+    return F.expr(value) if isinstance(value, str) else value

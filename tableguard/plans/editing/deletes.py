@@ -22,7 +22,7 @@ def delete_where(spark: SparkSession, source: str, dest: str | None = None) -> D
     """
     assignment = open_source(spark, source)["work_assignment"]
     remaining = statements.delete_where(assignment, F.col("hours") <= 0)
-    return _publish_assignments(open_dest(spark, source, dest), assignment, remaining)
+    return _publish_assignments(open_dest(spark, source, dest, delete_where), assignment, remaining)
 
 
 def purge_ordinary_assignments(
@@ -37,7 +37,8 @@ def purge_ordinary_assignments(
     roles = pay.with_role(tables["employee"], tables["department"], tables["project"])
     ordinary = roles.where("staff_role = 'staff'")
     remaining = not_matching(assignment, ordinary, "emp_id", unique=True)
-    return _publish_assignments(open_dest(spark, source, dest), assignment, remaining)
+    store = open_dest(spark, source, dest, purge_ordinary_assignments)
+    return _publish_assignments(store, assignment, remaining)
 
 
 def delete_employees(
@@ -47,7 +48,8 @@ def delete_employees(
 
     With ``require_children`` an employee without assignments is refused too.
     """
-    verdicts = _delete_parents(spark, source, dest, "employee", require_children)
+    tables, store = open_source(spark, source), open_dest(spark, source, dest, delete_employees)
+    verdicts = _delete_parents(tables, store, "employee", require_children)
     refused = F.col("outcome").isin(reasons.STILL_REFERENCED, reasons.NO_CHILDREN)
     return verdicts.select(
         "change_id",
@@ -65,7 +67,8 @@ def delete_projects(
 
     With ``require_children`` a project without either is refused, and the result has a ``code``.
     """
-    verdicts = _delete_parents(spark, source, dest, "project", require_children).withColumnsRenamed(
+    tables, store = open_source(spark, source), open_dest(spark, source, dest, delete_projects)
+    verdicts = _delete_parents(tables, store, "project", require_children).withColumnsRenamed(
         {"fk_assignment_proj": "assignments_removed", "fk_dept_project_proj": "links_removed"}
     )
     code = F.when(F.col("outcome") == reasons.NO_CHILDREN, GUARD_CODES[reasons.NO_CHILDREN])
@@ -91,7 +94,7 @@ def sweep_orphans(spark: SparkSession, source: str, dest: str | None = None) ->
     swept = {
         fk.table: matching(tables[fk.table], tables["project"], fk.on, unique=True) for fk in keys
     }
-    store = open_dest(spark, source, dest)
+    store = open_dest(spark, source, dest, sweep_orphans)
     return store.publish(**swept, sweep_report=stack(map(summary, keys)))["sweep_report"]
 
 
@@ -119,14 +122,13 @@ def _publish_assignments(store: TableStore, before: DataFrame, after: DataFrame)
 
 
 def _delete_parents(
-    spark: SparkSession, source: str, dest: str | None, table: str, require_children: bool
+    tables: TableStore, store: TableStore, table: str, require_children: bool
 ) -> DataFrame:
     """Judge the requested deletes, and publish what remains once no child is seen to be left."""
-    tables = open_source(spark, source)
     requests = changes_to(tables["row_change"].where(is_op("delete")), table)
     verdicts = cascade.judge_deletes(CATALOG, tables, table, requests, require_children)
 
-    with open_dest(spark, source, dest).new_version() as version:
+    with store.new_version() as version:
         verdicts = version.replace(f"{table}_delete_verdicts", verdicts).result()
         deleted = verdicts.where(F.col("outcome") == cascade.DELETED_OUTCOME)
         written = version.replace_all(cascade.delete_cascading(CATALOG, tables, table, deleted))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tableguard.functions import is_true
 from tableguard.operators import merging, statements
 from tableguard.operators.joins import flag_matching, not_matching
-from tableguard.plans.stores import open_dest, open_source
+from tableguard.plans.stores import open_dest, open_source, replace_employees
 from tableguard.staffing.logs import changes_to, is_op
 from tableguard.staffing.model import (
     CATALOG,
@@ -29,7 +29,7 @@ def insert_rows(spark: SparkSession, source: str, dest: str | None = None) -> Da
     tables = open_source(spark, source)
     employee = tables["employee"]
     newcomers = not_matching(tables["src_employee"], employee, "emp_id", unique=True)
-    store = open_dest(spark, source, dest).publish(employee=employee)
+    store = open_dest(spark, source, dest, insert_rows).publish(employee=employee)
     with store.new_version() as version:
         version.append("employee", statements.conform(newcomers, employee, newcomers.columns))
     result = flag_matching(store["employee"], employee, "emp_id", "stored", unique=True)
@@ -43,7 +43,7 @@ def update_where(spark: SparkSession, source: str, dest: str | None = None) -> D
     """
     week, salary = F.col("weekly_hours"), F.col("salary")
     updated = statements.update_where(
-        open_source(spark, source)["employee"],
+        open_source(spark, source)["employee"].withColumn("old_salary", salary),
         (week > MAX_WEEKLY_HOURS) | (salary < ROLE_SALARIES["staff"]),
         {
             "weekly_hours": F.lit(MAX_WEEKLY_HOURS),
@@ -53,8 +53,8 @@ def update_where(spark: SparkSession, source: str, dest: str | None = None) -> D
 
     counts = Observation()
     counted = updated.observe(counts, F.count_if("matched").alias("rows_matched"))
-    with open_dest(spark, source, dest).new_version() as version:
-        written = version.replace("employee", counted, hidden=["matched"]).result()
+    with open_dest(spark, source, dest, update_where).new_version() as version:
+        written = replace_employees(version, counted)
         version.note(**counts.get)
     return written
 
@@ -68,7 +68,7 @@ def update_by_key(spark: SparkSession, source: str, dest: str | None = None) ->
     assignment = tables["work_assignment"]
     updates = changes_to(tables["row_change"].where(is_op("update")), "work_assignment").drop("op")
     updated = statements.update_by_key(assignment, merging.latest(updates, key, "change_id"), key)
-    with open_dest(spark, source, dest).new_version() as version:
+    with open_dest(spark, source, dest, update_by_key).new_version() as version:
         unmatched = not_matching(updates, assignment, key, unique=True)
         version.replace("unmatched_updates", unmatched.distinct())
         return version.replace("work_assignment", updated, hidden=["change_id"]).result()
@@ -79,7 +79,8 @@ def merge_employee_changes(spark: SparkSession, source: str, dest: str | None =
     tables = open_source(spark, source)
     changes = changes_to(tables["row_change"], "employee", "set_columns")
     merged = merging.merge_log(tables["employee"], changes, ["emp_id"])
-    return open_dest(spark, source, dest).publish(employee=merged)["employee"]
+    store = open_dest(spark, source, dest, merge_employee_changes)
+    return store.publish(employee=merged)["employee"]
 
 
 def change_set(spark: SparkSession, source: str) -> DataFrame:

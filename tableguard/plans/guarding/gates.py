@@ -13,27 +13,30 @@ from tableguard.plans.stores import open_dest, open_source
 from tableguard.staffing import end_states
 from tableguard.staffing.logs import changes_to
 from tableguard.staffing.model import (
-    ALERT_SALARY,
     CAPACITY,
     CATALOG,
     DEPARTMENT_QUOTA,
     LEAD_QUOTA,
+    LIMITS,
     WEEK_LIMIT,
+    Limits,
 )
 
 BATCH_RULES = (*CATALOG.foreign_keys, WEEK_LIMIT, CAPACITY, LEAD_QUOTA, DEPARTMENT_QUOTA)
 
 
-def enforce_change_rules(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
+def enforce_change_rules(
+    spark: SparkSession, source: str, dest: str | None = None, limits: Limits = LIMITS
+) -> DataFrame:
     """Put every statement through all guards; report each rule it breaks, or ``ACCEPTED``.
 
     Publishes ``accepted_changes``, the ``cascaded_deletes`` they bring about, their salary alerts,
     and ``statement_quarantine``: all changes of refused statements, with their ``violations``.
     """
-    tables, store = open_source(spark, source), open_dest(spark, source, dest)
+    tables, store = open_source(spark, source), open_dest(spark, source, dest, enforce_change_rules)
     log = tables["row_change"]
     writes = end_states.deciding_changes(log, "stmt_id")
-    violations = end_states.statement_violations(tables, writes)
+    violations = end_states.statement_violations(tables, writes, limits)
 
     with store.new_version() as version:
         violations = version.replace("statement_violations", violations).result()
@@ -45,7 +48,7 @@ def enforce_change_rules(spark: SparkSession, source: str, dest: str | None = No
 
         accepted = not_matching(writes, violations, "stmt_id")
         version.replace("cascaded_deletes", end_states.cascaded_deletes(tables, accepted))
-        high = changes_to(log, "employee").where(F.col("salary") > ALERT_SALARY)
+        high = changes_to(log, "employee").where(F.col("salary") > limits.alert_salary)
         alerts = matching(high, accepted.where("sets_salary"), "change_id", unique=True)
         append_alerts(version, alerts)
 
@@ -53,7 +56,9 @@ def enforce_change_rules(spark: SparkSession, source: str, dest: str | None = No
     return verdicts.select("stmt_id", "reason").fillna({"reason": "ACCEPTED"})
 
 
-def commit_or_rollback(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
+def commit_or_rollback(
+    spark: SparkSession, source: str, dest: str | None = None, limits: Limits = LIMITS
+) -> DataFrame:
     """Decide for every transaction whether its end state keeps the references, limits and quotas.
 
     Publishes ``committed_changes``, and ``transaction_quarantine`` with the others and why.
@@ -61,9 +66,9 @@ def commit_or_rollback(spark: SparkSession, source: str, dest: str | None = None
     tables = open_source(spark, source)
     log = tables["row_change"]
     writes = end_states.deciding_changes(log, "txn_id")
-    failures = end_states.transaction_failures(tables, writes)
+    failures = end_states.transaction_failures(tables, writes, limits)
 
-    with open_dest(spark, source, dest).new_version() as version:
+    with open_dest(spark, source, dest, commit_or_rollback).new_version() as version:
         failures = version.replace("transaction_failures", failures).result()
         passed = not_matching(log, failures, "txn_id", unique=True)
         failed = lookup(log, failures, "txn_id", "inner")
@@ -90,7 +95,7 @@ def apply_all_or_nothing(
         name: upsert(tables[name], net_writes(changes_to(tables["row_change"], name), key), key)
         for name, key in CATALOG.keys.items()
     }
-    with open_dest(spark, source, dest).new_version() as version:
+    with open_dest(spark, source, dest, apply_all_or_nothing).new_version() as version:
         candidate = version.replace_all(candidate)
         broken = version.replace("broken_rows", validate(candidate, rules, CATALOG.keys)).result()
         published = broken.isEmpty()

@@ -50,7 +50,7 @@ def load_consistent_subset(spark: SparkSession, source: str, dest: str | None =
         for name, key in CATALOG.keys.items()
     }
 
-    with open_dest(spark, source, dest).new_version() as version:
+    with open_dest(spark, source, dest, load_consistent_subset).new_version() as version:
         for name, key in CATALOG.keys.items():
             why = removed[name].drop("row_count")
             rows = lookup(upstream[name], why, key, "inner", nulls_match=True)
@@ -74,7 +74,7 @@ def upsert_source_employees(spark: SparkSession, source: str, dest: str | None =
     usable = keyed.where(F.isnull("reason")).select(*upstream.columns)
     unusable = keyed.where(F.isnotnull("reason")).select("emp_id", "reason")
     merged = merging.merge_source(tables["employee"], usable, ["emp_id"])
-    with open_dest(spark, source, dest).new_version() as version:
+    with open_dest(spark, source, dest, upsert_source_employees).new_version() as version:
         set_aside = lookup(upstream, unusable, "emp_id", "inner", nulls_match=True)
         version.replace("employee_quarantine", set_aside)
         return version.replace("employee", merged, hidden=["action"]).result()

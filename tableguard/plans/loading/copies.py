@@ -24,7 +24,8 @@ def add_column(spark: SparkSession, source: str) -> DataFrame:
 def snapshot_tables(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Make an independent copy of the five stored tables, and count the rows of each copy."""
     tables = open_source(spark, source)
-    store = open_dest(spark, source, dest).publish(**{name: tables[name] for name in CATALOG.keys})
+    store = open_dest(spark, source, dest, snapshot_tables)
+    store.publish(**{name: tables[name] for name in CATALOG.keys})
     return CATALOG.row_counts(store, "row_count")
 
 
@@ -34,7 +35,7 @@ def load_staffing_schema(spark: SparkSession, source: str, dest: str | None = No
     Rows are copied whole, bad ones included. Employees gain a null salary, and ``salary_alert``
     starts empty. The copies and their ``key_report`` are published together.
     """
-    store = open_dest(spark, source, dest)
+    store = open_dest(spark, source, dest, load_staffing_schema)
     with store.new_version() as version:
         copies = write_working_tables(version, upstream_tables(open_source(spark, source)))
         version.replace("salary_alert", statements.empty_like(copies["employee"]))

@@ -21,7 +21,7 @@ def audit_and_repair_staffing(
     run on the same ``dest`` goes on after the last published step, so no repair is applied twice.
     The result sums up each employee in the repaired tables.
     """
-    store = open_dest(spark, source, dest)
+    store = open_dest(spark, source, dest, audit_and_repair_staffing)
     for number in range(store.notes.get(PROGRESS, 0), len(STEPS)):
         with store.new_version() as version:
             STEPS[number](store, version)

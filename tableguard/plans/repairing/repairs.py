@@ -7,7 +7,7 @@ from tableguard.operators import leveling, quotas
 from tableguard.operators.constraints import group_sizes
 from tableguard.operators.joins import lookup
 from tableguard.operators.statements import update_by_key
-from tableguard.plans.stores import open_dest, open_source
+from tableguard.plans.stores import open_dest, open_source, replace_employees
 from tableguard.staffing import pay, projects, workload
 from tableguard.staffing.model import CATALOG, DEPARTMENT_QUOTA, LEAD_QUOTA, MAX_PROJECTS
 
@@ -16,21 +16,22 @@ def salary_by_role(spark: SparkSession, source: str, dest: str | None = None) ->
     """Set every salary from the employee's role: head, lead or staff."""
     tables = open_source(spark, source)
     paid = pay.salary_by_role(tables["employee"], tables["department"], tables["project"])
-    return open_dest(spark, source, dest).publish(employee=paid)["employee"]
+    return open_dest(spark, source, dest, salary_by_role).publish(employee=paid)["employee"]
 
 
 def trim_hours(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Take one hour off every assignment of each overloaded employee, once and without a floor."""
     tables = open_source(spark, source)
     trimmed = workload.trim_hours(tables["employee"], tables["work_assignment"])
-    return open_dest(spark, source, dest).publish(work_assignment=trimmed)["work_assignment"]
+    store = open_dest(spark, source, dest, trim_hours)
+    return store.publish(work_assignment=trimmed)["work_assignment"]
 
 
 def raise_capacity(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Add one hour to the week of each overloaded employee, once."""
     tables = open_source(spark, source)
     raised = workload.raise_capacity(tables["employee"], tables["work_assignment"])
-    return open_dest(spark, source, dest).publish(employee=raised)["employee"]
+    return open_dest(spark, source, dest, raise_capacity).publish(employee=raised)["employee"]
 
 
 def level_hours(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
@@ -39,7 +40,8 @@ def level_hours(spark: SparkSession, source: str, dest: str | None = None) -> Da
     level = leveling.level(
         tables["work_assignment"], tables["employee"], "emp_id", "hours", "weekly_hours"
     )
-    return open_dest(spark, source, dest).publish(work_assignment=level)["work_assignment"]
+    store = open_dest(spark, source, dest, level_hours)
+    return store.publish(work_assignment=level)["work_assignment"]
 
 
 def repair_overload(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
@@ -47,7 +49,7 @@ def repair_overload(spark: SparkSession, source: str, dest: str | None = None) -
 
     The ``overload_findings`` are published together with both repaired tables.
     """
-    tables, store = open_source(spark, source), open_dest(spark, source, dest)
+    tables, store = open_source(spark, source), open_dest(spark, source, dest, repair_overload)
     employee, assignment = tables["employee"], tables["work_assignment"]
     with store.new_version() as version:
         plan = workload.plan_overload_repair(employee, assignment)
@@ -62,7 +64,7 @@ def release_projects(spark: SparkSession, source: str, dest: str | None = None)
     """Clear the lead of all projects whose lead has too many, not only of the excess."""
     tables = open_source(spark, source)
     released = projects.release(tables["project"], LEAD_QUOTA.groups_over(tables, "project_count"))
-    with open_dest(spark, source, dest).new_version() as version:
+    with open_dest(spark, source, dest, release_projects).new_version() as version:
         return version.replace("project", released, hidden=["released"]).result()
 
 
@@ -74,11 +76,11 @@ def raise_head_salary(
     With ``include_self`` the head counts among the members too.
     """
     tables = open_source(spark, source)
-    with open_dest(spark, source, dest).new_version() as version:
+    with open_dest(spark, source, dest, raise_head_salary).new_version() as version:
         findings = pay.heads_outearned(tables["employee"], tables["department"], include_self)
         findings = version.replace("head_pay_findings", findings).result()
-        raised = pay.raise_heads(tables["employee"], findings)
-        return version.replace("employee", raised, hidden=["raised"]).result()
+        employee = tables["employee"].withColumn("old_salary", F.col("salary"))
+        return replace_employees(version, pay.raise_heads(employee, findings))
 
 
 def raise_heads_until_compliant(
@@ -86,11 +88,12 @@ def raise_heads_until_compliant(
 ) -> DataFrame:
     """Repeat the raise until every head outearns their members, and flag those who never can."""
     tables = open_source(spark, source)
-    with open_dest(spark, source, dest).new_version() as version:
+    with open_dest(spark, source, dest, raise_heads_until_compliant).new_version() as version:
         raises = pay.raises_until_compliant(tables["employee"], tables["department"])
         raises = version.replace("head_raises", raises).result()
         salaries = raises.where("raise_count > 0").selectExpr("emp_id", "new_salary AS salary")
-        version.replace("employee", update_by_key(tables["employee"], salaries, ["emp_id"]))
+        employee = tables["employee"].withColumn("old_salary", F.col("salary"))
+        replace_employees(version, update_by_key(employee, salaries, ["emp_id"]))
     return raises
 
 
@@ -103,7 +106,7 @@ def reassign_projects(spark: SparkSession, source: str, dest: str | None = None)
     links, key = open_source(spark, source)["dept_project"], CATALOG.primary_key("dept_project")
     moves = quotas.move_all_to_one(links, "dept_id", MAX_PROJECTS)
     owner = F.when(F.col("moved"), F.col("target")).otherwise(F.col("dept_id"))
-    with open_dest(spark, source, dest).new_version() as version:
+    with open_dest(spark, source, dest, reassign_projects).new_version() as version:
         moved = moves.select(owner.alias("dept_id"), "proj_id")
         written = version.replace_all({"dept_project": moved})
         version.replace("broken_link_keys", key.broken_keys(written))
@@ -118,7 +121,7 @@ def rebalance_projects(spark: SparkSession, source: str, dest: str | None = None
     tables = open_source(spark, source)
     links = tables["dept_project"]
     placed = projects.rebalance(links, tables["department"])
-    with open_dest(spark, source, dest).new_version() as version:
+    with open_dest(spark, source, dest, rebalance_projects).new_version() as version:
         written = version.replace_all({"dept_project": placed.select(*links.columns)})
         version.replace("left_over_quota", DEPARTMENT_QUOTA.groups_over(written, "link_count"))
     sizes = group_sizes(links, ["dept_id"], "old_link_count")

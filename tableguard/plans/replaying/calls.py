@@ -16,40 +16,45 @@ from tableguard.staffing.model import ALERT_SALARY, CATALOG
 VERDICT = ("accepted", "reason", "code", "message")
 
 
-def create_employees(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
+def create_employees(
+    spark: SparkSession, source: str, dest: str | None = None, alert_salary: int = ALERT_SALARY
+) -> DataFrame:
     """Hire employees, subject to widths, the week limit, both keys and their head's pay."""
-    verdicts = _serve(open_dest(spark, source, dest), services.HIRES)
+    store = open_dest(spark, source, dest, create_employees)
+    verdicts = _serve(store, services.HIRES, alert_salary)
     return verdicts.select("seq", "emp_id", *VERDICT)
 
 
 def set_weekly_hours(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Change contracted weeks; a week may only shrink, and never below the assigned hours."""
-    verdicts = _serve(open_dest(spark, source, dest), services.WEEKS)
+    verdicts = _serve(open_dest(spark, source, dest, set_weekly_hours), services.WEEKS)
     return verdicts.select("seq", "emp_id", *VERDICT, "weekly_hours_after")
 
 
-def set_salaries(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
+def set_salaries(
+    spark: SparkSession, source: str, dest: str | None = None, alert_salary: int = ALERT_SALARY
+) -> DataFrame:
     """Change salaries; pay never falls, heads stay above colleagues, and high pay is logged."""
-    verdicts = _serve(open_dest(spark, source, dest), services.SALARIES)
-    alerted = F.col("accepted") & (F.col("salary") > ALERT_SALARY)
+    verdicts = _serve(open_dest(spark, source, dest, set_salaries), services.SALARIES, alert_salary)
+    alerted = F.col("accepted") & (F.col("salary") > alert_salary)
     return verdicts.select("seq", "emp_id", *VERDICT, "salary_after", alerted.alias("alerted"))
 
 
 def set_assignment_hours(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Change the hours of existing assignments without booking anyone beyond their week."""
-    verdicts = _serve(open_dest(spark, source, dest), services.HOUR_CHANGES)
+    verdicts = _serve(open_dest(spark, source, dest, set_assignment_hours), services.HOUR_CHANGES)
     return verdicts.select("seq", "emp_id", "proj_id", *VERDICT, "load_after")
 
 
 def add_assignments(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Book employees onto projects, subject to the keys and to the hours that each has left."""
-    verdicts = _serve(open_dest(spark, source, dest), services.NEW_ASSIGNMENTS)
+    verdicts = _serve(open_dest(spark, source, dest, add_assignments), services.NEW_ASSIGNMENTS)
     return verdicts.select("seq", "emp_id", "proj_id", *VERDICT, "load_after")
 
 
 def add_departments(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Create departments and move each head into theirs, both or neither."""
-    store = open_dest(spark, source, dest)
+    store = open_dest(spark, source, dest, add_departments)
     verdicts = _serve(store, services.NEW_DEPARTMENTS).select("seq", "dept_id", "head_id", *VERDICT)
     homes = store["employee"].select("emp_id", F.col("dept_id").alias("head_final_dept_id"))
     return lookup(verdicts, homes, {"head_id": "emp_id"})
@@ -60,16 +65,20 @@ def replay_workload_calls(spark: SparkSession, source: str, dest: str | None = N
 
     ``last_seq`` is the last accepted call that added or changed the assignment.
     """
-    store, key = open_dest(spark, source, dest), list(CATALOG.keys["work_assignment"])
+    store = open_dest(spark, source, dest, replay_workload_calls)
+    key = list(CATALOG.keys["work_assignment"])
     accepted = _serve(store, services.WORKLOAD).where("accepted")
     last_calls = call_effects.last_bookings(accepted).select(*key, F.col("seq").alias("last_seq"))
     weeks = store["employee"].select("emp_id", "weekly_hours")
     return lookup(store["work_assignment"], weeks, "emp_id").join(last_calls, key, "left")
 
 
-def replay_call_log(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
+def replay_call_log(
+    spark: SparkSession, source: str, dest: str | None = None, alert_salary: int = ALERT_SALARY
+) -> DataFrame:
     """Run the mixed queue of all six procedures, each call seeing what the earlier ones did."""
-    verdicts = _serve(open_dest(spark, source, dest), services.ALL_PROCEDURES)
+    store = open_dest(spark, source, dest, replay_call_log)
+    verdicts = _serve(store, services.ALL_PROCEDURES, alert_salary)
     return verdicts.select("seq", "proc_name", "accepted")
 
 
@@ -81,6 +90,8 @@ def translate_errors(spark: SparkSession, source: str) -> DataFrame:
     return errors.translate(failures.distinct()).drop("accepted")
 
 
-def _serve(store: TableStore, service: services.CallService) -> DataFrame:
-    service.apply(store, store["proc_call"])
+def _serve(
+    store: TableStore, service: services.CallService, alert_salary: int = ALERT_SALARY
+) -> DataFrame:
+    service.apply(store, store["proc_call"], alert_salary)
     return service.verdicts(store)

@@ -1,5 +1,7 @@
 """Where the stored tables break the staffing rules."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,20 +37,26 @@ def reaudit_after_changes(spark: SparkSession, source: str) -> DataFrame:
     return workload.reaudit(tables["employee"], tables["work_assignment"], tables["row_change"])
 
 
-def leads_over_quota(spark: SparkSession, source: str) -> DataFrame:
+def leads_over_quota(spark: SparkSession, source: str, limit: int = MAX_PROJECTS) -> DataFrame:
     """List the leads of too many projects. Projects without a lead count as one group."""
-    return LEAD_QUOTA.groups_over(open_source(spark, source), "project_count", with_null=True)
+    quota = replace(LEAD_QUOTA, limit=limit)
+    return quota.groups_over(open_source(spark, source), "project_count", with_null=True)
 
 
-def departments_over_quota(spark: SparkSession, source: str) -> DataFrame:
+def departments_over_quota(
+    spark: SparkSession, source: str, limit: int = MAX_PROJECTS
+) -> DataFrame:
     """List the departments that are linked to too many projects."""
-    return DEPARTMENT_QUOTA.groups_over(open_source(spark, source), "link_count")
+    quota = replace(DEPARTMENT_QUOTA, limit=limit)
+    return quota.groups_over(open_source(spark, source), "link_count")
 
 
-def departments_under_quota(spark: SparkSession, source: str) -> DataFrame:
+def departments_under_quota(
+    spark: SparkSession, source: str, limit: int = MAX_PROJECTS
+) -> DataFrame:
     """List the linked departments that still have room for a project."""
     sizes = group_sizes(open_source(spark, source)["dept_project"], ["dept_id"], "link_count")
-    free = MAX_PROJECTS - F.col("link_count")
+    free = limit - F.col("link_count")
     return sizes.where(free > 0).withColumn("free_slots", free)
 
 
@@ -127,4 +135,5 @@ def validate_business_rules(spark: SparkSession, source: str, dest: str | None =
         )
         for rule, rows in breaches.items()
     )
-    return open_dest(spark, source, dest).publish(rule_violations=report)["rule_violations"]
+    store = open_dest(spark, source, dest, validate_business_rules)
+    return store.publish(rule_violations=report)["rule_violations"]

@@ -1,10 +1,13 @@
-"""Opening a job's source and destination."""
+"""Opening a job's source and destination, and writing to it."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tableguard.sources.scratch import scratch_path
-from tableguard.sources.store import TableStore
-from tableguard.staffing.model import SCHEMAS
+from tableguard.sources.store import TableStore, Version
+from tableguard.staffing.model import EMPLOYEE, MONEY, SCHEMAS
 
 
 def open_source(spark: SparkSession, source: str) -> TableStore:
@@ -12,6 +15,25 @@ def open_source(spark: SparkSession, source: str) -> TableStore:
     return TableStore(spark, source, SCHEMAS)
 
 
-def open_dest(spark: SparkSession, source: str, dest: str | None) -> TableStore:
-    """The store that a job publishes to. Tables that it lacks are read from the source."""
-    return TableStore(spark, dest or scratch_path(spark), SCHEMAS, origin=source)
+def open_dest(spark: SparkSession, source: str, dest: str | None, job: Callable) -> TableStore:
+    """The store that ``job``, and no other, publishes to. Tables it lacks come from the source."""
+    return TableStore(spark, dest or scratch_path(spark), SCHEMAS, source, job.__name__)
+
+
+def replace_employees(version: Version, rows: DataFrame) -> DataFrame:
+    """Publish employees whose computed ``salary`` may not fit the column; return them as given.
+
+    A stored table always keeps its declared types. An employee whose new salary is too wide keeps
+    their ``old_salary``, and is listed in ``unstorable_salaries``.
+    """
+    fitted, counts = F.col("salary").try_cast(MONEY), Observation()
+    unfit = F.isnotnull("salary") & fitted.isNull()
+    stored = rows.observe(counts, F.count_if(unfit).alias("unfit")).withColumns(
+        {"computed": F.col("salary"), "salary": F.when(unfit, rows["old_salary"]).otherwise(fitted)}
+    )
+    hidden = [name for name in stored.columns if name not in EMPLOYEE.names]
+    written = version.replace("employee", stored, hidden).result()
+    written = written.withColumn("salary", F.col("computed"))
+    if counts.get["unfit"]:
+        version.replace("unstorable_salaries", written.where(unfit).select("emp_id", "salary"))
+    return written.drop("computed", "old_salary")

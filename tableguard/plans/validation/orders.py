@@ -1,6 +1,6 @@
 """The rule kinds on a schema of customers and orders: a template for tables of your own."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from tableguard.operators.constraints import (
 from tableguard.operators.joins import lookup
 from tableguard.sources.store import TableStore
 
-ORDER_KEYS = {"lineitem": "l_orderkey", "orders": "o_orderkey"}
+REPORT_KEYS = {"lineitem": "l_orderkey", "orders": "o_orderkey", "customer": "c_custkey"}
 
 
 def _shipped_before_ordered(tables: Tables) -> DataFrame:
@@ -35,12 +35,21 @@ ORDER_RULES = (
 
 
 def validate_custom_rules(
-    spark: SparkSession, source: str, rules: Sequence[Rule] = ORDER_RULES
+    spark: SparkSession,
+    source: str,
+    rules: Sequence[Rule] = ORDER_RULES,
+    keys: Mapping[str, str] = REPORT_KEYS,
+    key_name: str = "order_key",
 ) -> DataFrame:
-    """Count, for each rule and order, the order and line item rows that break the rule."""
-    identify = {table: [key] for table, key in ORDER_KEYS.items()}
-    found = validate(TableStore(spark, source), rules, identify)
-    order_key = F.coalesce(*(key for key in ORDER_KEYS.values() if key in found.columns))
-    return found.groupBy("rule_name", order_key.alias("order_key")).agg(
+    """Count the rows that break each rule, for each order or other key that they are reported by.
+
+    The rules may be on any tables of ``source``. ``keys`` names the column that each table's rows
+    are reported by, and ``key_name`` is what the result calls it.
+    """
+    if lacking := sorted({rule.table for rule in rules} - keys.keys()):
+        raise ValueError(f"keys must name a column to report by for {', '.join(lacking)}")
+    found = validate(TableStore(spark, source), rules, {name: [key] for name, key in keys.items()})
+    key = F.coalesce(*dict.fromkeys(keys[rule.table] for rule in rules))
+    return found.groupBy("rule_name", key.alias(key_name)).agg(
         F.sum("row_count").alias("row_count")
     )

@@ -18,7 +18,7 @@ def check_changes_against_keys(
     verdicts = key_checks.check_changes(CATALOG, tables, log).select(
         "change_id", "table_name", "op", F.isnull("reason").alias("accepted"), "reason"
     )
-    with open_dest(spark, source, dest).new_version() as version:
+    with open_dest(spark, source, dest, check_changes_against_keys).new_version() as version:
         verdicts = version.replace("change_verdicts", verdicts).result()
         refused = verdicts.where(~F.col("accepted")).select("change_id", "reason")
         version.replace("change_quarantine", lookup(log, refused, "change_id", "inner").distinct())

@@ -117,4 +117,5 @@ def validate_schema(
     """
     found = validate(upstream_tables(open_source(spark, source)), rules, CATALOG.keys)
     report = found.replace(UPSTREAM, subset=["table_name"])
-    return open_dest(spark, source, dest).publish(schema_violations=report)["schema_violations"]
+    store = open_dest(spark, source, dest, validate_schema)
+    return store.publish(schema_violations=report)["schema_violations"]

@@ -28,3 +28,7 @@ HEAD_OUTEARNED = "HEAD_OUTEARNED"
 # Requests that cannot be understood
 UNKNOWN_PROCEDURE = "UNKNOWN_PROCEDURE"
 UNKNOWN_CHANGE = "UNKNOWN_CHANGE"
+
+# Faults of delivery
+OUT_OF_ORDER = "OUT_OF_ORDER"
+INCOMPLETE = "INCOMPLETE"

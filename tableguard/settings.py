@@ -3,8 +3,10 @@
 from pyspark.sql import SparkSession
 
 BLOCK_BITS = "spark.tableguard.running.blockBits"
+SHORT_GROUP_ROWS = "spark.tableguard.fold.shortGroupRows"
 SLICE_ROWS = "spark.tableguard.fold.sliceRows"
 BROADCAST_KEYS = "spark.tableguard.narrow.broadcastKeys"
+BATCH_BYTES = "spark.tableguard.stream.batchBytes"
 
 
 def block_bits(spark: SparkSession) -> int:
@@ -12,6 +14,11 @@ def block_bits(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_BITS, "20"))
 
 
+def short_group_rows(spark: SparkSession) -> int:
+    """A fold handles groups of up to this many rows as arrays in the JVM."""
+    return int(spark.conf.get(SHORT_GROUP_ROWS, "256"))
+
+
 def slice_rows(spark: SparkSession) -> int:
     """Work that must go row by row gives one task at most this many rows of a group."""
     return int(spark.conf.get(SLICE_ROWS, "250000"))
@@ -20,3 +27,13 @@ def slice_rows(spark: SparkSession) -> int:
 def broadcast_keys(spark: SparkSession) -> int:
     """At most this many touched keys are broadcast to filter a stored table."""
     return int(spark.conf.get(BROADCAST_KEYS, "1000000"))
+
+
+def batch_bytes(spark: SparkSession, ordered: bool) -> int | None:
+    """A micro-batch takes about this many bytes of the files that are waiting, oldest first.
+
+    A log that must arrive in order is cut only if the setting is given, which vouches that its
+    files were written in that order.
+    """
+    value = spark.conf.get(BATCH_BYTES, None if ordered else str(2**34))
+    return value and int(value)

@@ -55,6 +55,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(located).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    files, located = _locate(spark, path)
+    return files.exists(located)
+
+
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

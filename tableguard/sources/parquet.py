@@ -12,10 +12,15 @@ def read_table(
     return reader.parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
-    """Read a table as a stream; files added to its folder arrive as new batches."""
+def stream_table(
+    spark: SparkSession, folder: str, name: str, schema: StructType, batch_bytes: int | None = None
+) -> DataFrame:
+    """Read a table as a stream; files added to its folder arrive in batches of ``batch_bytes``."""
+    reader = spark.readStream.schema(schema)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a literal path for a folder. A pattern matches a lone file as well.
-    return spark.readStream.schema(schema).parquet(f"{folder}/{name}." + "{parquet}")
+    return reader.parquet(f"{folder}/{name}." + "{parquet}")
 
 
 def write_table(

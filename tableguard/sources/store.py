@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableguard.operators.merging import DELETED, unseen, upsert
-from tableguard.sources.manifest import ManifestLog, qualified
+from tableguard import settings
+from tableguard.operators.merging import DELETED, latest, unseen, upsert
+from tableguard.sources.manifest import ManifestLog, exists, qualified
 from tableguard.sources.parquet import read_table, stream_table, write_table
 
-# A table that has been appended to or patched this often is rewritten in one piece.
-REWRITE_AFTER = 32
+# This many small pieces that have been merged equally often are merged into one.
+MERGE_PIECES = 32
+# A table is rewritten once its patches have this share of its rows.
+REWRITE_SHARE = 0.25
 
 
 class TableStore:
@@ -31,6 +34,9 @@ class TableStore:
     ``store[name]`` is the published table if there is one. Otherwise it comes from the ``origin``
     that the store was built from or, without an origin, from ``root/NAME.parquet``. So a plain
     folder of Parquet files is a store, and one job's destination can be the next job's source.
+
+    A store remembers the ``owner`` that first wrote to it and refuses any other, which would start
+    from the origin's tables again and so undo the first one's work.
     """
 
     def __init__(
@@ -39,6 +45,7 @@ class TableStore:
         root: str,
         schemas: Mapping[str, StructType] | None = None,
         origin: str | None = None,
+        owner: str | None = None,
     ):
         self.spark = spark
         self.root = qualified(spark, root)
@@ -48,11 +55,16 @@ class TableStore:
 
         origin = origin and qualified(spark, origin)
         origin = None if origin == self.root else origin
-        blank = {"origin": origin, "tables": {}, "notes": {}}
-        self._manifest = self._log.read(self.version) if self.version else blank
+        blank = {"origin": origin, "owner": owner, "tables": {}, "notes": {}, "marks": {}}
+        self._manifest = blank | (self._log.read(self.version) if self.version else {})
         recorded = self._manifest["origin"]
         if origin not in (None, recorded):
             raise ValueError(f"{self.root} was built from {recorded}, not from {origin}")
+        if owner not in (None, self._manifest["owner"]):
+            raise ValueError(
+                f"{self.root} belongs to {self._manifest['owner']}; "
+                f"give it to {owner} as the source, with a new destination"
+            )
         self._origin = TableStore(spark, recorded, schemas) if recorded else None
 
     @property
@@ -69,21 +81,43 @@ class TableStore:
         if name in self.published:
             entry = self._manifest["tables"][name]
             rows = self._read(entry)
-            patch = entry.get("patch")
-            return upsert(rows, self._read(patch), patch["key"]) if patch else rows
+            if patch := entry.get("patch"):
+                key = patch["key"]
+                return upsert(rows, latest(self._read(patch), key, "_version"), key)
+            return rows
         if self._origin:
             return self._origin[name]
         return read_table(self.spark, self.root, name, self._schemas.get(name))
 
-    def published_or_empty(self, name: str, schema: StructType) -> DataFrame:
-        """A published table, or no rows if nothing has been written to it yet."""
-        return self[name] if name in self.published else self.spark.createDataFrame([], schema)
-
-    def stream(self, name: str) -> DataFrame:
-        """An input log with a declared schema, as a stream."""
+    def __contains__(self, name: str) -> bool:
+        if name in self.published:
+            return True
         if self._origin:
-            return self._origin.stream(name)
-        return stream_table(self.spark, self.root, name, self._schemas[name])
+            return name in self._origin
+        return exists(self.spark, f"{self.root}/{name}.parquet")
+
+    def or_empty(self, name: str, schema: StructType) -> DataFrame:
+        """A table, or no rows if neither this store nor its origin has it."""
+        if name in self:
+            return self[name]
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return self.spark.range(0).select(*nulls)
+
+    def unseen(self, name: str, rows: DataFrame, position: str) -> DataFrame:
+        """The log rows whose ``position`` the table does not have; all, if it is missing."""
+        return unseen(rows, self[name], position) if name in self else rows
+
+    def mark(self, name: str) -> int | None:
+        """How far a log has been handled, by this store or else by its origin."""
+        inherited = self._origin.mark(name) if self._origin else None
+        return self._manifest["marks"].get(name, inherited)
+
+    def stream(self, name: str, ordered: bool = False) -> DataFrame:
+        """An input log with a declared schema, as a stream; ``ordered`` if its order matters."""
+        if self._origin:
+            return self._origin.stream(name, ordered)
+        batch_bytes = settings.batch_bytes(self.spark, ordered)
+        return stream_table(self.spark, self.root, name, self._schemas[name], batch_bytes)
 
     def new_version(self) -> Version:
         """Start a version. It is published when its ``with`` block ends without an error."""
@@ -133,6 +167,12 @@ class Version:
         """Record small JSON values, such as how far a job has come, along with the tables."""
         self._manifest["notes"].update(values)
 
+    def advance(self, name: str, position: int | None) -> int | None:
+        """Move a ``mark`` up to ``position``, never back, and return where it then stands."""
+        known = [value for value in (self._store.mark(name), position) if value is not None]
+        self._manifest["marks"][name] = max(known, default=None)
+        return self._manifest["marks"][name]
+
     def replace(self, name: str, rows: DataFrame, hidden: Sequence[str] = ()) -> Future[DataFrame]:
         """Make ``rows`` the whole table.
 
@@ -152,43 +192,45 @@ class Version:
         return {name: write.result() for name, write in writes.items()}
 
     def append(self, name: str, rows: DataFrame) -> Future[DataFrame]:
-        """Add ``rows`` to a published table, creating it if it is missing."""
-        if name not in self._store.published:
+        """Add ``rows`` to a table, which starts as a copy of the origin's if there is one."""
+        if name not in self._store:
             return self.replace(name, rows)
-        entry = self._manifest["tables"][name]
+        entry, table = self._manifest["tables"].get(name), self._store[name]
 
         def with_earlier_rows(piece: dict) -> dict:
-            scattered = "patch" in entry or len(entry["folders"]) >= REWRITE_AFTER
-            earlier = self._write_piece(name, self._store[name])[1] if scattered else entry
-            return {**earlier, "folders": earlier["folders"] + piece["folders"]}
+            whole = entry is not None and "patch" not in entry
+            earlier = entry if whole else self._write_piece(name, table)[1]
+            return self._extended(name, earlier, piece)
 
-        return self._write(name, rows.to(self._store[name].schema), with_earlier_rows)
+        return self._write(name, rows.to(table.schema), with_earlier_rows)
 
     def append_unseen(self, name: str, rows: DataFrame, position: str) -> Future[DataFrame]:
         """Append log rows, each ``position`` once however often it is or has been delivered."""
-        if name in self._store.published:
-            rows = unseen(rows, self._store[name], position)
-        return self.append(name, rows.distinct())
+        return self.append(name, self._store.unseen(name, rows, position).distinct())
 
     def patch(self, name: str, rows: DataFrame, key: Sequence[str]) -> Future[DataFrame]:
         """Write ``rows`` over the table by key; rows with a true ``deleted`` column are removed.
 
-        The first patch publishes a full copy. Later ones write only the changed rows, which
-        readers lay over the copy, so a small batch does not rewrite a large table.
+        The first patch publishes a full copy. Later ones write only the changed rows, which readers
+        lay over the copy, until they add up to a share of it that pays for a new copy.
         """
-        entry = self._manifest["tables"].get(name)
+        entry, table = self._manifest["tables"].get(name), self._store[name]
         earlier = entry.get("patch") if entry else None
-        count = earlier["count"] + 1 if earlier else 1
-        if entry is None or count >= REWRITE_AFTER:
-            return self.replace(name, upsert(self._store[name], rows, key))
-
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        rows = rows.select(*self._store[name].columns, DELETED)
-        if earlier:
-            rows = self._store._read(earlier).join(rows, list(key), "left_anti").unionByName(rows)
-        details = {"key": list(key), "count": count}
-        return self._write(name, rows, lambda piece: {**entry, "patch": {**piece, **details}})
+        if entry is None or (earlier and earlier["rows"] > REWRITE_SHARE * earlier["base_rows"]):
+            return self.replace(name, upsert(table, rows, key))
+
+        def with_patch(piece: dict) -> dict:
+            if earlier:
+                patch = self._extended(name, earlier, piece)
+            else:
+                patch = piece | {"key": list(key), "rows": 0, "base_rows": table.count()}
+            patch["rows"] += self._store._read(piece).count()
+            return entry | {"patch": patch}
+
+        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
+        columns = (F.col(field.name).cast(field.dataType) for field in table.schema)
+        rows = rows.select(*columns, deleted.alias(DELETED), F.lit(self._number).alias("_version"))
+        return self._write(name, rows, with_patch)
 
     def withdraw(self, *names: str) -> None:
         """Leave tables that were written for this version out of it after all."""
@@ -210,6 +252,15 @@ class Version:
         self._writes[name] = self._pool.submit(write)
         return self._writes[name]
 
+    def _extended(self, name: str, entry: dict, piece: dict) -> dict:
+        """The entry with one more piece. Its first piece, which may be huge, is never merged."""
+        folders, merges = entry["folders"] + piece["folders"], [*entry.get("merges", []), 0]
+        while merges[-MERGE_PIECES:] == merges[-1:] * MERGE_PIECES:
+            rows = self._store._read(entry | {"folders": folders[-MERGE_PIECES:]})
+            folders[-MERGE_PIECES:] = self._write_piece(name, rows)[1]["folders"]
+            merges[-MERGE_PIECES:] = [merges[-1] + 1]
+        return entry | {"folders": folders, "merges": merges}
+
     def _write_piece(self, name: str, rows: DataFrame) -> tuple[DataFrame, dict]:
         folder = f"data/{name}/{uuid.uuid4().hex}"
         written = write_table(rows, f"{self._store.root}/{folder}")

@@ -3,10 +3,10 @@
 Each function takes distinct changes and adds the ``reason`` for which each is refused, or null.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.functions import any_null, first_match
+from tableguard.functions import any_null, first_match, last_where, let
 from tableguard.operators.constraints import Tables, group_sizes
 from tableguard.operators.folding import Fold, fold_in_order
 from tableguard.operators.joins import flag_matching, lookup
@@ -51,40 +51,64 @@ def judge_links(tables: Tables, changes: DataFrame, limit: int = MAX_PROJECTS) -
     departments = tables["department"].select("dept_id", F.lit(True).alias("dept_found"))
     departments = departments.join(group_sizes(links, ["dept_id"], "links"), "dept_id", "full")
     rows = flag_matching(lookup(changes, departments, "dept_id"), links, pair, "linked")
-    rows = flag_matching(rows, tables["project"], "proj_id", "project_found", unique=True).select(
+    rows = flag_matching(rows, tables["project"], "proj_id", "project_found", unique=True)
+    adds = F.col("op") == "insert"
+    parents_found = F.isnotnull("dept_found") & F.col("project_found")
+    # A pair that is not stored and lacks a parent can never be linked.
+    fault = first_match(
+        (F.col("linked") | parents_found, None),
+        (~adds, NOT_FOUND),
+        (any_null(pair), NULL_KEY),
+        default=MISSING_PARENT,
+    )
+    rows = rows.select(
         *changes.columns,
         "linked",
-        any_null(pair).alias("null_key"),
-        (F.isnotnull("dept_found") & F.col("project_found")).alias("parents_found"),
+        adds.alias("adds"),
+        fault.alias("fault"),
+        parents_found.alias("parents_found"),
         (limit - F.zeroifnull("links")).alias("room"),
     )
-    return fold_in_order(rows, _LINKS).select(*changes.columns, "reason")
+    judged = fold_in_order(rows, _LINKS, where=F.isnull("fault"))
+    return judged.select(*changes.columns, F.coalesce("fault", "reason").alias("reason"))
+
+
+def _verdict(earlier: Column, change: Column) -> Column:
+    """One change, given the department's earlier ones."""
+    accepted = F.filter(earlier, lambda other: other["reason"].isNull())
+    own = last_where(accepted, lambda other: other["proj_id"] == change["proj_id"])
+    gained = 2 * F.size(F.array_remove(accepted["adds"], False)) - F.size(accepted)
 
+    def reason(present: Column) -> Column:
+        return first_match(
+            (~change["adds"], F.when(~present, NOT_FOUND)),
+            (present, DUPLICATE_KEY),
+            (~change["parents_found"], MISSING_PARENT),
+            (gained >= change["room"], DEPARTMENT_QUOTA),
+        )
 
-def _step(room, linked, change):
-    """One change, given the department's free places and whether the pair is linked."""
-    places = change.room if room is None else room
-    present = change.linked if linked is None else linked
+    return F.struct(let(F.coalesce(own["adds"], change["linked"]), reason).alias("reason"))
 
-    def refuse(reason):
-        return room, linked, (reason,)
 
-    if change.op == "delete":
-        return (places + 1, False, (None,)) if present else refuse(NOT_FOUND)
-    if change.null_key:
-        return refuse(NULL_KEY)
-    if present:
-        return refuse(DUPLICATE_KEY)
-    if not change.parents_found:
-        return refuse(MISSING_PARENT)
-    return (places - 1, True, (None,)) if places > 0 else refuse(DEPARTMENT_QUOTA)
+def _step(change, department: dict, link: dict) -> tuple:
+    """The same, given the department's ``room`` and whether the link is ``present``."""
+    room = department.get("room", change.room)
+    if change.adds == link.get("present", change.linked):
+        return (DUPLICATE_KEY if change.adds else NOT_FOUND,)
+    if change.adds and not change.parents_found:
+        return (MISSING_PARENT,)
+    if change.adds and room <= 0:
+        return (DEPARTMENT_QUOTA,)
+    department["room"], link["present"] = room + (-1 if change.adds else 1), change.adds
+    return (None,)
 
 
 _LINKS = Fold(
+    look_back=_verdict,
     step=_step,
     group="dept_id",
-    item="proj_id",
+    items=["proj_id"],
     order=["change_id"],
-    inputs=["op", "linked", "null_key", "parents_found", "room"],
+    inputs=["adds", "linked", "parents_found", "room"],
     outputs="reason string",
 )

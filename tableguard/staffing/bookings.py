@@ -4,10 +4,10 @@ A refused call frees the hours it asked for, so these verdicts need a fold in ca
 different employees never affect each other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.functions import any_null, first_match, is_true
+from tableguard.functions import any_null, first_match, is_true, last_where, let
 from tableguard.operators.constraints import Tables
 from tableguard.operators.folding import Fold, fold_in_order
 from tableguard.operators.joins import flag_matching, lookup, stack
@@ -56,61 +56,88 @@ def _judge(tables: Tables, calls: DataFrame, hires: DataFrame | None) -> DataFra
 
     employed = is_true(F.col("known")) & ~is_true(F.col("hired_at") > F.col("seq"))
     sets_week, adds = is_call("set_weekly_hours"), is_call("add_assignment")
+    booked = is_true(F.col("booked"))
     fault = first_match(
         (adds & any_null(["emp_id", "proj_id"]), NULL_KEY),
         (F.isnull("emp_id") | (sets_week & ~employed), NOT_FOUND),
         (sets_week & F.isnull("weekly_hours"), CHECK_FAILED),
+        (adds & booked, DUPLICATE_KEY),
+        (adds & ~(employed & F.col("project_found")), MISSING_PARENT),
+        # Without the project, no earlier call can have added the assignment.
+        (~sets_week & ~booked & ~F.col("project_found"), NOT_FOUND),
     )
     rows = rows.select(
         *calls.columns,
         fault.alias("fault"),
         F.when(employed, F.col("week")).alias("week"),
         F.zeroifnull("load").alias("load"),
-        is_true(F.col("booked")).alias("booked"),
+        booked.alias("booked"),
         "booked_hours",
-        (employed & F.col("project_found")).alias("parents_found"),
+        sets_week.alias("sets_week"),
+        adds.alias("adds"),
     )
-    return fold_in_order(rows, _BOOKINGS)
-
-
-def _step(employee, assignment, call):
-    """One call. An employee is ``(week, load)`` and an assignment is ``(booked, hours)``."""
-    week, load = employee or (None, call.load)
-    # A hire can give a week to an id whose assignments have already been changed.
-    week = call.week if week is None else week
-    booked, hours = assignment or (call.booked, call.booked_hours)
-
-    def refuse(reason):
-        return employee, assignment, (reason, None, week)
-
-    if call.fault:
-        return refuse(call.fault)
-    if call.proc_name == "set_weekly_hours":
+    judged = fold_in_order(rows, _BOOKINGS, where=F.isnull("fault"))
+    return judged.withColumn("reason", F.coalesce("fault", "reason"))
+
+
+def _verdict(earlier: Column, call: Column) -> Column:
+    """One call, given the last accepted call of the employee and that of the assignment."""
+
+    def verdict(last: Column) -> Column:
+        week = F.coalesce(last["any"]["weekly_hours_after"], call["week"])
+        load = F.coalesce(last["any"]["load_after"], call["load"])
+        changed, sets_week, adds = last["own"].isNotNull(), call["sets_week"], call["adds"]
+        hours = F.when(changed, last["own"]["hours"]).otherwise(call["booked_hours"])
+        new_load = load - F.zeroifnull(hours) + F.zeroifnull(call["hours"])
+        reason = first_match(
+            (sets_week & (call["weekly_hours"] < load), CAPACITY_BELOW_LOAD),
+            (sets_week, F.when(call["weekly_hours"] > week, HOURS_INCREASE)),
+            (adds == (changed | call["booked"]), F.when(adds, DUPLICATE_KEY).otherwise(NOT_FOUND)),
+            ((new_load > week) & ~(adds & call["hours"].isNull()), OVER_CAPACITY),
+        )
+
+        def outputs(reason: Column) -> Column:
+            load_after = F.when(reason.isNull(), F.when(sets_week, load).otherwise(new_load))
+            week_after = F.when(reason.isNull() & sets_week, call["weekly_hours"]).otherwise(week)
+            values = {"reason": reason, "load_after": load_after, "weekly_hours_after": week_after}
+            return F.struct(*(value.alias(name) for name, value in values.items()))
+
+        return let(reason, outputs)
+
+    def same_booking(other: Column) -> Column:
+        return ~other["sets_week"] & (other["proj_id"] == call["proj_id"])
+
+    latest = last_where(earlier, lambda other: other["reason"].isNull())
+    own = last_where(earlier, lambda other: other["reason"].isNull() & same_booking(other))
+    return let(F.struct(latest.alias("any"), own.alias("own")), verdict)
+
+
+def _step(call, employee: dict, assignment: dict) -> tuple:
+    """The same, given the employee's ``week`` and ``load`` and the assignment's ``hours``."""
+    week, load = employee.get("week", call.week), employee.get("load", call.load)
+    if call.sets_week:
         if call.weekly_hours < load:
-            return refuse(CAPACITY_BELOW_LOAD)
+            return CAPACITY_BELOW_LOAD, None, week
         if week is not None and call.weekly_hours > week:
-            return refuse(HOURS_INCREASE)
-        return (call.weekly_hours, load), assignment, (None, load, call.weekly_hours)
+            return HOURS_INCREASE, None, week
+        employee["week"] = call.weekly_hours
+        return None, load, call.weekly_hours
 
-    adds = call.proc_name == "add_assignment"
-    if adds == booked:
-        return refuse(DUPLICATE_KEY if adds else NOT_FOUND)
-    if adds and not call.parents_found:
-        return refuse(MISSING_PARENT)
-    new_load = load - (hours or 0) + (call.hours or 0)
-    if week is not None and new_load > week and not (adds and call.hours is None):
-        return refuse(OVER_CAPACITY)
-    return (week, new_load), (True, call.hours), (None, new_load, week)
+    if call.adds == (call.booked or "hours" in assignment):
+        return DUPLICATE_KEY if call.adds else NOT_FOUND, None, week
+    load += (call.hours or 0) - (assignment.get("hours", call.booked_hours) or 0)
+    if week is not None and load > week and not (call.adds and call.hours is None):
+        return OVER_CAPACITY, None, week
+    employee["load"], assignment["hours"] = load, call.hours
+    return None, load, week
 
 
 _BOOKINGS = Fold(
+    look_back=_verdict,
     step=_step,
     group="emp_id",
-    item="proj_id",
+    items=["proj_id"],
     order=["seq"],
-    inputs=[
-        *("proc_name", "weekly_hours", "hours", "fault"),
-        *("week", "load", "booked", "booked_hours", "parents_found"),
-    ],
+    inputs=["sets_week", "adds", "weekly_hours", "hours", "week", "load", "booked", "booked_hours"],
     outputs="reason string, load_after bigint, weekly_hours_after int",
 )

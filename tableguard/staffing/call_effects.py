@@ -12,7 +12,7 @@ from tableguard.operators.merging import latest
 from tableguard.operators.narrowing import narrow
 from tableguard.operators.running import last_value, running, value_or
 from tableguard.staffing.logs import is_call
-from tableguard.staffing.model import ALERT_SALARY, ASSIGNMENT, CATALOG, DEPARTMENT, EMPLOYEE
+from tableguard.staffing.model import ASSIGNMENT, CATALOG, DEPARTMENT, EMPLOYEE
 
 # The procedures that give each employee column a value.
 _EMPLOYEE_SETTERS = {
@@ -36,14 +36,16 @@ class Effects:
     alerts: DataFrame | None
 
 
-def effects_of(tables: Tables, accepted: DataFrame, procedures: Collection[str]) -> Effects:
+def effects_of(
+    tables: Tables, accepted: DataFrame, procedures: Collection[str], alert_salary: int
+) -> Effects:
     """What the accepted calls to the given procedures do to the stored tables."""
     writes, alerts = {}, None
     if _EMPLOYEE_WRITERS.intersection(procedures):
         versions = _employee_versions(tables, accepted, procedures)
         writes["employee"] = latest(versions.drop("proc_name"), ["emp_id"], "seq")
         if setters := _EMPLOYEE_SETTERS["salary"].intersection(procedures):
-            high = versions.where(is_call(*setters) & (F.col("salary") > ALERT_SALARY))
+            high = versions.where(is_call(*setters) & (F.col("salary") > alert_salary))
             alerts = high.select(*EMPLOYEE.names)
     if "add_department" in procedures:
         writes["department"] = accepted.where(is_call("add_department")).select(*DEPARTMENT.names)

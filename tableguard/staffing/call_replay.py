@@ -11,14 +11,16 @@ verdict, so the fixed point is the serial result. There is one pass for each tim
 consequences crosses into another department, not one for each call.
 """
 
+import bisect
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.functions import cents, first_match, is_true
+from tableguard.functions import cents, first_match, is_true, let
 from tableguard.operators.constraints import Tables
 from tableguard.operators.extremes import first_rows
 from tableguard.operators.folding import Fold, fold_in_order
-from tableguard.operators.joins import flag_matching, lookup, matching, stack
+from tableguard.operators.joins import flag_matching, lookup, matching, not_matching, stack
 from tableguard.operators.narrowing import narrow
 from tableguard.operators.running import last_value, running, value_or
 from tableguard.reasons import (
@@ -35,7 +37,13 @@ from tableguard.staffing.bookings import WORKLOAD_PROCEDURES, judge_bookings
 from tableguard.staffing.logs import is_call
 from tableguard.staffing.model import MONEY
 from tableguard.staffing.pay import AS_HEAD
-from tableguard.staffing.procedures import TARGETS, bad_hire, bad_salary, with_first_seq
+from tableguard.staffing.procedures import (
+    TARGETS,
+    bad_hire,
+    bad_salary,
+    judge_staff_hires,
+    with_first_seq,
+)
 
 _HIRE, _PAY, _MOVE = "create_employee", "set_salary", "add_department"
 _NEVER = 2**63 - 1
@@ -52,6 +60,24 @@ def judge_call_log(tables: Tables, calls: DataFrame) -> DataFrame:
     return stack([people, bookings, unknown.withColumn("reason", F.lit(UNKNOWN_PROCEDURE))])
 
 
+def judge_hires(tables: Tables, calls: DataFrame) -> DataFrame:
+    """Judge ``create_employee`` alone.
+
+    A newcomer whom a department already names as its head sways the later hires where they work.
+    Only the ids that are hired into such a department need the replay.
+    """
+    calls = materialize(calls)
+    named = matching(calls, tables["department"], AS_HEAD)
+    new_heads = not_matching(named, tables["employee"], "emp_id", unique=True)
+    swayed = matching(calls, new_heads, "dept_id").select("emp_id")
+    swayed, count = materialize_and_count(swayed.distinct())
+    judged = [judge_staff_hires(tables, not_matching(calls, swayed, "emp_id", unique=True))]
+    if count:
+        replayed = matching(calls, swayed, "emp_id", unique=True)
+        judged.append(replayed.join(_judge_people(tables, replayed), "seq"))
+    return stack(judged)
+
+
 def _judge_people(tables: Tables, calls: DataFrame) -> DataFrame:
     requests, count = materialize_and_count(_requests(tables, calls))
     members = materialize(_stored_members(tables, requests))
@@ -187,27 +213,55 @@ def _objections(history: DataFrame, members: DataFrame) -> DataFrame:
     return fold_in_order(rows, _PAY_RULE).where("called").select("seq", "objection", "judged_event")
 
 
-def _step(department, _, event):
-    """One event. A department is whether a call has created it, and its ``heads`` and ``staff``.
+def _objection(earlier: Column, event: Column) -> Column:
+    """One event, given the department's earlier ones and who of their members is still there."""
+
+    def stays(other: Column) -> Column:
+        took_effect = ~other["called"] | (other["binding"] & other["objection"].isNull())
+        return took_effect & (other["leaves"] >= event["seq"])
 
-    Both are lists of salaried members. It is known when each leaves, so few need keeping.
+    def outearned(members: Column) -> Column:
+        heads = F.filter(members, lambda other: other["heads"] & other["pay"].isNotNull())
+        staff = F.filter(members, lambda other: ~other["heads"])
+        several = F.array_min(heads["emp_id"]) != F.array_max(heads["emp_id"])
+        return several | (F.array_max(heads["pay"]) <= F.array_max(staff["pay"]))
+
+    own = event.withField("objection", F.lit(None).cast("string"))
+    created = F.exists(earlier, lambda other: other["proc_name"].eqNullSafe(_MOVE))
+    objection = first_match(
+        (~event["called"] | (event["proc_name"] == _MOVE), None),
+        ((event["proc_name"] == _HIRE) & ~event["dept_stored"] & ~created, MISSING_PARENT),
+        (let(F.concat(F.filter(earlier, stays), F.array(own)), outearned), HEAD_OUTEARNED),
+    )
+    return F.struct(objection.alias("objection"))
+
+
+def _step(event, department: dict) -> tuple:
+    """The same, given whether a call has ``created`` the department, and its salaried members.
+
+    It is known when each member leaves, so few of the ``heads`` and ``staff`` need keeping.
     """
-    created, heads, staff = department or (False, [], [])
+    heads, staff = department.get("heads", []), department.setdefault("staff", [])
     if event.called:
-        heads = [[leaves, emp_id, pay] for leaves, emp_id, pay in heads if leaves >= event.seq]
-        staff = [[leaves, pay] for leaves, pay in staff if leaves >= event.seq]
+        heads = [head for head in heads if head[0] >= event.seq]
+        while staff and -staff[-1][0] < event.seq:
+            staff.pop()
+    joins_staff = event.pay is not None and not event.heads
     if event.pay is not None and event.heads:
         heads = _with_head(heads, event)
-    elif event.pay is not None:
-        staff = _with_staff(staff, event)
 
-    if not event.called or event.proc_name == _MOVE:
-        return [created or event.called, heads, staff], None, (None,)
-    if event.proc_name == _HIRE and not (created or event.dept_stored):
-        return department, None, (MISSING_PARENT,)
-    if len(heads) > 1 or any(head_pay <= pay for _, _, head_pay in heads for _, pay in staff):
-        return department, None, (HEAD_OUTEARNED,)
-    return [created, heads, staff] if event.binding else department, None, (None,)
+    if event.called and event.proc_name != _MOVE:
+        rivals = [pay for _, pay in staff[-1:]] + [event.pay] * joins_staff
+        if event.proc_name == _HIRE and not (event.dept_stored or department.get("created")):
+            return (MISSING_PARENT,)
+        if len(heads) > 1 or any(head_pay <= pay for _, _, head_pay in heads for pay in rivals):
+            return (HEAD_OUTEARNED,)
+        if not event.binding:
+            return (None,)
+    department.update(heads=heads, created=department.get("created") or event.proc_name == _MOVE)
+    if joins_staff:
+        _add_staff(staff, event)
+    return (None,)
 
 
 def _with_head(heads, event):
@@ -218,15 +272,22 @@ def _with_head(heads, event):
     return [[*longest, pay[longest]] for longest in sorted(pay)[-2:]]
 
 
-def _with_staff(staff, event):
-    """Keep the staff whom no better-paid colleague outstays: only they are ever the best paid."""
-    if any(leaves >= event.leaves and pay >= event.pay for leaves, pay in staff):
-        return staff
-    kept = [[leaves, pay] for leaves, pay in staff if leaves > event.leaves or pay > event.pay]
-    return sorted([*kept, [event.leaves, event.pay]])
+def _add_staff(staff, event):
+    """Keep the staff whom no better-paid colleague outstays: only they are ever the best paid.
+
+    They are ``[-leaves, pay]`` with both parts rising, so all who never leave share one entry.
+    """
+    end = bisect.bisect(staff, [-event.leaves + 1])
+    if end and staff[end - 1][1] >= event.pay:
+        return
+    start = bisect.bisect(staff, [-event.leaves])
+    while end < len(staff) and staff[end][1] <= event.pay:
+        end += 1
+    staff[start:end] = [[-event.leaves, event.pay]]
 
 
 _PAY_RULE = Fold(
+    look_back=_objection,
     step=_step,
     group="dept_id",
     order=["called", "seq"],

@@ -20,7 +20,7 @@ from tableguard.sources.scratch import materialize
 from tableguard.staffing import errors
 from tableguard.staffing.guards import over_quota
 from tableguard.staffing.logs import is_op
-from tableguard.staffing.model import CATALOG, DEPARTMENT_QUOTA, LEAD_QUOTA, WEEK_LIMIT
+from tableguard.staffing.model import CATALOG, Limits
 from tableguard.staffing.pay import AS_HEAD
 
 Drafts = Mapping[str, Draft]
@@ -48,7 +48,7 @@ def deciding_changes(log: DataFrame, scope: str) -> DataFrame:
     return materialize(net_writes(rows, [scope, "table_name", "row_id"]).drop("op"))
 
 
-def statement_violations(tables: Tables, writes: DataFrame) -> DataFrame:
+def statement_violations(tables: Tables, writes: DataFrame, limits: Limits) -> DataFrame:
     """Every guard that each statement trips: ``stmt_id``, ``reason`` and ``code``.
 
     ``writes`` are the ``deciding_changes`` by statement.
@@ -71,15 +71,15 @@ def statement_violations(tables: Tables, writes: DataFrame) -> DataFrame:
         errors.raising(weeks.where("lengthens_week"), reasons.HOURS_INCREASE),
         errors.raising(_removed_role_holders(drafts), reasons.STILL_REFERENCED),
         load_checks.distinct().join(_overloaded(drafts, load_checks), ["stmt_id", "emp_id"]),
-        over_quota(projects, projects.writes.where("sets_lead_id"), LEAD_QUOTA, "count"),
-        over_quota(links, links.written, DEPARTMENT_QUOTA, "count"),
+        over_quota(projects, projects.writes.where("sets_lead_id"), limits.lead_quota, "count"),
+        over_quota(links, links.written, limits.department_quota, "count"),
         _outearned_heads(drafts, salaries),
     ]
     violations = stack(rows.select("stmt_id", "reason", "code") for rows in found)
     return violations.groupBy("stmt_id", "reason").agg(F.max("code").alias("code"))
 
 
-def transaction_failures(tables: Tables, writes: DataFrame) -> DataFrame:
+def transaction_failures(tables: Tables, writes: DataFrame, limits: Limits) -> DataFrame:
     """The ``txn_id`` and first ``reason`` of each transaction that may not commit.
 
     ``writes`` are the ``deciding_changes`` by transaction.
@@ -89,12 +89,13 @@ def transaction_failures(tables: Tables, writes: DataFrame) -> DataFrame:
     touched = stack(
         drafts[name].written.select("txn_id", "emp_id") for name in ("employee", "work_assignment")
     )
+    too_long = employees.written.where(limits.week_limit.fails())
     found = [
-        employees.written.where(WEEK_LIMIT.fails()).withColumn("reason", F.lit(WEEK_LIMIT.reason)),
+        too_long.withColumn("reason", F.lit(reasons.CHECK_FAILED)),
         broken_at_end(CATALOG, tables, writes, "txn_id"),
         errors.raising(_overloaded(drafts, touched), reasons.OVER_CAPACITY),
-        over_quota(projects, projects.written, LEAD_QUOTA, "count"),
-        over_quota(links, links.written, DEPARTMENT_QUOTA, "count"),
+        over_quota(projects, projects.written, limits.lead_quota, "count"),
+        over_quota(links, links.written, limits.department_quota, "count"),
     ]
     first_reason = F.min_by("reason", errors.precedence(F.col("reason")))
     failures = stack(rows.select("txn_id", "reason") for rows in found)

@@ -11,6 +11,8 @@ from tableguard.functions import concat_message, literals
 
 # What each reason means. When several apply to a transaction, the first here is reported.
 EXPLANATIONS = {
+    reasons.OUT_OF_ORDER: "it arrived after later requests had been answered",
+    reasons.INCOMPLETE: "its changes do not add up to its end marker",
     reasons.UNKNOWN_PROCEDURE: "there is no such procedure",
     reasons.UNKNOWN_CHANGE: "there is no such table or operation",
     reasons.NOT_FOUND: "the row to change does not exist",

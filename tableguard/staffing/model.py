@@ -1,5 +1,7 @@
 """The staffing tables, their keys and their limits."""
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql.types import (
     ArrayType,
     DecimalType,
@@ -106,6 +108,34 @@ DEPARTMENT_QUOTA = CountLimit(
     "department_quota", "dept_project", "dept_id", MAX_PROJECTS, reasons.DEPARTMENT_QUOTA
 )
 
+
+@dataclass(frozen=True)
+class Limits:
+    """The figures in the rules, for the jobs that enforce several of them."""
+
+    weekly_hours: int = MAX_WEEKLY_HOURS
+    lead_projects: int = MAX_PROJECTS
+    department_projects: int = MAX_PROJECTS
+    alert_salary: int = ALERT_SALARY
+
+    @property
+    def week_limit(self) -> Check:
+        """The rule on the contracted week."""
+        return Check(WEEK_LIMIT.name, "employee", f"weekly_hours <= {self.weekly_hours}")
+
+    @property
+    def lead_quota(self) -> CountLimit:
+        """The rule on a lead's projects."""
+        return replace(LEAD_QUOTA, limit=self.lead_projects)
+
+    @property
+    def department_quota(self) -> CountLimit:
+        """The rule on a department's projects."""
+        return replace(DEPARTMENT_QUOTA, limit=self.department_projects)
+
+
+LIMITS = Limits()
+
 KEY_RULES = (*CATALOG.primary_keys, *CATALOG.foreign_keys)
 ROW_RULES = (*HOURS_WIDTHS, *NAME_WIDTHS, WEEK_LIMIT)
 
@@ -154,6 +184,8 @@ CHANGE_LOG = _columns(
     old_row=ROW_IMAGE,
     new_row=ROW_IMAGE,
 )
+# The sender's word that a transaction has ended, and how many distinct changes it has.
+END_MARKERS = _columns(txn_id=ID, change_count=LongType())
 
 SCHEMAS = {
     **CATALOG.schemas,
@@ -164,4 +196,5 @@ SCHEMAS = {
     "src_dept_project": LINK,
     "proc_call": CALL_LOG,
     "row_change": CHANGE_LOG,
+    "txn_end": END_MARKERS,
 }

@@ -77,8 +77,8 @@ def bad_salary() -> Column:
     )
 
 
-def judge_hires(tables: Tables, calls: DataFrame) -> DataFrame:
-    """Judge ``create_employee``: widths, the week limit, both keys and the head's pay.
+def judge_staff_hires(tables: Tables, calls: DataFrame) -> DataFrame:
+    """Judge ``create_employee`` where no newcomer is a head: widths, week, keys and head's pay.
 
     An accepted hire earns less than the head, so it cannot sway the pay check of a later one. Order
     matters only between calls for one id, where the first that passes everything else wins.

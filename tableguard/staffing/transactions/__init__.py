@@ -3,11 +3,13 @@
 Once it is known which transactions commit, the state at any moment of the log is a running
 aggregate over the changes, and all transactions can be checked at once. So ``replay`` guesses that
 all commit, checks them, takes the verdicts as the next guess, and stops when no verdict changes.
-A verdict depends only on earlier ones, so that fixed point is the serial result.
+A verdict depends only on earlier ones, so that fixed point is the serial result. Once few
+verdicts change, a pass works out only the rows and parents that these can affect.
 
 - ``script`` prepares what no guess affects: the order and the assigned values.
 - ``cascades`` turns parent deletes into deletes of their children.
 - ``history`` works out each row before and after each change.
 - ``limits`` says which limit is checked when.
 - ``checks`` keeps running counts for each parent row, and finds what fails.
+- ``pay_checks`` compares heads with their colleagues, their staff and the leads.
 """

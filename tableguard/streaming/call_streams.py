@@ -1,7 +1,8 @@
 """The update procedures, served continuously.
 
 Calls must arrive in rising ranges of ``seq``; order within a batch and late repeats do not matter.
-The state is the published tables, so a batch is judged by the same code as a bulk job.
+A new call that comes after a later one has been answered is refused as ``OUT_OF_ORDER``. The state
+is the published tables, so a batch is judged by the same code as a bulk job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableguard.plans.replaying import services
 from tableguard.plans.stores import open_dest
 from tableguard.sources.store import TableStore
+from tableguard.staffing.model import ALERT_SALARY
 from tableguard.streaming.runner import run_stream
 
 
@@ -16,7 +18,8 @@ def stream_salary_guard(
     spark: SparkSession, source: str, dest: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Refuse salary cuts continuously, remembering each employee's last accepted salary."""
-    verdicts = _serve(open_dest(spark, source, dest), "salary_guard", services.SALARY_CUTS, every)
+    store = open_dest(spark, source, dest, stream_salary_guard)
+    verdicts = _serve(store, "salary_guard", services.SALARY_CUTS, every)
     return verdicts.select("seq", "emp_id", "accepted", "reason", "salary_after")
 
 
@@ -24,21 +27,31 @@ def stream_add_assignments(
     spark: SparkSession, source: str, dest: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Admit new assignments continuously, each call seeing the bookings accepted before it."""
-    verdicts = _serve(open_dest(spark, source, dest), "bookings", services.NEW_ASSIGNMENTS, every)
+    store = open_dest(spark, source, dest, stream_add_assignments)
+    verdicts = _serve(store, "bookings", services.NEW_ASSIGNMENTS, every)
     return verdicts.select("seq", "emp_id", "proj_id", "accepted", "reason", "code", "load_after")
 
 
 def stream_call_log(
-    spark: SparkSession, source: str, dest: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    dest: str | None = None,
+    every: str | None = None,
+    alert_salary: int = ALERT_SALARY,
 ) -> DataFrame:
     """Serve all six procedures from one stream, keeping tables, verdicts and alerts consistent."""
-    verdicts = _serve(open_dest(spark, source, dest), "call_log", services.ALL_PROCEDURES, every)
+    store = open_dest(spark, source, dest, stream_call_log)
+    verdicts = _serve(store, "call_log", services.ALL_PROCEDURES, every, alert_salary)
     return verdicts.select("seq", "proc_name", "accepted", "reason", "code", "message")
 
 
 def _serve(
-    store: TableStore, name: str, service: services.CallService, every: str | None
+    store: TableStore,
+    name: str,
+    service: services.CallService,
+    every: str | None,
+    alert_salary: int = ALERT_SALARY,
 ) -> DataFrame:
-    calls = service.own_calls(store.stream("proc_call"))
-    run_stream(calls, store, name, lambda batch: service.apply(store, batch), every)
+    calls = service.own_calls(store.stream("proc_call", ordered=True))
+    run_stream(calls, store, name, lambda batch: service.apply(store, batch, alert_salary), every)
     return service.verdicts(store)

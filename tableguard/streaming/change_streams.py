@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tableguard.functions import is_true
 from tableguard.operators.joins import matching, stack
 from tableguard.operators.merging import DELETED, net_writes, upsert
-from tableguard.operators.statements import add_column
 from tableguard.plans.guarding.triggers import ALERTED_CHANGES, append_alerts
 from tableguard.plans.stores import open_dest
 from tableguard.staffing import guards, workload
@@ -21,36 +20,45 @@ from tableguard.staffing.model import ALERT_SALARY, CATALOG
 from tableguard.streaming.runner import run_stream
 
 DAILY_COUNTS = "daily_trigger_counts"
+LAST_CHANGES = "assignment_changes"
 OVERLOADS = "overloaded_employees"
 
 
 def stream_salary_alerts(
-    spark: SparkSession, source: str, dest: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    dest: str | None = None,
+    every: str | None = None,
+    alert_salary: int = ALERT_SALARY,
 ) -> DataFrame:
     """Log high salaries in ``salary_alert`` as changes arrive, each change exactly once."""
-    store = open_dest(spark, source, dest)
+    store = open_dest(spark, source, dest, stream_salary_alerts)
 
     def log_alerts(alerts: DataFrame) -> None:
         with store.new_version() as version:
             append_alerts(version, alerts)
 
-    alerts = guards.high_salaries(store.stream("row_change"))
+    alerts = guards.high_salaries(store.stream("row_change"), alert_salary)
     run_stream(alerts, store, "salary_alerts", log_alerts, every)
-    return store.published_or_empty(ALERTED_CHANGES, alerts.schema)
+    return store.or_empty(ALERTED_CHANGES, alerts.schema)
 
 
 def stream_daily_trigger_counts(
-    spark: SparkSession, source: str, dest: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    dest: str | None = None,
+    every: str | None = None,
+    alert_salary: int = ALERT_SALARY,
 ) -> DataFrame:
     """Count per day how often the employee triggers fire; a late change revises its own day."""
-    store = open_dest(spark, source, dest)
+    store = open_dest(spark, source, dest, stream_daily_trigger_counts)
     lowered = F.expr("new_row.salary < old_row.salary")
     lengthened = F.expr("new_row.weekly_hours > old_row.weekly_hours")
     fired = {
         "change_count": F.lit(True),
         "salary_decreases": updates("salary") & lowered,
         "hours_increases": updates("weekly_hours") & lengthened,
-        "salary_alerts": sets("salary") & (F.col("new_row.salary") > ALERT_SALARY),
+        "salary_alerts": sets("salary") & (F.col("new_row.salary") > alert_salary),
     }
     changes = store.stream("row_change").where(F.col("table_name") == "employee")
     changes = changes.select(
@@ -62,12 +70,12 @@ def stream_daily_trigger_counts(
     def add_to_days(batch: DataFrame) -> None:
         with store.new_version() as version:
             new = version.append_unseen("counted_changes", batch, "change_id").result()
-            days = stack([store[DAILY_COUNTS], new]) if DAILY_COUNTS in store.published else new
+            days = stack([store[DAILY_COUNTS], new]) if DAILY_COUNTS in store else new
             totals = (F.sum(name).alias(name) for name in fired)
             version.replace(DAILY_COUNTS, days.groupBy("change_date").agg(*totals))
 
     run_stream(changes, store, DAILY_COUNTS, add_to_days, every)
-    return store.published_or_empty(DAILY_COUNTS, changes.drop("change_id").schema)
+    return store.or_empty(DAILY_COUNTS, changes.drop("change_id").schema)
 
 
 def stream_merge_assignments(
@@ -76,20 +84,24 @@ def stream_merge_assignments(
     """Keep a copy of the assignments current; the highest ``change_id`` decides each row.
 
     The stream's state remembers deletes too, so an older change that comes late revives nothing.
+    Which change decided a row is kept beside the table, in ``assignment_changes``.
     """
-    store, key = open_dest(spark, source, dest), CATALOG.keys["work_assignment"]
-    if "last_change_id" not in store["work_assignment"].columns:
-        copy = add_column(store["work_assignment"], "last_change_id", "bigint")
-        store.publish(work_assignment=copy)
+    store = open_dest(spark, source, dest, stream_merge_assignments)
+    key = CATALOG.keys["work_assignment"]
+    if LAST_CHANGES not in store.published:
+        copy = store["work_assignment"]
+        no_changes = copy.selectExpr(*key, "bigint(NULL) AS last_change_id").limit(0)
+        store.publish(work_assignment=copy, **{LAST_CHANGES: no_changes})
 
     def merge(writes: DataFrame) -> None:
+        rows = writes.withColumnRenamed("change_id", "last_change_id")
         with store.new_version() as version:
-            rows = writes.withColumnRenamed("change_id", "last_change_id")
             version.patch("work_assignment", rows, key)
+            version.patch(LAST_CHANGES, rows, key)
 
     deciding = net_writes(changes_to(store.stream("row_change"), "work_assignment"), key)
     run_stream(deciding, store, "merge_assignments", merge, every)
-    return store["work_assignment"]
+    return store["work_assignment"].join(store[LAST_CHANGES], list(key), "left")
 
 
 def stream_overload_monitor(
@@ -99,7 +111,8 @@ def stream_overload_monitor(
 
     Everyone is audited once. After that a batch audits only the employees that it touches.
     """
-    store, watched = open_dest(spark, source, dest), ("employee", "work_assignment")
+    store = open_dest(spark, source, dest, stream_overload_monitor)
+    watched = ("employee", "work_assignment")
 
     def audit(employee: DataFrame, assignment: DataFrame) -> DataFrame:
         overloaded = workload.over_capacity(employee, assignment)

@@ -1,13 +1,19 @@
 """Running aggregates, folds and interval aggregates, each against a plain loop."""
 
+import math
 import random
+from collections import Counter, defaultdict
+from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tableguard import settings
+from tableguard.operators.components import connected_components
 from tableguard.operators.folding import Fold, fold_in_order
 from tableguard.operators.intervals import aggregate_live
+from tableguard.operators.narrowing import narrow
 from tableguard.operators.running import last_value, number_shuffled, running, value_or
 from tests.support.compare import assert_same_rows, tuples
 
@@ -61,28 +67,76 @@ def test_shuffled_numbers_are_dense_and_independent_of_partitioning(spark):
     assert sorted(number for _, number in one) == list(range(1, 201))
 
 
-def _pay(balance, spent, payment):
+@pytest.mark.parametrize("row_bound", [3, 2**30, None])
+def test_a_null_position_comes_first_whatever_the_size(spark, row_bound):
+    rows = spark.sql("VALUES (NULL, 1), (5L, 10), (9999L, 100) AS t(seq, amount)")
+    result = running(rows, [], ["seq"], row_bound=row_bound, total=(F.sum, F.col("amount")))
+    assert tuples(result) == [(None, 1, None), (5, 10, 1), (9999, 100, 11)]
+
+
+def _pay(payment, account, shop):
     """Refuse a payment that overdraws the account or passes the limit for one shop."""
-    amount = payment.amount or 0
-    if (balance or 0) + amount > 20 or (spent or 0) + amount > 12:
-        return balance, spent, (False, balance)
-    return (balance or 0) + amount, (spent or 0) + amount, (True, (balance or 0) + amount)
-
-
-@pytest.mark.parametrize("slice_rows", ["1000", "45"])
-def test_a_fold_is_exact_however_its_groups_are_sliced(spark, configured, payments, slice_rows):
-    balances, spent, expected = {}, {}, []
-    for row in spark.createDataFrame(payments, SCHEMA).collect():
-        pair = row.account, row.shop
-        states = balances.get(row.account), spent.get(pair)
-        balances[row.account], spent[pair], out = _pay(*states, row)
-        expected.append(row.asDict() | dict(zip(["paid", "balance"], out)))
-
-    fold = Fold(_pay, "account", ["seq"], ["amount"], "paid boolean, balance int", item="shop")
-    with configured({settings.SLICE_ROWS: slice_rows}):
-        folded = fold_in_order(spark.createDataFrame(payments[::-1], SCHEMA), fold)
+    amount, balance = payment.amount or 0, account.get("balance", 0)
+    if balance + amount > 20 or shop.get("spent", 0) + amount > 12:
+        return False, balance
+    account["balance"], shop["spent"] = balance + amount, shop.get("spent", 0) + amount
+    return True, balance + amount
+
+
+def _pay_after(earlier, payment):
+    def paid(applies):
+        amounts = F.filter(earlier, lambda other: other["paid"] & applies(other))["amount"]
+        return F.aggregate(amounts, F.lit(0), lambda total, amount: total + F.zeroifnull(amount))
+
+    amount, balance = F.zeroifnull(payment["amount"]), paid(lambda _: F.lit(True))
+    spent = paid(lambda other: other["shop"].eqNullSafe(payment["shop"]))
+    fits = (balance + amount <= 20) & (spent + amount <= 12)
+    return F.struct(fits.alias("paid"), (balance + fits.cast("int") * amount).alias("balance"))
+
+
+PAYING = Fold(_pay_after, _pay, "account", ["seq"], ["amount"], "paid boolean, balance int", ["shop"])
+
+
+@pytest.mark.parametrize(
+    ("short_rows", "n_slices"), [(1000, 1), (0, 1), (100, 6), (100, 12), (100, 24)]
+)
+def test_a_fold_is_exact_and_steps_once_through_long_groups_only(
+    spark, configured, payments, short_rows, n_slices
+):
+    sizes = Counter(row["account"] for row in payments if row["amount"] != 0)
+    states, expected = defaultdict(dict), []
+    for row in payments:
+        own = states[row["account"]], states[row["account"], row["shop"]]
+        outputs = (None, None) if row["amount"] == 0 else _pay(SimpleNamespace(**row), *own)
+        expected.append(row | dict(zip(["paid", "balance"], outputs)))
+    steps = spark.sparkContext.accumulator(0)
+
+    def counting(*arguments):
+        steps.add(1)
+        return _pay(*arguments)
+
+    rows, limit = spark.createDataFrame(payments[::-1], SCHEMA), math.ceil(sizes[7] / n_slices)
+    with configured({settings.SHORT_GROUP_ROWS: short_rows, settings.SLICE_ROWS: limit}):
+        folded = fold_in_order(rows, replace(PAYING, step=counting), F.expr("NOT amount <=> 0"))
     assert folded.columns == [*payments[0], "paid", "balance"]
     assert_same_rows(folded, expected)
+    assert steps.value == sum(size for size in sizes.values() if size > short_rows)
+
+
+def test_components_join_long_paths_and_stars(spark):
+    order = random.Random(6).sample(range(1, 200), 199)
+    links = [*zip(order, order[1:]), *((-1, -n) for n in range(2, 60)), (500, 500), (None, 600)]
+    found = connected_components(spark.createDataFrame(links, "one long, other long"))
+    assert tuples(found) == [(n, -59 if n < 0 else 1) for n in range(-59, 200) if n]
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_narrowing_gives_the_same_rows_with_or_without_a_broadcast(
+    spark, configured, broadcast_keys
+):
+    with configured({settings.BROADCAST_KEYS: broadcast_keys}):
+        narrowed = narrow({"all": spark.range(9)}, ["all"], spark.range(7, 12), "id")
+    assert tuples(narrowed["all"]) == [(7,), (8,)]
 
 
 def test_live_aggregates_see_exactly_the_intervals_that_cover_a_time(spark):
