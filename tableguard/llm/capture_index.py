@@ -28,8 +28,8 @@ _MAX_RANGES = 50_000
 def capture_history(records: DataFrame, range_rows: int = 50_000) -> DataFrame:
     """Add ``url_key`` and each record's ``position``, from 1, in the order of that key and time.
 
-    ``records`` are as ``read_warc`` returns them. They are read three times, so pass a stored table,
-    without payloads. A task merges about ``range_rows`` of them.
+    ``records`` are as ``read_warc`` returns them. They are read three times, so pass a stored
+    table, without payloads. A task merges about ``range_rows`` of them.
 
     Null URLs and times sort first. Ties are broken by hashes of ``record_id`` and of the place in
     the archives, and repeated rows get consecutive positions. Other columns pass through, unless

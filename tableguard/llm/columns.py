@@ -1,11 +1,12 @@
 """Column expressions on text that several operators share. All of them run in the JVM."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tableguard.functions import let
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -31,15 +32,6 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once for each row.
-
-    Spark inlines a column into the lambda of an array function, where it would be computed again
-    for every element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def window_hashes(items: Column, width: int) -> Column:
     """A 64-bit hash of every run of ``width`` consecutive items; none if there are fewer items."""
 

@@ -37,6 +37,8 @@ _CONTENT_NAMES = set(
     "article article-body article-content articlebody entry-content main main-content post "
     "post-body post-content story story-body".split()
 )
+# Classes like "has-sidebar" and "tag-social" describe an element, and do not say what it is.
+_DESCRIBING = ("has-", "with-", "no-", "category-", "tag-")
 
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -74,7 +76,7 @@ class _Context(NamedTuple):
 def page_lines(page: str) -> list[tuple[str, Role]]:
     """The visible blocks in page order, with references decoded and white space collapsed.
 
-    Any string is accepted. Elements left open end with their parent, and stray end tags are ignored.
+    Any string is accepted. Open elements end with their parent, and stray end tags are ignored.
     """
     lines, parts, stack, n_open = [], [], [_Context()], {}
     position = 0
@@ -115,11 +117,10 @@ def _inside(outer: _Context, name: str, rest: str) -> _Context:
     if rest and name not in ("html", "body"):
         values = {found[0]: "".join(found[1:]) for found in _ATTRIBUTE.findall(rest.lower())}
         naming = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
-        names, words = set(naming.split()), set(re.findall("[a-z]+", naming))
+        names = {name for name in naming.split() if not name.startswith(_DESCRIBING)}
+        words = set(re.findall("[a-z]+", " ".join(names)))
         invisible = invisible or "hidden" in values or _NOT_SHOWN.search(values.get("style", ""))
-    # A wrapper like <div class="has-sidebar"> is no sidebar, and <main> overrules any wrapper.
-    named_furniture = words & _FURNITURE_WORDS and not words & {"has", "with", "no"}
-    furniture = outer.furniture or name in _FURNITURE or named_furniture
+    furniture = outer.furniture or name in _FURNITURE or words & _FURNITURE_WORDS
     return _Context(
         name,
         name if name in _BLOCKS else outer.block,

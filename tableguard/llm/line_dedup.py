@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.llm.columns import WHITE_SPACE, ascii_lower, let, or_empty
+from tableguard.functions import let
+from tableguard.llm.columns import WHITE_SPACE, ascii_lower, or_empty
 from tableguard.llm.rows import DOCUMENT_KEY, document_key, join_findings, unpack
 from tableguard.operators.joins import lookup
 from tableguard.sources.scratch import materialize

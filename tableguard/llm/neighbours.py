@@ -73,9 +73,9 @@ def build_index(
         return pa.concat_arrays([_ragged(block, block >= 0) for block in assigned])
 
     posted = materialize(vectors.withColumn("lists", lists("vector")))
-    postings = posted.select(F.posexplode("lists").alias("replica", "list"))
+    postings = posted.select(F.posexplode("lists").alias("replica", "list")).groupBy("list")
     counts = np.zeros((n_lists, 2), np.int64)
-    for row in postings.groupBy("list").agg(F.count("*"), F.expr("count_if(replica = 0)")).collect():
+    for row in postings.agg(F.count("*"), F.expr("count_if(replica = 0)")).collect():
         counts[row[0]] = row[1:]
     return VectorIndex(posted, graph, *counts.T)
 
@@ -93,7 +93,7 @@ def search(
     ``queries`` are rows like those of ``build_index``, under the same rules, and never find their
     own id. A query gets fewer than ``k`` rows only if there are no more vectors. The score is the
     inner product, summed from left to right in double precision, and ties go to the smaller id.
-    ``sample_recall`` is the recall that ``recall_queries`` of the queries reach against brute force.
+    ``sample_recall`` is what ``recall_queries`` of the queries reach against brute force.
 
     Lists are packed for tasks, and long ones are split, so that a task sees about ``task_rows``
     postings and as many queries at most.

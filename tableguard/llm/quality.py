@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.llm.columns import WORD, let, or_empty, window_hashes, words
+from tableguard.functions import let
+from tableguard.llm.columns import WORD, or_empty, window_hashes, words
 from tableguard.llm.rows import DOCUMENT_KEY, document_key, join_findings, unpack
 from tableguard.sources.scratch import materialize
 

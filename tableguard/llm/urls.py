@@ -4,7 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Scheme and user are skipped; the groups are host, port, path and query.
-_URL = r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)([^/?#]*)([^?#]*)([^#]*)"
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?(?:[^/?#@]*@)?"
+    r"(\[[^\]]*\]|[^/?#:]*)([^/?#]*)([^?#]*)([^#]*)"
+)
 
 
 def url_host(url: Column) -> Column:

@@ -103,7 +103,8 @@ def test_marked_articles_keep_shared_prose_and_odd_rows_get_a_text(spark):
     rows = [(1, "http://a.example/1", page("One")), (2, "http://a.example/2", page("Two 😀"))]
     rows += [(3, "http://a.example/3", None), (4, None, "Bare"), (None, "not a url", "")]
     rows += [(5, "http://a.example/5", "<p>" + long.replace("\n", "<p>"))]
-    expected = [(1, "Quoted\nOne"), (2, "Quoted\nTwo 😀"), (3, ""), (4, "Bare"), (None, ""), (5, long)]
+    expected = [(1, "Quoted\nOne"), (2, "Quoted\nTwo 😀"), (3, ""), (4, "Bare")]
+    expected += [(None, ""), (5, long)]
     clashing = f"{PAGES}, text string, host string"
     assert texts(spark, [(*row, "x", "y") for row in rows], clashing) == Counter(expected)
 

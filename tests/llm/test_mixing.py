@@ -20,7 +20,7 @@ def plain_targets(sizes):
     while True:
         spare, free = sum(sizes.values()) - sum(targets.values()), sizes.keys() - targets.keys()
         shares = {source: spare * weights[source] / sum(map(weights.get, free)) for source in free}
-        capped = {source: 3 * sizes[source] for source in free if shares[source] > 3 * sizes[source]}
+        capped = {name: 3 * sizes[name] for name in free if shares[name] > 3 * sizes[name]}
         if not capped:
             return targets | shares
         targets |= capped
@@ -32,7 +32,8 @@ def test_the_knapsack_is_as_near_as_any_subset(stock, budget):
     lengths, counts = (np.array(list(part), np.int64) for part in (stock, stock.values()))
     taken = mixing.nearest_subset(lengths, counts, budget, np.random.default_rng(0))
     choices = itertools.product(*(range(count + 1) for count in counts))
-    assert abs(lengths @ taken - budget) == min(abs(lengths @ choice - budget) for choice in choices)
+    nearest = min(abs(lengths @ choice - budget) for choice in choices)
+    assert abs(lengths @ taken - budget) == nearest
     assert ((0 <= taken) & (taken <= counts)).all()
 
 

@@ -69,7 +69,9 @@ def test_some_mask_survives_any_four_flips(n_fingerprints):
 
 
 @pytest.mark.parametrize(
-    "text", ["", " \n", "One", "a B c", "a b c d e", "É\xa0é\x1c x\x0by z w", prose(5, 9000)], ids=len
+    "text",
+    ["", " \n", "One", "a B c", "a b c d e", "É\xa0é\x1c x\x0by z w", prose(5, 9000)],
+    ids=len,
 )
 def test_fingerprints_follow_the_plain_rule(text):
     assert simhash.simhash(text.encode(), 4) % 2**64 == plain_fingerprint(text)
