@@ -3,13 +3,15 @@
 import argparse
 import difflib
 import inspect
+import os
+import tempfile
 from collections.abc import Sequence
 
 from tableguard.jobs import all_jobs
 from tableguard.plans.stores import open_source
 from tableguard.session import build_session
 from tableguard.sources.parquet import write_table
-from tableguard.sources.scratch import CHECKPOINT_DIR
+from tableguard.sources.scratch import LOCAL_SCRATCH
 
 # Options that are handed to the job under the same name, if it takes them.
 _JOB_OPTIONS = ("dest", "every")
@@ -30,7 +32,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--dest", help="the folder to publish changed tables in")
     parser.add_argument("--every", help="keep a stream running at an interval like '30 seconds'")
     parser.add_argument("--output", help="write the whole result as Parquet to this new folder")
-    parser.add_argument("--scratch", help=f"a shared folder, for when {CHECKPOINT_DIR} is unset")
     args = parser.parse_args(argv)
 
     if args.job not in jobs:
@@ -41,9 +42,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     for name in options.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{args.job} takes no --{name}")
 
+    os.environ.setdefault(LOCAL_SCRATCH, tempfile.gettempdir())
     spark = build_session(f"tableguard {args.job}")
-    if args.scratch:
-        spark.sparkContext.setCheckpointDir(args.scratch)
     result = job(spark, args.source, **options)
     if args.output:
         result = write_table(result, args.output)

@@ -19,7 +19,8 @@ def narrow(tables: Tables, names: Iterable[str], rows: DataFrame, key: str) -> T
     but does not shuffle it.
     """
     keys = counted_keys(rows.select(key))
-    return ChainMap({name: matching(tables[name], keys, key, unique=True) for name in names}, tables)
+    cut = {name: matching(tables[name], keys, key, unique=True) for name in names}
+    return ChainMap(cut, tables)
 
 
 def counted_keys(keys: DataFrame) -> DataFrame:

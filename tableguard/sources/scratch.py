@@ -5,6 +5,7 @@ columns and plan their joins from its true size. Nothing is deleted here: result
 these files, so expiring them is left to the retention policy of the folder.
 """
 
+import os
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -17,16 +18,15 @@ from pyspark.sql import functions as F
 from tableguard.sources.parquet import write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-
-
-def scratch_root(spark: SparkSession) -> str | None:
-    """The shared folder that the session names in ``spark.checkpoint.dir``, if it names one."""
-    return spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+# An environment variable that names a folder for local sessions without that setting.
+LOCAL_SCRATCH = "TABLEGUARD_LOCAL_SCRATCH"
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A fresh path under the shared folder."""
-    root = scratch_root(spark)
+    """A fresh path under the shared folder that the session names in ``spark.checkpoint.dir``."""
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if root is None and spark.sparkContext.master.partition("[")[0] == "local":
+        root = os.environ.get(LOCAL_SCRATCH)
     if root is None:
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
     return f"{root.rstrip('/')}/tableguard/{uuid.uuid4().hex}"

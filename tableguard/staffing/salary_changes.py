@@ -44,7 +44,7 @@ def judge_salary_changes(tables: Tables, changes: DataFrame) -> DataFrame:
             *("current.time AS since", "time AS until"),
         )
         found = circles.standings(spells, probes).where(MATCHED_BY_OTHER)
-        both = stack([found.selectExpr("change_id", "1 AS now"), objected.selectExpr("*", "1 AS was")])
+        both = stack([found.withColumn("now", F.lit(1)), objected.withColumn("was", F.lit(1))])
         both = both.groupBy("change_id").agg(F.max("now").alias("now"), F.max("was").alias("was"))
         both, overturned = materialize_and_count(both, F.expr("NOT now <=> was"))
         objected = both.where("now = 1").select("change_id")

@@ -65,8 +65,8 @@ def judge(
     failure = F.struct(errors.precedence(F.col("reason")).alias("rank"), "reason", "code")
     nothing = F.lit(None).cast("struct<rank: bigint, reason: string, code: int>")
     judged = changes.withColumn("failure", nothing)
-    checks = [*_keys(tables, table, action, changes), *_guards(tables, table, action, changes, limits)]
-    for key, found in checks:
+    statement = tables, table, action, changes
+    for key, found in (*_keys(*statement), *_guards(*statement, limits)):
         first = found.groupBy(key).agg(F.min(failure).alias("found"))
         judged = lookup(judged, first, key).withColumn("failure", F.least("failure", "found"))
         judged = judged.drop("found")

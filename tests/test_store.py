@@ -3,15 +3,18 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tableguard.operators.merging import unseen
 from tableguard.sources import scratch
 from tableguard.sources import store as store_module
 from tableguard.sources.manifest import ConcurrentPublishError
 from tableguard.sources.store import TableStore
 from tests.support.compare import tuples
+from tests.support.plans import plan_of
 
 
 def test_a_failed_write_leaves_the_previous_version_whole(spark, dest):
@@ -44,7 +47,8 @@ def test_the_slower_of_two_writers_is_refused(spark, dest):
 
 
 def test_patches_and_appends_add_up_across_rewrites(spark, dest, monkeypatch):
-    monkeypatch.setattr(store_module, "REWRITE_AFTER", 3)
+    monkeypatch.setattr(store_module, "MERGE_PIECES", 2)
+    monkeypatch.setattr(store_module, "REWRITE_SHARE", 0.9)
     store = TableStore(spark, dest).publish(cells=spark.range(3).selectExpr("id", "-1 AS value"))
     cells = dict.fromkeys(range(3), -1)
     script = [(1, True), (1, False), (7, False), (0, True), (7, True)]
@@ -59,6 +63,30 @@ def test_patches_and_appends_add_up_across_rewrites(spark, dest, monkeypatch):
     assert tuples(store["journal"], "value") == [(step,) for step in range(5)]
 
 
+def test_tiny_batches_never_rewrite_a_large_table(spark, dest, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_PIECES", 2)
+    large = spark.range(1000).selectExpr("id", "-1 AS value")
+    store = TableStore(spark, dest).publish(cells=large, journal=large)
+    for step in range(9):
+        write = spark.sql(f"SELECT {step % 4}L AS id, {step} AS value")
+        with store.new_version() as version:
+            version.patch("cells", write, ["id"])
+            version.append("journal", write)
+    assert tuples(store["cells"].where("value >= 0")) == [(0, 8), (1, 5), (2, 6), (3, 7)]
+    assert (store["cells"].count(), store["journal"].count()) == (1000, 1009)
+    for name in ("cells", "journal"):
+        files = list(Path(dest, "data", name).rglob("*.parquet"))
+        assert sum(pq.read_metadata(file).num_rows for file in files) < 1000 + 9 * 4
+        assert len({Path(file).parent for file in store[name].inputFiles()}) <= 3
+
+
+def test_a_late_repeat_does_not_widen_the_scan_of_a_log(spark, dest):
+    seen = TableStore(spark, dest).publish(log=spark.range(1000))["log"]
+    new = unseen(spark.sql("VALUES (3L), (999L), (1000L) AS batch(id)"), seen, "id")
+    assert tuples(new) == [(1000,)]
+    assert "<= 3)" in plan_of(new)
+
+
 def test_a_store_falls_back_on_its_origin_and_keeps_to_it(spark, company, dest):
     source = company()
     TableStore(spark, dest, origin=source).publish(project=spark.range(1))
@@ -76,7 +104,8 @@ def test_intermediate_results_go_to_the_configured_folder(tmp_path):
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_without_a_shared_folder_is_refused(master):
+def test_a_cluster_without_a_shared_folder_is_refused(master, monkeypatch, tmp_path):
+    monkeypatch.setenv(scratch.LOCAL_SCRATCH, str(tmp_path))
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
         scratch.scratch_path(SimpleNamespace(conf={}, sparkContext=context))
