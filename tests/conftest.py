@@ -2,15 +2,19 @@
 
 import inspect
 import os
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tableguard import settings
 from tableguard.plans.stores import open_source
 from tableguard.session import build_session
 from tests.support.databases import COMPANY, crowded_companies, read_database, write_database
+from tests.support.plans import plan_of
+from tests.support.schemas import assert_declared_columns
 
 pytest.register_assert_rewrite("tests.support.compare")
 
@@ -26,11 +30,12 @@ def spark(tmp_path_factory):
         "tableguard-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # With such tiny blocks and slices, small inputs are split as hot keys would be.
             settings.BLOCK_BITS: "8",
+            settings.SHORT_GROUP_ROWS: "12",
             settings.SLICE_ROWS: "55",
         },
     )
@@ -84,6 +89,21 @@ def database(source):
     return read_database(source)
 
 
+@pytest.fixture(scope="module")
+def write_plans(spark):
+    """The plan of every table that is written, by the description of the job that writes it."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        job = spark.sparkContext.getLocalProperty("spark.job.description")
+        plans[job].append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield plans
+
+
 @pytest.fixture(scope="module")
 def finished(spark, source, request, tmp_path_factory):
     """Gives the result and the destination of each ``job`` that the module's tests are given.
@@ -92,9 +112,11 @@ def finished(spark, source, request, tmp_path_factory):
     """
 
     def run(job, dest: str):
+        spark.sparkContext.setJobDescription(job.__name__)
         publishes = "dest" in inspect.signature(job).parameters
         result = job(spark, source, dest) if publishes else job(spark, source)
         result.collect()
+        assert_declared_columns(job, result)
         return result, open_source(spark, dest)
 
     tests = (item for item in request.session.items if item.module is request.module)

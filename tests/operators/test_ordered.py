@@ -94,7 +94,9 @@ def _pay_after(earlier, payment):
     return F.struct(fits.alias("paid"), (balance + fits.cast("int") * amount).alias("balance"))
 
 
-PAYING = Fold(_pay_after, _pay, "account", ["seq"], ["amount"], "paid boolean, balance int", ["shop"])
+PAYING = Fold(
+    _pay_after, _pay, "account", ["seq"], ["amount"], "paid boolean, balance int", items=["shop"]
+)
 
 
 @pytest.mark.parametrize(

@@ -27,8 +27,6 @@ class CallModel:
     def __init__(self, database: dict, *procedures: str, check_head_pay: bool = True):
         self.state = State.of(database)
         self.verdicts, self.alerts = [], []
-        self._stored = State.of(database)
-        self._procedures = procedures
         self._check_head_pay = check_head_pay
         for call in in_order(database["proc_call"], "seq"):
             if not procedures or call["proc_name"] in procedures:
@@ -69,13 +67,8 @@ class CallModel:
         return reason
 
     def _write_pay(self, row: dict) -> str | None:
-        def may_be_head(emp_id) -> bool:
-            # When hires are run on their own, only stored employees count as heads.
-            hires_only = self._procedures == ("create_employee",)
-            return self._check_head_pay and (not hires_only or self._stored.row("employee", emp_id))
-
         def fails() -> bool:
-            return self.state.head_outearned(row["dept_id"], may_be_head)
+            return self._check_head_pay and self.state.outearned_heads(row["dept_id"])
 
         return self._write_unless("employee", row, "HEAD_OUTEARNED", fails)
 

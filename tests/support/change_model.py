@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 
-from tableguard.staffing.errors import EXPLANATIONS
 from tests.support.state import (
     CASCADING,
     DEFERRED,
@@ -109,7 +108,7 @@ def _group_guards(state: State, changes: list[dict]) -> dict[str, bool]:
         "CAPACITY_BELOW_LOAD": any(state.overloaded(row["emp_id"]) for row in weeks),
         "LEAD_QUOTA": _over_quota(state, _writes(changes, "project", "lead_id"), "lead_id"),
         "DEPARTMENT_QUOTA": _over_quota(state, _writes(changes, "dept_project"), "dept_id"),
-        "HEAD_OUTEARNED": any(map(state.head_outearned, {row["dept_id"] for row in salaries})),
+        "HEAD_OUTEARNED": any(map(state.outearned_heads, {row["dept_id"] for row in salaries})),
     }
 
 
@@ -126,8 +125,7 @@ def enforce_change_rules(database: dict) -> Iterator[dict]:
                 for row in _writes(changes, "employee", "weekly_hours")
             ),
             "STILL_REFERENCED": any(
-                state.where("department", "head_id", key) or state.where("project", "lead_id", key)
-                for key in _removed(changes, "employee", stored, state)
+                map(state.has_role, _removed(changes, "employee", stored, state))
             ),
         }
         for reason in [reason for reason, holds in raised.items() if holds] or ["ACCEPTED"]:
@@ -165,73 +163,114 @@ def admit_department_links(database: dict) -> tuple[list[dict], list[dict]]:
     return _admit(database, "dept_project", ops, "dept_id", "DEPARTMENT_QUOTA", -20009)
 
 
-class TransactionModel:
-    """Runs the transactions one after another. ``failures`` holds each one's possible reasons."""
+def admit_salary_changes(database: dict) -> tuple[list[dict], list[dict]]:
+    state, verdicts = State.of(database), []
+    for change in _writes(in_order(database["row_change"], "change_id"), "employee", "salary"):
+        new, old = written_row(change), state.row("employee", change["emp_id"])
+        draft = state.copy()
+        draft.put("employee", (old or new) | {"salary": new["salary"]})
+        reason = first_reason(
+            NULL_KEY=change["emp_id"] is None,
+            DUPLICATE_KEY=change["op"] == "insert" and old,
+            NOT_FOUND=change["op"] == "update" and not old,
+            SALARY_DECREASE=old and above(old["salary"], new["salary"]),
+            HEAD_OUTEARNED=draft.below_staff_or_leads(change["emp_id"]),
+        )
+        state = state if reason else draft
+        code = {"SALARY_DECREASE": -20001, "HEAD_OUTEARNED": -20010}.get(reason)
+        after = (state.row("employee", change["emp_id"]) or {}).get("salary")
+        verdict = {"accepted": not reason, "reason": reason, "code": code, "salary_after": after}
+        verdicts.append(change | verdict)
+    return verdicts, list(state["employee"].values())
 
-    def __init__(self, database: dict):
-        self.state, self.failures, self.alerts = State.of(database), {}, []
-        transactions = grouped(in_order(database["row_change"], "change_id"), "txn_id")
-        for changes in sorted(transactions.values(), key=lambda rows: rows[0]["change_id"]):
+
+class TransactionModel:
+    """Runs the transactions one after another; if ``streamed``, only those that are complete."""
+
+    def __init__(self, database: dict, streamed: bool = False):
+        self.state, self.verdicts, self.alerts = State.of(database), [], []
+        self._checks_widths = not streamed
+        counts = {row["txn_id"]: row["change_count"] for row in database["txn_end"]}
+        log = in_order(database["row_change"], "change_id")
+        for txn_id, changes in grouped(log, "txn_id").items():
             draft, alerts = self.state.copy(), []
-            self.failures[changes[0]["txn_id"]] = failure = self._run(draft, changes, alerts)
+            if streamed and counts.get(txn_id) != len(changes):
+                failure = None, "INCOMPLETE", None
+            else:
+                failure = next(self._failures(draft, changes, alerts), None)
             if failure is None:
                 self.state, self.alerts = draft, self.alerts + alerts
+            why = zip(("failed_stmt_id", "reason", "code"), failure or [None] * 3)
+            self.verdicts.append({"txn_id": txn_id, "committed": failure is None, **dict(why)})
 
-    def verdicts(self) -> Iterator[dict]:
-        for txn_id, failure in self.failures.items():
-            stmt_id, raised = failure or (None, ())
-            reason = min(raised, key=list(EXPLANATIONS).index, default=None)
-            found = {"committed": failure is None, "failed_stmt_id": stmt_id, "reason": reason}
-            yield {"txn_id": txn_id, **found}
-
-    def _run(self, state: State, changes: list[dict], alerts: list) -> tuple[int, set] | None:
+    def _failures(self, state: State, changes: list[dict], alerts: list) -> Iterator[tuple]:
         statements = grouped(changes, "stmt_id")
         for stmt_id, statement in statements.items():
-            if raised := set(map(self._malformed, statement)) - {None}:
-                return stmt_id, raised
+            raised = set(map(self._malformed, statement))
+            order = ("UNKNOWN_CHANGE", "NUMBER_TOO_WIDE", "STRING_TOO_LONG", "NULL_KEY")
+            yield from ((stmt_id, reason, None) for reason in order if reason in raised)
         for stmt_id, statement in statements.items():
             statement = [change | written_row(change) for change in statement]
-            applied = []
+            applied, key_faults = [], set()
             for change in statement:
-                if reason := self._row_fault(state, change):
-                    return stmt_id, {reason}
+                yield from ((stmt_id, *why) for *why, met in self._row_faults(state, change) if met)
                 applied.append(change | self._write(state, change))
             salaries = _writes(applied, "employee", "salary")
             alerts += [row for row in salaries if above(row["salary"], 5000)]
-            raised = {reason for reason, holds in _group_guards(state, applied).items() if holds}
             for name in FOREIGN_KEYS:
                 if name not in DEFERRED or stmt_id == max(statements):
                     since_last_check = changes if name in DEFERRED else statement
-                    raised |= self._key_faults(state, name, since_last_check)
-            if raised:
-                return stmt_id, raised
-        return None
+                    key_faults |= self._key_faults(state, name, since_last_check)
+            faults = self._statement_faults(state, applied, key_faults)
+            yield from ((stmt_id, *why) for *why, met in faults if met)
 
-    @staticmethod
-    def _malformed(change: dict) -> str | None:
+    def _malformed(self, change: dict) -> str | None:
         if change["table_name"] not in KEYS or change["op"] not in ("insert", "update", "delete"):
             return "UNKNOWN_CHANGE"
         table = change["table_name"]
-        values = written_row(change).items()
+        values = written_row(change).items() if self._checks_widths else ()
         row = {name: value for name, value in values if _writes([change], table, name)}
         return first_reason(
             NUMBER_TOO_WIDE=any(abs(row.get(name) or 0) > 99 for name in ("weekly_hours", "hours")),
             STRING_TOO_LONG=any(len(row[name] or "") > 30 for name in row if "name" in name),
             NULL_KEY=None in key_of(table, change),
-            CHECK_FAILED=above(row.get("weekly_hours"), 35),
         )
 
     @staticmethod
-    def _row_fault(state: State, change: dict) -> str | None:
+    def _row_faults(state: State, change: dict) -> Iterator[tuple]:
         old = state.row(change["table_name"], *key_of(change["table_name"], change))
-        if change["op"] == "insert" or not old:
-            return first_reason(DUPLICATE_KEY=old, NOT_FOUND=change["op"] != "insert")
-        return first_reason(
-            SALARY_DECREASE=_writes([change], "employee", "salary")
-            and above(old["salary"], change["salary"]),
-            HOURS_INCREASE=_writes([change], "employee", "weekly_hours")
-            and above(change["weekly_hours"], old["weekly_hours"]),
-        )
+        yield "DUPLICATE_KEY", None, change["op"] == "insert" and old
+        yield "NOT_FOUND", None, change["op"] != "insert" and not old
+        if old and _writes([change], "employee", "salary"):
+            yield "SALARY_DECREASE", -20001, above(old["salary"], change["salary"])
+        if old and _writes([change], "employee", "weekly_hours"):
+            yield "HOURS_INCREASE", -20002, above(change["weekly_hours"], old["weekly_hours"])
+        if (change["table_name"], change["op"]) == ("employee", "delete"):
+            yield "STILL_REFERENCED", -20003, state.has_role(change["emp_id"])
+
+    @staticmethod
+    def _statement_faults(state: State, applied: list[dict], key_faults: set) -> Iterator[tuple]:
+        def employees(rows: list[dict]) -> list[dict]:
+            return list(filter(None, (state.row("employee", row["emp_id"]) for row in rows)))
+
+        def overloaded(rows: list[dict]) -> bool:
+            return any(state.overloaded(row["emp_id"]) for row in rows)
+
+        weeks = employees(_writes(applied, "employee", "weekly_hours"))
+        paid = employees(_writes(applied, "employee", "salary"))
+        inserts, updates = ([r for r in applied if r["op"] == op] for op in ("insert", "update"))
+        new_hours = [r for r in _writes(inserts, "work_assignment") if r["hours"] is not None]
+        leads, links = _writes(applied, "project", "lead_id"), _writes(inserts, "dept_project")
+        yield "CHECK_FAILED", None, any(above(row["weekly_hours"], 35) for row in weeks)
+        yield from ((reason, None, True) for reason in sorted(key_faults))
+        yield "OVER_CAPACITY", -20005, overloaded(new_hours)
+        yield "OVER_CAPACITY", -20006, overloaded(_writes(updates, "work_assignment", "hours"))
+        yield "CAPACITY_BELOW_LOAD", -20007, overloaded(weeks)
+        yield "LEAD_QUOTA", -20008, _over_quota(state, leads, "lead_id")
+        yield "DEPARTMENT_QUOTA", -20009, _over_quota(state, links, "dept_id")
+        heads = set().union(*map(state.outearned_heads, {row["dept_id"] for row in paid}))
+        widely = len(heads) > 1 or any(state.below_staff_or_leads(row["emp_id"]) for row in paid)
+        yield "HEAD_OUTEARNED", -20010 if widely else -20009, widely or heads
 
     @staticmethod
     def _write(state: State, change: dict) -> dict:
@@ -249,7 +288,7 @@ class TransactionModel:
     def _key_faults(state: State, constraint: str, changes: list[dict]) -> set[str]:
         table, column, parent = FOREIGN_KEYS[constraint]
         deletes = [row for row in changes if (row["table_name"], row["op"]) == (parent, "delete")]
-        referring = _writes(changes, table, None if column in KEYS[table] else column)
+        referring = _writes(changes, table, column)
         written = filter(None, (state.row(table, *key_of(table, row)) for row in referring))
         removed = {key_of(parent, row) for row in deletes} - state[parent].keys()
         faults = {

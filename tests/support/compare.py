@@ -2,8 +2,6 @@
 
 from collections import Counter
 from collections.abc import Collection, Iterable
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -51,13 +49,6 @@ def assert_rebalanced(pairs: list[tuple], receivers: Collection, placed: list[tu
     assert max(after.values(), default=0) <= 3 or all(after[owner] >= 3 for owner in receivers)
 
 
-def plan_of(rows: DataFrame) -> str:
-    """The physical plan, which is the final one once the rows have been collected."""
-    with redirect_stdout(StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
-
-
 def run_duckdb(source: str, sql: str) -> tuple[list[str], list[dict]]:
     """The columns and rows of a query over the tables of a source folder."""
     with duckdb.connect() as connection:

@@ -1,6 +1,7 @@
 """Small staffing databases. All names and figures in them are made up for the tests."""
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -60,7 +61,9 @@ def add_file(folder: Path | str, name: str, rows: list) -> None:
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     number = len(list(table.iterdir()))
-    pq.write_table(pa.Table.from_pylist(records, schema), table / f"part-{number}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(records, schema), table / "_draft")
+    (table / "_draft").rename(table / f"part-{number}.parquet")
 
 
 def write_database(folder: Path, tables: dict[str, list]) -> str:
@@ -164,7 +167,15 @@ class CrowdedDatabase:
             tables[UPSTREAM[name]] = self._delivered(tables[name] + drifted)
         tables["proc_call"] = self._delivered(self._calls(tables))
         tables["row_change"] = self._delivered(self._changes(tables))
-        return tables | self._orders()
+        return tables | self._orders() | {"txn_end": self._markers(tables["row_change"])}
+
+    def _markers(self, log: list[dict]) -> list[dict]:
+        sizes = Counter(txn_id for txn_id, _ in {(row["txn_id"], row["change_id"]) for row in log})
+        markers = [
+            {"txn_id": txn_id, "change_count": sizes[txn_id] + self._pick([0], (1,), 0.04)}
+            for txn_id in range(min(sizes), max(sizes) + 2)
+        ]
+        return self._delivered([row for row in markers if self._random.random() > 0.04])
 
     def _pick(self, values: list, rare: tuple = (None,), chance: float = 0.06):
         return self._random.choice(rare if self._random.random() < chance else values)

@@ -35,6 +35,11 @@ def above(left, right) -> bool:
     return left is not None and right is not None and left > right
 
 
+def _matched(own: dict, others) -> bool:
+    salaries = (row["salary"] for row in others if row["emp_id"] != own["emp_id"])
+    return any(None not in (pay, own["salary"]) and pay >= own["salary"] for pay in salaries)
+
+
 def first_reason(**conditions) -> str | None:
     """The name of the first condition that holds."""
     return next((reason for reason, holds in conditions.items() if holds), None)
@@ -85,13 +90,24 @@ class State(dict):
     def overloaded(self, emp_id) -> bool:
         return above(self.load(emp_id), (self.row("employee", emp_id) or {}).get("weekly_hours"))
 
-    def head_outearned(self, dept_id, may_be_head=lambda emp_id: True) -> bool:
+    def outearned_heads(self, dept_id) -> set:
         head_ids = {row["head_id"] for row in self["department"].values()}
         members = self.where("employee", "dept_id", dept_id)
-        paid = [row for row in members if row["salary"] is not None]
-        heads = [row for row in paid if row["emp_id"] in head_ids and may_be_head(row["emp_id"])]
-        pairs = ((head, other) for head in heads for other in paid if other is not head)
-        return any(head["salary"] <= other["salary"] for head, other in pairs)
+        heads = (row for row in members if row["emp_id"] in head_ids)
+        return {head["emp_id"] for head in heads if _matched(head, members)}
+
+    def below_staff_or_leads(self, emp_id) -> bool:
+        head, headed = self.row("employee", emp_id), self.where("department", "head_id", emp_id)
+        if not head or not headed:
+            return False
+        rivals = [self.row("employee", row["lead_id"]) for row in self["project"].values()]
+        for department in headed:
+            rivals += self.where("employee", "dept_id", department["dept_id"])
+        return _matched(head, filter(None, rivals))
+
+    def has_role(self, emp_id) -> bool:
+        roles = [("department", "head_id"), ("project", "lead_id")]
+        return any(self.where(table, column, emp_id) for table, column in roles)
 
     def dangles(self, constraint: str, row: dict) -> bool:
         _, column, parent = FOREIGN_KEYS[constraint]

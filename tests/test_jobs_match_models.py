@@ -2,14 +2,17 @@
 
 import pytest
 
-from tableguard.plans.guarding import gates
+from tableguard.plans.guarding import gates, statements
 from tableguard.plans.loading import cleansing
 from tableguard.plans.repairing import cleanup, repairs
 from tableguard.plans.replaying import calls, requests
 from tableguard.plans.validation import proposals
-from tests.support import change_model, repair_model
+from tests.support import change_model, repair_model, script_model
 from tests.support.call_model import CallModel
 from tests.support.compare import assert_same_rows, assert_same_tables
+from tests.support.plans import ONE_TASK, PAIRING, plan_of, steps_like
+
+pytestmark = pytest.mark.usefixtures("write_plans")
 
 PROCEDURES = {
     calls.replay_call_log: [],
@@ -30,18 +33,34 @@ MODELS = {
 ADMISSIONS = {
     requests.admit_projects: ("project", change_model.admit_projects),
     requests.admit_department_links: ("dept_project", change_model.admit_department_links),
+    requests.admit_salary_changes: ("employee", change_model.admit_salary_changes),
 }
+OTHERS = (
+    requests.replay_change_log,
+    statements.run_guarded_statements,
+    calls.replay_workload_calls,
+    cleansing.load_consistent_subset,
+)
 
 
 @pytest.mark.parametrize("job", [requests.replay_change_log])
 def test_transactions_are_replayed_as_if_one_at_a_time(database, finished, job):
     model = change_model.TransactionModel(database)
     result, store = finished(job)
-    assert_same_rows(result.drop("code"), model.verdicts())
+    assert_same_rows(result, model.verdicts)
     assert_same_tables(store, model.state)
     assert_same_rows(store["salary_alert"], model.alerts)
 
 
+@pytest.mark.parametrize("job", [statements.run_guarded_statements])
+def test_a_script_leaves_what_its_accepted_statements_do(database, finished, job):
+    verdicts, state = script_model.run_script(database)
+    result, store = finished(job)
+    assert_same_rows(result, verdicts)
+    assert_same_tables(store, state)
+    assert store.published >= state.keys()
+
+
 @pytest.mark.parametrize("job", PROCEDURES)
 def test_calls_are_judged_as_if_one_at_a_time(database, finished, job):
     model = CallModel(database, *PROCEDURES[job])
@@ -94,3 +113,9 @@ def test_consistent_subset_is_what_repeated_pruning_leaves(database, finished, j
     assert_same_tables(store, survivors)
     quarantined = sum(store[f"{table}_quarantine"].count() for table in survivors)
     assert quarantined == sum(row["row_count"] for row in report)
+
+
+@pytest.mark.parametrize("job", [*OTHERS, *PROCEDURES, *ADMISSIONS, *MODELS])
+def test_no_step_pairs_rows_or_gathers_them_in_one_task(write_plans, finished, job):
+    plans = [plan_of(finished(job)[0]), *write_plans[job.__name__]]
+    assert not steps_like(plans, PAIRING, ONE_TASK)

@@ -3,19 +3,19 @@
 import pytest
 
 from tableguard.jobs import all_jobs, equivalent_sql
-from tests.support.compare import assert_same_rows, plan_of, run_duckdb
+from tests.support.compare import assert_same_rows, run_duckdb
+from tests.support.plans import ONE_TASK, PAIRING, PYTHON, plan_of, steps_like
 
 pytestmark = pytest.mark.parametrize("job", list(filter(equivalent_sql, all_jobs().values())))
 
 
-def test_job_matches_its_sql(source, finished, job):
+def test_job_matches_its_sql(source, write_plans, finished, job):
     result, _ = finished(job)
     columns, expected = run_duckdb(source, equivalent_sql(job))
     assert result.columns == columns
     assert_same_rows(result, expected)
 
 
-def test_result_needs_no_pairing_of_rows_or_python(finished, job):
-    plan = plan_of(finished(job)[0])
-    for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert step not in plan
+def test_no_step_pairs_rows_or_runs_python(write_plans, finished, job):
+    plans = [plan_of(finished(job)[0]), *write_plans[job.__name__]]
+    assert not steps_like(plans, PAIRING, ONE_TASK, PYTHON)

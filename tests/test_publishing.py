@@ -3,6 +3,7 @@
 import pytest
 
 from tableguard import cli
+from tableguard.operators import leveling
 from tableguard.plans.editing import deletes, edits
 from tableguard.plans.guarding import gates, triggers
 from tableguard.plans.loading import cleansing, copies
@@ -22,6 +23,7 @@ from tests.support.databases import (
     read_database,
     update,
 )
+from tests.support.plans import PAIRING, plan_of, steps_like
 
 OVERBOOKED = [(71, 1, 20), (71, 160, 15), (71, 237, 3), (71, 492, 0), (20, 1, None)]
 
@@ -67,6 +69,52 @@ def test_a_second_run_applies_only_the_new_calls(spark, company, dest):
         assert tuples(open_source(spark, dest)["salary_alert"], "salary") == [(6000,), (6000,)]
 
 
+def test_a_chained_store_keeps_earlier_alerts(spark, company, dest, tmp_path):
+    hire = {"emp_id": 50, "dept_id": 1, "salary": 6000}
+    queue = call_log(("create_employee", hire), ("set_salary", {"emp_id": 41, "salary": 20000}))
+    calls.set_salaries(spark, company(proc_call=queue), dest)
+    calls.create_employees(spark, dest, str(tmp_path / "next"))
+    alerts = open_source(spark, str(tmp_path / "next"))["salary_alert"]
+    assert tuples(alerts, "emp_id", "salary") == [(41, 20000), (50, 6000)]
+
+
+def test_a_chained_store_does_not_judge_old_calls_again(spark, company, dest):
+    queue = call_log(
+        ("add_assignment", {"emp_id": 71, "proj_id": 160, "hours": 18}),
+        ("set_assignment_hours", {"emp_id": 71, "proj_id": 1, "hours": 1}),
+    )
+    first = calls.replay_call_log(spark, company(proc_call=queue), dest)
+    assert tuples(first, "seq", "accepted") == [(1, False), (2, True)]
+    assert tuples(calls.replay_call_log(spark, dest)) == tuples(first)
+
+
+def test_a_new_call_that_comes_too_late_is_reported(spark, company, dest):
+    queue = call_log(*(("set_salary", {"emp_id": 41, "salary": pay}) for pay in (4000, 4500)))
+    source = company(proc_call=queue[1:])
+    calls.set_salaries(spark, source, dest, alert_salary=4000)
+    add_file(source, "proc_call", queue)
+    verdicts = calls.set_salaries(spark, source, dest, alert_salary=4000)
+    assert tuples(verdicts, "seq", "reason") == [(1, "OUT_OF_ORDER"), (2, None)]
+    assert tuples(open_source(spark, dest)["salary_alert"], "salary") == [(4500,)]
+
+
+def test_a_second_job_cannot_undo_the_first(spark, company, dest):
+    source = company()
+    repairs.salary_by_role(spark, source, dest)
+    with pytest.raises(ValueError, match="belongs to salary_by_role"):
+        repairs.raise_capacity(spark, source, dest)
+
+
+def test_a_published_salary_keeps_its_declared_type(spark, company, dest):
+    employees = [(1, "E1", -(2**31), None, 0), (2, "E2", 36, None, 3000)]
+    result = edits.update_where(spark, company(employee=employees), dest)
+    store, too_wide = open_source(spark, dest), 100 * (35 + 2**31)
+    assert tuples(result, "emp_id", "salary") == [(1, too_wide), (2, 2900)]
+    assert store["employee"].schema == EMPLOYEE
+    assert tuples(store["employee"], "emp_id", "salary") == [(1, 0), (2, 2900)]
+    assert tuples(store["unstorable_salaries"]) == [(1, too_wide)]
+
+
 def test_each_high_salary_write_is_logged_once(spark, company, dest):
     log = change_log([update("employee", 41, salary=pay) for pay in (5000, 5001, 5001)])
     source = company(row_change=log[:1])
@@ -184,3 +232,13 @@ def test_the_command_line_explains_mistakes(capsys, job, hint):
     with pytest.raises(SystemExit):
         cli.main([job, "source", "--dest", "dest"])
     assert hint in capsys.readouterr().err
+
+
+def test_a_cross_join_inside_a_write_would_be_seen(spark, company, write_plans, monkeypatch):
+    def paired(assignments, employees, *_):
+        return assignments.crossJoin(employees.select("emp_name"))
+
+    monkeypatch.setattr(leveling, "level", paired)
+    write_plans.clear()
+    result = repairs.level_hours(spark, company())
+    assert steps_like(write_plans[None], PAIRING) and not steps_like([plan_of(result)], PAIRING)

@@ -1,17 +1,31 @@
 """Streams give the batch result whatever the batch cuts, repeats, restarts and retries."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tableguard import settings
 from tableguard.jobs import equivalent_sql
+from tableguard.plans.replaying import calls
 from tableguard.plans.stores import open_source
 from tableguard.sources.manifest import ManifestLog
-from tableguard.streaming import call_streams, change_streams
+from tableguard.streaming import call_streams, change_streams, transaction_stream
 from tests.support.call_model import CallModel
-from tests.support.compare import assert_same_rows, assert_same_tables, run_duckdb
-from tests.support.databases import CrowdedDatabase, add_file, read_database, write_database
+from tests.support.change_model import TransactionModel
+from tests.support.compare import assert_same_rows, assert_same_tables, run_duckdb, tuples
+from tests.support.databases import (
+    CrowdedDatabase,
+    add_file,
+    call_log,
+    change_log,
+    read_database,
+    update,
+    write_database,
+)
+from tests.support.schemas import assert_declared_columns
 
 
 @pytest.fixture
@@ -73,9 +87,81 @@ def test_calls_see_earlier_batches(spark, tmp_path, dest, crash_after_publishing
     with crash_after_publishing():
         job(spark, source, dest)
     model = CallModel(read_database(source), *procedures, check_head_pay=not procedures)
-    assert_same_rows(job(spark, source, dest).drop("message"), model.verdicts)
+    result = job(spark, source, dest)
+    assert_declared_columns(job, result)
+    assert_same_rows(result.drop("message"), model.verdicts)
 
     store = open_source(spark, dest)
     assert_same_tables(store, model.state)
     if model.alerts:
         assert_same_rows(store["salary_alert"], model.alerts)
+
+
+def test_transactions_wait_for_their_changes_and_markers(
+    spark, configured, tmp_path, dest, crash_after_publishing
+):
+    job, tables = transaction_stream.stream_change_log, CrowdedDatabase(seed=13, size=20).tables()
+    log = sorted(tables["row_change"], key=lambda row: (row["txn_id"], row["change_id"]))
+    markers = sorted(tables["txn_end"], key=lambda row: row["txn_id"])
+    long = next(row["txn_id"] for row in markers[30:] if row["change_count"] > 3)
+    cut = next(number for number, row in enumerate(log) if row["txn_id"] == long) + 1
+    early = {"row_change": log[:cut], "txn_end": markers[:-20]}
+    source = write_database(tmp_path / "source", tables | early)
+
+    with configured({settings.BLOCK_BITS: 20}):
+        job(spark, source, dest)
+        assert tuples(open_source(spark, dest)["pending_changes"], "txn_id") == [(long,)]
+        add_file(source, "row_change", log[cut:] + log[:20])
+        with crash_after_publishing():
+            job(spark, source, dest)
+        add_file(source, "txn_end", markers)
+        result = job(spark, source, dest)
+
+    model, store = TransactionModel(read_database(source), streamed=True), open_source(spark, dest)
+    assert_declared_columns(job, result)
+    assert_same_rows(result, model.verdicts)
+    waiting = {txn_id for (txn_id,) in tuples(store["pending_changes"], "txn_id")}
+    answered = [row for row in model.verdicts if row["txn_id"] not in waiting]
+    assert_same_rows(store["transaction_verdicts"], answered)
+    lost = (row for row in answered if row["reason"] == "INCOMPLETE")
+    assert_same_rows(store["incomplete_changes"].select("txn_id").distinct(), lost)
+    assert_same_tables(store, model.state)
+    assert_same_rows(store["salary_alert"], model.alerts)
+
+
+def test_merged_assignments_can_be_booked_on(spark, configured, company, dest):
+    log = change_log([update("work_assignment", 71, 1, hours=hours) for hours in (19, 10)])
+    asked = zip((160, 237, 492), (8, 5, 2))
+    queue = (("add_assignment", {"emp_id": 71, "proj_id": p, "hours": h}) for p, h in asked)
+    source = company(row_change=log[1:], proc_call=call_log(*queue))
+    add_file(source, "row_change", log[:1])
+    with configured({settings.BATCH_BYTES: 1}):
+        change_streams.stream_merge_assignments(spark, source, dest)
+    assert open_source(spark, dest).version == 3
+    verdicts = calls.add_assignments(spark, dest)
+    assert tuples(verdicts, "seq", "accepted") == [(1, True), (2, False), (3, True)]
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, company, dest):
+    log = change_log([update("employee", 41, salary=pay) for pay in (6000, 7000)])
+    source = company(row_change=log[:1])
+
+    def wait_for_alerts(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while "salary_alert" not in (store := open_source(spark, dest)) or (
+            store["salary_alert"].count() < count
+        ):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(change_streams.stream_salary_alerts, spark, source, dest, "1 second")
+        try:
+            wait_for_alerts(1)
+            add_file(source, "row_change", log)
+            wait_for_alerts(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert tuples(running.result(), "salary") == [(6000,), (7000,)]
