@@ -5,23 +5,25 @@ template that fits the overlap is indexed by MinHash bands (Broder, 1997). A win
 with a template in any band is verified against it on the spot, so no text is ever shuffled.
 """
 
+import itertools
 import json
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard.llm.columns import or_empty, window_hashes
 from tableguard.llm.license_templates import TEMPLATES, Template
+from tableguard.operators.joins import stack
 
 SHINGLE_WORDS = 3
 WINDOW, STRIDE = 8, 4
 # A run of this many shingles lies wholly within some window, wherever it starts.
 RUN = WINDOW - STRIDE + 1
-# Templates are broadcast while their index has at most this many rows, and joined otherwise.
-_BROADCAST_ROWS = 2_000_000
+# Templates are broadcast in groups of about this many characters, with one scan for each group.
+_GROUP_CHARACTERS = 500_000
 
 
 def scan_licenses(
@@ -42,30 +44,14 @@ def scan_licenses(
     Null and empty texts and those without a notice give no row. Rows with the same id are one
     document, and so are all rows without one. Other columns are ignored.
     """
-    notices = _template_table(docs.sparkSession, templates)
-    shortest, total = notices.agg(F.min(F.size("wanted")), F.sum(F.size("shingles"))).first()
+    sizes = _template_table(docs.sparkSession, templates).select(F.size("wanted").alias("size"))
+    (shortest,) = sizes.agg(F.min("size")).first()
     if not shortest:
         raise ValueError(f"every template needs at least {SHINGLE_WORDS} words")
     similarity = least_similarity(shortest, min_containment)
     bands = _bands(bands_needed(similarity, rows_per_band, miss_probability), rows_per_band)
 
-    runs = _windows(notices.select("template", "shingles"), RUN, stride=1)
-    index = _band_keys(runs, RUN, bands).select("band_key", "template").distinct()
-    notices = notices.withColumn("reach", F.size("shingles")).drop("shingles")
-    if total * len(bands) <= _BROADCAST_ROWS:
-        index, notices = F.broadcast(index), F.broadcast(notices)
-
-    texts = docs.select("doc_id", _shingles(or_empty("text")).alias("shingles"))
-    candidates = _band_keys(_windows(texts, WINDOW, STRIDE), WINDOW, bands).join(index, "band_key")
-    first = "greatest(start - reach, 0)"
-    around = f"slice(shingles, {first} + 1, start + {WINDOW} + reach - {first})"
-    verified = candidates.join(notices, "template").selectExpr(
-        "doc_id",
-        "license",
-        "start",
-        f"size(array_intersect(wanted, {around})) / size(wanted) AS containment",
-        f"size(array_except(required, {around})) AS lacking",
-    )
+    verified = stack(_verified_candidates(docs, group, bands) for group in _groups(templates))
     matches = verified.where((F.col("containment") >= min_containment) & (F.col("lacking") == 0))
     return matches.groupBy("doc_id", "license").agg(
         F.max("containment").alias("containment"), F.min("start").alias("near_word")
@@ -87,6 +73,35 @@ def bands_needed(similarity: float, rows_per_band: int, miss_probability: float)
     return math.ceil(math.log(miss_probability) / math.log1p(-(similarity**rows_per_band)))
 
 
+def _groups(templates: Sequence[Template]) -> Iterator[list[Template]]:
+    ends = itertools.accumulate(len(template.text) for template in templates)
+    numbered = zip((end // _GROUP_CHARACTERS for end in ends), templates)
+    for _, group in itertools.groupby(numbered, key=lambda pair: pair[0]):
+        yield [template for _, template in group]
+
+
+def _verified_candidates(
+    docs: DataFrame, templates: Sequence[Template], bands: list[list[int]]
+) -> DataFrame:
+    """Each window that collides with a template, and how much of the template lies around it."""
+    notices = _template_table(docs.sparkSession, templates)
+    runs = _windows(notices.select("template", "shingles"), RUN, stride=1)
+    index = F.broadcast(_band_keys(runs, RUN, bands).select("band_key", "template").distinct())
+    notices = F.broadcast(notices.withColumn("reach", F.size("shingles")).drop("shingles"))
+
+    texts = docs.select("doc_id", _shingles(or_empty("text")).alias("shingles"))
+    candidates = _band_keys(_windows(texts, WINDOW, STRIDE), WINDOW, bands).join(index, "band_key")
+    first = "greatest(start - reach, 0)"
+    around = f"slice(shingles, {first} + 1, start + {WINDOW} + reach - {first})"
+    return candidates.join(notices, "template").selectExpr(
+        "doc_id",
+        "license",
+        "start",
+        f"size(array_intersect(wanted, {around})) / size(wanted) AS containment",
+        f"size(array_except(required, {around})) AS lacking",
+    )
+
+
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     listed = spark.sql(
         "SELECT posexplode(from_json(:rows, 'array<array<string>>')) AS (template, fields)",
