@@ -48,12 +48,10 @@ def plan_mix(
     """
     size = word_count(or_empty("text")) if size is None else size
     draw = F.xxhash64(F.lit(seed), *key)
-    # Structs with null fields are equal in joins, and the window can reuse the join's shuffle.
-    cell = F.struct(
-        F.col("source").cast("string").alias("source"),
-        F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
-        F.shiftright(draw, 64 - _SLICE_BITS).alias("slice"),
-    )
+    # Structs with null fields are equal in joins. With the very type that the cells are read back
+    # in, the join casts nothing, and the window can reuse its shuffle.
+    cell = F.struct("source", F.greatest(size, F.lit(0)), F.shiftright(draw, 64 - _SLICE_BITS))
+    cell = cell.cast("struct<source: string, size: bigint, slice: bigint>")
     rows = pack(docs, cell.alias("cell"), draw.alias("draw"))
     cells = materialize(rows.groupBy("cell").count()).select("cell", "cell.*", "count")
     lengths = materialize(cells.groupBy("source", "size").agg(F.sum("count").alias("count")))
@@ -74,10 +72,15 @@ def plan_mix(
     )
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
+def mix_sources(
+    docs: DataFrame,
+    weights: DataFrame,
+    size: Column | None = None,
+    key: Sequence[str] = ("doc_id",),
+    **options,
+) -> DataFrame:
     """The mix itself: every row of ``docs``, unchanged, as often as ``plan_mix`` takes it."""
-    key = options.pop("key", ("doc_id",))
-    size = options.pop("size", word_count(or_empty("text")))
+    size = word_count(or_empty("text")) if size is None else size
     rows = pack(docs, F.col("source"), size.alias("tokens"), F.struct(*key).alias("key"))
     plan = plan_mix(rows, weights, F.col("tokens"), key=["key"], **options)
     return unpack(plan.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))))

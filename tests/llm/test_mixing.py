@@ -76,6 +76,15 @@ def test_the_mix_repeats_and_drops_rows_and_keeps_clashing_columns(spark):
     assert [tuple(row) for row in mixing.mix_sources(docs, weights).collect()] == [rows[0]] * 3
 
 
+def test_texts_are_shuffled_once(spark, configured, sample):
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    weights = table(spark, [("src1", 1.0)], "source string, weight double")
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = mixing.mix_sources(docs, weights)._jdf.queryExecution().executedPlan().toString()
+    above_the_texts = plan[: plan.index("FileScan")]
+    assert above_the_texts.count("Exchange") == 1, above_the_texts
+
+
 def test_no_documents(spark):
     docs = table(spark, [], DOCS)
     assert mixing.mix_sources(docs, mixing.cyclic_weights(docs, (1,))).collect() == []
