@@ -9,8 +9,6 @@ articles may quote the same paragraph. Where the markup is explicit it has the l
 marked page furniture always go, and the prose of a marked article always stays.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
