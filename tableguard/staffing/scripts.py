@@ -116,8 +116,10 @@ def _guards(
     assigned = _assigned(table, action)
     if "salary" in assigned:
         yield "change_id", guards.salary_decreases(changes)
-        yield "dept_id", guards.heads_below_peers(tables, changes)
-        yield "emp_id", guards.heads_below_staff_or_leads(tables, changes)
+        # A cut is reported first, so a statement of nothing but cuts needs no look at the heads.
+        if not changes.where("(new_row.salary < old_row.salary) IS NOT TRUE").isEmpty():
+            yield "dept_id", guards.heads_below_peers(tables, changes)
+            yield "emp_id", guards.heads_below_staff_or_leads(tables, changes)
     if "weekly_hours" in assigned:
         too_long = changes_to(changes, table).where(limits.week_limit.fails())
         yield "change_id", _uncoded(too_long, reasons.CHECK_FAILED)
