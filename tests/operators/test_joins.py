@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 from tableguard.operators import extremes, joins
 from tableguard.operators.narrowing import narrow
 from tableguard.settings import BROADCAST_KEYS
-from tests.support.compare import plan_of, tuples
+from tests.support.compare import tuples
+from tests.support.plans import final_plan_of
 
 # Thresholds so low that a test's rows count as too many to broadcast, and as skewed.
 AS_IF_LARGE = {
@@ -29,7 +30,7 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
         joined = joins.lookup(joins.lookup(rows, lowest, "key"), highest, "key")
         inside = joined.groupBy("key").agg(F.expr("count_if(id BETWEEN lowest AND highest)"))
         assert sum(count for _, count in inside.collect()) == 90_000
-        assert plan_of(inside).count("skew=true") == 2
+        assert final_plan_of(inside).count("skew=true") == 2
 
 
 def test_null_keys_match_only_on_request(spark):
@@ -67,7 +68,7 @@ def test_max_of_others_handles_ties_and_loners_and_limits_groups_before_the_shuf
     rows = spark.createDataFrame([row[:2] for row in expected], "team string, score int")
     compared = extremes.max_of_others(rows, rows, ["team"], "score", "best")
     assert tuples(compared) == expected
-    assert "2, Partial" in plan_of(compared)
+    assert "2, Partial" in final_plan_of(compared)
 
 
 @pytest.mark.parametrize(("limit", "kept"), [("2", 2), ("1", 10)])

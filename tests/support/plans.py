@@ -15,6 +15,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().sparkPlan().toString()
 
 
+def final_plan_of(rows: DataFrame) -> str:
+    """The plan that really ran, once the rows have been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def steps_like(plans: Iterable[str], *patterns: str) -> set[str]:
     """What the plans have of the given patterns."""
     return {step for plan in plans for step in re.findall("|".join(patterns), plan)}
