@@ -71,12 +71,12 @@ def test_max_of_others_handles_ties_and_loners_and_limits_groups_before_the_shuf
     assert "2, Partial" in final_plan_of(compared)
 
 
-@pytest.mark.parametrize(("limit", "kept"), [("2", 2), ("1", 10)])
-def test_a_table_is_narrowed_only_by_few_enough_keys(spark, configured, limit, kept):
+@pytest.mark.parametrize("limit", ["2", "1"])
+def test_a_table_is_narrowed_alike_with_or_without_a_broadcast(spark, configured, limit):
     tables = {"cut": numbers(spark, range(10)), "other": numbers(spark, range(10))}
     with configured({BROADCAST_KEYS: limit}):
         narrowed = narrow(tables, ["cut"], numbers(spark, [3, 3, 4]), "n")
-    assert (narrowed["cut"].count(), narrowed["other"].count()) == (kept, 10)
+    assert (narrowed["cut"].count(), narrowed["other"].count()) == (2, 10)
 
 
 def test_shared_neighbours_are_found_from_whichever_side_has_fewer(spark):

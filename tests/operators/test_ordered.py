@@ -13,7 +13,6 @@ from tableguard import settings
 from tableguard.operators.components import connected_components
 from tableguard.operators.folding import Fold, fold_in_order
 from tableguard.operators.intervals import aggregate_live
-from tableguard.operators.narrowing import narrow
 from tableguard.operators.running import last_value, number_shuffled, running, value_or
 from tests.support.compare import assert_same_rows, tuples
 
@@ -132,15 +131,6 @@ def test_components_join_long_paths_and_stars(spark):
     assert tuples(found) == [(n, -59 if n < 0 else 1) for n in range(-59, 200) if n]
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_narrowing_gives_the_same_rows_with_or_without_a_broadcast(
-    spark, configured, broadcast_keys
-):
-    with configured({settings.BROADCAST_KEYS: broadcast_keys}):
-        narrowed = narrow({"all": spark.range(9)}, ["all"], spark.range(7, 12), "id")
-    assert tuples(narrowed["all"]) == [(7,), (8,)]
-
-
 def test_live_aggregates_see_exactly_the_intervals_that_cover_a_time(spark):
     spans = [(0, since, until, since * 31 + until) for until in range(17) for since in range(until)]
     intervals = spark.createDataFrame(spans, "room int, since int, until int, weight int")
