@@ -16,8 +16,11 @@ DEFAULTS = {
     ),
     # Loops and micro-batches come back to more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Without the UI, nobody reads the plan text that is rendered after every stage.
+    # Stages are numbered as they finish, so a number in its name hides a class from that cache.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Without the UI, nobody reads the plans that are rendered after every stage and then kept.
     "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
