@@ -11,17 +11,17 @@ from tableguard.plans.replaying import services
 from tableguard.plans.stores import open_dest, open_source
 from tableguard.sources.store import TableStore
 from tableguard.staffing import call_effects, errors, procedures
-from tableguard.staffing.model import ALERT_SALARY, CATALOG
+from tableguard.staffing.model import ALERT_SALARY, CATALOG, LIMITS, Limits
 
 VERDICT = ("accepted", "reason", "code", "message")
 
 
 def create_employees(
-    spark: SparkSession, source: str, dest: str | None = None, alert_salary: int = ALERT_SALARY
+    spark: SparkSession, source: str, dest: str | None = None, limits: Limits = LIMITS
 ) -> DataFrame:
     """Hire employees, subject to widths, the week limit, both keys and their head's pay."""
     store = open_dest(spark, source, dest, create_employees)
-    verdicts = _serve(store, services.HIRES, alert_salary)
+    verdicts = _serve(store, services.hires(limits), limits.alert_salary)
     return verdicts.select("seq", "emp_id", *VERDICT)
 
 
@@ -74,11 +74,11 @@ def replay_workload_calls(spark: SparkSession, source: str, dest: str | None = N
 
 
 def replay_call_log(
-    spark: SparkSession, source: str, dest: str | None = None, alert_salary: int = ALERT_SALARY
+    spark: SparkSession, source: str, dest: str | None = None, limits: Limits = LIMITS
 ) -> DataFrame:
     """Run the mixed queue of all six procedures, each call seeing what the earlier ones did."""
     store = open_dest(spark, source, dest, replay_call_log)
-    verdicts = _serve(store, services.ALL_PROCEDURES, alert_salary)
+    verdicts = _serve(store, services.all_procedures(limits), limits.alert_salary)
     return verdicts.select("seq", "proc_name", "accepted")
 
 

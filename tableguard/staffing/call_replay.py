@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.functions import cents, first_match, is_true, let
-from tableguard.operators.constraints import Tables
+from tableguard.operators.constraints import Check, Tables
 from tableguard.operators.extremes import first_rows
 from tableguard.operators.folding import Fold, fold_in_order
 from tableguard.operators.joins import flag_matching, lookup, matching, not_matching, stack
@@ -49,18 +49,18 @@ _HIRE, _PAY, _MOVE = "create_employee", "set_salary", "add_department"
 _NEVER = 2**63 - 1
 
 
-def judge_call_log(tables: Tables, calls: DataFrame) -> DataFrame:
+def judge_call_log(tables: Tables, calls: DataFrame, week_limit: Check) -> DataFrame:
     """Add the ``reason`` against each call of a mixed queue."""
     calls = materialize(calls)
     people = calls.where(is_call(_HIRE, _PAY, _MOVE))
-    people = people.join(_judge_people(tables, people), "seq")
+    people = people.join(_judge_people(tables, people, week_limit), "seq")
     hires = people.where(is_call(_HIRE) & F.isnull("reason"))
     bookings = judge_bookings(tables, calls.where(is_call(*WORKLOAD_PROCEDURES)), hires)
     unknown = calls.where(~is_true(is_call(*TARGETS)))
     return stack([people, bookings, unknown.withColumn("reason", F.lit(UNKNOWN_PROCEDURE))])
 
 
-def judge_hires(tables: Tables, calls: DataFrame) -> DataFrame:
+def judge_hires(tables: Tables, calls: DataFrame, week_limit: Check) -> DataFrame:
     """Judge ``create_employee`` alone.
 
     A newcomer whom a department already names as its head sways the later hires where they work.
@@ -71,15 +71,16 @@ def judge_hires(tables: Tables, calls: DataFrame) -> DataFrame:
     new_heads = not_matching(named, tables["employee"], "emp_id", unique=True)
     swayed = matching(calls, new_heads, "dept_id").select("emp_id")
     swayed, count = materialize_and_count(swayed.distinct())
-    judged = [judge_staff_hires(tables, not_matching(calls, swayed, "emp_id", unique=True))]
+    unswayed = not_matching(calls, swayed, "emp_id", unique=True)
+    judged = [judge_staff_hires(tables, unswayed, week_limit)]
     if count:
         replayed = matching(calls, swayed, "emp_id", unique=True)
-        judged.append(replayed.join(_judge_people(tables, replayed), "seq"))
+        judged.append(replayed.join(_judge_people(tables, replayed, week_limit), "seq"))
     return stack(judged)
 
 
-def _judge_people(tables: Tables, calls: DataFrame) -> DataFrame:
-    requests, count = materialize_and_count(_requests(tables, calls))
+def _judge_people(tables: Tables, calls: DataFrame, week_limit: Check) -> DataFrame:
+    requests, count = materialize_and_count(_requests(tables, calls, week_limit))
     members = materialize(_stored_members(tables, requests))
 
     history = _histories(requests.withColumn("objection", F.lit(None).cast("string")), count)
@@ -104,7 +105,7 @@ def _judge_people(tables: Tables, calls: DataFrame) -> DataFrame:
     return history.select("seq", reason.alias("reason"), salary_after.alias("salary_after"))
 
 
-def _requests(tables: Tables, calls: DataFrame) -> DataFrame:
+def _requests(tables: Tables, calls: DataFrame, week_limit: Check) -> DataFrame:
     """The calls by the person they concern, with what is stored. Amounts are in cents."""
     person = F.when(is_call(_MOVE), F.col("head_id")).otherwise(F.col("emp_id"))
     calls = calls.withColumn("emp_id", person)
@@ -117,8 +118,9 @@ def _requests(tables: Tables, calls: DataFrame) -> DataFrame:
     rows = lookup(calls, stored, "emp_id")
     rows = flag_matching(rows, tables["department"], AS_HEAD, "named_head")
     rows = flag_matching(rows, tables["department"], "dept_id", "dept_stored", unique=True)
+    taken = F.when(F.col("emp_stored"), DUPLICATE_KEY)
     fault = first_match(
-        (is_call(_HIRE), F.coalesce(bad_hire(), F.when(F.col("emp_stored"), DUPLICATE_KEY))),
+        (is_call(_HIRE), F.coalesce(bad_hire(week_limit), taken)),
         (is_call(_PAY), bad_salary()),
         (F.isnull("dept_id"), NULL_KEY),
         (F.col("dept_stored"), DUPLICATE_KEY),

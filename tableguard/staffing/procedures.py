@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tableguard import reasons
 from tableguard.functions import first_match, is_true, too_long, too_wide
-from tableguard.operators.constraints import Tables
+from tableguard.operators.constraints import Check, Tables
 from tableguard.operators.joins import flag_matching, lookup
 from tableguard.operators.narrowing import narrow
 from tableguard.operators.running import running
@@ -23,7 +23,6 @@ from tableguard.staffing.model import (
     MONEY,
     NAME_LENGTH,
     SALARY_DIGITS,
-    WEEK_LIMIT,
 )
 from tableguard.staffing.pay import AS_HEAD
 
@@ -56,7 +55,7 @@ def screen_keys(tables: Tables, calls: DataFrame) -> DataFrame:
     return aimed.withColumn("reason", reason)
 
 
-def bad_hire() -> Column:
+def bad_hire(week_limit: Check) -> Column:
     """The reason that the arguments of ``create_employee`` are unusable, or null."""
     return first_match(
         (
@@ -65,7 +64,7 @@ def bad_hire() -> Column:
         ),
         (too_long("emp_name", NAME_LENGTH), reasons.STRING_TOO_LONG),
         (F.isnull("emp_id"), reasons.NULL_KEY),
-        (WEEK_LIMIT.fails(), WEEK_LIMIT.reason),
+        (week_limit.fails(), week_limit.reason),
     )
 
 
@@ -77,7 +76,7 @@ def bad_salary() -> Column:
     )
 
 
-def judge_staff_hires(tables: Tables, calls: DataFrame) -> DataFrame:
+def judge_staff_hires(tables: Tables, calls: DataFrame, week_limit: Check) -> DataFrame:
     """Judge ``create_employee`` where no newcomer is a head: widths, week, keys and head's pay.
 
     An accepted hire earns less than the head, so it cannot sway the pay check of a later one. Order
@@ -87,9 +86,10 @@ def judge_staff_hires(tables: Tables, calls: DataFrame) -> DataFrame:
     pay = _pay_by_department(members)
     departments = tables["department"].select("dept_id", F.lit(True).alias("dept_stored"))
     rows = lookup(calls, departments.join(pay, "dept_id", "left"), "dept_id")
+    stored = F.when(F.col("emp_stored"), reasons.DUPLICATE_KEY)
     rows = flag_matching(rows, tables["employee"], "emp_id", "emp_stored", unique=True).withColumns(
         {
-            "own_fault": F.coalesce(bad_hire(), F.when(F.col("emp_stored"), reasons.DUPLICATE_KEY)),
+            "own_fault": F.coalesce(bad_hire(week_limit), stored),
             "dept_fault": first_match(
                 (F.isnotnull("dept_id") & F.isnull("dept_stored"), reasons.MISSING_PARENT),
                 (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableguard.plans.replaying import services
 from tableguard.plans.stores import open_dest
 from tableguard.sources.store import TableStore
-from tableguard.staffing.model import ALERT_SALARY
+from tableguard.staffing.model import ALERT_SALARY, LIMITS, Limits
 from tableguard.streaming.runner import run_stream
 
 
@@ -37,11 +37,12 @@ def stream_call_log(
     source: str,
     dest: str | None = None,
     every: str | None = None,
-    alert_salary: int = ALERT_SALARY,
+    limits: Limits = LIMITS,
 ) -> DataFrame:
     """Serve all six procedures from one stream, keeping tables, verdicts and alerts consistent."""
     store = open_dest(spark, source, dest, stream_call_log)
-    verdicts = _serve(store, "call_log", services.ALL_PROCEDURES, every, alert_salary)
+    service = services.all_procedures(limits)
+    verdicts = _serve(store, "call_log", service, every, limits.alert_salary)
     return verdicts.select("seq", "proc_name", "accepted", "reason", "code", "message")
 
 
