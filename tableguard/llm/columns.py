@@ -16,9 +16,22 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def spaced(text: Column) -> Column:
+    """The text with a space for each character of ASCII white space."""
+    # Plain replacements work on the bytes, which makes five of them cheaper than one pattern.
+    for character in WHITE_SPACE.replace(" ", ""):
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return text
+
+
+def split_at_spaces(text: Column) -> Column:
+    """The ``words`` of a text that is ``spaced`` already."""
+    return F.array_remove(F.split(text, " "), "")
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return split_at_spaces(spaced(text))
 
 
 def word_count(text: Column) -> Column:
@@ -36,8 +49,10 @@ def window_hashes(items: Column, width: int) -> Column:
     """A 64-bit hash of every run of ``width`` consecutive items; none if there are fewer items."""
 
     def hashes(bound: Column) -> Column:
+        def hashed(first: Column, start: Column) -> Column:
+            return F.xxhash64(first, *(bound[start + step] for step in range(1, width)))
+
         count = F.greatest(F.size(bound) - (width - 1), F.lit(0))
-        shifted = (F.slice(bound, start + 1, count) for start in range(width))
-        return F.transform(F.arrays_zip(*shifted), lambda window: F.xxhash64(window))
+        return F.transform(F.slice(bound, 1, count), hashed)
 
     return let(items, hashes)

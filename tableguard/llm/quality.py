@@ -7,20 +7,23 @@ would if every rule had to pass.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.functions import let
-from tableguard.llm.columns import WORD, or_empty, window_hashes, words
+from tableguard.llm.columns import WORD, or_empty, spaced, split_at_spaces, window_hashes
 from tableguard.llm.rows import DOCUMENT_KEY, document_key, join_findings, unpack
 from tableguard.sources.scratch import materialize
 
 FOR, ABSTAIN, AGAINST = 1, 0, -1
 REPEAT_WINDOW = 5
 BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
+# Runs of lower-case Latin words add to no count of marks or capitals, so they are cut out first.
+# The JVM looks listed characters up in a table, which is much faster than a Unicode class.
+_PLAIN_WORDS = f" [ {''.join(filter(str.islower, map(chr, range(256))))}]* "
 
 # Rules are taken to be no worse than a coin and never certain, and most documents to be good.
 # Without that, a clean corpus would be split into two classes all the same.
@@ -154,73 +157,96 @@ def text_signals(docs: DataFrame) -> DataFrame:
     more than once. Of the ``n_text_lines`` with a word, ``n_dup_lines`` equal an earlier one.
     """
     text = or_empty("text")
-    text_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    parts = docs.select(*document_key(), lines.alias("lines"), spaced(text).alias("spaced"))
+    parts = parts.select(
+        *DOCUMENT_KEY,
+        *_line_signals(F.col("lines")),
+        let(split_at_spaces(F.col("spaced")), _word_signals).alias("words"),
+        F.regexp_replace("spaced", _PLAIN_WORDS, " ").alias("unusual"),
+    )
     # With every run of letters and digits cut to one "a", the patterns have far less to read.
-    outline = F.regexp_replace(text, r"[\p{L}\p{M}\p{N}]+", "a")
-    groups = docs.select(
-        *document_key(),
-        let(words(text), _word_signals).alias("words"),
-        let(text_lines, _line_signals).alias("lines"),
-        let(outline, _mark_signals).alias("marks"),
-        _characters(text, r"\p{Lu}+").cast("bigint").alias("n_capitals"),
+    parts = parts.withColumn("outline", F.regexp_replace("unusual", r"[\p{L}\p{M}\p{N}]+", "a"))
+    counted = parts.select(
+        "*",
+        "words.*",
+        *_mark_signals(F.col("outline")),
+        *_counts(n_capitals=_characters(F.col("unusual"), r"\p{Lu}+")),
     )
-    return groups.select(*DOCUMENT_KEY, "words.*", "lines.*", "marks.*", "n_capitals")
+    return _count_repeat_words(counted.drop("words", "unusual", "outline"))
 
 
 def _word_signals(found: Column) -> Column:
-    following = F.slice(found, 2, F.size(found))
-    return _counts(
+    counts = _counts(
         n_words=F.size(found),
         word_chars=F.length(F.array_join(found, "")),
-        n_echoes=F.size(F.array_remove(F.zip_with(found, following, F.equal_null), False)),
-        n_repeat_words=let(window_hashes(found, REPEAT_WINDOW), _words_in_repeated_windows),
+        n_echoes=F.size(F.array_remove(_with_next(found, F.equal_null), False)),
     )
+    return F.struct(*counts, window_hashes(found, REPEAT_WINDOW).alias("windows"))
 
 
-def _line_signals(lines: Column) -> Column:
+def _line_signals(lines: Column) -> list[Column]:
     repeats = F.size(lines) - F.size(F.array_distinct(lines))
     return _counts(n_text_lines=F.size(lines), n_dup_lines=repeats)
 
 
-def _mark_signals(outline: Column) -> Column:
+def _mark_signals(outline: Column) -> list[Column]:
+    marks = F.replace(F.replace(outline, F.lit("a")), F.lit(" "))
     return _counts(
-        n_symbols=_characters(outline, "[#*$%&|<>]+"),
-        n_marks=F.length(F.regexp_replace(outline, r"[a \t-\r]+", "")),
-        n_mark_runs=F.regexp_count(outline, F.lit(r"([^a. \t-\r])\1++")),
-        n_letterless_words=F.regexp_count(outline, F.lit(r"[^a \t-\r](?<!\S\S)[^a\s]*+(?!\S)")),
+        n_symbols=_characters(marks, "[#*$%&|<>]+"),
+        n_marks=F.length(marks),
+        n_mark_runs=F.regexp_count(outline, F.lit(r"([^a. ])\1++")),
+        n_letterless_words=F.regexp_count(outline, F.lit(r"[^a ](?<!\S\S)[^a ]*+(?!\S)")),
         n_odd_endings=F.regexp_count(outline, F.lit(r"[#*$%&|<>@^~=+_\\/!](?<!a!)(?!\S)")),
     )
 
 
-def _words_in_repeated_windows(windows: Column) -> Column:
-    """Sorting brings equal windows together. Texts without any, the usual case, skip the sort."""
+def _count_repeat_words(rows: DataFrame) -> DataFrame:
+    """Replace the hashes of a text's ``windows`` by ``n_repeat_words``.
+
+    Sorting brings equal windows together. Texts without any, the usual case, skip all of it. Each
+    step is a column of its own, because nothing inside a lambda runs as generated code.
+    """
+    windows, ranked, single = F.col("windows"), F.col("ranked"), F.col("single")
+    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
+    repeated = _with_next(ranked, lambda window, following: F.when(window == following, window))
+    covered = let(single, lambda bound: _covered_words(windows, bound))
+    return (
+        rows.withColumn("ranked", F.when(has_repeats, F.sort_array(windows)))
+        .withColumn("single", F.array_except(windows, repeated))
+        .select("*", *_counts(n_repeat_words=F.when(single.isNull(), 0).otherwise(covered)))
+        .drop("windows", "ranked", "single")
+    )
+
+
+def _covered_words(windows: Column, single: Column) -> Column:
+    """The number of words in the ``windows`` that their subsequence ``single`` leaves out.
 
-    def repeated_starts(ranked: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            before, after = (F.get(ranked, rank + step)["hash"] for step in (-1, 1))
-            return (window["hash"] == before) | (window["hash"] == after)
+    The two are walked side by side, and ``gap`` is how far back the last window was left out.
+    """
 
-        return F.sort_array(F.filter(ranked, has_twin)["start"])
+    def state(passed: Column, gap: Column, covered: Column) -> Column:
+        return F.struct(passed.alias("passed"), gap.alias("gap"), covered.alias("covered"))
 
-    def covered(starts: Column) -> Column:
-        def new_words(start: Column, rank: Column) -> Column:
-            return F.least(start - F.get(starts, rank - 1), F.lit(REPEAT_WINDOW))
+    def step(before: Column, window: Column) -> Column:
+        passed, gap, covered = before["passed"], before["gap"], before["covered"]
+        if_single = F.when(window == F.get(single, passed), state(passed + 1, gap + 1, covered))
+        added = F.least(gap, F.lit(REPEAT_WINDOW))
+        return if_single.otherwise(state(passed, F.lit(1), covered + added))
 
-        return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, n: total + n)
+    return F.aggregate(windows, state(F.lit(0), F.lit(REPEAT_WINDOW), F.lit(0)), step)["covered"]
 
-    numbered = F.transform(
-        windows, lambda window, start: F.struct(window.alias("hash"), start.alias("start"))
-    )
-    count = let(let(F.sort_array(numbered), repeated_starts), covered)
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(count)
+
+def _with_next(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    return F.zip_with(items, F.slice(items, 2, F.size(items)), combine)
 
 
 def _characters(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
-def _counts(**counts: Column) -> Column:
-    return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
+def _counts(**counts: Column) -> list[Column]:
+    return [count.cast("bigint").alias(name) for name, count in counts.items()]
 
 
 def _accuracy(documents: Mapping[tuple[int, ...], float], rule: int, right: int) -> float:

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -27,6 +28,18 @@ def base_counts(text):
     )
 
 
+def style_counts(text):
+    found = words(text)
+    return {
+        "n_capitals": sum(map(str.isupper, text)),
+        "n_marks": sum(not character.isalnum() for character in "".join(found)),
+        "n_mark_runs": len(re.findall(r"([^\w\s.])\1+", text)),
+        "n_letterless_words": sum(not any(map(str.isalnum, word)) for word in found),
+        "n_odd_endings": sum(bool(re.search(r"([#|]|(?<!\w)!)$", word)) for word in found),
+        "n_echoes": sum(word == following for word, following in zip(found, found[1:])),
+    }
+
+
 def junk(seed):
     """Prose that is spoilt on purpose, in one of three ways."""
     found = prose(seed, 60).split()
@@ -44,6 +57,15 @@ def test_base_counts_match_the_plain_rule(spark):
     assert not runs_python(quality.text_signals(docs))
 
 
+def test_counts_of_style_match_the_plain_rule(spark):
+    draws = random.Random(3)
+    texts = ["".join(draws.choices("abé    \t\nAÉ7!!.,#|", k=n)) for n in range(150)]
+    texts += [" " * 200_000, " " + "a" * 200_000, "ab " * 100_000]
+    found = quality.text_signals(table(spark, list(enumerate(texts)))).orderBy("doc_id")
+    counts = [row.asDict() for row in found.select(*style_counts("")).collect()]
+    assert counts == [style_counts(text) for text in texts]
+
+
 def test_expectation_maximisation_recovers_the_accuracies():
     draws, accuracies = random.Random(2), (0.95, 0.85, 0.75, 0.65, 0.9)
 
