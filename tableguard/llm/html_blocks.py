@@ -77,7 +77,36 @@ def page_lines(page: str) -> list[tuple[str, Role]]:
     """The visible blocks in page order, with references decoded and white space collapsed.
 
     Any string is accepted. Open elements end with their parent, and stray end tags are ignored.
+
+    Some sites wrap the whole page in a form, or in an element that is named after its sidebar. So
+    if no article is left, that with the page's headline is read without what surrounds it, and
+    stands for the page if it has more to say.
     """
+    lines = _read(page)
+    if any(role >= Role.IN_ARTICLE for _, role in lines):
+        return lines
+    return max(lines, _read(_headed_article(page)), key=_content_length)
+
+
+def _headed_article(page: str) -> str:
+    """The markup of the first ``article`` element with an ``h1`` of its own; empty if none."""
+    starts, headed = [], None
+    for tag in _MARKUP.finditer(page):
+        name = (tag["name"] or "").lower()
+        if name == "h1" and starts and headed is None:
+            headed = starts[-1]
+        elif name == "article" and not tag["end"]:
+            starts.append(tag.start())
+        elif name == "article" and starts and starts.pop() == headed:
+            return page[headed : tag.end()]
+    return "" if headed is None else page[headed:]
+
+
+def _content_length(lines: list[tuple[str, Role]]) -> int:
+    return sum(len(text) for text, role in lines if role != Role.FURNITURE)
+
+
+def _read(page: str) -> list[tuple[str, Role]]:
     lines, parts, stack, n_open = [], [], [_Context()], {}
     position = 0
 

@@ -49,7 +49,28 @@ def test_markup_is_read_as_a_browser_would(page, content):
     assert [text for text, role in page_lines(page) if role != Role.FURNITURE] == content
 
 
-@pytest.mark.parametrize("piece", ["<", "<a b='", "<div>", "<!--", "</b>", "<p><b>", "<a =  "])
+@pytest.mark.parametrize("wrapper", ["<form id=page>", "<div class=content-sidebar-wrap>"])
+def test_an_article_is_found_in_a_wrapper_that_looks_like_furniture(wrapper):
+    article = "<h1>Title</h1><p>First<div id=comments><article>Reply</article></div><p>Last"
+    page = f"Skip{wrapper}<article>Teaser</article><article>{article}</article><aside>More"
+    content = [text for text, role in page_lines(page) if role != Role.FURNITURE]
+    assert content == ["Title", "First", "Last"]
+
+
+@pytest.mark.parametrize(
+    "page, content",
+    [
+        ("<div class=sidebar><article><h1>Teaser</h1></article></div>The story", ["The story"]),
+        ("<div id=comments><article><h3>Reader</h3><p>A reply</article></div>", []),
+    ],
+)
+def test_articles_that_are_furniture_stay_out(page, content):
+    assert [text for text, role in page_lines(page) if role != Role.FURNITURE] == content
+
+
+@pytest.mark.parametrize(
+    "piece", ["<", "<a b='", "<div>", "<!--", "</b>", "<p><b>", "<a =  ", "<article><h1>"]
+)
 def test_broken_markup_takes_no_quadratic_time(piece):
     assert len(page_lines(piece * 100_000)) <= 1
 
