@@ -5,6 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def chunks(rows: pa.RecordBatch | pa.Array, sizes: pa.Array, limit: int) -> Iterator:
@@ -12,3 +13,23 @@ def chunks(rows: pa.RecordBatch | pa.Array, sizes: pa.Array, limit: int) -> Iter
     chunk = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // limit
     cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1), len(rows)]
     return (rows.slice(start, end - start) for start, end in itertools.pairwise(cuts))
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, between ASCII white space, and the borders of each text's among them.
+
+    Text ``i`` has the words from ``borders[i]`` up to ``borders[i + 1]``. No text may be null.
+    """
+    split = pc.ascii_split_whitespace(texts)
+    filled = pc.binary_length(split.values).to_numpy() > 0
+    return split.values.filter(filled), kept_borders(split.offsets.to_numpy(), filled)
+
+
+def kept_borders(borders: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """Where the borders between some items lie once only the ``kept`` ones are left."""
+    return np.append(0, np.cumsum(kept))[borders]
+
+
+def join_items(items: pa.Array, borders: np.ndarray, separator: str | bytes) -> pa.Array:
+    """The items between each two borders, joined."""
+    return pc.binary_join(pa.ListArray.from_arrays(borders, items), separator)

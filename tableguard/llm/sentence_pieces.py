@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from tableguard.llm.batches import chunks
 from tableguard.llm.piece_lattice import PieceCodec, Vocabulary
+from tableguard.llm.tokenizer_files import tokenizer_file
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
@@ -32,7 +33,7 @@ def load_vocabulary(spark: SparkSession, model_path: str | None = None) -> Vocab
     A unigram model's scores are log probabilities. A BPE model only ranks its pieces, so they get
     probabilities by Zipf's law. The model needs byte fallback, or some texts could not be spelt.
     """
-    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    model_path = model_path or tokenizer_file(DEFAULT_MODEL)
     if os.path.isfile(model_path):
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     else:
