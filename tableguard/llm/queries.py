@@ -3,20 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.llm import mixing, neighbours, sentence_pieces, warc
+from tableguard.llm import mixing, neighbours, packing, sentence_pieces, warc
 from tableguard.llm.capture_index import capture_history
 from tableguard.llm.columns import or_empty, word_count
+from tableguard.llm.hard_negatives import mine_hard_negatives
 from tableguard.llm.html_extraction import extract_main_text
 from tableguard.llm.licenses import scan_licenses
 from tableguard.llm.line_dedup import drop_common_lines
+from tableguard.llm.periodic_runs import collapse_periodic_runs
 from tableguard.llm.quality import assess_quality
 from tableguard.llm.simhash import near_duplicate_groups
+from tableguard.llm.tokenizer_files import tokenizer_file
 from tableguard.llm.toxicity import score_toxicity, train_toxicity
 from tableguard.sources.parquet import read_table
 from tableguard.sources.scratch import materialize, scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXIC_FROM = 0.3
+PACKING_TOKENIZER = "word_bpe_49k.json"
 
 
 def sampled_pieces(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
@@ -103,5 +107,39 @@ def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def packed_sequences(
+    spark: SparkSession, source: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of 4096 tokens; give each piece's place and checksum."""
+    docs = read_table(spark, source, "documents")
+    pieces = packing.cut_into_pieces(docs, tokenizer_path or tokenizer_file(PACKING_TOKENIZER))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Count each document's periodic runs, describe the longest, and digest runs and kept words."""
+    fields = ("start", "length", "period")
+
+    def line(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", *(run[name] for name in fields))
+
+    lengths = F.col("runs.length")
+    longest = F.get("runs", (F.array_position(lengths, F.array_max(lengths)) - 1).cast("int"))
+    exponent = F.call_function("div", 1000 * longest["length"], longest["period"])
+    return collapse_periodic_runs(docs.select("doc_id", "text")).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        *(longest[name].alias(name) for name in fields),
+        exponent.alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def hard_negative_triples(embeddings: DataFrame) -> DataFrame:
+    """Mine three hard negatives for five positives of each row whose id divides by 50."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 50 == 0)
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
