@@ -215,7 +215,7 @@ def _tile_winners(
 
 
 def _top_per_slot(scores: np.ndarray, limits: np.ndarray, lowest: np.ndarray, k: int) -> tuple:
-    """The row, slot and column of the ``k`` highest scores in each slot; the first ones on a tie."""
+    """The row, slot and column of the ``k`` highest scores in each slot; the first on a tie."""
     last_limit = np.where(limits > _LOWEST, limits, _HIGHEST).min(axis=1, keepdims=True)
     cutoff = np.maximum(lowest, _LOWEST + 1)
     if scores.shape[1] > k:
