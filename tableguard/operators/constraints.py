@@ -3,17 +3,18 @@
 Nulls follow SQL: a null foreign key and a comparison with null both pass.
 """
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableguard import reasons
 from tableguard.functions import any_null, first_match, too_long, too_wide
-from tableguard.operators.joins import lookup, not_matching, stack
+from tableguard.operators.joins import flag_matching, lookup, not_matching, stack
 
 
 class RuleViolationError(RuntimeError):
@@ -36,6 +37,16 @@ class Rule(Protocol):
         """The given columns of the offending rows, a ``reason``, and the ``row_count`` of each."""
 
 
+@runtime_checkable
+class FlaggingRule(Rule, Protocol):
+    """A rule with one ``reason`` that can share a pass over its table with other rules."""
+
+    reason: str
+
+    def flag(self, rows: DataFrame, tables: Tables, name: str) -> DataFrame:
+        """Add to the rows of the table a column that is true where the rule is broken."""
+
+
 @dataclass(frozen=True)
 class PrimaryKey:
     """The columns are never null, and no two rows share them."""
@@ -74,6 +85,7 @@ class ForeignKey:
     parent_column: str
     deferred: bool = False
     cascades: bool = False
+    reason: str = reasons.MISSING_PARENT
 
     @property
     def on(self) -> dict[str, str]:
@@ -91,7 +103,11 @@ class ForeignKey:
         return not_matching(self._referring(tables), tables[self.parent], self.on)
 
     def violations(self, tables: Tables, columns: Sequence[str]) -> DataFrame:
-        return _each_row(self.orphans(tables), columns, reasons.MISSING_PARENT)
+        return _each_row(self.orphans(tables), columns, self.reason)
+
+    def flag(self, rows: DataFrame, tables: Tables, name: str) -> DataFrame:
+        found = flag_matching(rows, tables[self.parent], self.on, name)
+        return found.withColumn(name, F.isnotnull(self.column) & ~F.col(name))
 
     def _referring(self, tables: Tables) -> DataFrame:
         return tables[self.table].where(F.isnotnull(self.column))
@@ -108,9 +124,16 @@ class RowRule(ABC):
     def fails(self) -> Column:
         """True on the rows that break the rule."""
 
+    def reads(self, column: str) -> bool:
+        """Whether a new value in the column may break the rule."""
+        return True
+
     def violations(self, tables: Tables, columns: Sequence[str]) -> DataFrame:
         return _each_row(tables[self.table].where(self.fails()), columns, self.reason)
 
+    def flag(self, rows: DataFrame, tables: Tables, name: str) -> DataFrame:
+        return rows.withColumn(name, self.fails())
+
 
 @dataclass(frozen=True)
 class Check(RowRule):
@@ -122,6 +145,9 @@ class Check(RowRule):
     def fails(self) -> Column:
         return ~F.expr(self.condition)
 
+    def reads(self, column: str) -> bool:
+        return bool(re.search(rf"(?<!\w){re.escape(column)}(?!\w)", self.condition, re.IGNORECASE))
+
 
 @dataclass(frozen=True)
 class MaxDigits(RowRule):
@@ -134,6 +160,9 @@ class MaxDigits(RowRule):
     def fails(self) -> Column:
         return too_wide(self.column, self.digits)
 
+    def reads(self, column: str) -> bool:
+        return column == self.column
+
 
 @dataclass(frozen=True)
 class MaxLength(RowRule):
@@ -146,6 +175,9 @@ class MaxLength(RowRule):
     def fails(self) -> Column:
         return too_long(self.column, self.limit)
 
+    def reads(self, column: str) -> bool:
+        return column == self.column
+
 
 @dataclass(frozen=True)
 class CountLimit:
@@ -167,6 +199,9 @@ class CountLimit:
         groups = self.groups_over(tables, "row_count").withColumn("reason", F.lit(self.reason))
         return _members(tables[self.table], groups, [self.column], columns)
 
+    def flag(self, rows: DataFrame, tables: Tables, name: str) -> DataFrame:
+        return flag_matching(rows, self.groups_over(tables, name), self.column, name, unique=True)
+
 
 @dataclass(frozen=True)
 class SumLimit:
@@ -195,6 +230,10 @@ class SumLimit:
     def violations(self, tables: Tables, columns: Sequence[str]) -> DataFrame:
         return _each_row(self.parents_over(tables, "_total"), columns, self.reason)
 
+    def flag(self, rows: DataFrame, tables: Tables, name: str) -> DataFrame:
+        loaded = lookup(rows, self.totals(tables, name), self.key)
+        return loaded.withColumn(name, F.col(name) > F.col(self.capacity))
+
 
 @dataclass(frozen=True)
 class CustomRule:
@@ -217,17 +256,21 @@ def validate(
     ``identify`` names, for each table, the columns that its offending rows are reported by. The
     report has ``rule_name``, ``table_name``, all those columns (null where they belong to another
     table), ``reason`` and ``row_count``.
+
+    A table's rules share one pass over it, in which each row gets the array of those it breaks.
+    Beyond that, only the columns that other rows are looked up by are read.
     """
-    found = stack(
-        rule.violations(tables, identify[rule.table]).withColumns(
-            {"rule_name": F.lit(rule.name), "table_name": F.lit(rule.table)}
-        )
-        for rule in rules
-    )
+    found = []
+    for table in dict.fromkeys(rule.table for rule in rules):
+        own, columns = [rule for rule in rules if rule.table == table], identify[table]
+        if fused := [rule for rule in own if _shares_pass(rule, columns)]:
+            found.append(_one_pass(tables, table, fused, columns))
+        for rule in (rule for rule in own if not _shares_pass(rule, columns)):
+            names = {"rule_name": F.lit(rule.name), "table_name": F.lit(table)}
+            found.append(rule.violations(tables, columns).withColumns(names))
     columns = dict.fromkeys(name for rule in rules for name in identify[rule.table])
-    return found.groupBy("rule_name", "table_name", *columns, "reason").agg(
-        F.sum("row_count").alias("row_count")
-    )
+    report = stack(found).groupBy("rule_name", "table_name", *columns, "reason")
+    return report.agg(F.sum("row_count").alias("row_count"))
 
 
 def require(tables: Tables, rules: Sequence[Rule]) -> None:
@@ -244,6 +287,35 @@ def group_sizes(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*group).agg(F.count("*").alias(name))
 
 
+def _shares_pass(rule: Rule, columns: Sequence[str]) -> bool:
+    """A primary key does if rows are reported by it, since they are then counted by it anyway."""
+    reported_by = isinstance(rule, PrimaryKey) and set(rule.columns) == set(columns)
+    return reported_by or isinstance(rule, FlaggingRule)
+
+
+def _one_pass(tables: Tables, table: str, rules: list[Rule], columns: Sequence[str]) -> DataFrame:
+    """Count the rows by ``columns`` and broken rule. For a primary key, all rows are counted."""
+    rows, broken, explained = tables[table], [], []
+    repeated = F.when(F.col("row_count") > 1, reasons.DUPLICATE_KEY)
+    for number, rule in enumerate(rules):
+        if isinstance(rule, PrimaryKey):
+            broken.append(F.lit(number))
+            explained.append(F.when(any_null(columns), reasons.NULL_KEY).otherwise(repeated))
+        else:
+            rows = rule.flag(rows, tables, f"_breaks_{number}")
+            broken.append(F.when(F.col(f"_breaks_{number}"), number))
+            explained.append(F.lit(rule.reason))
+    listed = rows.select(*columns, F.explode(F.array(*broken)).alias("_rule"))
+    counts = group_sizes(listed.dropna(subset=["_rule"]), [*columns, "_rule"], "row_count")
+    return counts.select(
+        F.lit([rule.name for rule in rules])[F.col("_rule")].alias("rule_name"),
+        F.lit(table).alias("table_name"),
+        *columns,
+        F.array(*explained)[F.col("_rule")].alias("reason"),
+        "row_count",
+    ).dropna(subset=["reason"])
+
+
 def _each_row(rows: DataFrame, columns: Sequence[str], reason: Column | str) -> DataFrame:
     one = F.lit(1).cast("bigint")
     return rows.select(*columns, F.lit(reason).alias("reason"), one.alias("row_count"))

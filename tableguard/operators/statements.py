@@ -5,10 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, IntegralType
 
 from tableguard.functions import is_true
-from tableguard.operators.joins import stack
+from tableguard.operators.joins import lookup, stack
 
 
 def empty_like(table: DataFrame) -> DataFrame:
@@ -87,10 +87,27 @@ class Insert:
 
 @dataclass(frozen=True)
 class Update:
-    """``UPDATE ... SET values WHERE condition``. Strings are SQL expressions."""
+    """``UPDATE ... SET values FROM using WHERE condition``. Strings are SQL expressions.
+
+    ``using`` is looked up by the columns that it shares with the table. Its other columns are null
+    for a row that it lacks, and those of its smallest row where it has several.
+    """
 
     condition: Column | str
     values: Mapping[str, Column | str]
+    using: DataFrame | None = None
+
+    def scope(self, table: DataFrame) -> DataFrame:
+        """The rows of the table, with all the columns that the expressions can read."""
+        if unknown := self.values.keys() - set(table.columns):
+            raise ValueError(f"The table has no columns {sorted(unknown)}")
+        if self.using is None:
+            return table
+        shared = [name for name in self.using.columns if name in table.columns]
+        found = F.min(F.struct(*self.using.drop(*shared).columns)).alias("_found")
+        return lookup(table, self.using.groupBy(*shared).agg(found), shared).select(
+            *table.columns, "_found.*"
+        )
 
 
 @dataclass(frozen=True)
@@ -100,11 +117,49 @@ class Delete:
     condition: Column | str
 
 
-def change_set(table: DataFrame, statements: Sequence[Insert | Update | Delete]) -> DataFrame:
+Action = Insert | Update | Delete
+
+
+def row_images(table: DataFrame, action: Action) -> DataFrame:
+    """The ``old_row`` and ``new_row`` of each row that an action touches; stored repeats come once.
+
+    Each image has its own key, so an update may move a row. A value that its column cannot hold
+    does not fail the job: it is null in ``new_row``, and given as text in the map ``unfit_values``.
+    """
+    image, absent = F.struct(*table.columns), F.lit(None).cast(table.schema.toNullable())
+    match action:
+        case Insert(rows):
+            rows = rows.toDF(*table.columns).withColumn("_old", absent)
+            values = {name: F.col(name) for name in table.columns}
+        case Update(condition, values):
+            # Arithmetic on narrow integers would overflow before its result could be refused.
+            narrow = (f.name for f in table.schema if isinstance(f.dataType, IntegralType))
+            widened = {name: F.col(name).cast("bigint") for name in narrow}
+            rows = action.scope(table).where(_expression(condition)).distinct()
+            rows = rows.withColumns({"_old": image, **widened})
+        case Delete(condition):
+            rows = table.where(_expression(condition)).distinct().withColumn("_old", image)
+            values = {}
+        case _:
+            raise TypeError(f"Not a statement: {action!r}")
+
+    asked = rows.select("_old", *(_expression(values[name]).alias(name) for name in values))
+    fitted = {name: F.col(name).try_cast(table.schema[name].dataType) for name in values}
+    columns = (fitted.get(name, F.col("_old")[name]).alias(name) for name in table.columns)
+    lost = [F.when(fitted[name].isNull(), F.col(name).cast("string")) for name in values]
+    unfit = F.map_from_arrays(F.lit(list(values)), F.array(*lost)).cast("map<string, string>")
+    return asked.select(
+        F.col("_old").alias("old_row"),
+        (absent if isinstance(action, Delete) else F.struct(*columns)).alias("new_row"),
+        F.map_filter(unfit, lambda _, value: value.isNotNull()).alias("unfit_values"),
+    )
+
+
+def change_set(table: DataFrame, statements: Sequence[Action]) -> DataFrame:
     """Run the statements in order and return the images of every row that each one touches.
 
     The columns are ``stmt_no`` (from 1), ``op``, ``set_columns``, ``old_row`` and ``new_row``. An
-    update touches every row it matches, even if no value changes.
+    update touches every row it matches, even if no value changes, and may change its key.
     """
     image = F.struct(*table.columns)
     types = dict(table.dtypes)
@@ -117,6 +172,7 @@ def change_set(table: DataFrame, statements: Sequence[Insert | Update | Delete])
                 table = insert_rows(table, rows)
             case Update(condition, values):
                 op, assigned, condition = "update", list(values), _expression(condition)
+                table = statement.scope(table)
                 values = {name: _expression(values[name]).cast(types[name]) for name in values}
                 touched = table.where(condition).withColumns({"old_row": image, **values})
                 images = touched.select("old_row", image.alias("new_row"))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard.operators.constraints import Rule, validate
-from tableguard.operators.joins import lookup, matching, not_matching
+from tableguard.operators.joins import lookup, matching, not_matching, stack
 from tableguard.operators.merging import net_writes, upsert
+from tableguard.operators.transactions import Outcome, Statement, run_transaction
 from tableguard.plans.guarding.triggers import append_alerts
 from tableguard.plans.stores import open_dest, open_source
-from tableguard.staffing import end_states
+from tableguard.staffing import end_states, scripts
 from tableguard.staffing.logs import changes_to
 from tableguard.staffing.model import (
     CAPACITY,
@@ -84,20 +85,34 @@ def apply_all_or_nothing(
     source: str,
     dest: str | None = None,
     rules: Sequence[Rule] = BATCH_RULES,
+    steps: Sequence[Statement] | None = None,
+    limits: Limits = LIMITS,
 ) -> DataFrame:
     """Apply the whole log as one batch, and publish the five new tables only if no rule fails.
 
+    Given ``steps``, the batch is these statements in place of the log. They run as one transaction
+    under the keys, widths and triggers with their ``limits``, and the rows refused count as broken.
+
     The rules run on the written candidate, old faults included. ``broken_rows`` is published
     either way. The result counts each table's rows before, in the candidate, broken and after.
     """
-    tables = open_source(spark, source)
-    candidate = {
-        name: upsert(tables[name], net_writes(changes_to(tables["row_change"], name), key), key)
-        for name, key in CATALOG.keys.items()
-    }
+    tables, outcome = open_source(spark, source), None
+    if steps is None:
+        log = tables["row_change"]
+        candidate = {
+            name: upsert(tables[name], net_writes(changes_to(log, name), key), key)
+            for name, key in CATALOG.keys.items()
+        }
+    else:
+        outcome = run_transaction(tables, steps, scripts.rulebook(limits))
+        candidate = outcome.candidate
+
     with open_dest(spark, source, dest, apply_all_or_nothing).new_version() as version:
         candidate = version.replace_all(candidate)
-        broken = version.replace("broken_rows", validate(candidate, rules, CATALOG.keys)).result()
+        broken = validate(candidate, rules, CATALOG.keys)
+        if outcome and not outcome.committed:
+            broken = _with_refused_rows(broken, outcome)
+        broken = version.replace("broken_rows", broken).result()
         published = broken.isEmpty()
         if not published:
             version.withdraw(*candidate)
@@ -116,3 +131,14 @@ def apply_all_or_nothing(
         .withColumn("published", F.lit(published))
         .withColumn("final_rows", F.col("candidate_rows" if published else "stored_rows"))
     )
+
+
+def _with_refused_rows(broken: DataFrame, outcome: Outcome) -> DataFrame:
+    """Add a transaction's objections to a report, under the keys that the candidate gives them."""
+    objections = outcome.touched_rows().select(
+        "table_name", F.inline("objections"), F.coalesce("new_row", "old_row").alias("image")
+    )
+    keyed = objections.select("*", "image.*").withColumn("key", CATALOG.row_id())
+    refused = keyed.selectExpr("rule_name", "key.*", "reason", "1L AS row_count")
+    both = stack([broken, refused]).groupBy(*refused.drop("row_count").columns)
+    return both.agg(F.max("row_count").alias("row_count"))

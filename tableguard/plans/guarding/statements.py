@@ -1,4 +1,9 @@
-"""Scripts of bulk statements, each of which takes effect only if no key or guard objects."""
+"""Scripts of bulk statements, which take effect only if no key, width or trigger objects.
+
+Both jobs publish a transaction's ``touched_rows``, with both images and every objection, together
+with its effects, its alerts and a progress note. So a run on the same ``dest`` goes on with the
+next transaction. By the end ``dest`` has all five tables.
+"""
 
 from collections.abc import Sequence
 
@@ -6,17 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard.operators.constraints import Tables
-from tableguard.operators.joins import matching, not_matching
+from tableguard.operators.extremes import first_rows
+from tableguard.operators.joins import lookup, matching, not_matching
 from tableguard.operators.statements import Delete, Insert, Update
-from tableguard.plans.stores import open_dest
-from tableguard.sources.scratch import materialize_and_count
-from tableguard.staffing import guards, scripts
-from tableguard.staffing.model import CATALOG, EMPLOYEE, LIMITS, Limits
-from tableguard.staffing.scripts import Statement
-
+from tableguard.operators.transactions import Statement, run_transaction
+from tableguard.plans.stores import open_dest, open_source
+from tableguard.sources.scratch import materialize
+from tableguard.sources.store import TableStore
+from tableguard.staffing import scripts
+from tableguard.staffing.model import CATALOG, LIMITS, Limits
+
+# How many steps of the script, be they statements or transactions, have been run.
 PROGRESS = "statements_done"
 TOUCHED_ROWS = "touched_rows"
 
+Transaction = Sequence[Statement]
+
 
 def _book_leads(tables: Tables) -> Insert:
     own = tables["project"].selectExpr("lead_id AS emp_id", "proj_id", "90 AS hours")
@@ -56,31 +66,99 @@ def run_guarded_statements(
 ) -> DataFrame:
     """Run bulk updates, deletes and inserts in order, undoing each that a key or guard refuses.
 
-    A statement's ``touched_rows``, with both images and the verdict, are published together with
-    its effects, its alerts and a progress note, so a run on the same ``dest`` goes on with the next
-    statement. By the end ``dest`` has all five tables.
+    Every statement commits alone. ``code`` is that of the first trigger that refuses the row.
     """
-    if not script:
-        raise ValueError("The script has no statement")
     store = open_dest(spark, source, dest, run_guarded_statements)
-    for number in range(store.notes.get(PROGRESS, 0) + 1, len(script) + 1):
-        table, action = script[number - 1].table, script[number - 1].action
-        action = action(store) if callable(action) else action
-        changes = scripts.capture(store, table, action, number)
-        judged = scripts.judge(store, table, action, changes, limits)
-        judged, refused = materialize_and_count(judged, F.isnotnull("reason"))
+    touched = _run_script(store, [[statement] for statement in script], limits)
+    code = "get(array_compact(objections.code), 0) AS code"
+    return touched.selectExpr("txn_no AS stmt_no", "emp_id", "proj_id", code, "accepted")
+
+
+def run_guarded_transactions(
+    spark: SparkSession,
+    source: str,
+    dest: str | None = None,
+    transactions: Sequence[Transaction] | None = None,
+    limits: Limits = LIMITS,
+) -> DataFrame:
+    """Commit or roll back transactions of bulk statements, with references to employees deferred.
+
+    Updates may move keys. The first statement with a refused row ends and undoes its transaction.
+    The result has the old key and first ``reason`` of every row that a statement touched. Without
+    ``transactions``, the job runs ``annex_rehearsal``.
+    """
+    if transactions is None:
+        transactions = annex_rehearsal(open_source(spark, source), limits)
+    store = open_dest(spark, source, dest, run_guarded_transactions)
+    return _run_script(store, transactions, limits).selectExpr(
+        "txn_no", "stmt", *CATALOG.key_columns, "reason", "accepted AS committed"
+    )
+
+
+def split_departments(tables: Tables, limits: Limits = LIMITS) -> Transaction:
+    """Give each department with too many projects an annex, under its negated id.
 
-        changed = {} if refused else scripts.tables_after(store, table, action, changes)
+    The annex is founded (A), gets a placeholder for its head (B), and takes over as many links as
+    it may have, those with the highest project ids (C). No other order of A and B can commit.
+    """
+    quota, links = limits.department_quota, tables["dept_project"].distinct()
+    crowded = quota.groups_over({quota.table: links}, "link_count")
+    crowded = matching(crowded, tables["department"], "dept_id", unique=True)
+    annexes = materialize(crowded.selectExpr("dept_id", "try_subtract(0, dept_id) AS annex"))
+    highest = first_rows(links, ["dept_id"], [F.desc("proj_id")], quota.limit)
+    moving = lookup(highest, annexes, "dept_id", "inner")
+    heads = annexes.selectExpr("annex", "NULL", "NULL", "annex", "NULL")
+    return [
+        Statement("department", Insert(annexes.selectExpr("annex", "NULL", "annex")), "A"),
+        Statement("employee", Insert(heads), "B"),
+        Statement("dept_project", Update("annex IS NOT NULL", {"dept_id": "annex"}, moving), "C"),
+    ]
+
+
+def annex_rehearsal(tables: Tables, limits: Limits = LIMITS) -> list[Transaction]:
+    """``split_departments``, after three ways to get it wrong and before two sweeping updates.
+
+    The wrong ways hire the heads first, forget them, and slip in a raise of seven digits (D). The
+    updates hand every link to the department of its project's lead (E) and archive all names (F).
+    """
+    found, staff, move = split_departments(tables, limits)
+    homes = lookup(tables["project"], tables["employee"], {"lead_id": "emp_id"})
+    homes = homes.selectExpr("proj_id", "dept_id AS home")
+    inflate = Update("salary > 5000", {"salary": "salary * 10000000"})
+    archive = Update("proj_name IS NOT NULL", {"proj_name": "concat(proj_name, '-archived')"})
+    return [
+        [staff, found],
+        [found],
+        [found, staff, Statement("employee", inflate, "D")],
+        [found, staff, move],
+        [Statement("dept_project", Update("true", {"dept_id": "home"}, homes), "E")],
+        [Statement("project", archive, "F")],
+    ]
+
+
+def _run_script(store: TableStore, script: Sequence[Transaction], limits: Limits) -> DataFrame:
+    """Run the transactions that the store has not, and return the touched rows of all.
+
+    ``stmt_id`` numbers the statements of the whole script, and ``accepted`` tells of the commit.
+    """
+    if not script or not all(script):
+        raise ValueError("The script, and each transaction in it, needs a statement")
+    for number in range(store.notes.get(PROGRESS, 0) + 1, len(script) + 1):
+        outcome = run_transaction(store, script[number - 1], scripts.rulebook(limits))
+        verdict = {
+            "txn_no": F.lit(number),
+            "stmt_id": F.col("stmt_no") + sum(map(len, script[: number - 1])),
+            "accepted": F.lit(outcome.committed),
+        }
+        changed = outcome.changed if outcome.committed else ()
         lacking = CATALOG.keys.keys() - store.published if number == len(script) else ()
         with store.new_version() as version:
             # Rows that an earlier script touched stay with that script's destination.
             record = version.append if number > 1 else version.replace
-            record(TOUCHED_ROWS, judged.withColumn("accepted", F.lit(not refused)))
-            if "employee" in changed:
-                alerts = guards.high_salaries(changes, limits.alert_salary)
-                version.append("salary_alert", alerts.select(*EMPLOYEE.names))
-            version.replace_all({name: store[name] for name in lacking} | changed)
+            record(TOUCHED_ROWS, outcome.touched_rows().withColumns(verdict))
+            if (alerts := scripts.alerts(outcome, limits.alert_salary)) is not None:
+                version.append("salary_alert", alerts)
+            for name in {*changed, *lacking}:
+                version.replace(name, outcome.candidate[name] if name in changed else store[name])
             version.note(**{PROGRESS: number})
-
-    touched = store[TOUCHED_ROWS]
-    return touched.selectExpr("int(stmt_id) AS stmt_no", "emp_id", "proj_id", "code", "accepted")
+    return store[TOUCHED_ROWS]

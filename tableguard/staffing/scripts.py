@@ -1,139 +1,109 @@
-"""Bulk statements on the stored tables, turned into change rows and put through keys and guards."""
+"""The staffing triggers, as bulk statements on the stored tables fire them.
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+Each looks at the tables after the whole statement, and only at the groups that it touches.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableguard import reasons
-from tableguard.functions import any_null
-from tableguard.operators.cascade import delete_cascading
-from tableguard.operators.constraints import Tables, group_sizes
-from tableguard.operators.joins import lookup, matching, not_matching
-from tableguard.operators.merging import upsert
-from tableguard.operators.statements import Delete, Insert, Update, change_set
-from tableguard.sources.scratch import materialize
-from tableguard.staffing import errors, guards
-from tableguard.staffing.logs import changes_to
-from tableguard.staffing.model import CATALOG, ID, ROW_IMAGE, Limits
-
-Action = Insert | Update | Delete
-
-
-@dataclass(frozen=True)
-class Statement:
-    """An action on a table, or a function that builds one from the tables as they then stand."""
-
-    table: str
-    action: Action | Callable[[Tables], Action]
-
-
-def capture(tables: Tables, table: str, action: Action, number: int) -> DataFrame:
-    """The rows that an action touches, materialized as the changes of statement ``number``.
-
-    Unlike in a delivered log, ``old_row`` also has the ids as they were.
-    """
-    names = CATALOG.schemas[table].names
-    if isinstance(action, Update) and action.values.keys() & set(CATALOG.keys[table]):
-        raise ValueError(f"An update keeps the key of {table}; delete and insert instead")
-    types = dict.fromkeys(CATALOG.id_columns, ID) | {f.name: f.dataType for f in ROW_IMAGE}
-
-    def values(image: Column, wanted: list[str]) -> list[Column]:
-        found = (image[name] if name in names else F.lit(None) for name in wanted)
-        return [value.cast(types[name]).alias(name) for name, value in zip(wanted, found)]
-
-    changes = change_set(tables[table], [action]).select(
-        F.monotonically_increasing_id().alias("change_id"),
-        F.lit(number).cast(ID).alias("stmt_id"),
-        F.lit(table).alias("table_name"),
-        "op",
-        *values(F.coalesce("new_row", "old_row"), CATALOG.id_columns),
-        "set_columns",
-        *(
-            F.when(F.isnotnull(side), F.struct(*values(F.col(side), wanted))).alias(side)
-            for side, wanted in [("old_row", list(types)), ("new_row", ROW_IMAGE.names)]
+from tableguard.operators.constraints import CountLimit
+from tableguard.operators.joins import lookup, matching, stack
+from tableguard.operators.transactions import ROW, Effect, Objection, Outcome, Rulebook
+from tableguard.sources.scratch import materialize_and_count
+from tableguard.staffing import errors, pay
+from tableguard.staffing.model import CAPACITY, CATALOG, HOURS_WIDTHS, NAME_WIDTHS, Limits
+
+_SALARY_CUT = "new_row.salary < old_row.salary"
+
+
+def rulebook(limits: Limits) -> Rulebook:
+    """Every key, width, check and trigger of the staffing tables."""
+    return Rulebook(
+        CATALOG,
+        row_rules=(*HOURS_WIDTHS, *NAME_WIDTHS, limits.week_limit),
+        triggers=(
+            _one_way_columns,
+            _roles,
+            _capacity,
+            partial(_quota, limits.lead_quota),
+            partial(_quota, limits.department_quota),
+            _head_pay,
         ),
+        precedence=tuple(errors.EXPLANATIONS),
     )
-    return materialize(changes)
-
-
-def judge(
-    tables: Tables, table: str, action: Action, changes: DataFrame, limits: Limits
-) -> DataFrame:
-    """Add to the captured changes the first ``reason`` and ``code`` that speak against each."""
-    failure = F.struct(errors.precedence(F.col("reason")).alias("rank"), "reason", "code")
-    nothing = F.lit(None).cast("struct<rank: bigint, reason: string, code: int>")
-    judged = changes.withColumn("failure", nothing)
-    statement = tables, table, action, changes
-    for key, found in (*_keys(*statement), *_guards(*statement, limits)):
-        first = found.groupBy(key).agg(F.min(failure).alias("found"))
-        judged = lookup(judged, first, key).withColumn("failure", F.least("failure", "found"))
-        judged = judged.drop("found")
-    return judged.select(*changes.columns, "failure.reason", "failure.code")
-
-
-def tables_after(tables: Tables, table: str, action: Action, changes: DataFrame) -> Tables:
-    """The tables that the captured changes alter, cascades included."""
-    rows = changes_to(changes, table)
-    if isinstance(action, Delete):
-        return delete_cascading(CATALOG, tables, table, rows)
-    return {table: upsert(tables[table], rows, CATALOG.keys[table])}
-
-
-def _assigned(table: str, action: Action) -> list[str]:
-    if isinstance(action, Insert):
-        return CATALOG.schemas[table].names
-    return list(action.values) if isinstance(action, Update) else []
-
-
-def _keys(
-    tables: Tables, table: str, action: Action, changes: DataFrame
-) -> Iterator[tuple[str, DataFrame]]:
-    """The changes that break a key. Every statement commits alone, so no key is deferred."""
-    key = CATALOG.keys[table]
-    if isinstance(action, Insert):
-        repeated = group_sizes(changes, key, "rows").where("rows > 1").select(*key)
-        taken = matching(changes, tables[table].select(*key).union(repeated), key, unique=True)
-        yield "change_id", _uncoded(changes.where(any_null(key)), reasons.NULL_KEY)
-        yield "change_id", _uncoded(taken, reasons.DUPLICATE_KEY)
-    for fk in CATALOG.parents_of(table):
-        if fk.column in _assigned(table, action):
-            referring = changes.dropna(subset=[fk.column])
-            orphans = not_matching(referring, tables[fk.parent], fk.on, unique=True)
-            yield "change_id", _uncoded(orphans, reasons.MISSING_PARENT)
-    for fk in CATALOG.children_of(table):
-        if isinstance(action, Delete) and not fk.cascades:
-            refuse = errors.raising if table == "employee" else _uncoded
-            needed = matching(changes, tables[fk.table], {fk.parent_column: fk.column})
-            yield "change_id", refuse(needed, reasons.STILL_REFERENCED)
-
-
-def _guards(
-    tables: Tables, table: str, action: Action, changes: DataFrame, limits: Limits
-) -> Iterator[tuple[str, DataFrame]]:
-    """The findings of each guard that the action fires, and the column that ties them to a row."""
-    assigned = _assigned(table, action)
-    if "salary" in assigned:
-        yield "change_id", guards.salary_decreases(changes)
-        # A cut is reported first, so a statement of nothing but cuts needs no look at the heads.
-        if not changes.where("(new_row.salary < old_row.salary) IS NOT TRUE").isEmpty():
-            yield "dept_id", guards.heads_below_peers(tables, changes)
-            yield "emp_id", guards.heads_below_staff_or_leads(tables, changes)
-    if "weekly_hours" in assigned:
-        too_long = changes_to(changes, table).where(limits.week_limit.fails())
-        yield "change_id", _uncoded(too_long, reasons.CHECK_FAILED)
-        yield "change_id", guards.hours_increases(changes)
-        yield "change_id", guards.weeks_below_load(tables, changes)
-    if "hours" in assigned and isinstance(action, Insert):
-        yield "emp_id", guards.overbooking_inserts(tables, changes)
-    elif "hours" in assigned:
-        yield "emp_id", guards.overbooking_updates(tables, changes)
-    if "lead_id" in assigned:
-        yield "lead_id", guards.lead_quota_breaches(tables, changes, limits.lead_quota)
-    if table == "dept_project" and assigned:
-        yield "dept_id", guards.department_quota_breaches(tables, changes, limits.department_quota)
-
-
-def _uncoded(rows: DataFrame, reason: str) -> DataFrame:
-    return errors.raising(rows, reason, F.lit(None).cast("int"))
+
+
+def alerts(outcome: Outcome, threshold: int) -> DataFrame | None:
+    """The employee row for each high salary that was committed; None if no salary was."""
+    writes = [effect.new for effect in outcome.effects if effect.sets("employee", "salary")]
+    if not (outcome.committed and writes):
+        return None
+    return stack(writes).where(F.col("salary") > threshold).drop(ROW)
+
+
+def _one_way_columns(effect: Effect) -> Iterator[Objection]:
+    if effect.op == "update" and effect.sets("employee", "salary"):
+        yield _raised("salary_never_falls", reasons.SALARY_DECREASE, effect.rows.where(_SALARY_CUT))
+    if effect.op == "update" and effect.sets("employee", "weekly_hours"):
+        longer = effect.rows.where("new_row.weekly_hours > old_row.weekly_hours")
+        yield _raised("week_never_grows", reasons.HOURS_INCREASE, longer)
+
+
+def _roles(effect: Effect) -> Iterator[Objection]:
+    """Deleting a head or lead is refused at once, although their keys could wait for the commit."""
+    if (effect.table, effect.op) == ("employee", "delete"):
+        for fk in (fk for fk in CATALOG.children_of("employee") if not fk.cascades):
+            held = matching(effect.after[fk.table], effect.old, fk.on, unique=True)
+            holders = matching(effect.old, held, {"emp_id": fk.column})
+            yield _raised(fk.name, reasons.STILL_REFERENCED, holders)
+
+
+def _capacity(effect: Effect) -> Iterator[Objection]:
+    books = effect.sets("work_assignment", "hours", "emp_id")
+    if not (books or effect.sets("employee", "weekly_hours", "emp_id")):
+        return
+    booked = {"work_assignment": effect.related("work_assignment", "emp_id")}
+    loaded = lookup(effect.related("employee", "emp_id"), CAPACITY.totals(booked, "load"), "emp_id")
+    rows = matching(effect.new, loaded.where("zeroifnull(load) > weekly_hours"), "emp_id")
+    if not books:
+        yield _raised(CAPACITY.name, reasons.CAPACITY_BELOW_LOAD, rows)
+    elif effect.op == "insert":
+        yield _raised(CAPACITY.name, reasons.OVER_CAPACITY, rows.dropna(subset=["hours"]))
+    else:
+        yield Objection(CAPACITY.name, reasons.OVER_CAPACITY, rows, errors.OVER_CAPACITY_ON_UPDATE)
+
+
+def _quota(quota: CountLimit, effect: Effect) -> Iterator[Objection]:
+    if effect.sets(quota.table, quota.column):
+        full = quota.groups_over({quota.table: effect.related(quota.table, quota.column)}, "held")
+        received = matching(effect.new, full, quota.column, unique=True)
+        yield _raised(quota.name, quota.reason, received)
+
+
+def _head_pay(effect: Effect) -> Iterator[Objection]:
+    if not effect.sets("employee", "salary"):
+        return
+    # A null salary is compared with nothing, and a cut is refused whatever the heads earn.
+    paid = effect.rows.where(f"new_row.salary IS NOT NULL AND ({_SALARY_CUT}) IS NOT TRUE")
+    if paid.isEmpty():
+        return
+    paid, tables, reason = paid.select(ROW, "new_row.*"), effect.after, reasons.HEAD_OUTEARNED
+
+    members, departments = effect.related("employee", "dept_id"), tables["department"]
+    heads, count = materialize_and_count(pay.heads_outearned_by_peers(members, departments))
+    code = errors.head_pay_code(F.lit(count))
+    yield Objection("head_above_peers", reason, matching(paid, heads, "dept_id"), code)
+
+    headed = matching(departments, paid, {"head_id": "emp_id"})
+    by_staff = pay.heads_outearned(tables["employee"], headed).selectExpr("head_id AS emp_id")
+    by_leads = pay.heads_outearned_by_leads(tables["employee"], headed, tables["project"])
+    outearned = matching(paid, stack([by_staff, by_leads]), "emp_id")
+    yield Objection("head_above_staff_and_leads", reason, outearned, errors.HEADS_OUTEARNED_WIDELY)
+
+
+def _raised(rule_name: str, reason: str, rows: DataFrame) -> Objection:
+    return Objection(rule_name, reason, rows, errors.GUARD_CODES[reason])

@@ -47,6 +47,17 @@ def test_each_statement_of_a_change_set_sees_the_ones_before(spark, stock):
     ]
 
 
+def test_a_change_set_follows_a_key_that_is_looked_up_and_moved(spark, stock):
+    key = stock.columns[0]
+    targets = spark.sql(f"VALUES (1L, 2L), (2L, 1L) AS targets({key}, target)")
+    script = [statements.Update("true", {key: "target"}, targets), statements.Delete(f"{key} = 1")]
+    assert tuples(statements.change_set(stock, script), "stmt_no", "old_row", "new_row") == [
+        (1, (1, 5, 9), (2, 5, 9)),
+        (1, (2, None, 3), (1, None, 3)),
+        (2, (1, None, 3), None),
+    ]
+
+
 def test_a_report_can_name_rows_by_columns_outside_the_rule(spark):
     seats = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, "b")], "id int, code string")
     rules = [

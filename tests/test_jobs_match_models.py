@@ -7,7 +7,7 @@ from tableguard.plans.loading import cleansing
 from tableguard.plans.repairing import cleanup, repairs
 from tableguard.plans.replaying import calls, requests
 from tableguard.plans.validation import proposals
-from tests.support import change_model, repair_model, script_model
+from tests.support import bulk_model, change_model, repair_model, script_model
 from tests.support.call_model import CallModel
 from tests.support.compare import assert_same_rows, assert_same_tables
 from tests.support.plans import ONE_TASK, PAIRING, plan_of, steps_like
@@ -38,6 +38,7 @@ ADMISSIONS = {
 OTHERS = (
     requests.replay_change_log,
     statements.run_guarded_statements,
+    statements.run_guarded_transactions,
     calls.replay_workload_calls,
     cleansing.load_consistent_subset,
 )
@@ -61,6 +62,15 @@ def test_a_script_leaves_what_its_accepted_statements_do(database, finished, job
     assert store.published >= state.keys()
 
 
+@pytest.mark.parametrize("job", [statements.run_guarded_transactions])
+def test_the_rehearsal_leaves_what_its_committed_transactions_do(database, finished, job):
+    verdicts, state, _ = bulk_model.run(database, bulk_model.annex_rehearsal(database))
+    result, store = finished(job)
+    assert_same_rows(result, verdicts)
+    assert_same_tables(store, state)
+    assert store.published >= state.keys()
+
+
 @pytest.mark.parametrize("job", PROCEDURES)
 def test_calls_are_judged_as_if_one_at_a_time(database, finished, job):
     model = CallModel(database, *PROCEDURES[job])
