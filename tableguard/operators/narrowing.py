@@ -10,19 +10,25 @@ from tableguard import settings
 from tableguard.operators.constraints import Tables
 from tableguard.operators.joins import matching
 from tableguard.sources.scratch import materialize_and_count
+from tableguard.sources.store import TableStore
 
 
 def narrow(tables: Tables, names: Iterable[str], rows: DataFrame, key: str) -> Tables:
     """``tables``, with those in ``names`` cut down to the values of ``key`` that ``rows`` has.
 
-    The values are counted, and broadcast if they are few, so that a small batch scans a huge table
-    but does not shuffle it.
+    Of a table that is partitioned by ``key``, only the partitions of those values are read. They
+    are counted, and broadcast if they are few, so that a small batch shuffles no huge table.
     """
     keys = counted_keys(rows.select(key))
-    cut = {name: matching(tables[name], keys, key, unique=True) for name in names}
+    cut = {name: matching(holding(tables, name, keys), keys, key, unique=True) for name in names}
     return ChainMap(cut, tables)
 
 
+def holding(tables: Tables, name: str, keys: DataFrame) -> DataFrame:
+    """A table, without the files that cannot hold any of the keys."""
+    return tables.holding(name, keys) if isinstance(tables, TableStore) else tables[name]
+
+
 def counted_keys(keys: DataFrame) -> DataFrame:
     """The distinct ``keys``, materialized, and marked for broadcast if there are few enough."""
     keys, count = materialize_and_count(keys.distinct())

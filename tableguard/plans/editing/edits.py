@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tableguard.functions import is_true
 from tableguard.operators import merging, statements
-from tableguard.operators.joins import flag_matching, not_matching
+from tableguard.operators.joins import flag_matching, matching, not_matching
 from tableguard.plans.stores import open_dest, open_source, replace_employees
+from tableguard.sources.scratch import materialize
 from tableguard.staffing.logs import changes_to, is_op
 from tableguard.staffing.model import (
     CATALOG,
@@ -19,6 +20,7 @@ from tableguard.staffing.pay import AS_HEAD, AS_LEAD
 
 # What a weekly hour is worth, per month, when a contract moves to the standard week.
 PAY_PER_WEEKLY_HOUR = 100
+APPLIED_UPDATES = "applied_updates"
 
 
 def insert_rows(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
@@ -43,7 +45,7 @@ def update_where(spark: SparkSession, source: str, dest: str | None = None) -> D
     """
     week, salary = F.col("weekly_hours"), F.col("salary")
     updated = statements.update_where(
-        open_source(spark, source)["employee"].withColumn("old_salary", salary),
+        open_source(spark, source)["employee"].withColumn("old_row", F.struct("*")),
         (week > MAX_WEEKLY_HOURS) | (salary < ROLE_SALARIES["staff"]),
         {
             "weekly_hours": F.lit(MAX_WEEKLY_HOURS),
@@ -62,16 +64,21 @@ def update_where(spark: SparkSession, source: str, dest: str | None = None) -> D
 def update_by_key(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
     """Apply the latest proposed update of each assignment's hours, which may be null.
 
-    Updates that find no row are published as ``unmatched_updates``.
+    Only the partitions with an updated row are written, if the source has the table partitioned, as
+    ``snapshot_tables`` and this job leave it. A run on a ``dest`` that has been used before applies
+    only the updates that are new since then. Those that find no row go to ``unmatched_updates``.
     """
-    tables, key = open_source(spark, source), CATALOG.keys["work_assignment"]
-    assignment = tables["work_assignment"]
-    updates = changes_to(tables["row_change"].where(is_op("update")), "work_assignment").drop("op")
-    updated = statements.update_by_key(assignment, merging.latest(updates, key, "change_id"), key)
-    with open_dest(spark, source, dest, update_by_key).new_version() as version:
-        unmatched = not_matching(updates, assignment, key, unique=True)
-        version.replace("unmatched_updates", unmatched.distinct())
-        return version.replace("work_assignment", updated, hidden=["change_id"]).result()
+    store, table = open_dest(spark, source, dest, update_by_key), "work_assignment"
+    key = list(CATALOG.keys[table])
+    updates = changes_to(store["row_change"].where(is_op("update")), table).drop("op")
+    deciding = merging.latest(updates, key, "change_id")
+    with store.new_version() as version:
+        new = version.append_unseen(APPLIED_UPDATES, updates, "change_id").result()
+        stored = matching(store.holding(table, new), new, key)
+        found = materialize(matching(deciding, stored, key, unique=True))
+        version.patch(table, found, key)
+        version.append("unmatched_updates", not_matching(new, found, key, unique=True))
+    return store[table].join(deciding.drop("hours"), key, "left")
 
 
 def merge_employee_changes(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:

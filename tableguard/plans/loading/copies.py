@@ -1,5 +1,7 @@
 """Copying the upstream schema as it is, and reporting which keys hold on the copy."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,14 @@ from tableguard.operators import statements
 from tableguard.operators.constraints import Tables
 from tableguard.operators.joins import stack
 from tableguard.plans.stores import open_dest, open_source
+from tableguard.sources.named import CatalogSchema, in_catalog
+from tableguard.sources.scratch import side_by_side
 from tableguard.sources.store import Version
 from tableguard.staffing.model import CATALOG, KEY_RULES, MONEY, UPSTREAM
 
 
 def scan_table(spark: SparkSession, source: str) -> DataFrame:
-    """Read the upstream employees whole, with their declared schema."""
+    """Read the upstream employees whole, from a folder or from the schema ``catalog:NAME``."""
     return open_source(spark, source)["src_employee"]
 
 
@@ -22,11 +26,23 @@ def add_column(spark: SparkSession, source: str) -> DataFrame:
 
 
 def snapshot_tables(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:
-    """Make an independent copy of the five stored tables, and count the rows of each copy."""
+    """Make an independent copy of the five stored tables, and count the rows of each copy.
+
+    In a folder the copies are partitioned by id, so that later jobs change them by key at little
+    cost. With ``catalog:NAME`` for ``dest`` they become named tables of that schema.
+    """
     tables = open_source(spark, source)
-    store = open_dest(spark, source, dest, snapshot_tables)
-    store.publish(**{name: tables[name] for name in CATALOG.keys})
-    return CATALOG.row_counts(store, "row_count")
+    if in_catalog(dest):
+        if dest.lower() == source.lower():
+            raise ValueError("The copies need a schema of their own")
+        copies = CatalogSchema(spark, dest).create()
+        side_by_side(spark, *(partial(copies.save, name, tables[name]) for name in CATALOG.keys))
+    else:
+        copies = open_dest(spark, source, dest, snapshot_tables)
+        with copies.new_version() as version:
+            for name, key in CATALOG.keys.items():
+                version.partition(name, tables[name], key[0])
+    return CATALOG.row_counts(copies, "row_count")
 
 
 def load_staffing_schema(spark: SparkSession, source: str, dest: str | None = None) -> DataFrame:

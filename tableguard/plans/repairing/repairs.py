@@ -79,7 +79,7 @@ def raise_head_salary(
     with open_dest(spark, source, dest, raise_head_salary).new_version() as version:
         findings = pay.heads_outearned(tables["employee"], tables["department"], include_self)
         findings = version.replace("head_pay_findings", findings).result()
-        employee = tables["employee"].withColumn("old_salary", F.col("salary"))
+        employee = tables["employee"].withColumn("old_row", F.struct("*"))
         return replace_employees(version, pay.raise_heads(employee, findings))
 
 
@@ -92,7 +92,7 @@ def raise_heads_until_compliant(
         raises = pay.raises_until_compliant(tables["employee"], tables["department"])
         raises = version.replace("head_raises", raises).result()
         salaries = raises.where("raise_count > 0").selectExpr("emp_id", "new_salary AS salary")
-        employee = tables["employee"].withColumn("old_salary", F.col("salary"))
+        employee = tables["employee"].withColumn("old_row", F.struct("*"))
         replace_employees(version, update_by_key(employee, salaries, ["emp_id"]))
     return raises
 

@@ -11,7 +11,7 @@ from tableguard.staffing.model import EMPLOYEE, MONEY, SCHEMAS
 
 
 def open_source(spark: SparkSession, source: str) -> TableStore:
-    """The staffing tables in a folder, read with their declared schemas."""
+    """The staffing tables in a folder, read with their declared schemas, or in ``catalog:NAME``."""
     return TableStore(spark, source, SCHEMAS)
 
 
@@ -24,16 +24,22 @@ def replace_employees(version: Version, rows: DataFrame) -> DataFrame:
     """Publish employees whose computed ``salary`` may not fit the column; return them as given.
 
     A stored table always keeps its declared types. An employee whose new salary is too wide keeps
-    their ``old_salary``, and is listed in ``unstorable_salaries``.
+    their whole ``old_row``, and is listed in ``unstorable_salaries``.
     """
-    fitted, counts = F.col("salary").try_cast(MONEY), Observation()
-    unfit = F.isnotnull("salary") & fitted.isNull()
-    stored = rows.observe(counts, F.count_if(unfit).alias("unfit")).withColumns(
-        {"computed": F.col("salary"), "salary": F.when(unfit, rows["old_salary"]).otherwise(fitted)}
+    new, counts = F.col("new_row"), Observation()
+    unfit = new["salary"].isNotNull() & new["salary"].try_cast(MONEY).isNull()
+    kept = F.when(unfit, F.col("old_row")).otherwise(new.try_cast(EMPLOYEE))
+    stored = (
+        rows.withColumn("new_row", F.struct(*EMPLOYEE.names))
+        .observe(counts, F.count_if(unfit).alias("unfit"))
+        .withColumns({name: kept[name] for name in EMPLOYEE.names})
+        .withColumn("new_row", F.when(unfit, new))
+        .drop("old_row")
     )
     hidden = [name for name in stored.columns if name not in EMPLOYEE.names]
     written = version.replace("employee", stored, hidden).result()
-    written = written.withColumn("salary", F.col("computed"))
     if counts.get["unfit"]:
-        version.replace("unstorable_salaries", written.where(unfit).select("emp_id", "salary"))
-    return written.drop("computed", "old_salary")
+        unstorable = written.where(new.isNotNull()).select("new_row.emp_id", "new_row.salary")
+        version.replace("unstorable_salaries", unstorable)
+    given = {name: F.nvl2(new, new[name], F.col(name)) for name in EMPLOYEE.names}
+    return written.withColumns(given).drop("new_row")

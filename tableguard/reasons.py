@@ -8,6 +8,11 @@ STILL_REFERENCED = "STILL_REFERENCED"
 NOT_FOUND = "NOT_FOUND"
 NO_CHILDREN = "NO_CHILDREN"
 
+# Two copies of a table
+ONLY_IN_SOURCE = "ONLY_IN_SOURCE"
+ONLY_IN_STORED = "ONLY_IN_STORED"
+DIFFERENT = "DIFFERENT"
+
 # Single values
 CHECK_FAILED = "CHECK_FAILED"
 NUMBER_TOO_WIDE = "NUMBER_TOO_WIDE"

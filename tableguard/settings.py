@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 BLOCK_BITS = "spark.tableguard.running.blockBits"
 SHORT_GROUP_ROWS = "spark.tableguard.fold.shortGroupRows"
 SLICE_ROWS = "spark.tableguard.fold.sliceRows"
+SERIAL_ROWS = "spark.tableguard.fold.serialRows"
+PARTITION_ROWS = "spark.tableguard.layout.partitionRows"
 BROADCAST_KEYS = "spark.tableguard.narrow.broadcastKeys"
 BATCH_BYTES = "spark.tableguard.stream.batchBytes"
 
@@ -24,6 +26,16 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS, "250000"))
 
 
+def serial_rows(spark: SparkSession) -> int:
+    """Beyond this many rows in a group, a fold that is able to runs its slices side by side."""
+    return int(spark.conf.get(SERIAL_ROWS, "750000"))
+
+
+def partition_rows(spark: SparkSession) -> int:
+    """A table that is changed by key gets one partition for about this many rows."""
+    return int(spark.conf.get(PARTITION_ROWS, "2000000"))
+
+
 def broadcast_keys(spark: SparkSession) -> int:
     """At most this many touched keys are broadcast to filter a stored table."""
     return int(spark.conf.get(BROADCAST_KEYS, "1000000"))

@@ -1,8 +1,14 @@
 """Plain Parquet tables: ``FOLDER/NAME.parquet``, each a single file or a folder of files."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tableguard.sources.manifest import exists
+
 
 def read_table(
     spark: SparkSession, folder: str, name: str, schema: StructType | None = None
@@ -12,15 +18,35 @@ def read_table(
     return reader.parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, schema: StructType, batch_bytes: int | None = None
-) -> DataFrame:
-    """Read a table as a stream; files added to its folder arrive in batches of ``batch_bytes``."""
-    reader = spark.readStream.schema(schema)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    # The file source takes a literal path for a folder. A pattern matches a lone file as well.
-    return reader.parquet(f"{folder}/{name}." + "{parquet}")
+@dataclass(frozen=True)
+class ParquetFolder:
+    """The tables in a folder, with the declared ``schemas`` of some."""
+
+    spark: SparkSession
+    folder: str
+    schemas: Mapping[str, StructType]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.folder, name, self.schemas.get(name))
+
+    def __contains__(self, name: str) -> bool:
+        return exists(self.spark, self.path(name))
+
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{name}.parquet"
+
+    def stream(self, name: str, batch_bytes: int | None) -> DataFrame:
+        """A table as a stream of the files that are added to its folder."""
+        reader = stream_reader(self.spark, batch_bytes).schema(self.schemas[name])
+        # The file source takes a literal path for a folder. A pattern matches a lone file as well.
+        return reader.parquet(f"{self.folder}/{name}." + "{parquet}")
+
+
+def stream_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    """A reader whose files arrive in batches of ``batch_bytes``, or else all that are waiting."""
+    reader = spark.readStream
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
 def write_table(

@@ -3,6 +3,9 @@
 Parquet has no transactions, so every write goes to a new folder and only becomes visible when a
 manifest names it. A job that stops midway leaves the previous version as it was. Nothing is ever
 overwritten or deleted. A store takes one writer at a time.
+
+A table that is changed by key lies in Spark's partitioned layout. A change reads and writes anew
+only the partitions of its keys, and the next manifest names the old folders for all others.
 """
 
 from __future__ import annotations
@@ -18,14 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableguard import settings
-from tableguard.operators.merging import DELETED, latest, unseen, upsert
-from tableguard.sources.manifest import ManifestLog, exists, qualified
-from tableguard.sources.parquet import read_table, stream_table, write_table
+from tableguard.operators.merging import unseen, upsert
+from tableguard.sources.layout import Layout, partition_folder, partition_number
+from tableguard.sources.manifest import ManifestLog, qualified
+from tableguard.sources.named import CatalogSchema, in_catalog
+from tableguard.sources.parquet import ParquetFolder, write_table
 
 # This many small pieces that have been merged equally often are merged into one.
 MERGE_PIECES = 32
-# A table is rewritten once its patches have this share of its rows.
-REWRITE_SHARE = 0.25
+# A table is partitioned anew once it would get this many times the partitions that it has.
+OUTGROWN = 4
 
 
 class TableStore:
@@ -33,7 +38,8 @@ class TableStore:
 
     ``store[name]`` is the published table if there is one. Otherwise it comes from the ``origin``
     that the store was built from or, without an origin, from ``root/NAME.parquet``. So a plain
-    folder of Parquet files is a store, and one job's destination can be the next job's source.
+    folder of Parquet files is a store, and one job's destination can be the next job's source. The
+    root ``catalog:NAME`` reads the tables of that schema.
 
     A store remembers the ``owner`` that first wrote to it and refuses any other, which would start
     from the origin's tables again and so undo the first one's work.
@@ -48,12 +54,15 @@ class TableStore:
         owner: str | None = None,
     ):
         self.spark = spark
-        self.root = qualified(spark, root)
-        self._schemas = schemas or {}
-        self._log = ManifestLog(spark, f"{self.root}/_versions")
-        self.version = self._log.latest()
-
-        origin = origin and qualified(spark, origin)
+        self.root = _address(spark, root)
+        if in_catalog(root):
+            self._plain, self._log, self.version = CatalogSchema(spark, root), None, 0
+        else:
+            self._plain = ParquetFolder(spark, self.root, schemas or {})
+            self._log = ManifestLog(spark, f"{self.root}/_versions")
+            self.version = self._log.latest()
+
+        origin = origin and _address(spark, origin)
         origin = None if origin == self.root else origin
         blank = {"origin": origin, "owner": owner, "tables": {}, "notes": {}, "marks": {}}
         self._manifest = blank | (self._log.read(self.version) if self.version else {})
@@ -78,23 +87,31 @@ class TableStore:
         return self._manifest["notes"]
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.published:
-            entry = self._manifest["tables"][name]
-            rows = self._read(entry)
-            if patch := entry.get("patch"):
-                key = patch["key"]
-                return upsert(rows, latest(self._read(patch), key, "_version"), key)
-            return rows
-        if self._origin:
-            return self._origin[name]
-        return read_table(self.spark, self.root, name, self._schemas.get(name))
+        keeper = self._keeper(name)
+        entry = keeper._manifest["tables"].get(name)
+        return keeper._read(entry) if entry else keeper._plain[name]
 
     def __contains__(self, name: str) -> bool:
-        if name in self.published:
-            return True
-        if self._origin:
-            return name in self._origin
-        return exists(self.spark, f"{self.root}/{name}.parquet")
+        keeper = self._keeper(name)
+        return name in keeper.published or name in keeper._plain
+
+    def holding(self, name: str, keys: DataFrame) -> DataFrame:
+        """The partitions that can hold these keys, or the whole table if it has none by them."""
+        entry, layout = self._entry(name), self.layout(name)
+        if layout is None or layout.column not in keys.columns:
+            return self[name]
+        return self._read(entry | {"folders": self._folders_of(name, keys)})
+
+    def layout(self, name: str) -> Layout | None:
+        """How a table is partitioned, if it is."""
+        entry = self._entry(name)
+        return Layout(*entry["layout"]) if "layout" in entry else None
+
+    def plain_path(self, name: str) -> str | None:
+        """Where a table lies, if it is plain Parquet that no job has published."""
+        keeper = self._keeper(name)
+        plain = name not in keeper.published and not in_catalog(keeper.root)
+        return keeper._plain.path(name) if plain else None
 
     def or_empty(self, name: str, schema: StructType) -> DataFrame:
         """A table, or no rows if neither this store nor its origin has it."""
@@ -116,22 +133,51 @@ class TableStore:
         """An input log with a declared schema, as a stream; ``ordered`` if its order matters."""
         if self._origin:
             return self._origin.stream(name, ordered)
-        batch_bytes = settings.batch_bytes(self.spark, ordered)
-        return stream_table(self.spark, self.root, name, self._schemas[name], batch_bytes)
+        return self._plain.stream(name, settings.batch_bytes(self.spark, ordered))
+
+    def stream_whole(self, name: str) -> DataFrame:
+        """A table that was published in one piece, as a stream whose first batch has all rows."""
+        entry = self._entry(name)
+        (path,) = self._paths(entry)
+        return self.spark.readStream.schema(StructType.fromJson(entry["schema"])).parquet(path)
 
     def new_version(self) -> Version:
         """Start a version. It is published when its ``with`` block ends without an error."""
+        if self._log is None:
+            raise ValueError(f"{self.root} cannot change tables together; give the job a folder")
         return Version(self, copy.deepcopy(self._manifest))
 
+    def resume_from(self, version: int) -> None:
+        """See the tables, notes and marks of an earlier version, and build the next one on them."""
+        self._manifest = self._log.read(version)
+
     def publish(self, **tables: DataFrame) -> TableStore:
         """Replace the given tables in one version, and return the store."""
         with self.new_version() as version:
             version.replace_all(tables)
         return self
 
+    def _keeper(self, name: str) -> TableStore:
+        """The nearest store, from this one back, that published the table; else the first."""
+        return self if name in self.published or not self._origin else self._origin._keeper(name)
+
+    def _entry(self, name: str) -> dict:
+        """A published table's entry, with whole paths if it is an origin's; empty for any other."""
+        keeper = self._keeper(name)
+        entry = keeper._manifest["tables"].get(name, {})
+        return entry | {"folders": keeper._paths(entry)} if entry and keeper is not self else entry
+
+    def _folders_of(self, name: str, keys: DataFrame) -> list[str]:
+        entry = self._entry(name)
+        wanted = self.layout(name).partitions_of(keys, StructType.fromJson(entry["schema"]))
+        return [folder for folder in entry["folders"] if partition_number(folder) in wanted]
+
+    def _paths(self, entry: dict) -> list[str]:
+        return [path if ":" in path else f"{self.root}/{path}" for path in entry["folders"]]
+
     def _read(self, entry: dict) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for folder in entry["folders"]]
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
+        return reader.parquet(*self._paths(entry))
 
     def _commit(self, number: int, manifest: dict) -> None:
         self._log.write(number, manifest)
@@ -141,7 +187,7 @@ class TableStore:
 class Version:
     """The next version of a store. Its writes run side by side, at most one for each table.
 
-    Every write returns a future of the written rows, for steps that build on them.
+    Replacing and appending return a future of the written rows, for steps that build on them.
     """
 
     def __init__(self, store: TableStore, manifest: dict):
@@ -180,11 +226,11 @@ class Version:
         so report what it did to each row without computing the rows twice.
         """
 
-        def visible(piece: dict) -> dict:
-            fields = [field for field in piece["schema"]["fields"] if field["name"] not in hidden]
-            return {**piece, "schema": {**piece["schema"], "fields": fields}}
+        def write() -> tuple[DataFrame, dict]:
+            written, piece = self._write_piece(name, rows)
+            return written, piece | {"schema": written.drop(*hidden).schema.jsonValue()}
 
-        return self._write(name, rows, visible)
+        return self._start(name, write)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables, wait for them and return them as written."""
@@ -197,59 +243,65 @@ class Version:
             return self.replace(name, rows)
         entry, table = self._manifest["tables"].get(name), self._store[name]
 
-        def with_earlier_rows(piece: dict) -> dict:
-            whole = entry is not None and "patch" not in entry
-            earlier = entry if whole else self._write_piece(name, table)[1]
-            return self._extended(name, earlier, piece)
+        def write() -> tuple[DataFrame, dict]:
+            written, piece = self._write_piece(name, rows.to(table.schema))
+            return written, self._extended(name, entry or self._write_piece(name, table)[1], piece)
 
-        return self._write(name, rows.to(table.schema), with_earlier_rows)
+        return self._start(name, write)
 
     def append_unseen(self, name: str, rows: DataFrame, position: str) -> Future[DataFrame]:
         """Append log rows, each ``position`` once however often it is or has been delivered."""
         return self.append(name, self._store.unseen(name, rows, position).distinct())
 
-    def patch(self, name: str, rows: DataFrame, key: Sequence[str]) -> Future[DataFrame]:
+    def partition(self, name: str, rows: DataFrame, column: str) -> None:
+        """Make ``rows`` the whole table, partitioned for reading and changing it by ``column``."""
+
+        def write() -> tuple[None, dict]:
+            layout = Layout.sized(self._store.spark, column, rows.count())
+            return None, self._write_partitions(name, rows, layout, {})
+
+        self._start(name, write)
+
+    def patch(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Write ``rows`` over the table by key; rows with a true ``deleted`` column are removed.
 
-        The first patch publishes a full copy. Later ones write only the changed rows, which readers
-        lay over the copy, until they add up to a share of it that pays for a new copy.
+        Only the partitions of these keys are read and written, even if the others are an origin's.
+        A table that is not partitioned by its first key column, or has outgrown that, is so once.
         """
-        entry, table = self._manifest["tables"].get(name), self._store[name]
-        earlier = entry.get("patch") if entry else None
-        if entry is None or (earlier and earlier["rows"] > REWRITE_SHARE * earlier["base_rows"]):
-            return self.replace(name, upsert(table, rows, key))
-
-        def with_patch(piece: dict) -> dict:
-            if earlier:
-                patch = self._extended(name, earlier, piece)
+        store = self._store
+        entry, present = store._entry(name), store.layout(name)
+
+        def write() -> tuple[None, dict]:
+            row_count = sum(entry["rows"]) if present else store[name].count()
+            layout, kept = Layout.sized(store.spark, key[0], row_count), {}
+            if present and present.column == key[0] and layout.count < OUTGROWN * present.count:
+                layout, kept = present, dict(zip(entry["folders"], entry["rows"]))
+                touched = {folder: kept.pop(folder) for folder in store._folders_of(name, rows)}
+                table = store._read(entry | {"folders": list(touched)})
             else:
-                patch = piece | {"key": list(key), "rows": 0, "base_rows": table.count()}
-            patch["rows"] += self._store._read(piece).count()
-            return entry | {"patch": patch}
+                table = store[name]
+            columns = (F.col(field.name).cast(field.dataType) for field in table.schema)
+            changed = upsert(table, rows, key).select(*columns)
+            return None, self._write_partitions(name, changed, layout, kept)
 
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        columns = (F.col(field.name).cast(field.dataType) for field in table.schema)
-        rows = rows.select(*columns, deleted.alias(DELETED), F.lit(self._number).alias("_version"))
-        return self._write(name, rows, with_patch)
+        self._start(name, write)
 
     def withdraw(self, *names: str) -> None:
         """Leave tables that were written for this version out of it after all."""
         for name in names:
             self._writes.pop(name).result()
 
-    def _write(
-        self, name: str, rows: DataFrame, to_entry: Callable[[dict], dict]
-    ) -> Future[DataFrame]:
+    def _start(self, name: str, write: Callable[[], tuple]) -> Future[DataFrame]:
+        """Run a write, which returns the rows for the future and the table's new entry."""
         if name in self._writes:
             raise ValueError(f"{name} is already written in this version")
 
         @inheritable_thread_target(self._store.spark)
-        def write() -> DataFrame:
-            written, piece = self._write_piece(name, rows)
-            self._entries[name] = to_entry(piece)
+        def record() -> DataFrame:
+            written, self._entries[name] = write()
             return written
 
-        self._writes[name] = self._pool.submit(write)
+        self._writes[name] = self._pool.submit(record)
         return self._writes[name]
 
     def _extended(self, name: str, entry: dict, piece: dict) -> dict:
@@ -259,9 +311,27 @@ class Version:
             rows = self._store._read(entry | {"folders": folders[-MERGE_PIECES:]})
             folders[-MERGE_PIECES:] = self._write_piece(name, rows)[1]["folders"]
             merges[-MERGE_PIECES:] = [merges[-1] + 1]
-        return entry | {"folders": folders, "merges": merges}
+        return {"schema": entry["schema"], "folders": folders, "merges": merges}
 
     def _write_piece(self, name: str, rows: DataFrame) -> tuple[DataFrame, dict]:
         folder = f"data/{name}/{uuid.uuid4().hex}"
         written = write_table(rows, f"{self._store.root}/{folder}")
         return written, {"schema": written.schema.jsonValue(), "folders": [folder]}
+
+    def _write_partitions(
+        self, name: str, rows: DataFrame, layout: Layout, kept: dict[str, int]
+    ) -> dict:
+        """The entry of the ``kept`` folders, given with their row counts, and of these rows."""
+        folder = f"data/{name}/{uuid.uuid4().hex}"
+        written = layout.write(rows, f"{self._store.root}/{folder}")
+        sizes = kept | {partition_folder(folder, number): size for number, size in written.items()}
+        return {
+            "schema": rows.schema.toNullable().jsonValue(),
+            "layout": list(layout),
+            "folders": list(sizes),
+            "rows": list(sizes.values()),
+        }
+
+
+def _address(spark: SparkSession, root: str) -> str:
+    return root if in_catalog(root) else qualified(spark, root)

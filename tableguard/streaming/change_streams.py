@@ -91,7 +91,9 @@ def stream_merge_assignments(
     if LAST_CHANGES not in store.published:
         copy = store["work_assignment"]
         no_changes = copy.selectExpr(*key, "bigint(NULL) AS last_change_id").limit(0)
-        store.publish(work_assignment=copy, **{LAST_CHANGES: no_changes})
+        with store.new_version() as version:
+            version.partition("work_assignment", copy, key[0])
+            version.replace(LAST_CHANGES, no_changes)
 
     def merge(writes: DataFrame) -> None:
         rows = writes.withColumnRenamed("change_id", "last_change_id")
@@ -109,7 +111,8 @@ def stream_overload_monitor(
 ) -> DataFrame:
     """Keep ``overloaded_employees`` current while weeks and assignments change.
 
-    Everyone is audited once. After that a batch audits only the employees that it touches.
+    Everyone is audited once. After that a batch audits only the employees that it touches, and
+    reads only their partitions.
     """
     store = open_dest(spark, source, dest, stream_overload_monitor)
     watched = ("employee", "work_assignment")
@@ -124,7 +127,8 @@ def stream_overload_monitor(
             for name in watched:
                 own, key = writes.where(F.col("table_name") == name), CATALOG.keys[name]
                 version.patch(name, own, key)
-                after.append(upsert(matching(store[name], touched, "emp_id"), own, key))
+                stored = matching(store.holding(name, touched), touched, "emp_id")
+                after.append(upsert(stored, own, key))
             findings = touched.join(audit(*after), "emp_id", "left")
             closed = F.isnull("total_hours")
             version.patch(OVERLOADS, findings.withColumn(DELETED, closed), ["emp_id"])

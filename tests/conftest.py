@@ -32,11 +32,13 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # With such tiny blocks and slices, small inputs are split as hot keys would be.
             settings.BLOCK_BITS: "8",
             settings.SHORT_GROUP_ROWS: "12",
             settings.SLICE_ROWS: "55",
+            settings.PARTITION_ROWS: "200",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -111,7 +111,7 @@ def test_a_published_salary_keeps_its_declared_type(spark, company, dest):
     store, too_wide = open_source(spark, dest), 100 * (35 + 2**31)
     assert tuples(result, "emp_id", "salary") == [(1, too_wide), (2, 2900)]
     assert store["employee"].schema == EMPLOYEE
-    assert tuples(store["employee"], "emp_id", "salary") == [(1, 0), (2, 2900)]
+    assert tuples(store["employee"]) == [employees[0], (2, "E2", 35, None, 2900)]
     assert tuples(store["unstorable_salaries"]) == [(1, too_wide)]
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tableguard import settings
 from tableguard.operators.merging import unseen
 from tableguard.sources import scratch
 from tableguard.sources import store as store_module
@@ -46,38 +47,56 @@ def test_the_slower_of_two_writers_is_refused(spark, dest):
     assert TableStore(spark, dest)["a"].count() == 1
 
 
-def test_patches_and_appends_add_up_across_rewrites(spark, dest, monkeypatch):
+def test_patches_and_appends_add_up_across_rewrites(spark, dest, monkeypatch, configured):
     monkeypatch.setattr(store_module, "MERGE_PIECES", 2)
-    monkeypatch.setattr(store_module, "REWRITE_SHARE", 0.9)
     store = TableStore(spark, dest).publish(cells=spark.range(3).selectExpr("id", "-1 AS value"))
     cells = dict.fromkeys(range(3), -1)
-    script = [(1, True), (1, False), (7, False), (0, True), (7, True)]
+    script = [(1, True), (1, False), (7, False), (0, True), (7, True), (1, True), (2, True)]
     for step, (key, deleted) in enumerate(script):
         write = spark.sql(f"SELECT {key}L AS id, {step} AS value, {deleted} AS deleted")
-        with store.new_version() as version:
+        with configured({settings.PARTITION_ROWS: 1}), store.new_version() as version:
             version.patch("cells", write, ["id"])
             version.append("journal", write)
         cells = {other: value for other, value in cells.items() if other != key}
         cells |= {} if deleted else {key: step}
         assert tuples(store["cells"]) == sorted(cells.items())
-    assert tuples(store["journal"], "value") == [(step,) for step in range(5)]
+    assert tuples(store["journal"], "value") == [(step,) for step in range(len(script))]
 
 
-def test_tiny_batches_never_rewrite_a_large_table(spark, dest, monkeypatch):
+def test_tiny_batches_never_rewrite_a_large_table(spark, dest, monkeypatch, configured):
     monkeypatch.setattr(store_module, "MERGE_PIECES", 2)
-    large = spark.range(1000).selectExpr("id", "-1 AS value")
-    store = TableStore(spark, dest).publish(cells=large, journal=large)
+    large, store = spark.range(1000).selectExpr("id", "-1 AS value"), TableStore(spark, dest)
+    with configured({settings.PARTITION_ROWS: 10}), store.new_version() as version:
+        version.partition("cells", large, "id")
+        version.replace("journal", large)
     for step in range(9):
-        write = spark.sql(f"SELECT {step % 4}L AS id, {step} AS value")
-        with store.new_version() as version:
+        write = spark.sql(f"SELECT {step % 4} AS id, {step} AS value")
+        before = set(store["cells"].inputFiles())
+        with configured({settings.PARTITION_ROWS: 10}), store.new_version() as version:
             version.patch("cells", write, ["id"])
             version.append("journal", write)
+        (rewritten,) = set(store["cells"].inputFiles()) - before
+        assert store.holding("cells", write).inputFiles() == [rewritten]
     assert tuples(store["cells"].where("value >= 0")) == [(0, 8), (1, 5), (2, 6), (3, 7)]
     assert (store["cells"].count(), store["journal"].count()) == (1000, 1009)
-    for name in ("cells", "journal"):
-        files = list(Path(dest, "data", name).rglob("*.parquet"))
-        assert sum(pq.read_metadata(file).num_rows for file in files) < 1000 + 9 * 4
-        assert len({Path(file).parent for file in store[name].inputFiles()}) <= 3
+    assert len(store["cells"].inputFiles()) == store.layout("cells").count == 100
+    files = list(Path(dest, "data", "journal").rglob("*.parquet"))
+    assert sum(pq.read_metadata(file).num_rows for file in files) < 1000 + 9 * 4
+    assert len({Path(file).parent for file in store["journal"].inputFiles()}) <= 3
+
+
+def test_a_table_that_outgrows_its_partitions_gets_more(spark, dest, configured):
+    store, counts = TableStore(spark, dest).publish(cells=spark.range(20)), []
+    for ids in (range(20, 30), range(30, 100), range(1)):
+        with configured({settings.PARTITION_ROWS: 10}), store.new_version() as version:
+            version.patch("cells", spark.range(ids.start, ids.stop), ["id"])
+        counts.append(store.layout("cells").count)
+    assert counts == [2, 2, 10]
+
+    with store.new_version() as version:
+        version.append("cells", spark.range(100, 101))
+    assert store.layout("cells") is None
+    assert tuples(store.holding("cells", spark.range(1))) == [(number,) for number in range(101)]
 
 
 def test_a_late_repeat_does_not_widen_the_scan_of_a_log(spark, dest):
