@@ -11,7 +11,7 @@ from tableguard.functions import any_null, first_match, is_true, last_where, let
 from tableguard.operators.constraints import Tables
 from tableguard.operators.folding import Fold, fold_in_order
 from tableguard.operators.joins import flag_matching, lookup, stack
-from tableguard.operators.narrowing import narrow
+from tableguard.operators.narrowing import holding, narrow
 from tableguard.reasons import (
     CAPACITY_BELOW_LOAD,
     CHECK_FAILED,
@@ -22,10 +22,13 @@ from tableguard.reasons import (
     NULL_KEY,
     OVER_CAPACITY,
 )
+from tableguard.staffing.busy_employees import fold_side_by_side
 from tableguard.staffing.logs import is_call
 from tableguard.staffing.model import CAPACITY
 
 WORKLOAD_PROCEDURES = ("set_weekly_hours", "set_assignment_hours", "add_assignment")
+# ``excess`` is by how much the load would lie above the week, where a call was held to that.
+_OUTPUTS = "reason string, load_after bigint, weekly_hours_after int, excess bigint"
 
 
 def judge_bookings(tables: Tables, calls: DataFrame, hires: DataFrame | None = None) -> DataFrame:
@@ -33,7 +36,8 @@ def judge_bookings(tables: Tables, calls: DataFrame, hires: DataFrame | None = N
 
     ``hires`` are accepted ``create_employee`` calls; each employee exists from their ``seq`` on.
     """
-    calls = flag_matching(calls, tables["project"], "proj_id", "project_found", unique=True)
+    projects = holding(tables, "project", calls.select("proj_id"))
+    calls = flag_matching(calls, projects, "proj_id", "project_found", unique=True)
     return _judge(tables, calls, hires)
 
 
@@ -89,18 +93,21 @@ def _verdict(earlier: Column, call: Column) -> Column:
         changed, sets_week, adds = last["own"].isNotNull(), call["sets_week"], call["adds"]
         hours = F.when(changed, last["own"]["hours"]).otherwise(call["booked_hours"])
         new_load = load - F.zeroifnull(hours) + F.zeroifnull(call["hours"])
+        misses_key = adds == (changed | call["booked"])
+        excess = first_match(
+            (sets_week, load - call["weekly_hours"]),
+            (~misses_key & ~(adds & call["hours"].isNull()), new_load - week),
+        )
         reason = first_match(
-            (sets_week & (call["weekly_hours"] < load), CAPACITY_BELOW_LOAD),
+            (excess > 0, F.when(sets_week, CAPACITY_BELOW_LOAD).otherwise(OVER_CAPACITY)),
             (sets_week, F.when(call["weekly_hours"] > week, HOURS_INCREASE)),
-            (adds == (changed | call["booked"]), F.when(adds, DUPLICATE_KEY).otherwise(NOT_FOUND)),
-            ((new_load > week) & ~(adds & call["hours"].isNull()), OVER_CAPACITY),
+            (misses_key, F.when(adds, DUPLICATE_KEY).otherwise(NOT_FOUND)),
         )
 
         def outputs(reason: Column) -> Column:
             load_after = F.when(reason.isNull(), F.when(sets_week, load).otherwise(new_load))
             week_after = F.when(reason.isNull() & sets_week, call["weekly_hours"]).otherwise(week)
-            values = {"reason": reason, "load_after": load_after, "weekly_hours_after": week_after}
-            return F.struct(*(value.alias(name) for name, value in values.items()))
+            return F.struct(reason, load_after, week_after, excess).cast(f"struct<{_OUTPUTS}>")
 
         return let(reason, outputs)
 
@@ -116,20 +123,22 @@ def _step(call, employee: dict, assignment: dict) -> tuple:
     """The same, given the employee's ``week`` and ``load`` and the assignment's ``hours``."""
     week, load = employee.get("week", call.week), employee.get("load", call.load)
     if call.sets_week:
-        if call.weekly_hours < load:
-            return CAPACITY_BELOW_LOAD, None, week
+        excess = load - call.weekly_hours
+        if excess > 0:
+            return CAPACITY_BELOW_LOAD, None, week, excess
         if week is not None and call.weekly_hours > week:
-            return HOURS_INCREASE, None, week
+            return HOURS_INCREASE, None, week, excess
         employee["week"] = call.weekly_hours
-        return None, load, call.weekly_hours
+        return None, load, call.weekly_hours, excess
 
     if call.adds == (call.booked or "hours" in assignment):
-        return DUPLICATE_KEY if call.adds else NOT_FOUND, None, week
+        return DUPLICATE_KEY if call.adds else NOT_FOUND, None, week, None
     load += (call.hours or 0) - (assignment.get("hours", call.booked_hours) or 0)
-    if week is not None and load > week and not (call.adds and call.hours is None):
-        return OVER_CAPACITY, None, week
+    excess = None if week is None or (call.adds and call.hours is None) else load - week
+    if excess is not None and excess > 0:
+        return OVER_CAPACITY, None, week, excess
     employee["load"], assignment["hours"] = load, call.hours
-    return None, load, week
+    return None, load, week, excess
 
 
 _BOOKINGS = Fold(
@@ -139,5 +148,6 @@ _BOOKINGS = Fold(
     items=["proj_id"],
     order=["seq"],
     inputs=["sets_week", "adds", "weekly_hours", "hours", "week", "load", "booked", "booked_hours"],
-    outputs="reason string, load_after bigint, weekly_hours_after int",
+    outputs=_OUTPUTS,
+    side_by_side=fold_side_by_side,
 )

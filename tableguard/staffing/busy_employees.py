@@ -1,0 +1,146 @@
+"""The bookings of an employee with very many calls, folded in slices side by side.
+
+Every slice is first folded from a guess of where the employee stands. Besides its verdicts that
+gives its net change of the load, and bounds: how much lighter or heavier the load could have been
+at its start without turning one verdict. A prefix scan over these figures tells where each slice
+really starts. A slice is *fixed* if that is within its bounds, and the week and the assignments
+that it touches are as it supposed. Only the others are folded again, from the better guess.
+
+The first undecided slice of an employee always starts from the truth, so the passes end, with the
+serial result. Guessing has a budget, after which just those first slices are folded in each pass.
+"""
+
+import itertools
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tableguard.operators.folding import SLICE, Fold, fold_slices_apart
+from tableguard.operators.joins import lookup, matching, not_matching, stack
+from tableguard.sources.parquet import write_table
+from tableguard.sources.scratch import materialize, scratch_path
+
+# Slices are folded from a guess until that has cost this many times the work of folding each once.
+GUESS_BUDGET = 4
+
+_SLICE_KEY = ["emp_id", SLICE]
+_BOOKING_KEY = ["proj_id", *_SLICE_KEY]
+_START = "struct<shift: bigint, week: int>"
+
+
+def fold_side_by_side(sliced: DataFrame, fold: Fold) -> DataFrame:
+    """The rows of the bookings fold with its outputs, as if each employee's came one by one."""
+    spark, folder = sliced.sparkSession, scratch_path(sliced.sparkSession)
+    sliced = sliced.withColumn("stored", F.expr("struct(booked, booked_hours AS hours)"))
+    sliced.hint("rebalance", SLICE).write.partitionBy(SLICE).parquet(f"{folder}/calls")
+    sliced = spark.read.schema(sliced.schema).parquet(f"{folder}/calls")
+    spans = sliced.groupBy("proj_id", "emp_id").agg((F.min(SLICE) < F.max(SLICE)).alias("shared"))
+    shared = materialize(spans.where("shared"))
+
+    as_stored = F.struct(F.lit(0), F.lit(None)).cast(_START)
+    calls = sliced.withColumns({"start": as_stored, "held": F.col("stored")})
+    kept_slices, kept_bookings, folded = [], [], 0
+    for number in itertools.count():
+        judged = fold_slices_apart(_starting_from_guess(calls), fold)
+        judged = write_table(judged.withColumn("run", F.lit(number)), f"{folder}/judged/{number}")
+        own = _bookings(matching(judged, shared, ["proj_id", "emp_id"], unique=True))
+        bookings = materialize(_with_held_hours(stack([own, *kept_bookings])))
+        slices = materialize(_with_starts(stack([_summaries(judged), *kept_slices]), bookings))
+
+        total, latest, undecided = slices.selectExpr(
+            "count(*)", f"count_if(run = {number})", "count_if(NOT fixed)"
+        ).first()
+        if not undecided:
+            break
+        folded, again = folded + latest, slices.where("NOT fixed")
+        if folded + undecided > GUESS_BUDGET * total:
+            again = again.groupBy("emp_id").agg(F.expr(f"min(struct({SLICE}, start)) AS first"))
+            again = again.select("emp_id", "first.*")
+        again = again.select(*_SLICE_KEY, "start")
+        wanted = [row[SLICE] for row in again.select(SLICE).distinct().collect()]
+        calls = lookup(sliced.where(F.col(SLICE).isin(wanted)), again, _SLICE_KEY, "inner")
+        calls = lookup(calls, bookings.select(*_BOOKING_KEY, "held"), _BOOKING_KEY)
+        kept_slices = [not_matching(slices.drop("start", "fixed"), again, _SLICE_KEY, unique=True)]
+        kept_bookings = [not_matching(bookings.drop("held"), again, _SLICE_KEY, unique=True)]
+
+    judged = spark.read.schema(judged.schema).parquet(f"{folder}/judged/*")
+    errors = slices.selectExpr(*_SLICE_KEY, "run", "start.shift - supposed.shift AS error")
+    final = lookup(judged, errors, [*_SLICE_KEY, "run"], "inner")
+    return final.withColumn("load_after", F.expr("load_after + error"))
+
+
+def _starting_from_guess(calls: DataFrame) -> DataFrame:
+    """Put the slice's ``start`` and the assignment's ``held`` hours in place of the stored ones."""
+    held = F.coalesce("held", "stored")
+    return calls.withColumns(
+        {
+            "load": F.expr("load + start.shift"),
+            "week": F.coalesce("start.week", "week"),
+            "booked": held["booked"],
+            "booked_hours": held["hours"],
+            "held": held,
+        }
+    )
+
+
+def _summaries(judged: DataFrame) -> DataFrame:
+    """For each slice, the start it ``supposed``, its ``net`` load, last new ``week`` and bounds."""
+    accepted = "if(reason IS NULL, seq, NULL)"
+    figures = (
+        f"zeroifnull(max_by(load_after - load, {accepted})) AS net",
+        "min(if(reason IS NULL AND sets_week, weekly_hours, NULL)) AS week",
+        "1 - min(if(excess > 0, excess, NULL)) AS lighter",
+        "-max(if(excess <= 0, excess, NULL)) AS heavier",
+        "bool_and(adds OR sets_week) AS only_adds",
+    )
+    slices = judged.groupBy(*_SLICE_KEY, "run", F.col("start").alias("supposed"))
+    return slices.agg(*map(F.expr, figures))
+
+
+def _bookings(judged: DataFrame) -> DataFrame:
+    """For each slice and assignment, the hours it ``supposed`` and the last that it ``wrote``."""
+    wrote = F.expr("max_by(struct(true AS booked, hours), if(reason IS NULL, seq, NULL)) AS wrote")
+    calls = judged.where("NOT sets_week")
+    return calls.groupBy(*_BOOKING_KEY, "stored", F.col("held").alias("supposed")).agg(wrote)
+
+
+def _with_held_hours(bookings: DataFrame) -> DataFrame:
+    """Add ``held``: what the earlier slices leave of the assignment."""
+    in_order = Window.partitionBy("proj_id", "emp_id").orderBy(SLICE)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    last = F.last("wrote", ignorenulls=True).over(earlier)
+    return bookings.withColumn("held", F.coalesce(last, "stored"))
+
+
+def _with_starts(slices: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Add the ``start`` that the earlier slices lead to, and whether the slice is ``fixed``.
+
+    The scan holds one small struct for each slice of an employee.
+    """
+    misread = "if(wrote IS NULL, 0, zeroifnull(bigint(supposed.hours)) - zeroifnull(held.hours))"
+    drifts = bookings.where("NOT held <=> supposed").groupBy(*_SLICE_KEY)
+    rows = slices.join(drifts.agg(F.expr(f"sum({misread}) AS drift")), _SLICE_KEY, "left")
+
+    def within_bounds(own: Column, shift: Column) -> Column:
+        lightest, heaviest = (own["supposed"]["shift"] + own[end] for end in ("lighter", "heavier"))
+        return F.least(F.greatest(shift, lightest), heaviest)
+
+    def extended(starts: Column, own: Column) -> Column:
+        start = F.element_at(starts, -1)
+        # A week that only fills up ends the same from any start; changed hours shift it along.
+        shift = F.when(own["only_adds"], within_bounds(own, start["shift"]))
+        shift = shift.otherwise(start["shift"] + F.zeroifnull(own["drift"])) + own["net"]
+        week = F.least(own["week"], start["week"])
+        return F.array_append(starts, F.struct(shift, week).cast(_START))
+
+    own, start = F.col("own"), F.col("start")
+    fixed = (
+        own["drift"].isNull()
+        & start["week"].eqNullSafe(own["supposed"]["week"])
+        & (start["shift"] == within_bounds(own, start["shift"]))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(SLICE, *rows.drop(SLICE).columns))).alias("own")
+    starts = F.aggregate(own, F.expr("array(struct(0, NULL))").cast(f"array<{_START}>"), extended)
+    scanned = rows.groupBy("emp_id").agg(in_order).withColumn("start", starts)
+    paired = scanned.select(F.inline(F.arrays_zip("own", "start"))).where(own.isNotNull())
+    return paired.select("own.*", "start", fixed.alias("fixed")).drop("drift")

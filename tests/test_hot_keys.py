@@ -1,4 +1,4 @@
-"""However many slices a hot key is cut into, each of its rows is folded once."""
+"""A hot key's slices are folded once each in turn, or a few times each side by side."""
 
 import random
 from dataclasses import replace
@@ -7,7 +7,8 @@ import pytest
 
 from tableguard import settings
 from tableguard.plans.replaying import calls
-from tableguard.staffing import bookings, call_replay
+from tableguard.plans.stores import open_source
+from tableguard.staffing import bookings, busy_employees, call_replay
 from tests.support.call_model import CallModel
 from tests.support.compare import assert_same_rows
 from tests.support.databases import call_log, read_database
@@ -63,3 +64,63 @@ def test_one_department_with_all_raises(spark, company, configured, counted_step
     assert_same_rows(result, CallModel(read_database(source)).verdicts)
     # The head and the two best-paid others come first, as stored.
     assert steps.value == CALLS + 3
+
+
+@pytest.fixture
+def slices_by_pass(spark, company, configured, dest, monkeypatch):
+    """Replays calls in slices of 20 side by side, and tells how many slices each pass folded."""
+    passes, fold = [], busy_employees.fold_slices_apart
+
+    def counting(rows, rule):
+        passes.append(rows.select("emp_id", busy_employees.SLICE).distinct().count())
+        return fold(rows, rule)
+
+    def replay(queue, **tables):
+        projects = [(proj_id, "P", None) for proj_id in range(CALLS)]
+        source = company(project=projects, proc_call=call_log(*queue), **tables)
+        with configured({settings.SLICE_ROWS: 20, settings.SERIAL_ROWS: 0}):
+            calls.replay_workload_calls(spark, source, dest)
+        verdicts = open_source(spark, dest)["call_verdicts"]
+        expected = CallModel(read_database(source)).verdicts
+        assert_same_rows(verdicts.select("seq", "reason"), expected)
+        booked = verdicts.where("proc_name <> 'set_weekly_hours'").select("seq", "load_after")
+        assert_same_rows(booked, (row for row in expected if row["weekly_hours"] is None))
+        return passes
+
+    monkeypatch.setattr(busy_employees, "fold_slices_apart", counting)
+    return replay
+
+
+def additions(hours):
+    asked = ({"emp_id": 42, "proj_id": n, "hours": own} for n, own in enumerate(hours))
+    return [("add_assignment", call) for call in asked]
+
+
+def test_slices_whose_bounds_hold_are_folded_once(slices_by_pass):
+    assert slices_by_pass(additions([3, -3, *[0] * 17, 2] * 12)) == [12]
+
+
+def test_a_week_that_fills_up_takes_two_passes(slices_by_pass):
+    assert slices_by_pass(additions([8, 5, 2, 1] * 60)) == [12, 11]
+
+
+def test_changed_hours_settle_in_a_few_passes(slices_by_pass):
+    pick = random.Random(3)
+    asked = ({"proj_id": pick.randrange(3), "hours": pick.randrange(20)} for _ in range(CALLS))
+    queue = [("set_assignment_hours", {"emp_id": 42, **call}) for call in asked]
+    assert len(slices_by_pass(queue, work_assignment=[(42, n, 1) for n in range(3)])) <= 3
+
+
+@pytest.mark.parametrize("budget", [1, 4])
+def test_a_mixed_queue_is_exact_whatever_the_budget(slices_by_pass, monkeypatch, budget):
+    monkeypatch.setattr(busy_employees, "GUESS_BUDGET", budget)
+    pick, queue = random.Random(budget), []
+    for number in range(CALLS):
+        call = {"emp_id": pick.choice([14, 42]), "proj_id": pick.randrange(25)}
+        if pick.random() < 0.1:
+            queue.append(("set_weekly_hours", call | {"weekly_hours": 36 - number // 20}))
+        else:
+            name = pick.choice(["add_assignment", "set_assignment_hours"])
+            queue.append((name, call | {"hours": pick.choice([None, -6, 0, 2, 5, 9])}))
+    passes = slices_by_pass(queue)
+    assert sum(passes) <= (budget + 1) * passes[0]
