@@ -2,23 +2,29 @@
 
 Given which writes of heads are objected to, each employee's pay is a running maximum, and all those
 writes can be checked at once. So the two steps alternate until the objections stay the same. Every
-pass puts right at least the earliest wrong one, so that fixed point is the serial result. Nobody
-else's writes depend on a guess, which keeps the passes few.
+pass puts right at least the earliest wrong one, so that fixed point is the serial result.
+
+Only the first pass covers everyone. A later one works out the pay of the heads with an overturned
+objection, and checks again the writes that look at a circle while one of their seats in it differs.
 """
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableguard import reasons
 from tableguard.functions import first_match, is_true
 from tableguard.operators.constraints import Tables
-from tableguard.operators.joins import flag_matching, lookup, matching, stack
+from tableguard.operators.joins import flag_matching, lookup, matching, not_matching, stack
 from tableguard.operators.running import number_rows, running
-from tableguard.sources.scratch import materialize, materialize_and_count
+from tableguard.sources.scratch import materialize, materialize_and_count, side_by_side
 from tableguard.staffing import errors
 from tableguard.staffing.pay import AS_HEAD, AS_LEAD
 from tableguard.staffing.pay_circles import LEADS, MATCHED_BY_OTHER, PayCircles, staff_of
 
+_LOG = logging.getLogger(__name__)
 _DETAILS = ("emp_name", "weekly_hours", "dept_id")
 
 
@@ -35,19 +41,7 @@ def judge_salary_changes(tables: Tables, changes: DataFrame) -> DataFrame:
         *("change_id", "emp_id", "salary", "time - 1 AS time"),
         f"explode(array({staff_of('emp_id')}, {LEADS})) AS circle",
     )
-
-    objected, overturned = changes.select("change_id").limit(0), None
-    while overturned != 0:
-        careers = materialize(_careers(events, objected, count + 2))
-        spells = careers.where("reason IS NULL").selectExpr(
-            *("emp_id", "hired.dept_id", "current.salary", "heads", "leads"),
-            *("current.time AS since", "time AS until"),
-        )
-        found = circles.standings(spells, probes).where(MATCHED_BY_OTHER)
-        both = stack([found.withColumn("now", F.lit(1)), objected.withColumn("was", F.lit(1))])
-        both = both.groupBy("change_id").agg(F.max("now").alias("now"), F.max("was").alias("was"))
-        both, overturned = materialize_and_count(both, F.expr("NOT now <=> was"))
-        objected = both.where("now = 1").select("change_id")
+    careers = _settled_careers(events, materialize(probes), circles, count + 2)
 
     salary = F.expr("if(reason IS NULL, salary, current.salary)").alias("salary")
     details = (F.expr(f"if(hired.time <= time, hired.{name}, NULL) AS {name}") for name in _DETAILS)
@@ -62,6 +56,60 @@ def judge_salary_changes(tables: Tables, changes: DataFrame) -> DataFrame:
     return verdicts.withColumn("code", code)
 
 
+def _settled_careers(
+    events: DataFrame, probes: DataFrame, circles: PayCircles, row_bound: int
+) -> DataFrame:
+    """The careers under the objections that they themselves lead to.
+
+    What the first pass wrote is never rewritten. The ``redone`` employees are laid over it.
+    """
+
+    def seats_of(careers: DataFrame) -> DataFrame:
+        spells = careers.where("reason IS NULL").selectExpr(
+            *("emp_id", "hired.dept_id", "current.salary", "heads", "leads"),
+            *("current.time AS since", "time AS until"),
+        )
+        return circles.seats(spells).withColumn("emp_id", F.col("best.emp_id"))
+
+    first = materialize(_careers(events, probes.limit(0), row_bound))
+    seats = first_seats = materialize(seats_of(first))
+    matches, asked = probes.select("change_id", "emp_id", "circle").limit(0), probes
+    redone, redone_seats = first.limit(0), first_seats.limit(0)
+    while True:
+        found = circles.standings(seats, asked).where(MATCHED_BY_OTHER).select(*matches.columns)
+        earlier, kept = matches, not_matching(matches, asked, ["change_id", "circle"], unique=True)
+        matches = materialize(kept.union(found))
+        flipped = _in_one_only(*(rows.select("change_id", "emp_id") for rows in (earlier, matches)))
+        objected = matches.select("change_id").distinct()
+        careers = _careers(matching(events, flipped, "emp_id"), objected, row_bound)
+        careers, event_count = materialize_and_count(careers)
+        if not event_count:
+            return stack([not_matching(first, redone, "emp_id"), redone])
+
+        own_seats = materialize(seats_of(careers))
+        shifted = _in_one_only(matching(seats, careers, "emp_id"), own_seats).groupBy("circle")
+        spans = shifted.agg(F.min("since").alias("since"), F.max("until").alias("until"))
+        asked = lookup(probes, spans, "circle", "inner").where("since <= time AND time < until")
+        (asked, probe_count), redone, redone_seats = side_by_side(
+            events.sparkSession,
+            partial(materialize_and_count, asked.select(*probes.columns)),
+            partial(_overlay, redone, careers, careers),
+            partial(_overlay, redone_seats, own_seats, careers),
+        )
+        seats = stack([not_matching(first_seats, redone, "emp_id"), redone_seats])
+        _LOG.info("Worked out %d events again; checking %d probes again", event_count, probe_count)
+
+
+def _overlay(rows: DataFrame, newer: DataFrame, employees: DataFrame) -> DataFrame:
+    return materialize(stack([not_matching(rows, employees, "emp_id"), newer]))
+
+
+def _in_one_only(left: DataFrame, right: DataFrame) -> DataFrame:
+    both = stack(rows.withColumn("side", F.lit(side)) for side, rows in enumerate((left, right)))
+    alone = (F.min("side") == F.max("side")).alias("alone")
+    return both.groupBy(*left.columns).agg(alone).where("alone").drop("alone")
+
+
 def _events(tables: Tables, changes: DataFrame, count: int, horizon: int) -> DataFrame:
     """The changes at the times from 1, between each employee's stored row and a closing one.
 
