@@ -1,33 +1,85 @@
 """The update procedures, served continuously.
 
 Calls must arrive in rising ranges of ``seq``; order within a batch and late repeats do not matter.
-A new call that comes after a later one has been answered is refused as ``OUT_OF_ORDER``. The state
-is the published tables, so a batch is judged by the same code as a bulk job.
+A new call that comes after a later one has been answered is refused as ``OUT_OF_ORDER``. A batch is
+judged by the same code as a bulk job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tableguard import reasons
+from tableguard.functions import is_true
+from tableguard.operators.joins import lookup, stack
+from tableguard.operators.narrowing import narrow
+from tableguard.operators.statements import update_by_key
 from tableguard.plans.replaying import services
 from tableguard.plans.stores import open_dest
 from tableguard.sources.store import TableStore
-from tableguard.staffing.model import ALERT_SALARY, LIMITS, Limits
+from tableguard.staffing import errors
+from tableguard.staffing.model import ALERT_SALARY, CALL_LOG, CATALOG, LIMITS, Limits
+from tableguard.streaming import salary_state
 from tableguard.streaming.runner import run_stream
 
+OPENING_SALARIES = "opening_salaries"
+NEW_SALARIES = "new_salaries"
+
 
 def stream_salary_guard(
     spark: SparkSession, source: str, dest: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Refuse salary cuts continuously, remembering each employee's last accepted salary."""
-    store = open_dest(spark, source, dest, stream_salary_guard)
-    verdicts = _serve(store, "salary_guard", services.SALARY_CUTS, every)
-    return verdicts.select("seq", "emp_id", "accepted", "reason", "salary_after")
+    """Refuse salary cuts continuously, remembering each employee's last accepted salary.
+
+    The salaries are loaded once into the stream's keyed state, and no micro-batch reads
+    ``employee``. Each appends its verdicts and its ``new_salaries``; these go into ``employee``
+    when the run ends. A call is out of order only after a later one for the same employee.
+    """
+    store, service = open_dest(spark, source, dest, stream_salary_guard), services.SALARY_CUTS
+    if OPENING_SALARIES not in store.published:
+        stored = store["employee"].groupBy("emp_id").agg(F.max("salary").alias("salary"))
+        with store.new_version() as version:
+            version.replace(NEW_SALARIES, stored.limit(0))
+            count = version.replace(OPENING_SALARIES, stored).result().count()
+            shards = count // salary_state.SHARD_EMPLOYEES + 1
+            version.note(shards=shards, opened_after=store.mark(service.log.mark))
+    # Calls that were answered before this stream began are in the opening salaries, or refused.
+    opened_after = F.lit(store.notes["opened_after"]).cast("bigint")
+
+    def answer(batch: DataFrame) -> None:
+        before = batch.where("seq IS NULL")
+        new = store.unseen(service.log.table, batch.dropna(subset=["seq"]), "seq")
+        new = lookup(new[CALL_LOG.names].distinct(), before.select("emp_id", "last_seq"), "emp_id")
+        late = is_true(F.col("seq") < F.greatest("last_seq", opened_after))
+        judged = service.judge({"employee": before}, new.where(~late))
+        refused = new.where(late).withColumn("reason", F.lit(reasons.OUT_OF_ORDER))
+        verdicts = errors.translate(stack([judged, refused])).to(services.VERDICT_SCHEMA)
+        with store.new_version() as version:
+            version.append(NEW_SALARIES, service.log.record(version, verdicts).where("accepted"))
+
+    calls = service.own_calls(store.stream("proc_call", ordered=True))
+    standings = salary_state.standings(
+        store.stream_whole(OPENING_SALARIES),
+        calls.where(~is_true(F.col("seq") <= opened_after)),
+        store.notes["shards"],
+    )
+    run_stream(stack([calls, standings]), store, "salary_state", answer, every)
+    _store_new_salaries(store)
+    return service.verdicts(store).select("seq", "emp_id", "accepted", "reason", "salary_after")
 
 
 def stream_add_assignments(
     spark: SparkSession, source: str, dest: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Admit new assignments continuously, each call seeing the bookings accepted before it."""
+    """Admit new assignments continuously, each call seeing the bookings accepted before it.
+
+    The stream keeps the three tables partitioned by their ids. After the first batch, a batch reads
+    only the partitions of the employees and projects it names, and rewrites only those it books in.
+    """
     store = open_dest(spark, source, dest, stream_add_assignments)
+    if unpartitioned := [name for name in ("employee", "project") if not store.layout(name)]:
+        with store.new_version() as version:
+            for name in unpartitioned:
+                version.partition(name, store[name], *CATALOG.keys[name])
     verdicts = _serve(store, "bookings", services.NEW_ASSIGNMENTS, every)
     return verdicts.select("seq", "emp_id", "proj_id", "accepted", "reason", "code", "load_after")
 
@@ -56,3 +108,14 @@ def _serve(
     calls = service.own_calls(store.stream("proc_call", ordered=True))
     run_stream(calls, store, name, lambda batch: service.apply(store, batch, alert_salary), every)
     return service.verdicts(store)
+
+
+def _store_new_salaries(store: TableStore) -> None:
+    """Move the accepted salaries into ``employee``, of which only their partitions are touched."""
+    if store[NEW_SALARIES].isEmpty():
+        return
+    latest = store[NEW_SALARIES].groupBy("emp_id").agg(F.max("salary").alias("salary"))
+    raised = narrow(store, ["employee"], latest, "emp_id")["employee"]
+    with store.new_version() as version:
+        version.patch("employee", update_by_key(raised, latest, ["emp_id"]), ["emp_id"])
+        version.replace(NEW_SALARIES, latest.limit(0))

@@ -21,6 +21,7 @@ from tests.support.databases import (
     add_file,
     call_log,
     change_log,
+    insert,
     read_database,
     update,
     write_database,
@@ -129,6 +130,18 @@ def test_transactions_wait_for_their_changes_and_markers(
     assert_same_rows(store["salary_alert"], model.alerts)
 
 
+@pytest.mark.parametrize("counted", [1, 2, 3])
+def test_a_cut_inside_a_transaction_changes_no_verdict(spark, configured, company, dest, counted):
+    log = change_log([insert("project", 7, "P7", None), insert("project", 8, "P8", None)])
+    source = company(row_change=log[:1], txn_end=[(1, counted)])
+    with configured({settings.BLOCK_BITS: 20}):
+        so_far = tuples(transaction_stream.stream_change_log(spark, source, dest))
+        add_file(source, "row_change", log)
+        result = transaction_stream.stream_change_log(spark, source, dest)
+    assert (so_far, tuples(result)) == ([(1, counted == 1)], [(1, counted == 2)])
+    assert open_source(spark, dest)["project"].count() == (6 if counted == 2 else 4)
+
+
 def test_merged_assignments_can_be_booked_on(spark, configured, company, dest):
     log = change_log([update("work_assignment", 71, 1, hours=hours) for hours in (19, 10)])
     asked = zip((160, 237, 492), (8, 5, 2))
