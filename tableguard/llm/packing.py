@@ -5,7 +5,6 @@ are planned on those counts, and each piece finds its place from its number amon
 length. So the whole corpus is packed as one, and no task ever holds more than a batch of it.
 """
 
-import os
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
@@ -14,21 +13,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tableguard.llm.batches import chunks, join_items, split_words
+from tableguard.llm.batches import chunks
 from tableguard.llm.best_two_fit import best_two_fit
 from tableguard.llm.columns import or_empty
+from tableguard.llm.encoder import ID_TYPE, Encoder
 from tableguard.llm.rows import pack, unpack
 from tableguard.operators.running import number_shuffled
 from tableguard.sources.scratch import materialize
 
-ID_TYPE = np.dtype("<u4")
-_CHUNK_BYTES = 2**22
-# A task forgets the ids of the words it has met once it knows this many words or bytes of ids.
-_KNOWN_WORDS = 2**19
-_KNOWN_BYTES = 2**26
-_WORDS_PER_CALL = 512
+_CHUNK_BYTES = 2**23
 _SLOT = pa.schema(
     dict.fromkeys(("size", "first", "last", "per_bin", "first_bin", "first_offset"), pa.int64())
 )
@@ -52,7 +46,7 @@ def cut_into_pieces(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition)
+        encoder = Encoder(definition)
         for batch in batches:
             for chunk in chunks(batch, pc.binary_length(batch["text"]), _CHUNK_BYTES):
                 yield _pieces(chunk["doc_id"], encoder.encode(chunk["text"]), capacity, end_id)
@@ -142,43 +136,3 @@ def _pieces(doc_ids: pa.Array, encoded: pa.Array, capacity: int, end_id: int) ->
         "ids": pa.Array.from_buffers(pa.binary(), len(docs), buffers),
     }
     return pa.record_batch(columns)
-
-
-class _Encoder:
-    """One task's tokenizer. If that drops white space, each distinct word is tokenized once."""
-
-    def __init__(self, definition: str):
-        # Spark already runs one task on each core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        self._by_word = self._ids(" a  b.\n\tc ") == b"".join(map(self._ids, ("a", "b.", "c")))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text, as bytes."""
-        if not self._by_word:
-            return pa.array(map(self._ids, texts.to_pylist()), pa.binary())
-        if len(self._known) > _KNOWN_WORDS or self._known_bytes > _KNOWN_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words, borders = split_words(texts)
-        words = words.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        ids = pa.array([self._known[word] for word in distinct], pa.binary())
-        return join_items(ids.take(words.indices), borders, b"")
-
-    def _ids(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, ID_TYPE).tobytes()
-        cuts = (np.searchsorted(found.word_ids, range(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, (ids[start:end] for start, end in zip(cuts, cuts[1:]))))
-        self._known_bytes += len(ids)

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -13,7 +14,8 @@ from tokenizers import Tokenizer
 
 from tableguard.llm import queries
 from tableguard.llm.best_two_fit import best_two_fit
-from tableguard.llm.packing import ID_TYPE, assemble_sequences, cut_into_pieces, pack_pieces
+from tableguard.llm.encoder import ID_TYPE, Encoder
+from tableguard.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from tableguard.llm.tokenizer_files import TOKENIZER_DIR, tokenizer_file
 from tests.llm.corpus import prose, table
 
@@ -107,6 +109,19 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     assert Counter(map(tuple, found)) == Counter(expected_pieces(docs, path, 50))
 
 
+def test_tokenizing_by_distinct_words_changes_no_id():
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+    pick = random.Random(2)
+    characters = [*map(chr, range(0x400)), *"aes't.1 " * 60, "'ll", "<|endoftext|>", "\u2003", "漢"]
+    texts = [f"{c} a{c}s .{c}. 1{c}{c}" for c in characters]
+    texts += ["".join(pick.choices(characters, k=pick.randrange(30))) for _ in range(5000)]
+    encoder = Encoder(tokenizer.to_str())
+    for some in (texts[::2], texts):
+        found = (np.frombuffer(ids, ID_TYPE) for ids in encoder.encode(pa.array(some)).to_pylist())
+        expected = tokenizer.encode_batch(some, add_special_tokens=False)
+        assert [ids.tolist() for ids in found] == [encoded.ids for encoded in expected]
+
+
 def test_a_hot_length_and_repeated_rows_are_packed_as_one_by_one(spark):
     pick = random.Random(1)
     lengths = [pick.choice([21, pick.randint(1, 64)]) for _ in range(400)]
