@@ -1,5 +1,12 @@
-"""A factorization machine (Rendle, 2010) for yes-or-no labels, on a bounded table of features."""
+"""A factorization machine (Rendle, 2010) for yes-or-no labels, on sparse rows of binary features.
 
+Every feature has a weight and factors, under penalties that hold most of them at exactly zero. The
+fit therefore steps on a working set, and then looks at the gradients of all features for those that
+should leave zero, until there are none. There is no limit on how many do.
+"""
+
+import itertools
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -7,63 +14,214 @@ import numpy as np
 _BATCH_ROWS = 256
 _STEPS = 1200
 _LEARNING_RATE = 0.05
+# A feature leans towards label 1 if its G statistic is above this; chance does so once in 1,000.
+_MIN_EVIDENCE = 11.0
+# Any other leaves zero once its gradient lies this many standard errors from it.
+_MIN_DEVIATION = 5.5
+# Two features that are each in this share of the rows, and missing from as many, can cancel out.
+_MIN_SUPPORT = 0.05
+_BLOCK = 2048
+
+
+class SparseRows(NamedTuple):
+    """Row ``i`` has the distinct ``features`` from ``borders[i]`` up to ``borders[i + 1]``."""
+
+    features: np.ndarray
+    borders: np.ndarray
+
+    @property
+    def n_rows(self) -> int:
+        """The number of rows."""
+        return len(self.borders) - 1
+
+    @property
+    def owners(self) -> np.ndarray:
+        """The row of each entry."""
+        return np.repeat(np.arange(self.n_rows), np.diff(self.borders))
+
+    def take(self, rows: np.ndarray) -> "SparseRows":
+        """Some of the rows."""
+        sizes = self.borders[rows + 1] - self.borders[rows]
+        borders = np.append(0, np.cumsum(sizes))
+        entries = np.repeat(self.borders[rows] - borders[:-1], sizes) + np.arange(borders[-1])
+        return SparseRows(self.features[entries], borders)
+
+    def among(self, features: np.ndarray) -> "SparseRows":
+        """The rows with only some sorted features, each numbered by its place among them."""
+        kept = np.flatnonzero(np.isin(self.features, features, kind="table"))
+        places = np.searchsorted(features, self.features[kept])
+        return SparseRows(places, np.searchsorted(kept, self.borders))
+
+    def row_sums(self, values: np.ndarray) -> np.ndarray:
+        """For each row, the sum of the rows of ``values`` that its features name."""
+        return _sums(self.owners, values, self.features, self.n_rows)
+
+    def feature_sums(self, values: np.ndarray, n_features: int) -> np.ndarray:
+        """For each feature, the sum of the rows of ``values`` in which it occurs."""
+        return _sums(self.features, values, self.owners, n_features)
 
 
 class FactorizationMachine(NamedTuple):
-    """Each feature has a weight, and each pair of features the inner product of their factors."""
+    """Each feature has a weight, and each pair of features the inner product of their factors.
 
+    Only the sorted ``features`` whose parameters may be other than zero are listed.
+    """
+
+    features: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    def log_odds(self, features: np.ndarray) -> np.ndarray:
-        """The log odds of label 1 for each row. All pairs are summed in linear time."""
-        squares = np.square(features) @ np.square(self.factors).sum(axis=1)
-        pairs = (np.square(features @ self.factors).sum(axis=1) - squares) / 2
-        return self.bias + features @ self.weights + pairs
+    def log_odds(self, rows: SparseRows) -> np.ndarray:
+        """The log odds of label 1 for each row."""
+        return _forward(self, rows.among(self.features))[0]
 
-    def probability(self, features: np.ndarray) -> np.ndarray:
+    def probability(self, rows: SparseRows) -> np.ndarray:
         """The probability of label 1 for each row."""
-        return np.exp(-np.logaddexp(0, -self.log_odds(features)))
+        return _logistic(self.log_odds(rows))
 
 
 def fit_machine(
-    features: np.ndarray, labels: np.ndarray, n_factors: int, penalty: float, seed: int = 0
+    rows: SparseRows, labels: np.ndarray, n_factors: int, penalty: float, seed: int = 0
 ) -> FactorizationMachine:
-    """Minimise the logistic loss by Adam, in a number of steps that does not grow with the rows.
+    """Minimise the logistic loss, summed over all rows.
 
-    Every weight costs ``penalty`` times its size, and so does the length of every feature's
-    factors, against the loss summed over all rows. That leaves a feature without effect unless it
-    explains rows that the others do not.
+    In the working set, every weight costs ``penalty`` times its size, and so does the length of
+    every feature's factors. That set starts with the features that lean towards label 1. Others
+    join it when the gradient of their weight or factors is beyond chance, and so do both features
+    of a pair that explains the errors only together, as at zero neither has a gradient.
     """
     random = np.random.default_rng(seed)
-    n_rows, n_features = features.shape
-    model = FactorizationMachine(
-        np.log([(labels.sum() + 1) / (n_rows - labels.sum() + 9)], dtype=np.float32),
-        np.zeros(n_features, np.float32),
-        random.normal(0, 0.02, (n_features, n_factors)).astype(np.float32),
-    )
-    means, variances = ([np.zeros_like(values) for values in model] for _ in range(2))
-    for step in range(1, _STEPS + 1 if n_rows and n_features else 0):
-        rows = random.choice(n_rows, min(_BATCH_ROWS, n_rows), replace=False)
-        gradients = _gradients(model, features[rows].astype(np.float32), labels[rows])
+    bias = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 9)])
+    machine = FactorizationMachine(np.zeros(0, int), bias, np.zeros(0), np.zeros((0, n_factors)))
+    if labels.sum() in (0, len(labels)):
+        return machine
+
+    counts = np.bincount(rows.features)
+    joining = _leaning(rows, labels, counts)
+    # A gradient is at most as many standard errors as the square root of the feature's rows.
+    eligible = np.flatnonzero(counts >= _MIN_DEVIATION**2)
+    balanced = np.minimum(counts, len(labels) - counts)[eligible] >= _MIN_SUPPORT * len(labels)
+    while True:
+        if len(joining):
+            machine = _descend(_extended(machine, joining, random), rows, labels, penalty, random)
+        log_odds, factor_sums = _forward(machine, rows.among(machine.features))
+        errors = _logistic(log_odds) - labels
+        slopes = errors[:, None] * np.column_stack([np.ones(len(errors)), factor_sums])
+        joining = np.setdiff1d(_steep(rows, slopes, eligible), machine.features)
+        if n_factors and not len(joining):
+            joining = np.setdiff1d(_paired(rows, errors, eligible[balanced]), machine.features)
+        if not len(joining):
+            return machine
+
+
+def _forward(machine: FactorizationMachine, own: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's log odds and summed factors. All pairs are summed in linear time."""
+    alone = machine.weights - np.square(machine.factors).sum(axis=1) / 2
+    sums = own.row_sums(np.column_stack([alone, machine.factors]))
+    return machine.bias + sums[:, 0] + np.square(sums[:, 1:]).sum(axis=1) / 2, sums[:, 1:]
+
+
+def _descend(
+    machine: FactorizationMachine,
+    rows: SparseRows,
+    labels: np.ndarray,
+    penalty: float,
+    random: np.random.Generator,
+) -> FactorizationMachine:
+    """Step on the machine's own features by Adam, as often for many rows as for few."""
+    own, (_, *parameters) = rows.among(machine.features), machine
+    means, variances = ([np.zeros_like(values) for values in parameters] for _ in range(2))
+    for step in range(1, _STEPS + 1):
+        drawn = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
+        gradients = _gradients(machine, own.take(drawn), labels[drawn])
         rate = _LEARNING_RATE * min(1, 2 * (1 - step / _STEPS) + 0.01)
-        for values, gradient, mean, variance in zip(model, gradients, means, variances):
-            if values is not model.bias:
+        for values, gradient, mean, variance in zip(parameters, gradients, means, variances):
+            if values is not machine.bias:
                 size = np.abs(values) if values.ndim == 1 else _lengths(values)
-                gradient += penalty / n_rows * values / (size + 1e-2)
+                gradient += penalty / len(labels) * values / (size + 1e-2)
             mean += 0.1 * (gradient - mean)
             variance += 0.01 * (np.square(gradient) - variance)
             spread = np.sqrt(variance / (1 - 0.99**step)) + 1e-8
             values -= rate * mean / (1 - 0.9**step) / spread
-    return model
+    return machine
+
+
+def _gradients(machine: FactorizationMachine, own: SparseRows, labels: np.ndarray) -> tuple:
+    log_odds, factor_sums = _forward(machine, own)
+    errors = (_logistic(log_odds) - labels)[:, None] / len(labels)
+    sums = own.feature_sums(np.hstack([errors, errors * factor_sums]), len(machine.features))
+    return errors.sum(axis=0), sums[:, 0].copy(), sums[:, 1:] - sums[:, :1] * machine.factors
+
+
+def _extended(
+    machine: FactorizationMachine, joining: np.ndarray, random: np.random.Generator
+) -> FactorizationMachine:
+    features = np.append(machine.features, joining)
+    weights = np.append(machine.weights, np.zeros(len(joining)))
+    factors = random.normal(0, 0.02, (len(joining), machine.factors.shape[1]))
+    order = np.argsort(features)
+    return FactorizationMachine(
+        features[order], machine.bias, weights[order], np.vstack([machine.factors, factors])[order]
+    )
+
+
+def _leaning(rows: SparseRows, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def log_likelihood(ones, n):
+        return sum(k * np.log(np.maximum(k, 1) / np.maximum(n, 1)) for k in (ones, n - ones))
+
+    features, ones = np.unique(rows.take(np.flatnonzero(labels)).features, return_counts=True)
+    n, all_ones, all_rows = counts[features], labels.sum(), len(labels)
+    apart = log_likelihood(ones, n) + log_likelihood(all_ones - ones, all_rows - n)
+    evidence = 2 * (apart - log_likelihood(all_ones, all_rows))
+    return features[(n > 1) & (ones * all_rows > n * all_ones) & (evidence > _MIN_EVIDENCE)]
+
+
+def _steep(rows: SparseRows, slopes: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The features over whose rows some column of ``slopes`` adds up to more than chance."""
+    both = np.hstack([slopes, np.square(slopes)])
+    blocks = _blocks(np.arange(rows.n_rows))
+    sums = sum(rows.take(b).among(features).feature_sums(both[b], len(features)) for b in blocks)
+    return features[_beyond_chance(*np.hsplit(sums, 2)).any(axis=1)]
+
+
+def _paired(rows: SparseRows, errors: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The features that have a partner with which their centred product follows the errors."""
+    shares = (np.bincount(rows.features) / rows.n_rows).astype(np.float32)
+    misjudged, found = np.flatnonzero(np.abs(errors) > 0.01), [np.zeros(0, int)]
+
+    def centred(block: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        own, table = rows.take(block).among(columns), np.tile(-shares[columns], (len(block), 1))
+        table[own.owners, own.features] += 1
+        return table
+
+    for left, right in itertools.combinations_with_replacement(_blocks(features), 2):
+        sums, squares = np.zeros((2, len(left), len(right)), np.float32)
+        for block in _blocks(misjudged):
+            weighted = centred(block, left).T * errors[block].astype(np.float32)
+            partners = centred(block, right)
+            sums += weighted @ partners
+            squares += np.square(weighted) @ np.square(partners)
+        first, second = np.nonzero(_beyond_chance(sums, squares))
+        found += left[first], right[second]
+    return np.concatenate(found)
+
+
+def _beyond_chance(sums: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    return np.square(sums) > _MIN_DEVIATION**2 * (squares + 1)
+
+
+def _blocks(numbers: np.ndarray) -> Iterator[np.ndarray]:
+    return (numbers[start : start + _BLOCK] for start in range(0, len(numbers), _BLOCK))
+
+
+def _sums(groups: np.ndarray, values: np.ndarray, picked: np.ndarray, size: int) -> np.ndarray:
+    sums = [np.bincount(groups, column[picked], size) for column in values.T]
+    return np.column_stack(sums).astype(np.float64, copy=False)
 
 
-def _gradients(model: FactorizationMachine, features: np.ndarray, labels: np.ndarray) -> tuple:
-    errors = ((model.probability(features) - labels) / len(labels)).astype(np.float32)
-    own = (errors @ np.square(features))[:, None] * model.factors
-    pairs = features.T @ (errors[:, None] * (features @ model.factors)) - own
-    return errors.sum(keepdims=True), errors @ features, pairs
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def _lengths(factors: np.ndarray) -> np.ndarray:

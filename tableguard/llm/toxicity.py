@@ -5,9 +5,7 @@ of a group can count for more than the two alone. One feature says that a term o
 that a long text cannot drown an abusive passage, and another that the text dwells on it.
 """
 
-import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,86 +15,92 @@ from pyspark.sql import functions as F
 
 from tableguard.llm.batches import chunks
 from tableguard.llm.columns import or_empty
-from tableguard.llm.factorization import FactorizationMachine, fit_machine
+from tableguard.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from tableguard.sources.scratch import materialize
 
 # A word's first letters are terms too, which stand for its inflections and compounds.
 STEM_LETTERS = (3, 4, 5, 7)
 # A text dwells on a term that comes at least twice, and at least once in this many words.
 DWELLING_WORDS = 250
-# A term tells the labels apart if its G statistic is above this; chance does so once in 1,000.
-_MIN_EVIDENCE = 11.0
-# Frequent terms have passed no such test, so each has to be backed by this many toxic examples.
-_EXAMPLES_PER_COMMON_TERM = 5
+# Every term falls into one of 2 ** BUCKET_BITS buckets, each with a feature of either kind.
+BUCKET_BITS = 22
 _BASE = 0x9E3779B97F4A7C15
 _CHUNK_BYTES = 2**19
 
 
-class ToxicityModel(NamedTuple):
-    """The hashes of the terms that are features, and the machine over them."""
-
-    terms: np.ndarray
-    machine: FactorizationMachine
-
-
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 30_000,
-    max_terms: int = 1024,
-    common_terms: int = 128,
     n_factors: int = 8,
     penalty: float = 0.15,
-) -> ToxicityModel:
+) -> FactorizationMachine:
     """Fit on the texts of at most ``max_examples`` ids, drawn by hash, that ``labels.toxic`` marks.
 
-    The features are up to ``max_terms`` terms that lean towards toxic texts, and up to
-    ``common_terms`` frequent ones, which may matter only in pairs. These three numbers bound
-    the table that is collected for the fit.
+    All terms of these whole texts take part. The fit collects four bytes for each distinct feature
+    of each example, so a very long text costs no more than its vocabulary.
 
     Null ids and null labels are left out. Equal texts count once, as toxic if any of their labels
-    says so, and null texts are empty. Without examples of both kinds every text gets the same
-    score. Other columns are ignored.
+    says so, and null texts are empty. Without examples of both kinds, as from empty tables, every
+    text gets the same score. Other columns are ignored.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     drawn = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     texts = docs.select("doc_id", _valid_text().alias("text")).join(drawn, "doc_id")
     examples = texts.groupBy(F.xxhash64("text").alias("text_hash"), "text")
-    examples = materialize(examples.agg(F.max("toxic").alias("toxic")))
-    terms = _choose_terms(examples, max_terms, common_terms)
+    examples = examples.agg(F.max("toxic").alias("toxic"))
 
-    @F.arrow_udf("binary")
-    def packed_features(texts: pa.Array) -> pa.Array:
-        tables = (np.packbits(table, axis=1) for table in _feature_tables(texts, terms))
-        return pa.array((row.tobytes() for table in tables for row in table), pa.binary())
+    @F.arrow_udf("array<int>")
+    def features(texts: pa.Array) -> pa.Array:
+        found = term_features(texts)
+        return pa.concat_arrays([pa.ListArray.from_arrays(r.borders, r.features) for r in found])
 
-    table = examples.select("text_hash", "toxic", packed_features("text").alias("features"))
-    table = materialize(table).orderBy("text_hash").limit(max_examples).toArrow()
-    packed = np.frombuffer(b"".join(table["features"].to_pylist()), np.uint8)
-    packed = packed.reshape(len(table), math.ceil(len(terms) / 8))
-    features = np.unpackbits(packed, axis=1, count=len(terms))
-    toxic = table["toxic"].cast(pa.float32()).to_numpy()
-    return ToxicityModel(terms, fit_machine(features, toxic, n_factors, penalty))
+    table = materialize(examples.select("text_hash", "toxic", features("text").alias("features")))
+    # An id may come with any number of different texts.
+    first = table.select("text_hash").orderBy("text_hash").limit(max_examples)
+    table = table.join(F.broadcast(first), "text_hash", "left_semi").toArrow().sort_by("text_hash")
+    lists, toxic = table["features"].combine_chunks(), table["toxic"].to_numpy().astype(np.int64)
+    rows = SparseRows(lists.flatten().to_numpy(), lists.offsets.to_numpy())
+    return fit_machine(rows, toxic, n_factors, penalty)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """Add ``score``: the probability, from the whole ``text`` alone, that the row is toxic.
 
-    Every row gets one, null and empty texts included, and equal texts get equal scores. Other
-    columns pass through, unless they are named ``score``.
+    Every row gets one, null and empty texts included, and equal texts get equal scores. A very long
+    text needs about 60 bytes for each character. An empty table stays empty. Other columns pass
+    through, unless they are named ``score``.
     """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        tables = _feature_tables(texts, model.terms)
-        scores = [model.machine.probability(table.astype(np.float64)) for table in tables]
-        # The last digits of a matrix product depend on the row's place in its batch.
-        return pa.array(np.concatenate(scores).round(9))
+        return pa.array(np.concatenate([*map(model.probability, term_features(texts))]))
 
     return docs.withColumn("score", score(_valid_text()))
 
 
+def term_features(texts: pa.Array) -> Iterator[SparseRows]:
+    """The features of one chunk of texts after the other.
+
+    A bucket with a term of the text gives its number, and one that the text dwells on that number
+    plus the number of buckets too.
+    """
+    for chunk in chunks(texts, pc.binary_length(texts), _CHUNK_BYTES):
+        rows, hashes, n_words = hashed_terms(chunk)
+        width = BUCKET_BITS + 1
+        held, counts = np.unique(rows << width | bucket_of(hashes), return_counts=True)
+        dwells = (counts > 1) & (counts * DWELLING_WORDS >= n_words[held >> width])
+        held = np.sort(np.append(held, held[dwells] + 2**BUCKET_BITS), kind="stable")
+        borders = np.searchsorted(held, np.arange(len(chunk) + 1) << width)
+        yield SparseRows((held % 2**width).astype(np.int32), borders)
+
+
+def bucket_of(hashes: np.ndarray) -> np.ndarray:
+    """The bucket of each term's hash."""
+    return (hashes.view(np.uint64) * _BASE >> 64 - BUCKET_BITS).astype(np.int64)
+
+
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row and the hash of every word and stem in some texts, and each text's number of words.
 
@@ -122,62 +126,5 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return term_rows, hashes.view(np.int64), np.bincount(rows, minlength=len(texts))
 
 
-def _choose_terms(examples: DataFrame, max_terms: int, common_terms: int) -> np.ndarray:
-    n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    if n_toxic in (0, n_examples):
-        return np.zeros(0, np.int64)
-    distinct = F.arrow_udf(_distinct_terms, "array<long>")("text")
-    terms = examples.select("toxic", F.explode_outer(distinct).alias("term")).groupBy("term")
-    counts = terms.agg(F.count("term").alias("n"), F.count_if("toxic").alias("toxic"))
-    counts = materialize(counts.where("n > 1"))
-
-    n, toxic = F.col("n"), F.col("toxic")
-    evidence = 2 * (
-        _log_likelihood(toxic, n)
-        + _log_likelihood(n_toxic - toxic, n_examples - n)
-        - _log_likelihood(F.lit(n_toxic), F.lit(n_examples))
-    )
-    telling = counts.where((toxic * n_examples > n * n_toxic) & (evidence > _MIN_EVIDENCE))
-    telling = telling.orderBy(evidence.desc(), "term").limit(max_terms)
-    n_common = min(common_terms, n_toxic // _EXAMPLES_PER_COMMON_TERM)
-    common = counts.orderBy(n.desc(), "term").limit(n_common)
-    return np.unique(telling.union(common).toArrow()["term"].to_numpy())
-
-
-def _log_likelihood(toxic: Column, n: Column) -> Column:
-    """Of ``toxic`` in ``n`` texts, at just that rate."""
-    terms = (F.when(k > 0, k * F.log(F.try_divide(k, n))).otherwise(0) for k in (toxic, n - toxic))
-    return sum(terms)
-
-
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    """Each text's terms. Those that it dwells on come a second time, with their bits inverted."""
-    lists = []
-    for chunk in chunks(texts, pc.binary_length(texts), _CHUNK_BYTES):
-        rows, hashes, n_words = hashed_terms(chunk)
-        order = np.argsort(rows, kind="stable")
-        starts = np.searchsorted(rows[order], np.arange(1, len(chunk)))
-        for own, length in zip(np.split(hashes[order], starts), n_words):
-            terms, counts = np.unique(own, return_counts=True)
-            lists.append(np.append(terms, ~terms[_dwells(counts, length)]))
-    return pa.array(lists, pa.list_(pa.int64()))
-
-
-def _feature_tables(texts: pa.Array, terms: np.ndarray) -> Iterator[np.ndarray]:
-    """Which of the ``terms`` each text has, for one chunk of texts after the other."""
-    wanted, columns = np.unique(np.append(terms, ~terms), return_inverse=True)
-    plain, inverted = np.split(columns, 2)
-    for chunk in chunks(texts, pc.add(pc.binary_length(texts), len(terms)), _CHUNK_BYTES):
-        rows, hashes, n_words = hashed_terms(chunk)
-        found = pc.index_in(hashes, pa.array(wanted)).fill_null(len(wanted)).to_numpy()
-        shape = len(chunk), len(wanted) + 1
-        counts = np.bincount(rows * shape[1] + found, minlength=math.prod(shape)).reshape(shape)
-        yield (counts[:, plain] > 0) | _dwells(counts[:, inverted], n_words[:, None])
-
-
-def _dwells(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    return (counts > 1) & (counts * DWELLING_WORDS >= n_words)
-
-
 def _valid_text() -> Column:
     return F.make_valid_utf8(or_empty("text"))

@@ -1,12 +1,17 @@
+import itertools
 import os
+import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tableguard.llm.factorization import FactorizationMachine, fit_machine
+from tableguard.llm import toxicity
+from tableguard.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from tableguard.llm.queries import toxicity_scores
 from tableguard.llm.toxicity import hashed_terms, score_toxicity, train_toxicity
 from tests.llm.corpus import prose, table
@@ -16,12 +21,34 @@ LABELS = "doc_id long, toxic int"
 INSULT, GROUP = "wazzock", "xylonians"
 
 
+def sparse(table):
+    return SparseRows(np.nonzero(table)[1], np.append(0, np.cumsum(table.sum(axis=1))))
+
+
+def plain_score(model, text):
+    """From the words of one text, with every pair of its features spelt out."""
+
+    def hashed(term, stem):
+        total = stem + sum(ord(c) * toxicity._BASE ** (at + 1) for at, c in enumerate(term))
+        return int(toxicity.bucket_of(np.array([total % 2**64], np.uint64))[0])
+
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    counts = Counter(hashed(word, False) for word in words)
+    counts.update(hashed(w[:n], True) for w in words for n in toxicity.STEM_LETTERS if len(w) >= n)
+    dwelt = (b for b, n in counts.items() if n > 1 and n * toxicity.DWELLING_WORDS >= len(words))
+    held = {*counts, *(bucket + 2**toxicity.BUCKET_BITS for bucket in dwelt)}
+    own = [place for place, feature in enumerate(model.features) if feature in held]
+    pairs = sum(model.factors[a] @ model.factors[b] for a, b in itertools.combinations(own, 2))
+    return 1 / (1 + np.exp(-(model.bias[0] + model.weights[own].sum() + pairs)))
+
+
 def test_the_pairwise_term_is_the_sum_over_all_pairs():
-    random = np.random.default_rng(0)
-    machine = FactorizationMachine(np.ones(1), random.normal(size=6), random.normal(size=(6, 3)))
-    row = random.integers(2, size=6).astype(float)
-    pairs = np.triu(machine.factors @ machine.factors.T * np.outer(row, row), 1).sum()
-    assert machine.log_odds(row[None]) == pytest.approx(1 + row @ machine.weights + pairs)
+    draws = np.random.default_rng(0)
+    weights, factors = draws.normal(size=6), draws.normal(size=(6, 3))
+    machine = FactorizationMachine(np.arange(6), np.ones(1), weights, factors)
+    row = draws.integers(2, size=6)
+    pairs = np.triu(factors @ factors.T * np.outer(row, row), 1).sum()
+    assert machine.log_odds(sparse(row[None])) == pytest.approx(1 + row @ weights + pairs)
 
 
 def test_factors_learn_what_no_linear_weights_can():
@@ -29,12 +56,39 @@ def test_factors_learn_what_no_linear_weights_can():
     labels = features[:, 3] ^ features[:, 11]
 
     def accuracy(n_factors):
-        machine = fit_machine(features[:1000], labels[:1000], n_factors, penalty=0.3)
-        return np.mean((machine.probability(features[1000:]) > 0.5) == labels[1000:])
+        machine = fit_machine(sparse(features[:1000]), labels[:1000], n_factors, penalty=0.3)
+        return np.mean((machine.probability(sparse(features[1000:])) > 0.5) == labels[1000:])
 
     assert accuracy(4) > 0.98 and accuracy(0) < 0.65
 
 
+def test_two_words_that_matter_only_together_are_found_among_all_terms(spark):
+    stored = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/documents.parquet")
+    pick, docs, labels = random.Random(0), [], []
+    for number, row in enumerate(stored.where("lang = 'en'").orderBy("doc_id").take(1200)):
+        planted = [word for word in (INSULT, GROUP) if pick.random() < 0.5]
+        docs.append((number, " ".join([row.text, *planted])))
+        labels.append((number, len(planted) % 2))
+    docs = table(spark, docs)
+
+    def accuracy(n_factors):
+        model = train_toxicity(docs, table(spark, labels[:900], LABELS), n_factors=n_factors)
+        scored = score_toxicity(docs.where("doc_id >= 900"), model).collect()
+        return np.mean([(row.score > 0.5) == labels[row.doc_id][1] for row in scored])
+
+    assert accuracy(8) >= 0.95 and accuracy(0) < 0.7
+
+
+def test_scores_equal_the_plain_sum_over_terms_and_pairs(spark):
+    texts = [None, "", "Ab ab, AB! 12 é_é", *(prose(n, 20 * n) for n in range(1, 6))]
+    (found,) = toxicity.term_features(pa.array(texts[1:]))
+    features, draws = np.unique(found.features)[::2], np.random.default_rng(2)
+    drawn = draws.normal(0, 0.05, (len(features), 4))
+    model = FactorizationMachine(features, np.ones(1), drawn[:, 0], drawn[:, 1:])
+    scored = score_toxicity(table(spark, list(enumerate(texts))), model).collect()
+    assert [row.score for row in scored] == pytest.approx([plain_score(model, t) for t in texts])
+
+
 def test_a_term_has_one_hash_wherever_it_stands():
     rows, hashes, n_words = hashed_terms(pa.array(["", "Élan, ab", "“éLAN”\nélans"]))
     first, second = (set(hashes[rows == row]) for row in (1, 2))
