@@ -20,7 +20,7 @@ from tableguard.sources.scratch import materialize
 
 # Documents of one source and length are ranked in 2 ** _SLICE_BITS slices, by their draw.
 _SLICE_BITS = 10
-# This many tokens of a source's budget are left to the knapsack, to be fitted exactly.
+# At least this many tokens of a source's budget are left to the knapsack at first.
 _KNAPSACK_TOKENS = 2**15
 
 
@@ -43,8 +43,8 @@ def plan_mix(
     Every input row gives one output row, repeated rows too, though these may get different numbers
     of copies. The null source is a source like any other. A source without a positive weight gets
     nothing, and weights that name a source twice add up. A null or negative size is 0; such rows
-    come once for each whole pass over their source. Other columns pass through, unless they are
-    named like a result.
+    come once for each whole pass over their source. A very long text is only counted, and an empty
+    table stays empty. Other columns pass through, unless they are named like a result.
     """
     size = word_count(or_empty("text")) if size is None else size
     draw = F.xxhash64(F.lit(seed), *key)
@@ -126,12 +126,33 @@ def source_targets(
 def fit_budget(
     lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator
 ) -> np.ndarray:
-    """How many of the ``counts`` documents of each length to take for ``budget`` tokens.
+    """How many of the ``counts`` documents of each length come nearest to ``budget`` tokens.
 
-    The bulk is taken from all lengths in proportion, which keeps their distribution. The rest is
-    fitted by a bounded knapsack, as near as the remaining documents allow.
+    The bulk is taken from all lengths in proportion, which keeps their distribution, and a bounded
+    knapsack fits the rest. While that misses the budget, the knapsack is given more of it, and in
+    the end all. So no subset comes nearer, however large the budget or the documents are.
     """
-    bulk = max(budget - _KNAPSACK_TOKENS, 0)
+    unit = int(np.gcd.reduce(lengths[counts > 0], initial=0)) or 1
+    unavoidable = max(min(budget % unit, -budget % unit), budget - int(lengths @ counts))
+    reserve, best = max(_KNAPSACK_TOKENS, 2 * int(lengths.max(initial=0))), None
+    while True:
+        taken = _in_proportion(lengths, counts, max(budget - reserve, 0), random)
+        rest = lengths, counts - taken, budget - int(lengths @ taken)
+        # The table of all totals is quickest when it is small and the budget is soon reached.
+        small = rest[-1] <= 32 * _KNAPSACK_TOKENS
+        taken += nearest_subset(*rest, random) if small else nearest_subset_by_digits(*rest)
+        miss = abs(int(lengths @ taken) - budget)
+        if best is None or miss < best[0]:
+            best = miss, taken
+        if miss == unavoidable or reserve >= budget:
+            return best[1]
+        reserve *= 16
+
+
+def _in_proportion(
+    lengths: np.ndarray, counts: np.ndarray, bulk: int, random: np.random.Generator
+) -> np.ndarray:
+    bulk = min(bulk, int(lengths @ counts))
     fair = counts * (lengths > 0) * (bulk / max(int(lengths @ counts), 1))
     taken = fair.astype(np.int64)
     room = bulk - int(lengths @ taken)
@@ -140,7 +161,7 @@ def fit_budget(
         if taken[length] < fair[length] and lengths[length] <= room:
             taken[length] += 1
             room -= lengths[length]
-    return taken + nearest_subset(lengths, counts - taken, budget - int(lengths @ taken), random)
+    return taken
 
 
 def nearest_subset(
@@ -177,6 +198,38 @@ def nearest_subset(
     return taken
 
 
+def nearest_subset_by_digits(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """``nearest_subset`` for a budget that is too large for a table of all totals.
+
+    Bundles go by falling powers of two, at most two of a length for each. Totals are then multiples
+    of the present power, and only those are kept that the bundles to come can bring to the budget.
+    There are at most four times as many of them as the distinct lengths add up to.
+    """
+    bundles, left, size = [], counts * (lengths > 0), 1
+    while left.any():
+        pairs = np.flatnonzero((left > 0) & (left % 2 == 0))
+        bundles += [(length, size) for length in (*np.flatnonzero(left), *pairs)]
+        left, size = np.maximum(left - 1, 0) // 2, 2 * size
+
+    totals, to_come, first_reached = np.zeros(1, np.int64), int(lengths @ counts), []
+    for length, size in reversed(bundles):
+        tokens = int(lengths[length]) * size
+        to_come -= tokens
+        reached = np.union1d(totals, totals + tokens)
+        # The nearest total on either side of the useful range may yet be the best.
+        low, high = np.searchsorted(reached, [budget - to_come, budget])
+        reached = reached[max(low - 1, 0) : high + 1]
+        first_reached.append(np.setdiff1d(reached, totals, assume_unique=True))
+        totals = reached
+
+    total, taken = totals[np.argmin(np.abs(totals - budget))], np.zeros(len(lengths), np.int64)
+    for (length, size), new in zip(bundles, reversed(first_reached)):
+        if total in new:
+            taken[length] += size
+            total -= lengths[length] * size
+    return taken
+
+
 def _quotas(lengths: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """Each source's whole ``passes``, and the ``quota`` of each length that is taken once more.
 

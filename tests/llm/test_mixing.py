@@ -37,6 +37,35 @@ def test_the_knapsack_is_as_near_as_any_subset(stock, budget):
     assert ((0 <= taken) & (taken <= counts)).all()
 
 
+@settings(deadline=None, max_examples=150)
+@given(st.sampled_from([40, 60_000, 3_000_000]), st.data())
+def test_budgets_of_any_size_are_fitted_as_near_as_any_subset(longest, data):
+    stock = data.draw(st.dictionaries(st.integers(0, longest), st.integers(0, 9), max_size=3))
+    budget, seed = data.draw(st.integers(0, 12 * longest)), data.draw(st.integers(0, 9))
+    lengths, counts = (np.array(list(part), np.int64) for part in (stock, stock.values()))
+    choices = itertools.product(*(range(count + 1) for count in counts))
+    nearest = min(abs(lengths @ choice - budget) for choice in choices)
+    fitted = mixing.fit_budget(lengths, counts, budget, np.random.default_rng(seed))
+    for taken in (fitted, mixing.nearest_subset_by_digits(lengths, counts, budget)):
+        assert abs(lengths @ taken - budget) == nearest
+        assert ((0 <= taken) & (taken <= counts)).all()
+
+
+@pytest.mark.parametrize(
+    ("stock", "budget", "miss"),
+    [
+        ({45_000: 2, 50_000: 1}, 90_000, 0),
+        ({1: 3, 1000: 10**9}, 10**11 + 400, 397),
+        ({2047: 10**9, 2048: 10**9}, 10**12 + 1001, 0),
+    ],
+)
+def test_long_documents_and_unreachable_budgets(stock, budget, miss):
+    lengths, counts = np.array(list(stock)), np.array(list(stock.values()))
+    for seed in range(10):
+        taken = mixing.fit_budget(lengths, counts, budget, np.random.default_rng(seed))
+        assert abs(lengths @ taken - budget) == miss
+
+
 def test_a_huge_budget_is_met_exactly_and_lengths_keep_their_shares():
     lengths = np.arange(1, 20_001)
     counts = np.maximum(10**9 // lengths**3, 1)
