@@ -7,7 +7,7 @@ brute force, and the ratio is set so that they reach the recall asked for.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,18 +18,19 @@ from pyspark.sql import functions as F
 
 from tableguard.llm import centroids
 from tableguard.llm.centroids import CentroidGraph, blocks
-from tableguard.operators.joins import lookup
+from tableguard.operators.joins import lookup, stack
 from tableguard.sources.scratch import materialize
 
 _FOUND = "query_id long, vec_id long, score double"
-_RESULT = "query_id long, rank int, vec_id long, score double, sample_recall double"
+_RESULT = "query_id long, rank int, vec_id long, score double"
+_MEASURES = "sample_recall double, sample_postings double"
 
 
 class VectorIndex(NamedTuple):
-    """Every vector with its ``lists``; by list, the number of postings and of nearest vectors."""
+    """Vectors of one length with their ``lists``; by list, its postings and its nearest vectors."""
 
     vectors: DataFrame
-    graph: CentroidGraph | None
+    graph: CentroidGraph
     sizes: np.ndarray
     residents: np.ndarray
 
@@ -40,30 +41,34 @@ def build_index(
     max_lists: int = 4096,
     max_replicas: int = 4,
     closure: float = 1.1,
-) -> VectorIndex:
-    """Index every usable ``embedding`` under its ``vec_id``.
+) -> list[VectorIndex]:
+    """Index every usable ``embedding`` under its ``vec_id``, with one index for each length.
 
     Centroids are fitted on at most ``sample_rows`` vectors. There are twice as many as the square
     root of the number of vectors, up to ``max_lists``. A vector is posted in up to ``max_replicas``
     lists whose centroids are within ``closure`` times the squared distance of the nearest.
 
     Rows take no part if the id or the vector is null, or if the vector is zero, has a null or
-    non-finite component, or is not of the commonest length. Of the rows that share an id, that with
-    the smallest vector counts. Other columns are ignored.
+    non-finite component. Vectors of different lengths have no inner product, so each length is
+    searched by itself. Of the rows that share an id and a length, that with the smallest vector
+    counts. An empty table gives no index, and other columns are ignored.
     """
     vectors = _usable(embeddings)
     norm = F.aggregate("vector", F.lit(0.0), lambda total, value: F.hypot(total, value))
-    shapes = vectors.groupBy(F.size("vector").alias("width"))
-    shapes = shapes.agg(F.count("*").alias("n_vectors"), F.max(norm).alias("max_norm"))
-    shape = shapes.orderBy(F.desc("n_vectors"), "width").first()
-    if shape is None:
-        return VectorIndex(vectors, None, np.zeros(0, int), np.zeros(0, int))
-
-    vectors = _one_for_each_id(vectors, shape.width)
-    _, sample = _sample(vectors, sample_rows)
-    n_lists = min(2 * math.isqrt(shape.n_vectors), max_lists, len(sample))
-    graph = centroids.fit_graph(sample, n_lists, shape.max_norm)
-
+    shapes = vectors.groupBy(F.size("vector")).agg(F.count("*"), F.max(norm))
+    indexes = []
+    for width, n_vectors, max_norm in sorted(shapes.collect()):
+        own = _one_for_each_id(vectors, width)
+        _, sample = _sample(own, sample_rows)
+        n_lists = min(2 * math.isqrt(n_vectors), max_lists, len(sample))
+        graph = centroids.fit_graph(sample, n_lists, max_norm)
+        indexes.append(_post(own, graph, max_replicas, closure))
+    return indexes
+
+
+def _post(
+    vectors: DataFrame, graph: CentroidGraph, max_replicas: int, closure: float
+) -> VectorIndex:
     @F.arrow_udf("array<int>")
     def lists(batch: pa.Array) -> pa.Array:
         assigned = (
@@ -74,17 +79,17 @@ def build_index(
 
     posted = materialize(vectors.withColumn("lists", lists("vector")))
     postings = posted.select(F.posexplode("lists").alias("replica", "list")).groupBy("list")
-    counts = np.zeros((n_lists, 2), np.int64)
+    counts = np.zeros((len(graph.centroids), 2), np.int64)
     for row in postings.agg(F.count("*"), F.expr("count_if(replica = 0)")).collect():
         counts[row[0]] = row[1:]
     return VectorIndex(posted, graph, *counts.T)
 
 
 def search(
-    index: VectorIndex,
+    indexes: Sequence[VectorIndex],
     queries: DataFrame,
     k: int = 20,
-    target_recall: float = 0.97,
+    target_recall: float = 0.93,
     recall_queries: int = 256,
     task_rows: int = 32_768,
 ) -> DataFrame:
@@ -93,20 +98,27 @@ def search(
     ``queries`` are rows like those of ``build_index``, under the same rules, and never find their
     own id. A query gets fewer than ``k`` rows only if there are no more vectors. The score is the
     inner product, summed from left to right in double precision, and ties go to the smaller id.
-    ``sample_recall`` is what ``recall_queries`` of the queries reach against brute force.
+    ``sample_recall`` is what ``recall_queries`` of the queries reach against brute force, and
+    ``sample_postings`` how many postings each of these reads on average.
 
     Lists are packed for tasks, and long ones are split, so that a task sees about ``task_rows``
     postings and as many queries at most.
     """
-    nothing = queries.sparkSession.createDataFrame([], _RESULT)
+    found = []
+    for index in indexes:
+        own = _one_for_each_id(_usable(queries), index.graph.centroids.shape[1] - 1)
+        sample_ids, sample = _sample(own, recall_queries)
+        if len(sample):
+            ratio, recall, postings = _calibrate(index, sample_ids, sample, k, target_recall)
+            measures = {"sample_recall": F.lit(recall), "sample_postings": F.lit(postings)}
+            found.append(_search_lists(index, own, k, ratio, task_rows).withColumns(measures))
+    return stack(found or [queries.sparkSession.createDataFrame([], f"{_RESULT}, {_MEASURES}")])
+
+
+def _search_lists(
+    index: VectorIndex, queries: DataFrame, k: int, ratio: float, task_rows: int
+) -> DataFrame:
     graph, residents = index.graph, index.residents
-    if graph is None:
-        return nothing
-    queries = _one_for_each_id(_usable(queries), graph.centroids.shape[1] - 1)
-    sample_ids, sample = _sample(queries, recall_queries)
-    if not len(sample):
-        return nothing
-    ratio, recall = _calibrate(index, sample_ids, sample, k, target_recall)
 
     @F.arrow_udf("array<int>")
     def lists(batch: pa.Array) -> pa.Array:
@@ -122,8 +134,7 @@ def search(
     probes = materialize(queries.withColumn("lists", lists("vector")))
     asked, posted = _deal(probes, index, task_rows)
     found = asked.cogroup(posted).applyInArrow(search_pack, _FOUND)
-    ranked = _ranked(found.repartition("query_id").distinct(), k)
-    return ranked.withColumn("sample_recall", F.lit(recall))
+    return _ranked(found.repartition("query_id").distinct(), k)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -144,8 +155,8 @@ def _sample(vectors: DataFrame, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _calibrate(
     index: VectorIndex, ids: np.ndarray, queries: np.ndarray, k: int, target: float
-) -> tuple[float, float]:
-    """The smallest distance ratio at which the queries reach ``target``, and their recall there."""
+) -> tuple[float, float, float]:
+    """The least distance ratio that reaches ``target``, with the recall and postings read there."""
     asked = pa.table({"vec_id": ids, "vector": list(queries)})
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +167,7 @@ def _calibrate(
     exact = _ranked(index.vectors.drop("lists").mapInArrow(brute_force, _FOUND), k)
     exact = index.vectors.join(F.broadcast(exact), "vec_id").select("query_id", "lists").collect()
     if not exact:
-        return 1.0, 1.0
+        return 1.0, 1.0, 0.0
     row_of = {vec_id: row for row, vec_id in enumerate(ids.tolist())}
     places = [(row_of[query_id], lists) for query_id, lists in exact]
 
@@ -168,7 +179,7 @@ def _calibrate(
         read = centroids.select_lists(index.graph, queries, ratio, index.residents, k + 1)
         recall = float(np.mean([read[place].any() for place in places]))
         if recall >= min(target, 1):
-            return ratio, recall
+            return ratio, recall, float(np.mean(read @ index.sizes))
         # The walk misses a list if every way to it leads through lists beyond the ratio.
         ratio += max((ratio - 1) / 8, 0.005)
 

@@ -58,19 +58,37 @@ def test_a_hot_vector_is_split_over_tasks_without_changing_the_result(spark):
     vectors = clustered(1800)
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
-    whole, split = search(spark, rows), search(spark, rows, task_rows=25)
+    whole, split = (search(spark, rows, target_recall=0.97, task_rows=n) for n in (32_768, 25))
     assert checked_recall(whole, dict(rows)) >= 0.95
     assert sorted(split) == sorted(whole)
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_found(spark):
     usable = {0: [1.0, 0.0], -20: [-1.0, 0.5], 1: [0.0, 3.0], 2: [0.0, 3.0], 3: [-2.0, -2.0]}
-    odd = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [1.0] * 3]
+    odd = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [*usable.items(), *zip(range(20, 200, 20), odd), (None, [9.0, 9.0]), (1, [0.0, 3.0])]
     found = search(spark, [(*row, "x") for row in rows], f"{VECTORS}, vector string")
     assert checked_recall(found, usable) == 1
 
 
+def test_vectors_of_a_rare_length_are_searched_among_themselves(spark):
+    common = {0: [1.0, 0.0], 1: [2.0, 1.0], 2: [0.0, 3.0]}
+    rare = {20: [1.0, 1.0, 1.0], 21: [0.0, 2.0, 1.0]}
+    found = search(spark, [*common.items(), *rare.items()])
+    for vectors in (common, rare):
+        assert checked_recall([row for row in found if row.query_id in vectors], vectors) == 1
+
+
+def test_a_query_reads_an_ever_smaller_share_of_a_growing_table(spark):
+    postings = []
+    for size in (2_000, 8_000, 32_000):
+        row, *_ = search(spark, list(enumerate(clustered(size).tolist())))
+        assert row.sample_recall >= 0.9
+        postings.append(row.sample_postings)
+    assert postings[2] / 16 < postings[1] / 4 < postings[0]
+    assert postings[2] < 7 * postings[0] and postings[2] < 32_000 / 80
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]])
 def test_no_candidates_or_no_queries(spark, rows):
     assert search(spark, rows) == []
