@@ -2,7 +2,8 @@
 
 A text falls into segments, about a word each, at the byte pairs that no piece contains. Paths
 through different segments are independent. So the forward pass runs once for each distinct segment
-of a chunk, and the backward pass steps through all segments side by side.
+of a window of the texts, and the backward pass steps through all its segments side by side. Random
+numbers go by the position in the text, so it makes no difference where a window ends.
 """
 
 from functools import cached_property
@@ -14,6 +15,10 @@ import pyarrow.compute as pc
 
 # Chances are whole numbers out of this, so that their sums do not depend on the rest of the chunk.
 _CHANCES = 2**30
+# The lattice of at most this many bytes is held at once, and so many ids are spelt out at once.
+_WINDOW = 2**19
+# A stretch without a segment border, such as an endless rule of dashes, gets one this often.
+LONGEST_SEGMENT = 2048
 
 
 class Vocabulary(NamedTuple):
@@ -50,31 +55,49 @@ class PieceCodec:
         """One segmentation of each text, decided by its 64-bit seed."""
         spaced = pc.binary_join_element_wise(b" ", texts.cast(pa.binary()), b"")
         data, bounds = _flat(pc.if_else(pc.equal(spaced, b" "), b"", spaced).fill_null(b""))
-        chosen = np.full(len(data), -1, np.int32)
-        if len(data):
-            self._draw(data, bounds, seeds, chosen)
-        ends = np.flatnonzero(chosen >= 0)
-        offsets = np.searchsorted(ends, bounds).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, chosen[ends], mask=texts.is_null())
+        pieces, offsets, start = [np.zeros(0, np.int32)], np.zeros(len(bounds), np.int32), 0
+        while start < len(data):
+            cuts = self._window_cuts(data[start:], bounds - start)
+            rows = np.searchsorted(bounds, start + cuts[:-1], side="right") - 1
+            streams = (seeds - bounds[:-1] + start)[rows]
+            chosen = self._draw(data[start : start + cuts[-1]], cuts, streams)
+            ends = np.flatnonzero(chosen >= 0)
+            pieces.append(chosen[ends])
+            offsets += np.searchsorted(ends, bounds - start)
+            start += cuts[-1]
+        return pa.ListArray.from_arrays(offsets, np.concatenate(pieces), mask=texts.is_null())
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids spells, without the space that encoding put first."""
-        nothing = len(self._spellings) - 1
-        flat = np.minimum(ids.flatten().fill_null(nothing).to_numpy().astype(np.uint64), nothing)
-        offsets = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0))).astype(np.int32)
-        lists = pa.ListArray.from_arrays(offsets, self._spellings.take(flat), mask=ids.is_null())
-        texts = pc.binary_join(lists, b"")
-        bare = pc.binary_replace_slice(texts, 0, 1, b"")
-        return pc.if_else(pc.starts_with(texts, " "), bare, texts)
-
-    def _draw(
-        self, data: np.ndarray, bounds: np.ndarray, seeds: np.ndarray, chosen: np.ndarray
-    ) -> None:
-        """Backward sampling: write each drawn piece into ``chosen`` at its last byte."""
-        cut = np.ones(len(data) + 1, bool)
-        cut[1:-1] = self._separates[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        cut[bounds] = True
-        cuts = np.flatnonzero(cut)
+        nothing, flat = len(self._spellings) - 1, ids.flatten()
+        borders = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0)))
+        spelt, offsets = bytearray(), np.zeros(len(borders), np.int32)
+        for start in range(0, len(flat), _WINDOW):
+            some = flat[start : start + _WINDOW].fill_null(nothing).to_numpy().astype(np.uint64)
+            data, bounds = _flat(self._spellings.take(np.minimum(some, nothing)))
+            spelt += data.tobytes()
+            offsets += bounds[np.clip(borders - start, 0, len(some))]
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(spelt)]
+        texts = pa.Array.from_buffers(pa.binary(), len(ids), buffers)
+        spaced = pc.if_else(ids.is_null(), None, pc.starts_with(texts, " "))
+        return pc.if_else(spaced, pc.binary_replace_slice(texts, 0, 1, b""), texts)
+
+    def _window_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The borders of the first segments, from 0 on, as far as they fit into one window."""
+        window = data[:_WINDOW]
+        cut = np.zeros(len(window) + 1, bool)
+        cut[1:-1] = self._separates[window[:-1].astype(np.uint16) << 8 | window[1:]]
+        cut[np.maximum(bounds[bounds <= len(window)], 0)] = True
+        cuts = np.append(np.flatnonzero(cut), len(window))
+        for long in np.flatnonzero(np.diff(cuts) > LONGEST_SEGMENT):
+            at = cuts[long]
+            while (at := _character_start(data, at + LONGEST_SEGMENT)) < cuts[long + 1]:
+                cut[at] = True
+        return np.flatnonzero(cut)
+
+    def _draw(self, data: np.ndarray, cuts: np.ndarray, stream: np.ndarray) -> np.ndarray:
+        """Backward sampling: each drawn piece at its last byte, and -1 at all other bytes."""
+        chosen = np.full(len(data), -1, np.int32)
         buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
         segments = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
         distinct, distinct_bounds = _flat(segments.dictionary)
@@ -82,7 +105,6 @@ class PieceCodec:
 
         position, left = cuts[1:] - 1, np.diff(cuts)
         node = distinct_bounds[1:][segments.indices.to_numpy()] - 1
-        stream = np.repeat(seeds - bounds[:-1], np.diff(np.searchsorted(cuts, bounds)))
         while len(position):
             chance = _uniform(stream + position)
             edge = lattice.first[node]
@@ -95,6 +117,7 @@ class PieceCodec:
             going = np.flatnonzero(left > length)
             length, stream = length[going], stream[going]
             position, node, left = (values[going] - length for values in (position, node, left))
+        return chosen
 
     def _filter_forward(self, data: np.ndarray, bounds: np.ndarray) -> _Lattice:
         """Sum the weights of all paths to every byte, in logarithms, one depth at a time."""
@@ -186,6 +209,11 @@ def _flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def _character_start(data: np.ndarray, at: int) -> int:
+    """The first place from ``at`` on that is not inside a UTF-8 character."""
+    return at + int(np.append(data[at : at + 3] & 0xC0 == 0x80, False).argmin())
+
+
 def _uniform(counters: np.ndarray) -> np.ndarray:
     """SplitMix64: a number below ``_CHANCES`` for each 64-bit counter."""
     bits = counters.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)

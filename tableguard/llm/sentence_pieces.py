@@ -23,8 +23,7 @@ from tableguard.llm.tokenizer_files import tokenizer_file
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
-# The lattice of this many bytes of text is held in memory at once, or that of one longer text.
-_CHUNK_BYTES = 2**20
+_CHUNK_BYTES = 2**22
 
 
 def load_vocabulary(spark: SparkSession, model_path: str | None = None) -> Vocabulary:
@@ -74,7 +73,12 @@ def encode(
     Texts are never normalised. As in SentencePiece, a space is put before a text. Characters
     without a piece, and the space mark U+2581 itself, are spelt in byte pieces. An empty text has
     no pieces, and a null text has null ``piece_ids`` and 0 ``n_pieces``. A null key seeds like any
-    other, and rows with equal keys and texts get equal pieces. Other columns are ignored.
+    other, and rows with equal keys and texts get equal pieces. An empty table stays empty, and
+    other columns are ignored.
+
+    A very long text is worked through in windows, and needs about eight times its size. Where it
+    goes on for thousands of bytes without a place that no piece can span, such places are set, so
+    the few paths across them are never drawn.
     """
     rows = docs.select(
         F.struct(*key).alias("key"),

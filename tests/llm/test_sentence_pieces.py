@@ -1,5 +1,6 @@
 import math
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tableguard.llm import sentence_pieces
+from tableguard.llm import piece_lattice, sentence_pieces
 from tableguard.llm.piece_lattice import PieceCodec
 from tableguard.llm.queries import sampled_pieces
 from tests.llm.corpus import prose, table
@@ -66,6 +67,26 @@ def test_any_text_comes_back_from_both_decoders(codec, library, texts):
         assert not text or library.decode(pieces) == text
 
 
+def test_windows_change_no_piece(codec, monkeypatch):
+    texts = [prose(1, 3000), None, "", "é" * 3000 + " end", "a " + "-" * 7001, prose(2, 500)]
+    texts, seeds = pa.array(texts), np.arange(len(texts))
+    whole = codec.sample(texts, seeds)
+    monkeypatch.setattr(piece_lattice, "_WINDOW", piece_lattice.LONGEST_SEGMENT + 77)
+    assert codec.sample(texts, seeds) == whole
+    assert codec.decode(whole).cast(pa.string()) == texts
+
+
+@pytest.mark.parametrize("passage", ["-" * 100_000, prose(3, 15_000)], ids=["dashes", "prose"])
+def test_megabytes_of_one_text_need_little_memory(codec, passage):
+    text = pa.array([passage * 50], pa.binary())
+    tracemalloc.start()
+    try:
+        assert codec.decode(codec.sample(text, np.arange(1))) == text
+        assert tracemalloc.get_traced_memory()[1] < 100 * 2**20
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_row_is_sampled_by_its_key_and_the_seed_alone(spark, vocabulary):
     docs = table(spark, [(n, prose(n % 10, 200)) for n in range(30)])
 
