@@ -1,12 +1,17 @@
 """The notices that ``licenses`` looks for by default."""
 
+import itertools
 from typing import NamedTuple
 
+# As a template's license: whichever licenses the text's SPDX tags name.
+TAGGED = "SPDX-License-Identifier"
+
 
 class Template(NamedTuple):
     """A notice of ``license``. A match must hold the ``required`` phrase, which names the variant.
 
-    Both texts need at least three words. Case and punctuation do not count.
+    Both texts need at least three words. Case and punctuation do not count, nor does "version" or
+    "v" before a number.
     """
 
     license: str
@@ -14,44 +19,61 @@ class Template(NamedTuple):
     required: str = ""
 
 
-def _one_liners(license: str, *names: str) -> list[Template]:
-    """The short ways of naming a license. They are so alike that every word is required."""
-    phrases = [f"{verb} under {name}" for name in names for verb in ("licensed", "released")]
-    phrases.append(f"SPDX-License-Identifier: {license}")
-    return [Template(license, phrase, phrase) for phrase in phrases]
+def _named(license: str, *names: str) -> list[Template]:
+    """A license's name and version, whatever sentence they stand in."""
+    return [Template(license, name, name) for name in names]
+
 
+def _short(license: str, name: str) -> list[Template]:
+    """A name of one word, which needs two more to be told from other uses of that word."""
+    phrases = (f"{word} {name} License" for word in ("the", "a", "an", "under"))
+    return _named(license, *phrases, f"licensed under {name}", f"{name} License Copyright")
 
-def _gnu_header(license: str, name: str, version: str) -> Template:
-    required = f"GNU {name} as published by the Free Software Foundation, either version {version}"
-    text = (
+
+def _gnu(license: str, kind: str, version: str) -> list[Template]:
+    name, letters = f"GNU {kind} Public License", license.partition("-")[0]
+    required = f"{name} as published by the Free Software Foundation, either version {version}"
+    header = (
         "is free software: you can redistribute it and/or modify it under the terms of the "
         f"{required} of the License, or (at your option) any later version."
     )
-    return Template(license, text, required)
+    short = (f"{word} {letters} {version}" for word in ("GNU", "the", "under", "License:"))
+    return [Template(license, header, required), *_named(license, f"{name} {version}", *short)]
+
+
+def _creative_commons() -> list[Template]:
+    """Every combination of the conditions in every version, in letters and in words."""
+    commerce = [("", ""), ("-NC", "NonCommercial"), ("-NC", "Non-Commercial")]
+    changes = [("", ""), ("-SA", "ShareAlike"), ("-SA", "Share Alike")]
+    changes += [("-ND", words) for words in ("NoDerivatives", "No Derivatives", "NoDerivs")]
+    templates = []
+    for one, other, version in itertools.product(commerce, changes, ("2.0", "2.5", "3.0", "4.0")):
+        license = f"CC-BY{one[0]}{other[0]}-{version}"
+        in_words = f"Creative Commons Attribution {one[1]} {other[1]} {version}"
+        templates += _named(license, license, in_words)
+    return list(dict.fromkeys(templates))
 
 
 # SPDX identifiers, with the licenses' usual names and the opening words of their standard notices.
 TEMPLATES = (
+    Template(TAGGED, TAGGED),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
-    *_one_liners("MIT", "the MIT License"),
-    *_one_liners("Apache-2.0", "the Apache License, Version 2.0", "the Apache License 2.0"),
-    *_one_liners("GPL-2.0", "the GNU General Public License, version 2"),
-    *_one_liners("GPL-3.0", "the GNU General Public License, version 3"),
-    *_one_liners("MPL-2.0", "the Mozilla Public License 2.0"),
-    *_one_liners("BSD-2-Clause", "the BSD 2-Clause License"),
-    *_one_liners("BSD-3-Clause", "the BSD 3-Clause License"),
-    *_one_liners("CC0-1.0", "CC0 1.0"),
-    *_one_liners("CC-BY-4.0", "CC BY 4.0", "a Creative Commons Attribution 4.0"),
-    *_one_liners("CC-BY-SA-4.0", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0"),
-    *_one_liners("CC-BY-ND-4.0", "CC BY-ND 4.0"),
-    *_one_liners("CC-BY-NC-4.0", "CC BY-NC 4.0"),
-    *_one_liners("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
-    *_one_liners("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"),
-    _gnu_header("GPL-2.0", "General Public License", "2"),
-    _gnu_header("GPL-3.0", "General Public License", "3"),
-    _gnu_header("LGPL-2.1", "Lesser General Public License", "2.1"),
-    _gnu_header("LGPL-3.0", "Lesser General Public License", "3"),
-    _gnu_header("AGPL-3.0", "Affero General Public License", "3"),
+    *_short("MIT", "MIT"),
+    *_short("ISC", "ISC"),
+    *_short("Zlib", "zlib"),
+    *_named("Apache-2.0", "Apache License 2", "Apache 2.0 License", "under Apache 2.0"),
+    *_named("MPL-2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    *_named("EPL-2.0", "Eclipse Public License 2.0"),
+    *_named("BSL-1.0", "Boost Software License"),
+    *_named("BSD-2-Clause", "BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"),
+    *_named("BSD-3-Clause", "BSD 3-Clause", "3-Clause BSD", "New BSD License"),
+    *_named("CC0-1.0", "CC0 1.0", "Creative Commons Zero", "Creative Commons CC0"),
+    *_creative_commons(),
+    *_gnu("GPL-2.0", "General", "2"),
+    *_gnu("GPL-3.0", "General", "3"),
+    *_gnu("LGPL-2.1", "Lesser General", "2.1"),
+    *_gnu("LGPL-3.0", "Lesser General", "3"),
+    *_gnu("AGPL-3.0", "Affero General", "3"),
     Template(
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -69,10 +91,5 @@ TEMPLATES = (
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
     ),
-    Template(
-        "MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-        "License, v. 2.0",
-    ),
     Template("Unlicense", "This is free and unencumbered software released into the public domain"),
 )

@@ -2,7 +2,7 @@
 
 A text is read as three-word shingles in overlapping windows, and every run of shingles of a
 template that fits the overlap is indexed by MinHash bands (Broder, 1997). A window that collides
-with a template in any band is verified against it on the spot, so no text is ever shuffled.
+with a template in any band is verified against it once. Only its surroundings are shuffled.
 """
 
 import itertools
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard.llm.columns import or_empty, window_hashes
-from tableguard.llm.license_templates import TEMPLATES, Template
+from tableguard.llm.license_templates import TAGGED, TEMPLATES, Template
 from tableguard.operators.joins import stack
 
 SHINGLE_WORDS = 3
@@ -24,6 +24,8 @@ WINDOW, STRIDE = 8, 4
 RUN = WINDOW - STRIDE + 1
 # Templates are broadcast in groups of about this many characters, with one scan for each group.
 _GROUP_CHARACTERS = 500_000
+# An SPDX tag and its expression: identifiers, joined by operators and grouped by parentheses.
+_SPDX_TAG = rf"((?i:{TAGGED})):[ \t(]*([\w.+-]*[\w+](?:[ )]+(?:OR|AND|WITH)[ (]+[\w.+-]*[\w+])*)"
 
 
 def scan_licenses(
@@ -41,8 +43,11 @@ def scan_licenses(
     The shortest notices fill only an eighth of a window, which is why bands have one row by
     default; with long templates only, two rows give fewer false candidates for the same promise.
 
-    Null and empty texts and those without a notice give no row. Rows with the same id are one
-    document, and so are all rows without one. Other columns are ignored.
+    An SPDX tag is reported under each whole identifier that it names, known or not.
+
+    Null and empty texts, those without a notice and an empty table give no row. A very long text
+    needs memory in proportion to its words. Rows with the same id are one document, and so are all
+    rows without one. Other columns are ignored.
     """
     sizes = _template_table(docs.sparkSession, templates).select(F.size("wanted").alias("size"))
     (shortest,) = sizes.agg(F.min("size")).first()
@@ -53,7 +58,8 @@ def scan_licenses(
 
     verified = stack(_verified_candidates(docs, group, bands) for group in _groups(templates))
     matches = verified.where((F.col("containment") >= min_containment) & (F.col("lacking") == 0))
-    return matches.groupBy("doc_id", "license").agg(
+    named = matches.withColumn("license", F.explode(F.coalesce("tags", F.array("license"))))
+    return named.groupBy("doc_id", "license").agg(
         F.max("containment").alias("containment"), F.min("start").alias("near_word")
     )
 
@@ -85,20 +91,26 @@ def _verified_candidates(
 ) -> DataFrame:
     """Each window that collides with a template, and how much of the template lies around it."""
     notices = _template_table(docs.sparkSession, templates)
-    runs = _windows(notices.select("template", "shingles"), RUN, stride=1)
-    index = F.broadcast(_band_keys(runs, RUN, bands).select("band_key", "template").distinct())
-    notices = F.broadcast(notices.withColumn("reach", F.size("shingles")).drop("shingles"))
+    runs = _windows(notices.select("template", "license", "shingles"), RUN, stride=1)
+    keys = _band_keys(runs, RUN, bands).withColumn("reach", F.size("shingles"))
+    index = F.broadcast(keys.select("band_key", "template", "license", "reach").distinct())
 
-    texts = docs.select("doc_id", _shingles(or_empty("text")).alias("shingles"))
-    candidates = _band_keys(_windows(texts, WINDOW, STRIDE), WINDOW, bands).join(index, "band_key")
+    text = or_empty("text")
+    texts = docs.select("doc_id", _shingles(text).alias("shingles"), _tags(text).alias("tags"))
+    collisions = _band_keys(_windows(texts, WINDOW, STRIDE), WINDOW, bands).join(index, "band_key")
     first = "greatest(start - reach, 0)"
-    around = f"slice(shingles, {first} + 1, start + {WINDOW} + reach - {first})"
-    return candidates.join(notices, "template").selectExpr(
+    candidates = collisions.selectExpr(
+        *("doc_id", "template", "start"),
+        f"slice(shingles, {first} + 1, start + {WINDOW} + reach - {first}) AS around",
+        f"if(license = '{TAGGED}', tags, NULL) AS tags",
+    ).distinct()
+    return candidates.join(F.broadcast(notices), "template").selectExpr(
         "doc_id",
         "license",
         "start",
-        f"size(array_intersect(wanted, {around})) / size(wanted) AS containment",
-        f"size(array_except(required, {around})) AS lacking",
+        "tags",
+        "size(array_intersect(wanted, around)) / size(wanted) AS containment",
+        "size(array_except(required, around)) AS lacking",
     )
 
 
@@ -118,8 +130,18 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
 
 
 def _shingles(text: Column) -> Column:
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return window_hashes(words, SHINGLE_WORDS)
+    """Of the words without a tag's identifiers, and with one spelling for license and version."""
+    plain = F.lower(F.regexp_replace(text, _SPDX_TAG, "$1"))
+    plain = F.regexp_replace(plain, r"v(?:ersion|\.)?\s*(?=\d)", " ")
+    plain = F.replace(plain, F.lit("licence"), F.lit("license"))
+    return window_hashes(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0), SHINGLE_WORDS)
+
+
+def _tags(text: Column) -> Column:
+    """The distinct licenses that a text's SPDX tags name, without their exceptions."""
+    expressions = F.array_join(F.regexp_extract_all(text, F.lit(_SPDX_TAG), 2), " OR ")
+    identifiers = F.split(F.regexp_replace(expressions, r" WITH [\w.+-]+", ""), r"[ )]+\w+[ (]+")
+    return F.array_distinct(F.array_remove(identifiers, ""))
 
 
 def _windows(rows: DataFrame, width: int, stride: int) -> DataFrame:

@@ -4,13 +4,13 @@ import re
 import pytest
 
 from tableguard.llm import licenses
-from tableguard.llm.license_templates import TEMPLATES, Template
+from tableguard.llm.license_templates import TAGGED, TEMPLATES, Template
 from tableguard.llm.queries import license_notices
 from tests.llm.corpus import prose, runs_python, table
 
 
 def shingles(text):
-    found = re.findall(r"[^\W_]+", (text or "").lower())
+    found = re.findall(r"[^\W_]+", re.sub(r"v(ersion|\.)?\s*(?=\d)", " ", (text or "").lower()))
     return set(zip(found, found[1:], found[2:]))
 
 
@@ -30,7 +30,8 @@ def pairs(found):
 
 
 def test_every_notice_is_found_at_every_offset_and_not_taken_for_its_siblings(spark):
-    placed = [(template, before) for template in TEMPLATES for before in range(5)]
+    notices = (template for template in TEMPLATES if template.license != TAGGED)
+    placed = [(template, before) for template in notices for before in range(5)]
     rows = [
         (number, f"{prose(number, before)} {template.text.upper()} {prose(-number, number % 7)}")
         for number, (template, before) in enumerate(placed)
@@ -40,6 +41,33 @@ def test_every_notice_is_found_at_every_offset_and_not_taken_for_its_siblings(sp
     assert not runs_python(found)
 
 
+def test_notices_in_everyday_wording_get_their_own_label(spark):
+    notices = {
+        "Distributed under the MIT License. See LICENSE for more.": "MIT",
+        "This project is licensed under the terms of the MIT licence": "MIT",
+        "GNU General Public License v3.0": "GPL-3.0",
+        "You may copy it under GPLv2, or ask us.": "GPL-2.0",
+        "Covered by the GNU Lesser General Public License, Version 2.1": "LGPL-2.1",
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007": "AGPL-3.0",
+        'Licensed under the Apache License, Version 2.0 (the "License");': "Apache-2.0",
+        "subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+        "We use the 3-clause BSD license": "BSD-3-Clause",
+        "Text is available under the Creative Commons Attribution-ShareAlike 3.0": "CC-BY-SA-3.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License": "CC-BY-NC-ND-4.0",
+        "Photo by A. Person (CC BY 2.0)": "CC-BY-2.0",
+        "// SPDX-License-Identifier: ISC\nint main": "ISC",
+        "/* SPDX-License-Identifier: LGPL-3.0-only */": "LGPL-3.0-only",
+        "# SPDX-License-Identifier: MIT-0.": "MIT-0",
+        "spdx-license-identifier: BSD-3-Clause-Clear": "BSD-3-Clause-Clear",
+        "SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR MIT": "GPL-2.0+ MIT",
+        "She studied at the MIT, runs Apache 2.0 and has a driving licence.": "",
+        "Put an SPDX-License-Identifier in every file.": "",
+    }
+    found = pairs(licenses.scan_licenses(table(spark, list(enumerate(notices)))))
+    labels = enumerate(map(str.split, notices.values()))
+    assert found == {(number, name) for number, names in labels for name in names}
+
+
 @pytest.mark.parametrize("rows_per_band", [1, 2])
 def test_edited_notices_match_brute_force(spark, rows_per_band):
     long = [template for template in TEMPLATES if len(template.text.split()) > 20]
@@ -55,7 +83,8 @@ def test_edited_notices_match_brute_force(spark, rows_per_band):
 
 def test_odd_rows(spark):
     notice = "Released under the MIT License."
-    scattered = f"Released under the {prose(1, 200)} under the MIT {prose(2, 200)} the MIT License"
+    parts = ["GNU General Public", "General Public License", "Public License 3"]
+    scattered = f" {prose(1, 200)} ".join(parts)
     rows = [(1, None), (2, ""), (3, scattered), (None, notice), (4, notice), (4, notice)]
     rows.append((5, f"{prose(5, 100_000)} {notice}"))
     docs = table(spark, [(*row, "x") for row in rows], "doc_id long, text string, license string")
