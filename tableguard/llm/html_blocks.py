@@ -2,7 +2,7 @@
 
 import html
 import re
-from enum import IntEnum
+from enum import IntFlag
 from typing import NamedTuple
 
 # Element names by their part in HTML's content model.
@@ -34,11 +34,14 @@ _FURNITURE_WORDS = set(
     "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CONTENT_NAMES = set(
-    "article article-body article-content articlebody entry-content main main-content post "
-    "post-body post-content story story-body".split()
+    "article article-body article-content articlebody content entry-content main main-content "
+    "post post-body post-content story story-body".split()
+)
+# A name is furniture only as a whole: "cookie-bar" is, and "social-security" is not.
+_LAYOUT_WORDS = set(
+    "area bar block bottom box buttons container form global item left links list main page posts "
+    "primary right secondary section site slot top unit wrap wrapper".split()
 )
-# Classes like "has-sidebar" and "tag-social" describe an element, and do not say what it is.
-_DESCRIBING = ("has-", "with-", "no-", "category-", "tag-")
 
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -52,13 +55,16 @@ _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
-class Role(IntEnum):
-    """What markup alone says about a line."""
+class Role(IntFlag):
+    """What markup alone says about a line. All but furniture is ``CONTENT``, and maybe more."""
 
     FURNITURE = 0
-    UNKNOWN = 1
-    IN_ARTICLE = 2
-    ARTICLE_PROSE = 3
+    CONTENT = 1
+    # It lies in an element that claims to hold the content; more narrowly, in an ``article``.
+    MARKED = 2
+    ARTICLE = 4
+    PROSE = 8
+    HEADLINE = 16
 
 
 class _Context(NamedTuple):
@@ -69,6 +75,7 @@ class _Context(NamedTuple):
     invisible: bool = False
     furniture: bool = False
     header: bool = False
+    marked: bool = False
     article: bool = False
     link: bool = False
 
@@ -79,27 +86,31 @@ def page_lines(page: str) -> list[tuple[str, Role]]:
     Any string is accepted. Open elements end with their parent, and stray end tags are ignored.
 
     Some sites wrap the whole page in a form, or in an element that is named after its sidebar. So
-    if no article is left, that with the page's headline is read without what surrounds it, and
+    if no headline is left, the part with the page's headline is read without what surrounds it, and
     stands for the page if it has more to say.
     """
     lines = _read(page)
-    if any(role >= Role.IN_ARTICLE for _, role in lines):
+    if any(role & Role.HEADLINE for _, role in lines):
         return lines
-    return max(lines, _read(_headed_article(page)), key=_content_length)
-
-
-def _headed_article(page: str) -> str:
-    """The markup of the first ``article`` element with an ``h1`` of its own; empty if none."""
-    starts, headed = [], None
-    for tag in _MARKUP.finditer(page):
-        name = (tag["name"] or "").lower()
-        if name == "h1" and starts and headed is None:
-            headed = starts[-1]
-        elif name == "article" and not tag["end"]:
-            starts.append(tag.start())
-        elif name == "article" and starts and starts.pop() == headed:
-            return page[headed : tag.end()]
-    return "" if headed is None else page[headed:]
+    return max(lines, _read(_headed_part(page)), key=_content_length)
+
+
+def _headed_part(page: str) -> str:
+    """What the first article, or else form, with an ``h1`` of its own holds; empty if none has."""
+    for element in ("article", "form"):
+        starts, headed, end = [], None, len(page)
+        for tag in _MARKUP.finditer(page):
+            name = (tag["name"] or "").lower()
+            if name == "h1" and starts and headed is None:
+                headed = starts[-1]
+            elif name == element and not tag["end"]:
+                starts.append(tag.start() if element == "article" else tag.end())
+            elif name == element and starts and starts.pop() == headed:
+                end = tag.start()
+                break
+        if headed is not None:
+            return page[headed:end]
+    return ""
 
 
 def _content_length(lines: list[tuple[str, Role]]) -> int:
@@ -141,22 +152,23 @@ def _read(page: str) -> list[tuple[str, Role]]:
 
 
 def _inside(outer: _Context, name: str, rest: str) -> _Context:
-    names = words = frozenset()
-    invisible = name in _INVISIBLE
+    names, invisible = (), name in _INVISIBLE
     if rest and name not in ("html", "body"):
         values = {found[0]: "".join(found[1:]) for found in _ATTRIBUTE.findall(rest.lower())}
-        naming = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
-        names = {name for name in naming.split() if not name.startswith(_DESCRIBING)}
-        words = set(re.findall("[a-z]+", " ".join(names)))
+        # The id of a heading is an anchor that is made from its words.
+        keys = ("class", "role", "itemprop", *(() if name in _HEADINGS else ["id"]))
+        names = " ".join(values.get(key, "") for key in keys).split()
         invisible = invisible or "hidden" in values or _NOT_SHOWN.search(values.get("style", ""))
-    furniture = outer.furniture or name in _FURNITURE or words & _FURNITURE_WORDS
+    meanings = [set(re.split(r"[-_\d]+", name)) - _LAYOUT_WORDS - {""} for name in names]
+    furniture = name in _FURNITURE or any(words and words <= _FURNITURE_WORDS for words in meanings)
     return _Context(
         name,
         name if name in _BLOCKS else outer.block,
         outer.invisible or bool(invisible),
-        bool(furniture) and name != "main",
-        outer.header or name == "header" or "header" in words,
-        outer.article or name in ("article", "main") or bool(names & _CONTENT_NAMES),
+        (outer.furniture or furniture) and name != "main",
+        outer.header or name == "header" or {"header"} in meanings,
+        outer.marked or name in ("article", "main") or not _CONTENT_NAMES.isdisjoint(names),
+        outer.article or name == "article",
         outer.link or name == "a",
     )
 
@@ -167,15 +179,18 @@ def _line(parts: list[tuple[str, _Context]]) -> tuple[str, Role]:
     if not text:
         return _text(parts), Role.FURNITURE
     context = content[0][1]
-    if context.header and not (context.article and context.block in _HEADINGS):
-        return text, Role.FURNITURE
+    in_marked_prose = context.marked and context.block in _PROSE
     linked = sum(len(part.strip()) for part, inside in content if inside.link)
-    is_menu = 3 * linked > 2 * len(text)
-    if context.article and context.block in _PROSE:
-        return text, Role.IN_ARTICLE if is_menu else Role.ARTICLE_PROSE
-    if is_menu and context.block not in _HEADINGS:
+    is_menu = 3 * linked > 2 * len(text) and context.block not in _HEADINGS
+    if (context.header or is_menu) and not in_marked_prose:
         return text, Role.FURNITURE
-    return text, Role.IN_ARTICLE if context.article else Role.UNKNOWN
+    return text, Role(
+        Role.CONTENT
+        + Role.MARKED * context.marked
+        + Role.ARTICLE * context.article
+        + Role.PROSE * (context.block in _PROSE and not is_menu)
+        + Role.HEADLINE * (context.block == "h1")
+    )
 
 
 def _text(parts: list[tuple[str, _Context]]) -> str:

@@ -1,31 +1,48 @@
-"""The main text of web pages, found by taking away what a page shares with its nearest sibling.
+"""The main text of web pages, found by taking away what a page shares with its nearest siblings.
 
-Pages of one host with similar paths come from the same template. Each page is paired with the page
+Pages of one host with similar paths come from the same template. Each page is paired with the one
 whose path is nearest to its own, their lines are aligned by a longest common subsequence, and the
-aligned lines are deleted.
+aligned lines are deleted. Two articles may quote the same paragraph, but seldom three in a row, so
+prose has to align with the second nearest too. Inside an ``article`` it has to align with all
+siblings, and to lie before or after the page's own prose. A sibling that shares nearly everything
+is a copy of the page, and is passed over.
 
-Two pages cannot show everything: adverts and reader comments differ from page to page, and two
-articles may quote the same paragraph. Where the markup is explicit it has the last word. Lines in
-marked page furniture always go, and the prose of a marked article always stays.
+Markup decides only what differencing cannot see. Adverts, menus and reader comments differ from
+page to page, and go where they are marked as such.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tableguard.llm.columns import or_empty
 from tableguard.llm.html_blocks import Role, page_lines
-from tableguard.llm.urls import url_host, url_path
+from tableguard.llm.urls import url_host, url_path, url_query
 from tableguard.operators.joins import lookup
 from tableguard.sources.scratch import materialize
 
+# So many siblings have to share a line of prose, and so many are looked at on either side.
+WITNESSES = 2
+# A sibling is a copy if it has this share of a page's content, or the second one and its headline.
+COPY_SHARE, COPY_SHARE_WITH_HEADLINE = 0.85, 0.5
+
 # The hashes of all lines, and the lines that markup does not rule out with their places among them.
-_PARSED = "outline array<long>, lines array<struct<position: int, text: string, certain: boolean>>"
-_LINE = pa.struct({"position": pa.int32(), "text": pa.string(), "certain": pa.bool_()})
-_PARSED_ARROW = pa.struct({"outline": pa.list_(pa.int64()), "lines": pa.list_(_LINE)})
+_LINE = pa.struct({"position": pa.int32(), "text": pa.string(), "role": pa.int8()})
+_PARSED = pa.struct({"outline": pa.list_(pa.int32()), "lines": pa.list_(_LINE)})
+_ARTICLE_PROSE = Role.ARTICLE | Role.PROSE
+
+
+class _Line(NamedTuple):
+    number: int
+    position: int
+    size: int
+    role: int
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -33,21 +50,24 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     ``text`` has one line for each block of the ``html``, in page order. It is empty if the html is
     null or empty or holds no content. A page without a URL, or alone on its host, is judged by its
-    markup only. Rows with the same host and path are never paired with each other, so repeated
-    rows get the same text. A sibling that would leave nothing is a copy; the sibling on the other
-    side is then used, or none. Ids play no part and may be null. Other columns are ignored.
+    markup only. A lone sibling decides by itself, except on the prose of an ``article``. Rows with
+    the same host, path and query are never paired, so repeated rows get the same text.
+
+    A very long page needs memory in proportion to its size. Ids play no part and may be null, an
+    empty table stays empty, and other columns are ignored.
     """
     url = F.col("url").cast("string")
-    parse = F.arrow_udf(_parse, _PARSED)
+    parse = F.arrow_udf(_parse, from_arrow_type(_PARSED))
     parsed = pages.select(
         "page_id",
         url,
         F.nullif(url_host(url), F.lit("")).alias("host"),
-        url_path(url).alias("path"),
+        F.concat(url_path(url), url_query(url)).alias("path"),
         parse(or_empty("html").cast("binary")).alias("page"),
     )
     numbered = parsed.select("*", "page.*", F.monotonically_increasing_id().alias("row"))
-    parsed = materialize(numbered.drop("page"), compression="zstd")
+    sized = numbered.withColumn("sizes", F.transform("lines.text", lambda text: F.length(text)))
+    parsed = materialize(sized.drop("page"), compression="zstd")
 
     lines, kept = F.col("lines"), F.col("kept")
     chosen = F.coalesce(F.transform(kept, lambda number: lines[number]), lines)
@@ -60,31 +80,32 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def nearest_siblings(paths: DataFrame) -> DataFrame:
     """For each distinct ``host`` and ``path``, the ``siblings`` next to it in the order of paths.
 
-    They are the ``outline`` values of up to two rows, first that whose path shares the longer
-    prefix. A host's paths are sorted in ranges, each of which borrows the adjoining row of the
-    ranges beside it, so that no task sorts a whole host.
+    They are the ``outline`` values of up to ``WITNESSES`` rows on either side: first those whose
+    path shares the longer prefix, then the closer, then the earlier. A host's paths are sorted in
+    ranges, and only the ends of the ranges together, so that no task sorts a whole host.
     """
     ranges = paths.repartitionByRange("host", "path").withColumn("range", F.spark_partition_id())
-    entries = materialize(ranges).select("host", "range", F.struct("path", "outline").alias("page"))
-    ends = entries.groupBy("host", "range").agg(
-        F.min("page").alias("lowest"), F.max("page").alias("highest")
-    )
-    beside = Window.partitionBy("host").orderBy("range")
-    adjoining = F.array(F.lag("highest").over(beside), F.lead("lowest").over(beside))
-    borrowed = ends.withColumn("pages", F.array_compact(adjoining)).select(
-        "host", "range", F.explode("pages").alias("page"), F.lit(True).alias("borrowed")
-    )
+    steps = [sign * distance for distance in range(1, WITNESSES + 1) for sign in (-1, 1)]
 
-    in_order = Window.partitionBy("host", "range").orderBy("page.path")
-    flanked = entries.unionByName(borrowed, allowMissingColumns=True).withColumns(
-        {"before": F.lag("page").over(in_order), "after": F.lead("page").over(in_order)}
-    )
-    before, after = F.col("before.outline"), F.col("after.outline")
-    after_is_nearer = _shared_prefix("after.path") > _shared_prefix("before.path")
-    siblings = F.when(after_is_nearer, F.array(after, before)).otherwise(F.array(before, after))
-    return flanked.where("borrowed IS NULL").select(
-        "host", "page.path", F.array_compact(siblings).alias("siblings")
-    )
+    def with_siblings(rows: DataFrame, order: WindowSpec) -> DataFrame:
+        beside = (F.lead(F.struct("path", "outline"), step).over(order) for step in steps)
+        return rows.withColumn("siblings", F.array_compact(F.array(*beside)))
+
+    in_range = Window.partitionBy("host", "range").orderBy("path")
+    place = F.row_number().over(in_range)
+    size = F.count("*").over(Window.partitionBy("host", "range"))
+    rows = materialize(ranges).withColumn("depth", F.least(place, size + 1 - place))
+    ends = rows.where(F.col("depth") <= 2 * WITNESSES)
+    at_end = F.col("depth") <= WITNESSES
+    flanked = with_siblings(rows, in_range).where(~at_end)
+    flanked = flanked.union(with_siblings(ends, in_range.partitionBy("host")).where(at_end))
+
+    def ranked(sibling: Column, number: Column) -> Column:
+        outline = sibling["outline"].alias("outline")
+        return F.struct(-_shared_prefix(sibling["path"]), number, outline)
+
+    siblings = F.sort_array(F.transform("siblings", ranked))["outline"]
+    return flanked.select("host", "path", siblings.alias("siblings"))
 
 
 def common_subsequence(own: np.ndarray, other: np.ndarray) -> list[int]:
@@ -116,46 +137,84 @@ def _differences(parsed: DataFrame) -> DataFrame:
     """The numbers of the ``lines`` that are ``kept``, for each ``row`` that loses any."""
     located = parsed.where("host IS NOT NULL AND size(outline) > 0")
     paths = materialize(located.groupBy("host", "path").agg(F.min("outline").alias("outline")))
-    pages = located.select("row", "host", "path", "outline", "lines.position", "lines.certain")
-    paired = lookup(pages, nearest_siblings(paths), ["path", "host"], "inner")
+    pages = parsed.select("row", "host", "path", "outline", "lines.position", "sizes", "lines.role")
+    paired = lookup(pages, nearest_siblings(paths), ["path", "host"])
     subtract = F.pandas_udf(_subtract, "array<int>").asNondeterministic()
-    kept = subtract("outline", "position", "certain", "siblings")
+    kept = subtract("outline", F.coalesce("siblings", F.array()), "position", "sizes", "role")
     return paired.select("row", kept.alias("kept")).where("kept IS NOT NULL")
 
 
 def _parse(pages: pa.Array) -> pa.Array:
     def parsed(page: pa.Scalar) -> dict:
         lines = page_lines(page.as_py().decode(errors="replace"))
-        has_article = any(role >= Role.IN_ARTICLE for _, role in lines)
-        least = Role.IN_ARTICLE if has_article else Role.UNKNOWN
-        hashes = [xxhash.xxh64_intdigest(text.encode()) >> 1 for text, _ in lines]
-        candidates = [
-            (position, text, role == Role.ARTICLE_PROSE)
-            for position, (text, role) in enumerate(lines)
-            if role >= least
-        ]
-        return {"outline": hashes, "lines": candidates}
+        hashes = [xxhash.xxh32_intdigest(text.encode(), role) - 2**31 for text, role in lines]
+        content = [(position, text, role) for position, (text, role) in enumerate(lines) if role]
+        return {"outline": hashes, "lines": content}
 
-    return pa.array(map(parsed, pages), _PARSED_ARROW)
+    return pa.array(map(parsed, pages), _PARSED)
 
 
 def _subtract(
-    outlines: pd.Series, positions: pd.Series, certain: pd.Series, siblings: pd.Series
+    outlines: pd.Series, siblings: pd.Series, places: pd.Series, sizes: pd.Series, roles: pd.Series
 ) -> pd.Series:
-    def kept(outline, positions, certain, siblings) -> list[int] | None:
-        for sibling in siblings:
-            shared = set(common_subsequence(outline, sibling))
-            left = [n for n, at in enumerate(positions) if certain[n] or at not in shared]
-            if left:
-                return left if len(left) < len(positions) else None
-        return None
+    def kept(outline: np.ndarray, others: np.ndarray, *columns: np.ndarray) -> list[int] | None:
+        rows = zip(*(column.tolist() for column in columns))
+        lines = [_Line(number, *row) for number, row in enumerate(rows)]
+        left = _main_part(_unshared(lines, outline, others))
+        return [line.number for line in left] if len(left) < len(lines) else None
+
+    return pd.Series(map(kept, outlines, siblings, places, sizes, roles), dtype=object)
+
+
+def _unshared(lines: list[_Line], outline: np.ndarray, siblings: np.ndarray) -> list[_Line]:
+    """The lines that are left once the nearest siblings that are no copies have taken theirs."""
+    witnesses = []
+    for sibling in siblings:
+        aligned = set(common_subsequence(outline, sibling))
+        shared = [line for line in lines if line.position in aligned]
+        limit = COPY_SHARE_WITH_HEADLINE if _has_headline(shared) else COPY_SHARE
+        if _size(shared) < limit * _size(lines):
+            witnesses.append(set(shared))
+        if witnesses and not witnesses[0]:
+            break
+    if not (witnesses and witnesses[0]):
+        return lines
+
+    everywhere = set.intersection(*witnesses) if len(witnesses) >= WITNESSES else set()
+    story = [line for line in lines if _ARTICLE_PROSE in Role(line.role)]
+    own = [line.number for line in story if line not in everywhere]
+
+    def is_template(line: _Line) -> bool:
+        if _ARTICLE_PROSE in Role(line.role):
+            return bool(own) and not own[0] <= line.number <= own[-1]
+        needed = WITNESSES if line.role & Role.PROSE else 1
+        return all(line in shared for shared in witnesses[:needed])
+
+    return [line for line in lines if not is_template(line)]
+
+
+def _main_part(lines: list[_Line]) -> list[_Line]:
+    """The marked lines and the headline, unless these are teasers beside an unmarked story."""
+    marked = [line for line in lines if line.role & Role.MARKED]
+    outside = [line for line in lines if not line.role & Role.MARKED]
+    if not marked or _has_headline(marked):
+        return marked or outside
+    if _size(outside) > _size(marked) * (1 if _has_headline(outside) else 3):
+        return [line for line in lines if not line.role & Role.ARTICLE]
+    return [line for line in lines if line.role & (Role.MARKED | Role.HEADLINE)]
+
+
+def _has_headline(lines: list[_Line]) -> bool:
+    return any(line.role & Role.HEADLINE for line in lines)
+
 
-    return pd.Series(map(kept, outlines, positions, certain, siblings), dtype=object)
+def _size(lines: list[_Line]) -> int:
+    return sum(line.size for line in lines)
 
 
-def _shared_prefix(other: str) -> Column:
-    """How many characters the path of ``page`` and the column ``other`` share at the start."""
-    equal = F.zip_with(F.split("page.path", ""), F.split(other, ""), F.equal_null)
+def _shared_prefix(other: Column) -> Column:
+    """How many characters ``path`` and another one share at the start."""
+    equal = F.zip_with(F.split("path", ""), F.split(other, ""), F.equal_null)
     return F.array_position(equal, False) - 1
 
 

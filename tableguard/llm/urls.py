@@ -20,6 +20,11 @@ def url_path(url: Column) -> Column:
     return F.concat(F.lit("/"), F.btrim(F.regexp_extract(url, _URL, 3), F.lit("/")))
 
 
+def url_query(url: Column) -> Column:
+    """The query with its question mark; empty if there is none."""
+    return F.regexp_extract(url, _URL, 4)
+
+
 def url_key(url: Column) -> Column:
     """The sort key of web archives, such as ``org,example)/a?b=1``, which groups a site's pages.
 

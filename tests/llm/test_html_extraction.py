@@ -49,7 +49,7 @@ def test_markup_is_read_as_a_browser_would(page, content):
     assert [text for text, role in page_lines(page) if role != Role.FURNITURE] == content
 
 
-@pytest.mark.parametrize("wrapper", ["<form id=page>", "<div class=content-sidebar-wrap>"])
+@pytest.mark.parametrize("wrapper", ["<form id=page>", "<div class=page-sidebar-wrap>"])
 def test_an_article_is_found_in_a_wrapper_that_looks_like_furniture(wrapper):
     article = "<h1>Title</h1><p>First<div id=comments><article>Reply</article></div><p>Last"
     page = f"Skip{wrapper}<article>Teaser</article><article>{article}</article><aside>More"
@@ -98,7 +98,8 @@ def test_siblings_do_not_depend_on_the_ranges(spark, configured):
         paths = table(spark, rows, "host string, path string, outline array<long>")
         found = {(row.host, row.path): row.siblings for row in nearest_siblings(paths).collect()}
     for number, (host, path) in enumerate(keys):
-        beside = [n for n in (number - 1, number + 1) if 0 <= n < len(keys) and keys[n][0] == host]
+        beside = (number + step for step in (-1, 1, -2, 2))
+        beside = [n for n in beside if 0 <= n < len(keys) and keys[n][0] == host]
         beside.sort(key=lambda n: -len(os.path.commonprefix([path, keys[n][1]])))
         assert found[host, path] == [[n] for n in beside]
 
@@ -130,6 +131,74 @@ def test_marked_articles_keep_shared_prose_and_odd_rows_get_a_text(spark):
     assert texts(spark, [(*row, "x", "y") for row in rows], clashing) == Counter(expected)
 
 
+def test_names_that_only_contain_a_furniture_word_lose_nothing(spark):
+    story = "<h1>Title</h1><p>Body of the story"
+    pages = [
+        f'<article class="post comments-open">{story}</article>',
+        '<article><h1>Title</h1><section id="social-security"><p>Body of the story</section>',
+        '<article><h2 id="related-work">Title</h2><div class="css-1ad9x">Body of the story</div>',
+        f'<form><div id="content">{story}</div><input><button>Go</button></form>',
+        f"<div>{story}</div><article><h3>Teaser</h3></article>",
+        f"<article><header>{story}</header></article>",
+        f"Skip<div class=content-sidebar-wrap><article>{story}</article><aside>More",
+        f'<div class="cookie-bar">OK?</div>{story}<div id="comment-12">Hi</div><p id=site_footer>',
+    ]
+    found = texts(spark, [(number, None, page) for number, page in enumerate(pages)])
+    assert found == Counter((number, "Title\nBody of the story") for number in range(len(pages)))
+
+
+def test_alignment_finds_notices_in_marked_content_and_spares_print_views(spark):
+    notices = "<p>We use cookies.</p><p>Copyright Example</p>"
+    rows = [(n, f"a.example/{n}", f"<main><p>{prose(n, 9)}</p>{notices}</main>") for n in range(3)]
+    rows += [(n, f"b.example/{n}", f"<article><p>{prose(n, 9)}</p>{notices}") for n in range(3, 6)]
+    rows += [(n, f"c.example/index.php?id={n}", unmarked("php", prose(n, 9))) for n in range(6, 9)]
+    expected = [(n, prose(n, 9)) for n in range(9)]
+    for views, path in ((3, "story"), (4, "story/print")):
+        lines = ["Title", prose(9, 9), f"Seen {views} times"]
+        rows.append((9, f"d.example/{path}", "<h1>{}</h1><div>{}</div><div>{}".format(*lines)))
+        expected.append((9, "\n".join(lines)))
+    assert texts(spark, rows) == Counter(expected)
+
+
+def plainly_differenced(pages):
+    """Pair, align and delete, on the lines of each ``(host, path)``. No line repeats in a page."""
+
+    def aligned(own, other):
+        best = [[] for _ in range(len(other) + 1)]
+        for line in own:
+            above, best = best, [[]]
+            for at, theirs in enumerate(other):
+                matched = above[at] + [line] * (line == theirs)
+                best.append(max(matched, above[at + 1], best[at], key=len))
+        return set(best[-1])
+
+    for (host, path), lines in pages.items():
+        paths = sorted(other for site, other in pages if site == host)
+        places = (paths.index(path) + step for step in (-1, 1, -2, 2))
+        near = [paths[at] for at in places if 0 <= at < len(paths)]
+        near.sort(key=lambda other: -len(os.path.commonprefix([path, other])))
+        shared = (aligned(lines, pages[host, other]) for other in near)
+        witnesses = [own for own in shared if len("".join(own)) < 0.85 * len("".join(lines))][:2]
+        deleted = set.intersection(*witnesses) if witnesses else ()
+        yield f"{host}{path}", "\n".join(line for line in lines if line not in deleted)
+
+
+def test_the_query_equals_plain_differencing_where_markup_tells_nothing(spark, tmp_path):
+    pick, pages, stories = random.Random(4), {}, {}
+    for number in range(300):
+        host, section = f"{pick.choice('aaabcdefgh')}.example", pick.choice(["news", "shop"])
+        story = prose(pick.randrange(200), 40).split("\n")
+        story[2:2] = ["A much quoted saying."] * (pick.random() < 0.1)
+        key = host, f"/{section}/{number}"
+        pages[key] = [f"Welcome to {host}", f"All about {section}", *story, "Goodbye"]
+        stories["".join(key)] = "\n".join(story)
+    rows = [(0, "".join(key), "<p>".join(["", *lines])) for key, lines in pages.items()]
+    table(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    found = {row.url: row.text for row in page_texts(spark, str(tmp_path)).collect()}
+    assert found == dict(plainly_differenced(pages))
+    assert sum(found[url] == story for url, story in stories.items()) >= 295
+
+
 def test_no_pages(spark):
     assert not texts(spark, [])
 
