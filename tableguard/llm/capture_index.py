@@ -32,8 +32,8 @@ def capture_history(records: DataFrame, range_rows: int = 50_000) -> DataFrame:
     table, without payloads. A task merges about ``range_rows`` of them.
 
     Null URLs and times sort first. Ties are broken by hashes of ``record_id`` and of the place in
-    the archives, and repeated rows get consecutive positions. Other columns pass through, unless
-    they are named like a result.
+    the archives, and repeated rows get consecutive positions. An empty table stays empty. Other
+    columns pass through, unless they are named like a result.
     """
     records = records.drop("url_key", "position")
     key = F.struct(

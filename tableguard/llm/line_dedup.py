@@ -20,8 +20,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
 
     Every input row gives one output row. A null or empty text is one empty line, and a text that
     loses nothing comes back as it was, null included. Rows with the same id count as one document,
-    and so do all rows without one, which rank below every id. Other columns pass through, unless
-    they are named like a result.
+    and so do all rows without one, which rank below every id. A very long text needs a few times
+    its size in one task, and an empty table stays empty. Other columns pass through, unless they
+    are named like a result.
     """
     lines = materialize(_hashed_lines(docs, min_length))
     holders = lines.select("line_hash", "doc_id").distinct()

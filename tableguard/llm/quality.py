@@ -105,7 +105,8 @@ def assess_quality(
     passages. ``kept`` is true for the other texts if ``quality`` reaches ``min_probability``.
 
     A null text counts as empty and fails the base check. Ids play no part: null and repeated ones
-    come back as they are, and equal texts get equal verdicts. Other columns are ignored.
+    come back as they are, and equal texts get equal verdicts. A very long text needs memory in
+    proportion to its words, an empty table stays empty, and other columns are ignored.
     """
     votes = F.array(*(rule.vote() for rule in rules))
     voted = materialize(text_signals(docs)).withColumn("votes", votes)

@@ -42,8 +42,9 @@ def near_duplicate_groups(
     Fingerprints link when at most ``max_distance`` bits differ, and ``component_id`` is the
     smallest ``doc_id`` that links reach. Texts that are null or have no word get the fingerprint
     zero, which links like any other. Rows are grouped by their texts alone, so a repeated id may
-    appear in two groups; a group whose ids are all null has a null ``component_id``. Other columns
-    are ignored.
+    appear in two groups; a group whose ids are all null has a null ``component_id``. A very long
+    text needs memory in proportion to its words, an empty table stays empty, and other columns are
+    ignored.
     """
     prints, groups = _grouped(docs, shingle_words, max_distance)
     smallest = groups.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))

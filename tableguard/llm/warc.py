@@ -72,7 +72,8 @@ def write_warc(
 
     Null html is an empty payload and a null URL is ``about:blank``; spaces and control characters
     in a URL are percent-encoded. Null ids rank lowest. Rows that tie for the largest id, such as
-    repeated rows, are all responses. No rows give no archive. Other columns are ignored.
+    repeated rows, are all responses. A very long page is one record, held whole while it is
+    compressed. No rows give no archive. Other columns are ignored.
     """
     folder = qualified(pages.sparkSession, folder)
     micros = F.lit(0) if captured_at is None else F.unix_micros(captured_at.cast("timestamp"))

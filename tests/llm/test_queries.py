@@ -41,7 +41,8 @@ ONE_ROW_EACH = (
     queries.quality_verdicts,
     queries.simhash_groups,
 )
-QUERIES = (*ONE_ROW_EACH, queries.license_notices, queries.nearest_embeddings)
+OTHERS = (queries.license_notices, queries.nearest_embeddings, queries.packed_sequences)
+QUERIES = (*ONE_ROW_EACH, *OTHERS)
 
 
 def results_on(spark, folder, n_rows):
@@ -67,6 +68,12 @@ def test_every_row_is_answered_under_its_id(odd_results, query):
     assert not any("x" in tuple(row) for row in odd_results[query])
 
 
+def test_every_document_is_packed_from_its_first_piece_on(odd_results):
+    pieces = odd_results[queries.packed_sequences]
+    assert Counter(row.doc_id for row in pieces if row.piece == 0) == Counter(IDS)
+    assert all(row.offset + row.length <= 4096 for row in pieces)
+
+
 def test_only_the_notice_is_listed(odd_results):
     found = [row[:3] for row in odd_results[queries.license_notices]]
     assert found == [(4, "LicenseRef-All-Rights-Reserved", 1.0)]
