@@ -1,8 +1,8 @@
 """From raw documents to sampled token ids: filter, clean, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given. Nulls, repeated rows and empty tables are handled
-as the operators describe.
+the last return the columns that they were given, whatever further ones there are and however these
+are named. Every stage reads very long texts whole, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,19 @@ from tableguard.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, which null and empty texts are among."""
+    """Drop the documents that the quality rules reject, which null and empty texts are among.
+
+    Repeated rows share their verdict, ids may be null, and other columns pass through.
+    """
     return quality.drop_low_quality(docs)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that many documents share, and count ``n_chars`` anew. All rows stay."""
+    """Drop the lines that many documents share, and count ``n_chars`` anew.
+
+    All rows stay, repeated ones and null or empty texts too. Other columns pass through, even if
+    they are named like the operator's counts.
+    """
     cleaned = line_dedup.drop_common_lines(pack(docs, docs["doc_id"], docs["text"]))
     text = cleaned["text"]
     recounted = {"n_chars": F.length(text).cast("bigint")} if "n_chars" in docs.columns else {}
@@ -29,18 +36,33 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near or exact copies."""
+    """Keep one document, that with the smallest id, of each group of near or exact copies.
+
+    Repeated rows are copies, and so are all null and empty texts. A null id is the largest, and
+    other columns pass through.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, under the same id, to give each source its weight."""
+    """Take each document up to three times, under the same id, to give each source its weight.
+
+    Null is a source, a null or empty text weighs nothing, and a repeated row counts each time.
+    Other columns pass through.
+    """
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into ``doc_id``, sampled ``piece_ids``, ``n_pieces`` and ``lossless``."""
-    return sentence_pieces.encode(docs, sentence_pieces.load_vocabulary(spark), verify=True)
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Turn every row into ``doc_id``, sampled ``piece_ids``, ``n_pieces`` and ``lossless``.
+
+    A null text has null pieces and an empty one none. Repeated rows get equal pieces, and other
+    columns are left out.
+    """
+    vocabulary = sentence_pieces.load_vocabulary(spark, model_path)
+    return sentence_pieces.encode(docs, vocabulary, verify=True)
 
 
 STAGES = [
@@ -52,9 +74,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    Without a ``model_path``, the SentencePiece model is looked for in the folder ``TOKENIZER_DIR``.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        options = {"model_path": model_path} if stage is encode else {}
+        docs = materialize(stage(spark, docs, sf_dir, **options))
     return docs
