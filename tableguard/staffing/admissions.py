@@ -10,6 +10,7 @@ from tableguard.functions import any_null, first_match, last_where, let
 from tableguard.operators.constraints import Tables, group_sizes
 from tableguard.operators.folding import Fold, fold_in_order
 from tableguard.operators.joins import flag_matching, lookup
+from tableguard.operators.ledgers import Ledger
 from tableguard.operators.quotas import admit_in_order
 from tableguard.reasons import (
     DEPARTMENT_QUOTA,
@@ -22,6 +23,8 @@ from tableguard.reasons import (
 from tableguard.sources.scratch import materialize
 from tableguard.staffing.model import MAX_PROJECTS
 
+_OUTPUTS = "reason string, load_after bigint, excess bigint"
+
 
 def judge_new_projects(tables: Tables, inserts: DataFrame, limit: int = MAX_PROJECTS) -> DataFrame:
     """Judge project inserts. A refused one leaves its id free for a later insert."""
@@ -67,7 +70,8 @@ def judge_links(tables: Tables, changes: DataFrame, limit: int = MAX_PROJECTS) -
         adds.alias("adds"),
         fault.alias("fault"),
         parents_found.alias("parents_found"),
-        (limit - F.zeroifnull("links")).alias("room"),
+        F.zeroifnull("links").alias("load"),
+        F.lit(limit).alias("limit"),
     )
     judged = fold_in_order(rows, _LINKS, where=F.isnull("fault"))
     return judged.select(*changes.columns, F.coalesce("fault", "reason").alias("reason"))
@@ -79,28 +83,33 @@ def _verdict(earlier: Column, change: Column) -> Column:
     own = last_where(accepted, lambda other: other["proj_id"] == change["proj_id"])
     gained = 2 * F.size(F.array_remove(accepted["adds"], False)) - F.size(accepted)
 
-    def reason(present: Column) -> Column:
-        return first_match(
-            (~change["adds"], F.when(~present, NOT_FOUND)),
+    def outputs(present: Column) -> Column:
+        adds = change["adds"]
+        load = change["load"] + gained + F.when(adds, 1).otherwise(-1)
+        excess = F.when(adds & ~present & change["parents_found"], load - change["limit"])
+        reason = first_match(
+            (~adds, F.when(~present, NOT_FOUND)),
             (present, DUPLICATE_KEY),
             (~change["parents_found"], MISSING_PARENT),
-            (gained >= change["room"], DEPARTMENT_QUOTA),
+            (excess > 0, DEPARTMENT_QUOTA),
         )
+        return F.struct(reason, F.when(reason.isNull(), load), excess).cast(f"struct<{_OUTPUTS}>")
 
-    return F.struct(let(F.coalesce(own["adds"], change["linked"]), reason).alias("reason"))
+    return let(F.coalesce(own["adds"], change["linked"]), outputs)
 
 
 def _step(change, department: dict, link: dict) -> tuple:
-    """The same, given the department's ``room`` and whether the link is ``present``."""
-    room = department.get("room", change.room)
+    """The same, given the department's ``load`` of links and whether this one is ``present``."""
     if change.adds == link.get("present", change.linked):
-        return (DUPLICATE_KEY if change.adds else NOT_FOUND,)
+        return DUPLICATE_KEY if change.adds else NOT_FOUND, None, None
     if change.adds and not change.parents_found:
-        return (MISSING_PARENT,)
-    if change.adds and room <= 0:
-        return (DEPARTMENT_QUOTA,)
-    department["room"], link["present"] = room + (-1 if change.adds else 1), change.adds
-    return (None,)
+        return MISSING_PARENT, None, None
+    load = department.get("load", change.load) + (1 if change.adds else -1)
+    excess = load - change.limit if change.adds else None
+    if change.adds and excess > 0:
+        return DEPARTMENT_QUOTA, None, excess
+    department["load"], link["present"] = load, change.adds
+    return None, load, excess
 
 
 _LINKS = Fold(
@@ -109,6 +118,7 @@ _LINKS = Fold(
     group="dept_id",
     items=["proj_id"],
     order=["change_id"],
-    inputs=["adds", "linked", "parents_found", "room"],
-    outputs="reason string",
+    inputs=["adds", "linked", "parents_found", "load", "limit"],
+    outputs=_OUTPUTS,
+    side_by_side=Ledger(writes={"linked": "adds"}, amount="linked", replaces="NOT adds"),
 )

@@ -11,6 +11,7 @@ from tableguard.functions import any_null, first_match, is_true, last_where, let
 from tableguard.operators.constraints import Tables
 from tableguard.operators.folding import Fold, fold_in_order
 from tableguard.operators.joins import flag_matching, lookup, stack
+from tableguard.operators.ledgers import Ledger
 from tableguard.operators.narrowing import holding, narrow
 from tableguard.reasons import (
     CAPACITY_BELOW_LOAD,
@@ -22,7 +23,6 @@ from tableguard.reasons import (
     NULL_KEY,
     OVER_CAPACITY,
 )
-from tableguard.staffing.busy_employees import fold_side_by_side
 from tableguard.staffing.logs import is_call
 from tableguard.staffing.model import CAPACITY
 
@@ -73,7 +73,7 @@ def _judge(tables: Tables, calls: DataFrame, hires: DataFrame | None) -> DataFra
     rows = rows.select(
         *calls.columns,
         fault.alias("fault"),
-        F.when(employed, F.col("week")).alias("week"),
+        F.when(employed, F.col("week")).alias("limit"),
         F.zeroifnull("load").alias("load"),
         booked.alias("booked"),
         "booked_hours",
@@ -88,7 +88,7 @@ def _verdict(earlier: Column, call: Column) -> Column:
     """One call, given the last accepted call of the employee and that of the assignment."""
 
     def verdict(last: Column) -> Column:
-        week = F.coalesce(last["any"]["weekly_hours_after"], call["week"])
+        week = F.coalesce(last["any"]["weekly_hours_after"], call["limit"])
         load = F.coalesce(last["any"]["load_after"], call["load"])
         changed, sets_week, adds = last["own"].isNotNull(), call["sets_week"], call["adds"]
         hours = F.when(changed, last["own"]["hours"]).otherwise(call["booked_hours"])
@@ -121,7 +121,7 @@ def _verdict(earlier: Column, call: Column) -> Column:
 
 def _step(call, employee: dict, assignment: dict) -> tuple:
     """The same, given the employee's ``week`` and ``load`` and the assignment's ``hours``."""
-    week, load = employee.get("week", call.week), employee.get("load", call.load)
+    week, load = employee.get("week", call.limit), employee.get("load", call.load)
     if call.sets_week:
         excess = load - call.weekly_hours
         if excess > 0:
@@ -147,7 +147,15 @@ _BOOKINGS = Fold(
     group="emp_id",
     items=["proj_id"],
     order=["seq"],
-    inputs=["sets_week", "adds", "weekly_hours", "hours", "week", "load", "booked", "booked_hours"],
+    inputs=[
+        *("sets_week", "adds", "weekly_hours", "hours"),
+        *("limit", "load", "booked", "booked_hours"),
+    ],
     outputs=_OUTPUTS,
-    side_by_side=fold_side_by_side,
+    side_by_side=Ledger(
+        writes={"booked": "true", "booked_hours": "hours"},
+        amount="booked_hours",
+        replaces="NOT (adds OR sets_week)",
+        new_limit="if(sets_week, weekly_hours, NULL)",
+    ),
 )

@@ -8,10 +8,13 @@ salary along. So two views are computed in turn until they agree. Given which ca
 objected to, each *person's* history says which department sees which call. Given those events,
 each *department* folds the pay rule over them. Every pass puts right at least the earliest wrong
 verdict, so the fixed point is the serial result. There is one pass for each time a chain of
-consequences crosses into another department, not one for each call.
+consequences crosses into another department, not one for each call. After the first, a pass folds
+only the departments of those whose events have changed, and follows only those whom that affects.
 """
 
 import bisect
+import logging
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +25,7 @@ from tableguard.operators.extremes import first_rows
 from tableguard.operators.folding import Fold, fold_in_order
 from tableguard.operators.joins import flag_matching, lookup, matching, not_matching, stack
 from tableguard.operators.narrowing import narrow
+from tableguard.operators.overlays import Overlay
 from tableguard.operators.running import last_value, running, value_or
 from tableguard.reasons import (
     DUPLICATE_KEY,
@@ -37,16 +41,12 @@ from tableguard.staffing.bookings import WORKLOAD_PROCEDURES, judge_bookings
 from tableguard.staffing.logs import is_call
 from tableguard.staffing.model import MONEY
 from tableguard.staffing.pay import AS_HEAD
-from tableguard.staffing.procedures import (
-    TARGETS,
-    bad_hire,
-    bad_salary,
-    judge_staff_hires,
-    with_first_seq,
-)
+from tableguard.staffing.procedures import TARGETS, bad_hire, bad_salary, judge_staff_hires
 
+_LOG = logging.getLogger(__name__)
 _HIRE, _PAY, _MOVE = "create_employee", "set_salary", "add_department"
 _NEVER = 2**63 - 1
+_UNJUDGED = "NOT event <=> judged_event"
 
 
 def judge_call_log(tables: Tables, calls: DataFrame, week_limit: Check) -> DataFrame:
@@ -82,13 +82,7 @@ def judge_hires(tables: Tables, calls: DataFrame, week_limit: Check) -> DataFram
 def _judge_people(tables: Tables, calls: DataFrame, week_limit: Check) -> DataFrame:
     requests, count = materialize_and_count(_requests(tables, calls, week_limit))
     members = materialize(_stored_members(tables, requests))
-
-    history = _histories(requests.withColumn("objection", F.lit(None).cast("string")), count)
-    history, changed = materialize_and_count(history, F.isnotnull("event"))
-    while changed:
-        answered = materialize(requests.join(_objections(history, members), "seq", "left"))
-        history = _histories(answered, count)
-        history, changed = materialize_and_count(history, F.expr("NOT event <=> judged_event"))
+    history = _settled_history(requests, members, count)
 
     employed, pay = F.col("employed"), F.col("pay")
     reason = first_match(
@@ -105,6 +99,41 @@ def _judge_people(tables: Tables, calls: DataFrame, week_limit: Check) -> DataFr
     return history.select("seq", reason.alias("reason"), salary_after.alias("salary_after"))
 
 
+def _settled_history(requests: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """The history whose events are those that the departments have judged."""
+    unopposed = requests.withColumn("objection", F.lit(None).cast("string"))
+    answers = _objections(materialize(_histories(unopposed, count)), members)
+    redone = _histories(materialize(requests.join(answers, "seq", "left")), count)
+    redone, changed = materialize_and_count(redone, F.expr(_UNJUDGED))
+    history, moves = Overlay(redone, "emp_id"), requests.where(is_call(_MOVE))
+    while changed:
+        turned = materialize(_turned_answers(history.rows, redone, members))
+        # Whether a head is employed in time decides who else may found the same department.
+        rivals = matching(moves, matching(moves, turned, "emp_id"), "dept_id")
+        people, followed = materialize_and_count(stack([turned, rivals])[["emp_id"]].distinct())
+
+        own = matching(history.rows, people, "emp_id", unique=True)
+        own = stack([not_matching(own, turned, "seq", unique=True), turned])
+        own = materialize(own.select(*requests.columns, "objection", "judged_event"))
+        redone = _histories(own, count, not_matching(history.rows, people, "emp_id", unique=True))
+        redone, changed = materialize_and_count(redone, F.expr(_UNJUDGED))
+        history = history.replacing(people, redone)
+        _LOG.info("Followed %d people again; %d events have changed", followed, changed)
+    return history.rows
+
+
+def _turned_answers(history: DataFrame, redone: DataFrame, members: DataFrame) -> DataFrame:
+    """The calls that get another answer now that the ``redone`` part of the history has changed."""
+    # Someone who now leaves at another time sways every department that they pass through.
+    passed = "explode(array(home_id, event.dept_id, judged_event.dept_id)) AS dept_id"
+    departments = matching(redone, redone.where(_UNJUDGED), "emp_id").selectExpr(passed)
+    answers = _objections(history, members, departments).selectExpr("seq", "objection AS answer")
+    turned = history.join(answers, "seq").where(f"{_UNJUDGED} OR NOT objection <=> answer")
+    withdrawn = redone.where(f"event IS NULL AND {_UNJUDGED}")
+    answered = {"objection": F.col("answer"), "judged_event": F.col("event")}
+    return stack([turned, withdrawn]).withColumns(answered)
+
+
 def _requests(tables: Tables, calls: DataFrame, week_limit: Check) -> DataFrame:
     """The calls by the person they concern, with what is stored. Amounts are in cents."""
     person = F.when(is_call(_MOVE), F.col("head_id")).otherwise(F.col("emp_id"))
@@ -147,11 +176,12 @@ def _stored_members(tables: Tables, requests: DataFrame) -> DataFrame:
     )
 
 
-def _histories(requests: DataFrame, count: int) -> DataFrame:
+def _histories(requests: DataFrame, count: int, *others: DataFrame) -> DataFrame:
     """Follow each person, taking the calls without an ``objection`` as passed.
 
     Adds whether they are ``employed`` and their ``current_pay`` before each call, their last move
-    (``moved``), and the ``event`` that the call is for some department, if any.
+    (``moved``), and the ``event`` that the call is for some department, if any. ``others`` is the
+    history of everyone whom ``requests`` leaves out.
     """
     valid = F.isnull("fault")
     passed, employed = valid & F.isnull("objection"), F.col("employed")
@@ -163,7 +193,8 @@ def _histories(requests: DataFrame, count: int) -> DataFrame:
     )
     rows = lookup(requests, hired, "emp_id")
     rows = rows.withColumn("employed", is_true(F.expr("emp_stored OR hired_at < seq")))
-    rows = with_first_seq(rows, "dept_id", is_call(_MOVE) & valid & employed)
+    founding = stack([rows, *others]).where(is_call(_MOVE) & valid & employed)
+    rows = lookup(rows, founding.groupBy("dept_id").agg(F.min("seq").alias("first_seq")), "dept_id")
 
     moves = F.col("seq") == F.col("first_seq")
     rows = running(
@@ -194,8 +225,8 @@ def _histories(requests: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _objections(history: DataFrame, members: DataFrame) -> DataFrame:
-    """Fold each department's events, after its stored members, and return its ``objection``s."""
+def _objections(history: DataFrame, members: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Fold the events of all departments, or ``only`` some, after their stored members."""
     events = history.where(F.isnotnull("event"))
     arrival = F.when(is_call(_MOVE), F.col("seq")).otherwise(F.col("moved.at"))
     departures = events.where(is_call(_MOVE)).selectExpr(
@@ -210,11 +241,45 @@ def _objections(history: DataFrame, members: DataFrame) -> DataFrame:
             F.col("event").alias("judged_event"),
         ),
     ]
-    rows = lookup(stack(rows), departures, ["emp_id", "arrived"], nulls_match=True)
+    rows = stack(rows) if only is None else matching(stack(rows), only, "dept_id")
+    rows = lookup(rows, departures, ["emp_id", "arrived"], nulls_match=True)
     rows = rows.withColumn("leaves", F.coalesce("leaves", F.lit(_NEVER)))
     return fold_in_order(rows, _PAY_RULE).where("called").select("seq", "objection", "judged_event")
 
 
+def _by_running_maxima(rows: DataFrame, fold: Fold) -> DataFrame:
+    """The pay rule without a fold, for the departments whose heads let that be done.
+
+    With no salaried head every check passes, and with two who stay to the end none does. A lone
+    stored head who stays has only to beat the stored staff who are still there, since nobody else
+    is let past them. So their pay is the running maximum of their own calls that do.
+    """
+    head = F.when(F.expr("heads AND pay IS NOT NULL"), F.col("emp_id"))
+    stays = F.count(F.when(~F.col("called") & (F.col("leaves") == _NEVER), head))
+    steady = (stays > 1) | (F.count(head) == 0) | ((stays == 1) & (F.min(head) == F.max(head)))
+    founded = F.min(F.when(is_call(_MOVE), F.col("seq")))
+    kinds = rows.groupBy("dept_id").agg(steady, stays, founded)
+    kinds = kinds.toDF("dept_id", "steady", "lasting_heads", "founded")
+    rows, count = materialize_and_count(lookup(rows.select(*fold.columns), kinds, "dept_id"))
+
+    def with_highest(own: DataFrame, order: list[Column], name: str, among: str) -> DataFrame:
+        highest = {name: (F.max, F.when(F.expr(among), F.col("pay")))}
+        return running(own, ["dept_id"], order, inclusive=True, row_bound=count, **highest)
+
+    backwards = F.expr("~if(called, seq, leaves)")
+    own = with_highest(rows.where("steady"), [backwards], "staff_pay", "NOT (called OR heads)")
+    raises = "heads AND (NOT called OR (binding AND (pay <= staff_pay) IS NOT TRUE))"
+    own = with_highest(own, [F.col("called"), F.col("seq")], "head_pay", raises)
+    sides = "greatest(head_pay, if(heads, pay, NULL))", "greatest(staff_pay, if(heads, NULL, pay))"
+    objection = first_match(
+        (~F.col("called") | is_call(_MOVE), None),
+        (is_call(_HIRE) & ~is_true(F.expr("dept_stored OR founded < seq")), MISSING_PARENT),
+        (F.expr(f"lasting_heads > 1 OR {' <= '.join(sides)}"), HEAD_OUTEARNED),
+    )
+    folded = fold_in_order(rows.where("NOT steady"), replace(fold, side_by_side=None))
+    return stack([own.withColumn("objection", objection), folded])
+
+
 def _objection(earlier: Column, event: Column) -> Column:
     """One event, given the department's earlier ones and who of their members is still there."""
 
@@ -298,4 +363,5 @@ _PAY_RULE = Fold(
         *("heads", "pay", "leaves", "binding"),
     ],
     outputs="objection string",
+    side_by_side=_by_running_maxima,
 )

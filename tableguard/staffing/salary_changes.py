@@ -18,6 +18,7 @@ from tableguard import reasons
 from tableguard.functions import first_match, is_true
 from tableguard.operators.constraints import Tables
 from tableguard.operators.joins import flag_matching, lookup, matching, not_matching, stack
+from tableguard.operators.overlays import Overlay
 from tableguard.operators.running import number_rows, running
 from tableguard.sources.scratch import materialize, materialize_and_count, side_by_side
 from tableguard.staffing import errors
@@ -59,10 +60,7 @@ def judge_salary_changes(tables: Tables, changes: DataFrame) -> DataFrame:
 def _settled_careers(
     events: DataFrame, probes: DataFrame, circles: PayCircles, row_bound: int
 ) -> DataFrame:
-    """The careers under the objections that they themselves lead to.
-
-    What the first pass wrote is never rewritten. The ``redone`` employees are laid over it.
-    """
+    """The careers under the objections that they themselves lead to."""
 
     def seats_of(careers: DataFrame) -> DataFrame:
         spells = careers.where("reason IS NULL").selectExpr(
@@ -71,39 +69,33 @@ def _settled_careers(
         )
         return circles.seats(spells).withColumn("emp_id", F.col("best.emp_id"))
 
-    first = materialize(_careers(events, probes.limit(0), row_bound))
-    seats = first_seats = materialize(seats_of(first))
+    careers = Overlay(materialize(_careers(events, probes.limit(0), row_bound)), "emp_id")
+    seats = Overlay(materialize(seats_of(careers.rows)), "emp_id")
     matches, asked = probes.select("change_id", "emp_id", "circle").limit(0), probes
-    redone, redone_seats = first.limit(0), first_seats.limit(0)
     while True:
-        found = circles.standings(seats, asked).where(MATCHED_BY_OTHER).select(*matches.columns)
+        found = circles.standings(seats.rows, asked).where(MATCHED_BY_OTHER)
         earlier, kept = matches, not_matching(matches, asked, ["change_id", "circle"], unique=True)
-        matches = materialize(kept.union(found))
+        matches = materialize(kept.union(found.select(*kept.columns)))
         flipped = _in_one_only(*(rows.select("change_id", "emp_id") for rows in (earlier, matches)))
         objected = matches.select("change_id").distinct()
-        careers = _careers(matching(events, flipped, "emp_id"), objected, row_bound)
-        careers, event_count = materialize_and_count(careers)
+        redone = _careers(matching(events, flipped, "emp_id"), objected, row_bound)
+        redone, event_count = materialize_and_count(redone)
         if not event_count:
-            return stack([not_matching(first, redone, "emp_id"), redone])
+            return careers.rows
 
-        own_seats = materialize(seats_of(careers))
-        shifted = _in_one_only(matching(seats, careers, "emp_id"), own_seats).groupBy("circle")
+        own_seats = materialize(seats_of(redone))
+        shifted = _in_one_only(matching(seats.rows, redone, "emp_id"), own_seats).groupBy("circle")
         spans = shifted.agg(F.min("since").alias("since"), F.max("until").alias("until"))
         asked = lookup(probes, spans, "circle", "inner").where("since <= time AND time < until")
-        (asked, probe_count), redone, redone_seats = side_by_side(
+        (asked, probe_count), careers, seats = side_by_side(
             events.sparkSession,
             partial(materialize_and_count, asked.select(*probes.columns)),
-            partial(_overlay, redone, careers, careers),
-            partial(_overlay, redone_seats, own_seats, careers),
+            partial(careers.replacing, redone, redone),
+            partial(seats.replacing, redone, own_seats),
         )
-        seats = stack([not_matching(first_seats, redone, "emp_id"), redone_seats])
         _LOG.info("Worked out %d events again; checking %d probes again", event_count, probe_count)
 
 
-def _overlay(rows: DataFrame, newer: DataFrame, employees: DataFrame) -> DataFrame:
-    return materialize(stack([not_matching(rows, employees, "emp_id"), newer]))
-
-
 def _in_one_only(left: DataFrame, right: DataFrame) -> DataFrame:
     both = stack(rows.withColumn("side", F.lit(side)) for side, rows in enumerate((left, right)))
     alone = (F.min("side") == F.max("side")).alias("alone")

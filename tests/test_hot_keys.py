@@ -1,19 +1,25 @@
 """A hot key's slices are folded once each in turn, or a few times each side by side."""
 
+import logging
 import random
 from dataclasses import replace
 
 import pytest
 
 from tableguard import settings
-from tableguard.plans.replaying import calls
+from tableguard.operators import ledgers
+from tableguard.operators.folding import fold_in_order
+from tableguard.plans.replaying import calls, requests
 from tableguard.plans.stores import open_source
-from tableguard.staffing import bookings, busy_employees, call_replay
+from tableguard.sources.scratch import materialize
+from tableguard.staffing import bookings, call_replay
+from tests.support import change_model
 from tests.support.call_model import CallModel
 from tests.support.compare import assert_same_rows
-from tests.support.databases import call_log, read_database
+from tests.support.databases import call_log, change, change_log, read_database
 
 CALLS = 240
+SIDE_BY_SIDE = {settings.SLICE_ROWS: 20, settings.SERIAL_ROWS: 0, settings.BLOCK_BITS: 20}
 
 
 @pytest.fixture
@@ -52,13 +58,17 @@ def test_one_employee_on_sixty_projects(spark, company, configured, counted_step
     assert steps.value == CALLS
 
 
-def test_one_department_with_all_raises(spark, company, configured, counted_steps):
-    pick, steps = random.Random(1), counted_steps(call_replay, "_PAY_RULE")
+def local_raises():
+    pick = random.Random(1)
     raises = (
         {"emp_id": pick.choice([20, 30, 41, 42]), "salary": 20 * number + pick.randrange(3000)}
         for number in range(CALLS)
     )
-    source = company(proc_call=call_log(*(("set_salary", call) for call in raises)))
+    return call_log(*(("set_salary", call) for call in raises))
+
+
+def test_one_department_with_all_raises(spark, company, configured, counted_steps):
+    steps, source = counted_steps(call_replay, "_PAY_RULE"), company(proc_call=local_raises())
     with configured({settings.SLICE_ROWS: CALLS // 12}):
         result = calls.replay_call_log(spark, source)
     assert_same_rows(result, CallModel(read_database(source)).verdicts)
@@ -69,16 +79,16 @@ def test_one_department_with_all_raises(spark, company, configured, counted_step
 @pytest.fixture
 def slices_by_pass(spark, company, configured, dest, monkeypatch):
     """Replays calls in slices of 20 side by side, and tells how many slices each pass folded."""
-    passes, fold = [], busy_employees.fold_slices_apart
+    passes, fold = [], ledgers.fold_slices_apart
 
     def counting(rows, rule):
-        passes.append(rows.select("emp_id", busy_employees.SLICE).distinct().count())
+        passes.append(rows.select("emp_id", ledgers.SLICE).distinct().count())
         return fold(rows, rule)
 
     def replay(queue, **tables):
         projects = [(proj_id, "P", None) for proj_id in range(CALLS)]
         source = company(project=projects, proc_call=call_log(*queue), **tables)
-        with configured({settings.SLICE_ROWS: 20, settings.SERIAL_ROWS: 0}):
+        with configured(SIDE_BY_SIDE):
             calls.replay_workload_calls(spark, source, dest)
         verdicts = open_source(spark, dest)["call_verdicts"]
         expected = CallModel(read_database(source)).verdicts
@@ -87,7 +97,7 @@ def slices_by_pass(spark, company, configured, dest, monkeypatch):
         assert_same_rows(booked, (row for row in expected if row["weekly_hours"] is None))
         return passes
 
-    monkeypatch.setattr(busy_employees, "fold_slices_apart", counting)
+    monkeypatch.setattr(ledgers, "fold_slices_apart", counting)
     return replay
 
 
@@ -113,7 +123,7 @@ def test_changed_hours_settle_in_a_few_passes(slices_by_pass):
 
 @pytest.mark.parametrize("budget", [1, 4])
 def test_a_mixed_queue_is_exact_whatever_the_budget(slices_by_pass, monkeypatch, budget):
-    monkeypatch.setattr(busy_employees, "GUESS_BUDGET", budget)
+    monkeypatch.setattr(ledgers, "GUESS_BUDGET", budget)
     pick, queue = random.Random(budget), []
     for number in range(CALLS):
         call = {"emp_id": pick.choice([14, 42]), "proj_id": pick.randrange(25)}
@@ -124,3 +134,59 @@ def test_a_mixed_queue_is_exact_whatever_the_budget(slices_by_pass, monkeypatch,
             queue.append((name, call | {"hours": pick.choice([None, -6, 0, 2, 5, 9])}))
     passes = slices_by_pass(queue)
     assert sum(passes) <= (budget + 1) * passes[0]
+
+
+def test_the_links_of_one_department_are_admitted_side_by_side(spark, company, configured, caplog):
+    pick = random.Random(5)
+    drawn = ((pick.choice(["insert", "delete"]), pick.randrange(8)) for _ in range(2400))
+    source = company(
+        project=[(proj_id, "P", None) for proj_id in range(7)],
+        dept_project=[(1, 7), (1, 0)],
+        row_change=change_log([change(op, "dept_project", (1, proj_id)) for op, proj_id in drawn]),
+    )
+    caplog.set_level(logging.INFO, ledgers.__name__)
+    with configured(SIDE_BY_SIDE | {settings.SLICE_ROWS: 200}):
+        verdicts = requests.admit_department_links(spark, source)
+    assert_same_rows(verdicts, change_model.admit_department_links(read_database(source))[0])
+    assert 0 < len(caplog.records) <= 4
+
+
+def test_running_maxima_give_the_verdicts_of_the_pay_fold(spark, crowded, configured, monkeypatch):
+    kinds = set()
+
+    def always_side_by_side(rows, fold):
+        if fold.side_by_side is None:
+            return fold_in_order(rows, fold)
+        judged = fold.side_by_side(materialize(rows), fold)
+        kinds.update(map(tuple, judged.select("steady", "lasting_heads").distinct().collect()))
+        return rows.join(judged.select(*fold.order, "objection"), fold.order)
+
+    monkeypatch.setattr(call_replay, "fold_in_order", always_side_by_side)
+    with configured({settings.BLOCK_BITS: 20, settings.SHORT_GROUP_ROWS: 1000}):
+        result = calls.replay_call_log(spark, crowded)
+    assert_same_rows(result, CallModel(read_database(crowded)).verdicts)
+    assert kinds >= {(True, 0), (True, 1), (True, 2), (False, 0)}
+
+
+def test_a_hot_department_under_one_head_is_not_folded(spark, company, configured, counted_steps):
+    steps, source = counted_steps(call_replay, "_PAY_RULE"), company(proc_call=local_raises())
+    with configured(SIDE_BY_SIDE):
+        result = calls.replay_call_log(spark, source)
+    assert_same_rows(result, CallModel(read_database(source)).verdicts)
+    assert steps.value == 0
+
+
+def test_later_passes_follow_only_the_people_who_are_affected(spark, company, caplog):
+    raises = [("set_salary", {"emp_id": emp_id, "salary": 2000}) for emp_id in (20, 23, 42, 71)]
+    hires = [("create_employee", {"emp_id": 90, "dept_id": n, "salary": 9000}) for n in (1, 2)]
+    queue = [
+        *raises,
+        *hires,
+        ("create_employee", {"emp_id": 90, "dept_id": 3, "salary": 10}),
+        ("set_salary", {"emp_id": 90, "salary": 3500}),
+    ]
+    source = company(proc_call=call_log(*queue))
+    with caplog.at_level(logging.INFO, call_replay.__name__):
+        result = calls.replay_call_log(spark, source)
+    assert_same_rows(result, CallModel(read_database(source)).verdicts)
+    assert {record.args[0] for record in caplog.records} == {1}
