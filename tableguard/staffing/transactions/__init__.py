@@ -12,4 +12,5 @@ verdicts change, a pass works out only the rows and parents that these can affec
 - ``limits`` says which limit is checked when.
 - ``checks`` keeps running counts for each parent row, and finds what fails.
 - ``pay_checks`` compares heads with their colleagues, their staff and the leads.
+- ``chains`` improves the guess when many verdicts overturn each other in turn.
 """

@@ -20,7 +20,7 @@ from tableguard.streaming import call_streams
 from tests.support import change_model
 from tests.support.call_model import CallModel
 from tests.support.compare import assert_same_rows, assert_same_tables, tuples
-from tests.support.databases import add_file, call_log, change_log, read_database, update
+from tests.support.databases import add_file, call_log, change_log, insert, read_database, update
 from tests.support.plans import final_plan_of
 
 EMPLOYEES = 30_000
@@ -150,6 +150,31 @@ def test_later_salary_passes_touch_only_the_overturned(spark, company, caplog):
     assert [record.args for record in caplog.records] == [(12, 3), (9, 2), (6, 1), (3, 0)]
 
 
+def test_chains_of_two_hundred_conflicts_take_four_passes(spark, company, configured, caplog):
+    """Each transaction competes with the next: for a key, a week, a quota or a salary."""
+    links = [
+        lambda n, step: insert("project", 1000 + n + step, "P", None),
+        lambda n, step: insert("work_assignment", n + step, step, 20),
+        lambda n, step: insert("dept_project", n + step, step),
+        lambda n, step: update("employee", 300 + n + step, salary=2000 + step),
+    ]
+    chains = ([link(n, 0), link(n, 1)] for n in range(200) for link in links)
+    source = company(
+        employee=[(n, "E", 35, None, 1000) for n in range(501)],
+        department=[(n, "D", None) for n in range(201)],
+        project=[(n, "P", None) for n in range(4)],
+        work_assignment=[],
+        dept_project=[(n, proj_id) for n in range(201) for proj_id in (2, 3)],
+        row_change=change_log(*chains),
+    )
+    caplog.set_level(logging.INFO, "tableguard.staffing.transactions.replay")
+    with configured({settings.BLOCK_BITS: 20, settings.SLICE_ROWS: 2000}):
+        verdicts = requests.replay_change_log(spark, source)
+    assert_same_rows(verdicts, change_model.TransactionModel(read_database(source)).verdicts)
+    assert verdicts.where("committed").count() == 400
+    assert len(caplog.records) == 4
+
+
 def test_all_rules_of_a_table_share_one_scan(spark, sample):
     tables = copies.upstream_tables(open_source(spark, sample))
     report = validate(tables, (*KEY_RULES, *ROW_RULES), CATALOG.keys)
