@@ -6,6 +6,7 @@ kept if it is more likely good than bad. One odd figure therefore does not sink
 would if every rule had to pass.
 """
 
+import logging
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -30,6 +31,7 @@ _PLAIN_WORDS = f" [ {''.join(filter(str.islower, map(chr, range(256))))}]* "
 _LEAST, _MOST = 0.5, 0.99
 _TOLERANCE = 1e-7
 _MAX_ITERATIONS = 1000
+_LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -144,7 +146,8 @@ def fit_label_model(patterns: Mapping[tuple[int, ...], int]) -> LabelModel:
             tuple(_accuracy(bad, rule, AGAINST) for rule in range(n_rules)),
         )
         if math.dist(_parameters(before), _parameters(model)) < _TOLERANCE:
-            break
+            return model
+    _LOG.warning("The rules' accuracies were still moving after %d steps", _MAX_ITERATIONS)
     return model
 
 

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -88,6 +89,31 @@ def test_junk_goes_but_one_vote_against_does_not_sink_a_text(spark):
     assert found[0].quality < found[1].quality
 
 
+def test_quality_and_verdicts_follow_from_the_votes_by_bayes_rule(spark, sample):
+    found = quality.assess_quality(read_table(spark, sample, "documents")).collect()
+    model = quality.fit_label_model(Counter(tuple(row.votes) for row in found))
+
+    def vote(rule, row):
+        share = row[rule.count] / max(row[rule.total], 1)
+        return (row[rule.total] >= rule.min_total) * ((share <= rule.good) - (share > rule.bad))
+
+    def likelihood(votes, accuracies, right):
+        return math.prod(p if own == right else 1 - p for own, p in zip(votes, accuracies) if own)
+
+    for row in found:
+        votes = [vote(rule, row) for rule in quality.RULES]
+        good = model.prior * likelihood(votes, model.right_on_good, quality.FOR)
+        bad = (1 - model.prior) * likelihood(votes, model.right_on_bad, quality.AGAINST)
+        assert (row.votes, row.quality) == (votes, pytest.approx(good / (good + bad)))
+        assert row.kept == (good >= bad and not row.base_failed)
+
+
+def test_a_fit_that_has_not_settled_says_so(monkeypatch, caplog):
+    monkeypatch.setattr(quality, "_MAX_ITERATIONS", 1)
+    quality.fit_label_model({(1, 1): 9, (-1, -1): 2})
+    assert "still moving" in caplog.text
+
+
 def test_filtering_keeps_odd_rows_and_columns(spark):
     good = [(1, prose(1, 40), False, "a"), (1, prose(1, 40), False, "a")]
     good.append((None, prose(2, 40), None, None))

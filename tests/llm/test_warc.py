@@ -108,3 +108,19 @@ def test_the_query_reads_back_every_page(spark, sample):
     found = archived_pages(spark, sample).select("page_id", "payload_bytes", "payload_digest")
     expected = [(page.page_id, len(page.html.encode()), digest(page.html)) for page in pages]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_the_query_finds_the_revisits_of_comparing_all_pages(spark, tmp_path):
+    pick = random.Random(7)
+    payloads = [None, "", *["<p>common"] * 20, *(f"<p>é{number}" for number in range(40))]
+    pages = {page_id: pick.choice(payloads) for page_id in pick.sample(range(-500, 500), 150)}
+    rows = [(page_id, f"http://example.org/{page_id % 9}", html) for page_id, html in pages.items()]
+    table(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+
+    def record(page_id, html):
+        last = max(other for other, theirs in pages.items() if (theirs or "") == html)
+        kind = ("response", None) if last == page_id else ("revisit", last)
+        return page_id, len(html.encode()), digest(html), *kind
+
+    found = sorted(row[:5] for row in archived_pages(spark, str(tmp_path)).collect())
+    assert found == sorted(record(page_id, html or "") for page_id, html in pages.items())
