@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from tableguard import reasons
 from tableguard.functions import is_true
 from tableguard.operators.joins import lookup, stack
-from tableguard.operators.narrowing import narrow
-from tableguard.operators.statements import update_by_key
 from tableguard.plans.replaying import services
 from tableguard.plans.stores import open_dest
 from tableguard.sources.store import TableStore
@@ -26,20 +24,27 @@ NEW_SALARIES = "new_salaries"
 
 
 def stream_salary_guard(
-    spark: SparkSession, source: str, dest: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    dest: str | None = None,
+    every: str | None = None,
+    store_after_batches: int = 30,
 ) -> DataFrame:
     """Refuse salary cuts continuously, remembering each employee's last accepted salary.
 
-    The salaries are loaded once into the stream's keyed state, and no micro-batch reads
-    ``employee``. Each appends its verdicts and its ``new_salaries``; these go into ``employee``
+    The salaries are loaded once into the stream's keyed state, so judging a batch reads no stored
+    table. A batch appends its verdicts, and its accepted calls to ``new_salaries``. These go into
+    their partitions of ``employee``, and into ``salary_alert``, every ``store_after_batches`` and
     when the run ends. A call is out of order only after a later one for the same employee.
     """
     store, service = open_dest(spark, source, dest, stream_salary_guard), services.SALARY_CUTS
     if OPENING_SALARIES not in store.published:
-        stored = store["employee"].groupBy("emp_id").agg(F.max("salary").alias("salary"))
+        unstored = store.or_empty(NEW_SALARIES, CALL_LOG)
+        salaries = stack([store["employee"], unstored]).groupBy("emp_id")
+        salaries = salaries.agg(F.max("salary").alias("salary"))
         with store.new_version() as version:
-            version.replace(NEW_SALARIES, stored.limit(0))
-            count = version.replace(OPENING_SALARIES, stored).result().count()
+            version.replace(NEW_SALARIES, unstored)
+            count = version.replace(OPENING_SALARIES, salaries).result().count()
             shards = count // salary_state.SHARD_EMPLOYEES + 1
             version.note(shards=shards, opened_after=store.mark(service.log.mark))
     # Calls that were answered before this stream began are in the opening salaries, or refused.
@@ -55,6 +60,9 @@ def stream_salary_guard(
         verdicts = errors.translate(stack([judged, refused])).to(services.VERDICT_SCHEMA)
         with store.new_version() as version:
             version.append(NEW_SALARIES, service.log.record(version, verdicts).where("accepted"))
+            version.note(unstored_batches=store.notes.get("unstored_batches", 0) + 1)
+        if store.notes["unstored_batches"] >= store_after_batches:
+            _store_new_salaries(store)
 
     calls = service.own_calls(store.stream("proc_call", ordered=True))
     standings = salary_state.standings(
@@ -111,11 +119,9 @@ def _serve(
 
 
 def _store_new_salaries(store: TableStore) -> None:
-    """Move the accepted salaries into ``employee``, of which only their partitions are touched."""
-    if store[NEW_SALARIES].isEmpty():
-        return
-    latest = store[NEW_SALARIES].groupBy("emp_id").agg(F.max("salary").alias("salary"))
-    raised = narrow(store, ["employee"], latest, "emp_id")["employee"]
-    with store.new_version() as version:
-        version.patch("employee", update_by_key(raised, latest, ["emp_id"]), ["emp_id"])
-        version.replace(NEW_SALARIES, latest.limit(0))
+    accepted = store[NEW_SALARIES]
+    if not accepted.isEmpty():
+        with store.new_version() as version:
+            services.SALARY_CUTS.write_effects(store, version, accepted, ALERT_SALARY)
+            version.replace(NEW_SALARIES, accepted.limit(0))
+            version.note(unstored_batches=0)

@@ -128,7 +128,8 @@ def test_a_salary_call_that_comes_too_late_leaves_no_trace(spark, company, dest)
     source = company()
     for arriving in (queue[2:3], queue[:2], queue):
         add_file(source, "proc_call", arriving)
-        verdicts = call_streams.stream_salary_guard(spark, source, dest)
+        verdicts = call_streams.stream_salary_guard(spark, source, dest, store_after_batches=1)
+    assert tuples(open_source(spark, dest)["employee"].where("emp_id = 41"), "salary") == [(4500,)]
     reasons = [reason for _, reason in tuples(verdicts, "seq", "reason")]
     assert reasons == ["OUT_OF_ORDER", None, None, None]
 
