@@ -116,6 +116,8 @@ def apply_all_or_nothing(
         published = broken.isEmpty()
         if not published:
             version.withdraw(*candidate)
+        elif outcome and (alerts := scripts.alerts(outcome, limits.alert_salary)) is not None:
+            version.append("salary_alert", alerts)
 
     broken_counts = (
         broken.groupBy(*broken.drop("rule_name", "reason", "row_count").columns)

@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,11 +13,13 @@ from tableguard.jobs import equivalent_sql
 from tableguard.plans.replaying import calls
 from tableguard.plans.stores import open_source
 from tableguard.sources.manifest import ManifestLog
+from tableguard.sources.scratch import side_by_side
 from tableguard.streaming import call_streams, change_streams, transaction_stream
 from tests.support.call_model import CallModel
 from tests.support.change_model import TransactionModel
 from tests.support.compare import assert_same_rows, assert_same_tables, run_duckdb, tuples
 from tests.support.databases import (
+    COMPANY,
     CrowdedDatabase,
     add_file,
     call_log,
@@ -130,16 +133,21 @@ def test_transactions_wait_for_their_changes_and_markers(
     assert_same_rows(store["salary_alert"], model.alerts)
 
 
-@pytest.mark.parametrize("counted", [1, 2, 3])
-def test_a_cut_inside_a_transaction_changes_no_verdict(spark, configured, company, dest, counted):
+def test_a_cut_inside_a_transaction_changes_no_verdict(spark, configured, tmp_path):
+    """The marker counts too few changes, just enough or too many."""
     log = change_log([insert("project", 7, "P7", None), insert("project", 8, "P8", None)])
-    source = company(row_change=log[:1], txn_end=[(1, counted)])
-    with configured({settings.BLOCK_BITS: 20}):
+
+    def deliver(counted):
+        early, dest = {"row_change": log[:1], "txn_end": [(1, counted)]}, f"{tmp_path}/to{counted}"
+        source = write_database(tmp_path / f"from{counted}", COMPANY | early)
         so_far = tuples(transaction_stream.stream_change_log(spark, source, dest))
         add_file(source, "row_change", log)
         result = transaction_stream.stream_change_log(spark, source, dest)
-    assert (so_far, tuples(result)) == ([(1, counted == 1)], [(1, counted == 2)])
-    assert open_source(spark, dest)["project"].count() == (6 if counted == 2 else 4)
+        assert (so_far, tuples(result)) == ([(1, counted == 1)], [(1, counted == 2)])
+        assert open_source(spark, dest)["project"].count() == (6 if counted == 2 else 4)
+
+    with configured({settings.BLOCK_BITS: 20}):
+        side_by_side(spark, *(partial(deliver, counted) for counted in (1, 2, 3)))
 
 
 def test_merged_assignments_can_be_booked_on(spark, configured, company, dest):

@@ -225,7 +225,7 @@ def test_the_gate_publishes_steps_together_or_not_at_all(spark, company, dest, s
     report = apply_all_or_nothing(spark, company(), dest, steps=steps)
     store = open_source(spark, dest)
     assert tuples(report, "published") == [(published,)] * 5
-    assert store.published == {"broken_rows", *(CATALOG.keys if published else ())}
+    assert store.published - {"broken_rows"} == {*[*CATALOG.keys, "salary_alert"] * published}
     assert store["department"].count() - 4 == store["employee"].count() - 10 == published
     broken = tuples(store["broken_rows"], "rule_name", "emp_id", "dept_id", "row_count")
     assert broken == ([] if published else [("fk_employee_dept", 90, None, 1)])
