@@ -1,3 +1,3 @@
 """Audit, repair and safely change related tables with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -66,6 +66,8 @@ class TableStore:
         origin = None if origin == self.root else origin
         blank = {"origin": origin, "owner": owner, "tables": {}, "notes": {}, "marks": {}}
         self._manifest = blank | (self._log.read(self.version) if self.version else {})
+        if any("patch" in entry for entry in self._manifest["tables"].values()):
+            raise ValueError(f"{self.root} has the format of release 0.1; snapshot it with that")
         recorded = self._manifest["origin"]
         if origin not in (None, recorded):
             raise ValueError(f"{self.root} was built from {recorded}, not from {origin}")
