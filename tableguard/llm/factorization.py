@@ -48,10 +48,18 @@ class SparseRows(NamedTuple):
 
     def among(self, features: np.ndarray) -> "SparseRows":
         """The rows with only some sorted features, each numbered by its place among them."""
-        kept = np.flatnonzero(np.isin(self.features, features, kind="table"))
+        found = [np.isin(part, features, kind="table") for part in self._parts()]
+        kept = np.flatnonzero(np.concatenate(found))
         places = np.searchsorted(features, self.features[kept])
         return SparseRows(places, np.searchsorted(kept, self.borders))
 
+    def counts(self) -> np.ndarray:
+        """In how many rows each feature occurs."""
+        counts = np.zeros(self.features.max(initial=-1) + 1, np.int32)
+        for part in self._parts():
+            np.add.at(counts, part, np.int32(1))
+        return counts
+
     def row_sums(self, values: np.ndarray) -> np.ndarray:
         """For each row, the sum of the rows of ``values`` that its features name."""
         return _sums(self.owners, values, self.features, self.n_rows)
@@ -60,6 +68,10 @@ class SparseRows(NamedTuple):
         """For each feature, the sum of the rows of ``values`` in which it occurs."""
         return _sums(self.features, values, self.owners, n_features)
 
+    def _parts(self) -> list[np.ndarray]:
+        """NumPy copies its indices to 64 bits, so all entries are gone through in parts."""
+        return np.array_split(self.features, len(self.features) // 2**20 + 1)
+
 
 class FactorizationMachine(NamedTuple):
     """Each feature has a weight, and each pair of features the inner product of their factors.
@@ -97,7 +109,7 @@ def fit_machine(
     if labels.sum() in (0, len(labels)):
         return machine
 
-    counts = np.bincount(rows.features)
+    counts = rows.counts()
     joining = _leaning(rows, labels, counts)
     # A gradient is at most as many standard errors as the square root of the feature's rows.
     eligible = np.flatnonzero(counts >= _MIN_DEVIATION**2)
@@ -171,7 +183,7 @@ def _leaning(rows: SparseRows, labels: np.ndarray, counts: np.ndarray) -> np.nda
         return sum(k * np.log(np.maximum(k, 1) / np.maximum(n, 1)) for k in (ones, n - ones))
 
     features, ones = np.unique(rows.take(np.flatnonzero(labels)).features, return_counts=True)
-    n, all_ones, all_rows = counts[features], labels.sum(), len(labels)
+    n, all_ones, all_rows = counts[features].astype(np.int64), labels.sum(), len(labels)
     apart = log_likelihood(ones, n) + log_likelihood(all_ones - ones, all_rows - n)
     evidence = 2 * (apart - log_likelihood(all_ones, all_rows))
     return features[(n > 1) & (ones * all_rows > n * all_ones) & (evidence > _MIN_EVIDENCE)]
@@ -187,7 +199,7 @@ def _steep(rows: SparseRows, slopes: np.ndarray, features: np.ndarray) -> np.nda
 
 def _paired(rows: SparseRows, errors: np.ndarray, features: np.ndarray) -> np.ndarray:
     """The features that have a partner with which their centred product follows the errors."""
-    shares = (np.bincount(rows.features) / rows.n_rows).astype(np.float32)
+    shares = np.divide(rows.counts(), rows.n_rows, dtype=np.float32)
     misjudged, found = np.flatnonzero(np.abs(errors) > 0.01), [np.zeros(0, int)]
 
     def centred(block: np.ndarray, columns: np.ndarray) -> np.ndarray:

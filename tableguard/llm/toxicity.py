@@ -26,6 +26,7 @@ DWELLING_WORDS = 250
 BUCKET_BITS = 22
 _BASE = 0x9E3779B97F4A7C15
 _CHUNK_BYTES = 2**19
+_PAGE_EXAMPLES = 4096
 
 
 def train_toxicity(
@@ -57,12 +58,25 @@ def train_toxicity(
         return pa.concat_arrays([pa.ListArray.from_arrays(r.borders, r.features) for r in found])
 
     table = materialize(examples.select("text_hash", "toxic", features("text").alias("features")))
-    # An id may come with any number of different texts.
-    first = table.select("text_hash").orderBy("text_hash").limit(max_examples)
-    table = table.join(F.broadcast(first), "text_hash", "left_semi").toArrow().sort_by("text_hash")
-    lists, toxic = table["features"].combine_chunks(), table["toxic"].to_numpy().astype(np.int64)
-    rows = SparseRows(lists.flatten().to_numpy(), lists.offsets.to_numpy())
-    return fit_machine(rows, toxic, n_factors, penalty)
+    return fit_machine(*_collected(table, max_examples), n_factors, penalty)
+
+
+def _collected(examples: DataFrame, max_examples: int) -> tuple[SparseRows, np.ndarray]:
+    """The rows and labels of the first examples by hash, fetched a page at a time into one array.
+
+    The limit applies again because an id may come with any number of different texts.
+    """
+    listed = examples.select("text_hash", F.size("features"), F.col("toxic").cast("bigint"))
+    listed = listed.orderBy("text_hash").limit(max_examples).toArrow()
+    hashes, sizes, toxic = (column.to_numpy() for column in listed.columns)
+    borders = np.append(0, np.cumsum(sizes))
+    features = np.empty(borders[-1], np.int32)
+    for start in range(0, len(hashes), _PAGE_EXAMPLES):
+        end = min(start + _PAGE_EXAMPLES, len(hashes))
+        page = examples.where(F.col("text_hash").between(int(hashes[start]), int(hashes[end - 1])))
+        lists = page.toArrow().sort_by("text_hash")["features"]
+        features[borders[start] : borders[end]] = pc.list_flatten(lists).to_numpy()
+    return SparseRows(features, borders), toxic
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
