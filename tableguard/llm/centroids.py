@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 
 _GRAPH_DEGREE = 16
-_BEAM = 8
+_BEAM = 32
 _ITERATIONS = 8
 
 
@@ -21,9 +21,13 @@ class CentroidGraph(NamedTuple):
     max_norm: float
     # Distances are compared with at least this, so that a ratio to a distance of 0 is defined.
     floor: float
+    # A query's distances are compared with that to its nearest list, or to the one of this rank.
+    yardstick: int = 1
 
 
-def fit_graph(sample: np.ndarray, n_lists: int, max_norm: float) -> CentroidGraph:
+def fit_graph(
+    sample: np.ndarray, n_lists: int, max_norm: float, yardstick: int = 1
+) -> CentroidGraph:
     """Halve the sample by 2-means into ``n_lists`` equal clusters, and link their centres."""
     points = lift_vectors(sample, max_norm)
     centroids = np.array(_balanced_centres(points, n_lists, np.random.default_rng(0)))
@@ -36,7 +40,8 @@ def fit_graph(sample: np.ndarray, n_lists: int, max_norm: float) -> CentroidGrap
     # A ring through all centroids keeps the graph connected, and its chords make it shallow.
     chords = np.arange(n_lists)[:, None] + 2 ** np.arange(n_lists.bit_length())
     neighbours = np.hstack([np.vstack(nearest), chords % n_lists])
-    return CentroidGraph(centroids, neighbours, max_norm, max(spread / 2, 1e-6))
+    yardstick = min(yardstick, n_lists, _BEAM)
+    return CentroidGraph(centroids, neighbours, max_norm, max(spread / 2, 1e-6), yardstick)
 
 
 def assign_lists(
@@ -68,7 +73,7 @@ def select_lists(
 ) -> np.ndarray:
     """Which lists each query reads, as a mask, by a best-first walk of all queries at once.
 
-    These are the lists within ``ratio`` times the distance of the nearest one, however many, and
+    These are the lists within ``ratio`` times the distance of the yardstick, however many, and
     as many more as it takes for their ``residents`` to number ``wanted``.
     """
     points = lift_queries(queries)
@@ -81,7 +86,8 @@ def select_lists(
     while len(rows):
         node = frontier[rows].argmin(axis=1)
         distance = frontier[rows, node]
-        reach = np.maximum(ratio * np.maximum(beam[rows, 0], graph.floor), beam[rows, -1])
+        unit = np.maximum(beam[rows, graph.yardstick - 1], graph.floor)
+        reach = np.maximum(ratio * unit, beam[rows, -1])
         going = np.isfinite(distance) & ((distance <= reach) | (held[rows] < wanted))
         rows, node, distance = rows[going], node[going], distance[going]
         visited[rows, node], frontier[rows, node] = distance, np.inf
@@ -101,8 +107,9 @@ def select_lists(
 
 
 def distance_ratios(graph: CentroidGraph, to_lists: np.ndarray) -> np.ndarray:
-    """Each query's distances to the lists, as multiples of that to its nearest."""
-    return to_lists / np.maximum(to_lists.min(axis=1, keepdims=True), graph.floor)
+    """Each query's distances to the lists, as multiples of that to its yardstick."""
+    rank = graph.yardstick - 1
+    return to_lists / np.maximum(np.partition(to_lists, rank, axis=1)[:, [rank]], graph.floor)
 
 
 def lift_vectors(vectors: np.ndarray, max_norm: float) -> np.ndarray:

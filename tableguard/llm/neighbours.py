@@ -2,7 +2,7 @@
 
 Every vector is posted in the list of its nearest centroid, and in a few more if it lies near their
 boundary. A query walks a graph of the centroids and reads the lists that are not much further away
-than its nearest. How much further is measured, not guessed: a sample of the queries is searched by
+than its nearest few. How much is measured, not guessed: a sample of the queries is searched by
 brute force, and the ratio is set so that they reach the recall asked for.
 """
 
@@ -21,6 +21,8 @@ from tableguard.llm.centroids import CentroidGraph, blocks
 from tableguard.operators.joins import lookup, stack
 from tableguard.sources.scratch import materialize
 
+# The distance to the very nearest centroid is too much a matter of luck to prune by.
+_YARDSTICK = 6
 _FOUND = "query_id long, vec_id long, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _MEASURES = "sample_recall double, sample_postings double"
@@ -40,11 +42,11 @@ def build_index(
     sample_rows: int = 32_768,
     max_lists: int = 4096,
     max_replicas: int = 4,
-    closure: float = 1.1,
+    closure: float = 1.03,
 ) -> list[VectorIndex]:
     """Index every usable ``embedding`` under its ``vec_id``, with one index for each length.
 
-    Centroids are fitted on at most ``sample_rows`` vectors. There are twice as many as the square
+    Centroids are fitted on at most ``sample_rows`` vectors. There are four times the square
     root of the number of vectors, up to ``max_lists``. A vector is posted in up to ``max_replicas``
     lists whose centroids are within ``closure`` times the squared distance of the nearest.
 
@@ -60,8 +62,8 @@ def build_index(
     for width, n_vectors, max_norm in sorted(shapes.collect()):
         own = _one_for_each_id(vectors, width)
         _, sample = _sample(own, sample_rows)
-        n_lists = min(2 * math.isqrt(n_vectors), max_lists, len(sample))
-        graph = centroids.fit_graph(sample, n_lists, max_norm)
+        n_lists = min(4 * math.isqrt(n_vectors), max_lists, len(sample))
+        graph = centroids.fit_graph(sample, n_lists, max_norm, _YARDSTICK)
         indexes.append(_post(own, graph, max_replicas, closure))
     return indexes
 
@@ -181,7 +183,7 @@ def _calibrate(
         if recall >= min(target, 1):
             return ratio, recall, float(np.mean(read @ index.sizes))
         # The walk misses a list if every way to it leads through lists beyond the ratio.
-        ratio += max((ratio - 1) / 8, 0.005)
+        ratio += max((ratio - 1) / 16, 0.002)
 
 
 def _deal(probes: DataFrame, index: VectorIndex, task_rows: int) -> tuple:

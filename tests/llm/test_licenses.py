@@ -42,6 +42,7 @@ def test_every_notice_is_found_at_every_offset_and_not_taken_for_its_siblings(sp
 
 
 def test_notices_in_everyday_wording_get_their_own_label(spark):
+    # These sentences are made up for the test.
     notices = {
         "Distributed under the MIT License. See LICENSE for more.": "MIT",
         "This project is licensed under the terms of the MIT licence": "MIT",

@@ -85,8 +85,8 @@ def test_a_query_reads_an_ever_smaller_share_of_a_growing_table(spark):
         row, *_ = search(spark, list(enumerate(clustered(size).tolist())))
         assert row.sample_recall >= 0.9
         postings.append(row.sample_postings)
-    assert postings[2] / 16 < postings[1] / 4 < postings[0]
-    assert postings[2] < 7 * postings[0] and postings[2] < 32_000 / 80
+    assert postings[1] < 2.5 * postings[0] and postings[2] < 2.5 * postings[1]
+    assert postings[2] < 32_000 / 80
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]])
