@@ -244,14 +244,16 @@ def _nearest(
     vec_ids, vectors = posted["vec_id"].to_numpy(), _matrix(posted["vector"])
     slack = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max(initial=0)
     floor, shortlist = np.full(len(queries), -np.inf), [(np.zeros(0, int), np.zeros(0))]
+    # One place more than k is kept, for the query itself. A replica takes none.
+    leading, counted = np.full((len(queries), k + 1), -np.inf), np.zeros(len(vectors), bool)
     for readers, members in groups:
         members = _without_surplus_copies(members, vec_ids, vectors, k + 1)
+        fresh, counted[members] = ~counted[members], True
         for rows in blocks(readers, max(2**21 // len(members), 1)):
             scores = queries[rows] @ vectors[members].T
-            # One place more than k is kept, for the query itself.
-            if len(members) > k:
-                last = np.partition(scores, -k - 1, axis=1)[:, -k - 1]
-                floor[rows] = np.maximum(floor[rows], last - slack[rows])
+            rivals = np.hstack([leading[rows], scores[:, fresh]])
+            leading[rows] = np.partition(rivals, -k - 1, axis=1)[:, -k - 1 :]
+            floor[rows] = leading[rows, 0] - slack[rows]
             row, member = np.nonzero(scores >= floor[rows, None])
             shortlist.append((rows[row] * len(vectors) + members[member], scores[row, member]))
 
