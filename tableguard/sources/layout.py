@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,16 +33,19 @@ class Layout(NamedTuple):
         return {number for (number,) in typed.select(self._number()).distinct().collect()}
 
     def write(self, rows: DataFrame, path: str) -> dict[int, int]:
-        """Write a folder for each partition that has rows, and return how many each has."""
+        """Write the rows into a folder for each partition, and return how many each has."""
+        if self.count == 1:
+            seen = Observation()
+            rows.observe(seen, F.count("*").alias("rows")).write.parquet(partition_folder(path, 0))
+            return {0: seen.get["rows"]}
         numbered = rows.withColumn(PARTITION, self._number())
         # Rebalancing gives a partition few files, yet spreads that of a hot key over many tasks.
-        spread = numbered.hint("rebalance", PARTITION) if self.count > 1 else numbered
-        spread.write.partitionBy(PARTITION).parquet(path)
+        numbered.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(path)
         written = rows.sparkSession.read.schema(numbered.schema).parquet(path)
         return dict(written.groupBy(PARTITION).count().collect())
 
     def _number(self) -> Column:
-        return F.pmod(F.xxhash64(self.column), F.lit(self.count)) if self.count > 1 else F.lit(0)
+        return F.pmod(F.xxhash64(self.column), F.lit(self.count))
 
 
 def partition_folder(path: str, number: int) -> str:
