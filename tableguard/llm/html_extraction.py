@@ -4,8 +4,8 @@ Pages of one host with similar paths come from the same template. Each page is p
 whose path is nearest to its own, their lines are aligned by a longest common subsequence, and the
 aligned lines are deleted. Two articles may quote the same paragraph, but seldom three in a row, so
 prose has to align with the second nearest too. Inside an ``article`` it has to align with all
-siblings, and to lie before or after the page's own prose. A sibling that shares nearly everything
-is a copy of the page, and is passed over.
+siblings, and to lie before or after the page's headline and own prose. A sibling that shares nearly
+everything is a copy of the page, and is passed over.
 
 Markup decides only what differencing cannot see. Adverts, menus and reader comments differ from
 page to page, and go where they are marked as such.
@@ -182,7 +182,7 @@ def _unshared(lines: list[_Line], outline: np.ndarray, siblings: np.ndarray) ->
 
     everywhere = set.intersection(*witnesses) if len(witnesses) >= WITNESSES else set()
     story = [line for line in lines if _ARTICLE_PROSE in Role(line.role)]
-    own = [line.number for line in story if line not in everywhere]
+    own = [line.number for line in story if line not in everywhere or line.role & Role.HEADLINE]
 
     def is_template(line: _Line) -> bool:
         if _ARTICLE_PROSE in Role(line.role):

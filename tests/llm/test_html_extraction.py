@@ -160,6 +160,11 @@ def test_alignment_finds_notices_in_marked_content_and_spares_print_views(spark)
     assert texts(spark, rows) == Counter(expected)
 
 
+def test_a_series_keeps_the_headline_that_all_its_articles_share(spark):
+    rows = [(n, f"a.example/{n}", f"<article><h1>Digest</h1><p>{prose(n, 9)}") for n in range(4)]
+    assert texts(spark, rows) == Counter((n, f"Digest\n{prose(n, 9)}") for n in range(4))
+
+
 def plainly_differenced(pages):
     """Pair, align and delete, on the lines of each ``(host, path)``. No line repeats in a page."""
 
