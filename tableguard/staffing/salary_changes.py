@@ -19,7 +19,7 @@ from tableguard.functions import first_match, is_true
 from tableguard.operators.constraints import Tables
 from tableguard.operators.joins import flag_matching, lookup, matching, not_matching, stack
 from tableguard.operators.overlays import Overlay
-from tableguard.operators.running import number_rows, running
+from tableguard.operators.running import largest_group, number_rows, running
 from tableguard.sources.scratch import materialize, materialize_and_count, side_by_side
 from tableguard.staffing import errors
 from tableguard.staffing.pay import AS_HEAD, AS_LEAD
@@ -36,13 +36,14 @@ def judge_salary_changes(tables: Tables, changes: DataFrame) -> DataFrame:
     """
     changes, count = materialize_and_count(changes)
     keyed, time_bits = changes.dropna(subset=["emp_id"]), count.bit_length()
-    events = materialize(_events(tables, keyed, count, horizon=2**time_bits))
+    row_bound = largest_group(keyed, ["emp_id"], count) + 2
+    events = materialize(_events(tables, keyed, count, row_bound, horizon=2**time_bits))
     circles = PayCircles(tables, keyed, tables["department"].limit(0), time_bits)
     probes = events.where("heads AND change_id IS NOT NULL AND salary IS NOT NULL").selectExpr(
         *("change_id", "emp_id", "salary", "time - 1 AS time"),
         f"explode(array({staff_of('emp_id')}, {LEADS})) AS circle",
     )
-    careers = _settled_careers(events, materialize(probes), circles, count + 2)
+    careers = _settled_careers(events, materialize(probes), circles, row_bound)
 
     salary = F.expr("if(reason IS NULL, salary, current.salary)").alias("salary")
     details = (F.expr(f"if(hired.time <= time, hired.{name}, NULL) AS {name}") for name in _DETAILS)
@@ -102,7 +103,9 @@ def _in_one_only(left: DataFrame, right: DataFrame) -> DataFrame:
     return both.groupBy(*left.columns).agg(alone).where("alone").drop("alone")
 
 
-def _events(tables: Tables, changes: DataFrame, count: int, horizon: int) -> DataFrame:
+def _events(
+    tables: Tables, changes: DataFrame, count: int, row_bound: int, horizon: int
+) -> DataFrame:
     """The changes at the times from 1, between each employee's stored row and a closing one.
 
     An update to null lets pay start afresh, and so begins a new ``epoch``.
@@ -116,7 +119,7 @@ def _events(tables: Tables, changes: DataFrame, count: int, horizon: int) -> Dat
     rows = flag_matching(stack(rows), tables["department"], AS_HEAD, "heads")
     rows = flag_matching(rows, tables["project"], AS_LEAD, "leads")
     reset = (F.max, F.expr("if(op = 'update' AND salary IS NULL, time, 0)"))
-    return running(rows, ["emp_id"], ["time"], inclusive=True, row_bound=count + 2, epoch=reset)
+    return running(rows, ["emp_id"], ["time"], inclusive=True, row_bound=row_bound, epoch=reset)
 
 
 def _careers(events: DataFrame, objected: DataFrame, row_bound: int) -> DataFrame:
