@@ -26,7 +26,7 @@ from tableguard.operators.folding import Fold, fold_in_order
 from tableguard.operators.joins import flag_matching, lookup, matching, not_matching, stack
 from tableguard.operators.narrowing import narrow
 from tableguard.operators.overlays import Overlay
-from tableguard.operators.running import last_value, running, value_or
+from tableguard.operators.running import largest_group, last_value, running, value_or
 from tableguard.reasons import (
     DUPLICATE_KEY,
     HEAD_OUTEARNED,
@@ -53,7 +53,7 @@ def judge_call_log(tables: Tables, calls: DataFrame, week_limit: Check) -> DataF
     """Add the ``reason`` against each call of a mixed queue."""
     calls = materialize(calls)
     people = calls.where(is_call(_HIRE, _PAY, _MOVE))
-    people = people.join(_judge_people(tables, people, week_limit), "seq")
+    people = materialize(people.join(_judge_people(tables, people, week_limit), "seq"))
     hires = people.where(is_call(_HIRE) & F.isnull("reason"))
     bookings = judge_bookings(tables, calls.where(is_call(*WORKLOAD_PROCEDURES)), hires)
     unknown = calls.where(~is_true(is_call(*TARGETS)))
@@ -82,7 +82,7 @@ def judge_hires(tables: Tables, calls: DataFrame, week_limit: Check) -> DataFram
 def _judge_people(tables: Tables, calls: DataFrame, week_limit: Check) -> DataFrame:
     requests, count = materialize_and_count(_requests(tables, calls, week_limit))
     members = materialize(_stored_members(tables, requests))
-    history = _settled_history(requests, members, count)
+    history = _settled_history(requests, members, largest_group(requests, ["emp_id"], count))
 
     employed, pay = F.col("employed"), F.col("pay")
     reason = first_match(
@@ -99,11 +99,11 @@ def _judge_people(tables: Tables, calls: DataFrame, week_limit: Check) -> DataFr
     return history.select("seq", reason.alias("reason"), salary_after.alias("salary_after"))
 
 
-def _settled_history(requests: DataFrame, members: DataFrame, count: int) -> DataFrame:
+def _settled_history(requests: DataFrame, members: DataFrame, row_bound: int) -> DataFrame:
     """The history whose events are those that the departments have judged."""
     unopposed = requests.withColumn("objection", F.lit(None).cast("string"))
-    answers = _objections(materialize(_histories(unopposed, count)), members)
-    redone = _histories(materialize(requests.join(answers, "seq", "left")), count)
+    answers = _objections(materialize(_histories(unopposed, row_bound)), members)
+    redone = _histories(materialize(requests.join(answers, "seq", "left")), row_bound)
     redone, changed = materialize_and_count(redone, F.expr(_UNJUDGED))
     history, moves = Overlay(redone, "emp_id"), requests.where(is_call(_MOVE))
     while changed:
@@ -115,7 +115,8 @@ def _settled_history(requests: DataFrame, members: DataFrame, count: int) -> Dat
         own = matching(history.rows, people, "emp_id", unique=True)
         own = stack([not_matching(own, turned, "seq", unique=True), turned])
         own = materialize(own.select(*requests.columns, "objection", "judged_event"))
-        redone = _histories(own, count, not_matching(history.rows, people, "emp_id", unique=True))
+        others = not_matching(history.rows, people, "emp_id", unique=True)
+        redone = _histories(own, row_bound, others)
         redone, changed = materialize_and_count(redone, F.expr(_UNJUDGED))
         history = history.replacing(people, redone)
         _LOG.info("Followed %d people again; %d events have changed", followed, changed)
@@ -176,7 +177,7 @@ def _stored_members(tables: Tables, requests: DataFrame) -> DataFrame:
     )
 
 
-def _histories(requests: DataFrame, count: int, *others: DataFrame) -> DataFrame:
+def _histories(requests: DataFrame, row_bound: int, *others: DataFrame) -> DataFrame:
     """Follow each person, taking the calls without an ``objection`` as passed.
 
     Adds whether they are ``employed`` and their ``current_pay`` before each call, their last move
@@ -201,7 +202,7 @@ def _histories(requests: DataFrame, count: int, *others: DataFrame) -> DataFrame
         rows,
         ["emp_id"],
         ["seq"],
-        row_bound=count,
+        row_bound=row_bound,
         moved=last_value("dept_id", "seq", where=moves),
         raised_to=(F.max, F.when(is_call(_PAY) & passed & employed, F.col("pay"))),
     ).withColumn("current_pay", F.greatest("stored_pay", "hired_for", "raised_to"))
