@@ -10,7 +10,8 @@ from tableguard.operators.constraints import Tables
 from tableguard.operators.joins import lookup
 from tableguard.operators.merging import latest
 from tableguard.operators.narrowing import narrow
-from tableguard.operators.running import last_value, running, value_or
+from tableguard.operators.running import largest_group, last_value, running, value_or
+from tableguard.sources.scratch import materialize
 from tableguard.staffing.logs import is_call
 from tableguard.staffing.model import ASSIGNMENT, CATALOG, DEPARTMENT, EMPLOYEE
 
@@ -73,7 +74,8 @@ def _employee_versions(
         for name, setters in _EMPLOYEE_SETTERS.items()
     }
     if len(writers) > 1:
-        calls = running(calls, ["emp_id"], ["seq"], inclusive=True, **values)
+        row_bound = largest_group(calls, ["emp_id"])
+        calls = running(calls, ["emp_id"], ["seq"], inclusive=True, row_bound=row_bound, **values)
     else:
         # Each call overwrites all that the earlier ones set.
         calls = calls.withColumns({name: own for name, (_, own) in values.items()})
@@ -83,4 +85,6 @@ def _employee_versions(
         value_or(name, F.col("stored")[name]).cast(EMPLOYEE[name].dataType).alias(name)
         for name in values
     )
-    return lookup(calls, stored, "emp_id").select("seq", "proc_name", "emp_id", *columns)
+    versions = lookup(calls, stored, "emp_id").select("seq", "proc_name", "emp_id", *columns)
+    # The new table and the alerts read these several times, and each would run the window again.
+    return materialize(versions) if len(writers) > 1 else versions
