@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableguard import reasons
-from tableguard.functions import first_match
+from tableguard.functions import first_match, is_true
 from tableguard.operators.catalog import Catalog
-from tableguard.operators.constraints import Tables, group_sizes
+from tableguard.operators.constraints import ForeignKey, Tables, group_sizes
 from tableguard.operators.joins import flag_matching, matching, stack
 from tableguard.sources.scratch import materialize
 
@@ -23,8 +23,8 @@ def check_changes(catalog: Catalog, tables: Tables, changes: DataFrame) -> DataF
     own_rows = changes.select(
         *change, catalog.row_id().alias("row_id"), catalog.has_null_key().alias("null_key")
     )
-    children = children_of_deleted(catalog, tables, changes.where(deletes))
-    own_rows = flag_matching(own_rows, children, {"row_id": "parent"}, "referenced")
+    blocked = restricted_deletes(catalog, tables, changes)
+    own_rows = flag_matching(own_rows, blocked, {"row_id": "parent"}, "referenced")
     parents = catalog.references(changes.where(~deletes)).selectExpr(*change, "parent AS row_id")
 
     own, stored = F.isnotnull("null_key"), F.col("stored")
@@ -57,16 +57,30 @@ def affected_rows(catalog: Catalog, tables: Tables, changes: DataFrame, scope: s
 
 
 def restricted_deletes(catalog: Catalog, tables: Tables, changes: DataFrame) -> DataFrame:
-    """Each stored ``parent`` that a change deletes, with its ``child_rows`` per constraint."""
-    children = children_of_deleted(catalog, tables, changes.where("op = 'delete'"))
-    return group_sizes(children, ["parent", "constraint_name"], "child_rows")
+    """Each stored ``parent`` that a change deletes, with its ``child_rows`` per constraint.
+
+    Children are counted before the join. The bare copies of a hot key compress so well that Spark
+    would see no skew in them, and would sort them all in one task.
+    """
+    deleted, counts = _deleted_parents(catalog, tables, changes.where("op = 'delete'")), []
+    for fk in catalog.foreign_keys:
+        sizes = group_sizes(tables[fk.table], [fk.column], "child_rows")
+        counts.append(_referring(catalog, sizes, fk, deleted))
+    return stack(counts).select("parent", "constraint_name", "child_rows")
 
 
 def children_of_deleted(catalog: Catalog, tables: Tables, deletes: DataFrame) -> DataFrame:
-    """Each stored ``row_id`` that refers, by ``constraint_name``, to a deleted stored ``parent``.
+    """Each stored ``row_id`` that refers, by ``constraint_name``, to a deleted stored ``parent``."""
+    deleted = _deleted_parents(catalog, tables, deletes)
+    children = (_referring(catalog, tables[fk.table], fk, deleted) for fk in catalog.foreign_keys)
+    return stack(children).select(catalog.row_id().alias("row_id"), "constraint_name", "parent")
+
+
+def _deleted_parents(catalog: Catalog, tables: Tables, deletes: DataFrame) -> DataFrame:
+    """The keys of the stored parents that are deleted, as mixed rows.
 
-    The deleted parents are written out first. Spark then knows their size and, if they are few,
-    filters the large child tables without shuffling them.
+    They are written out. Spark then knows their size and, if they are few, filters the large child
+    tables without shuffling them.
     """
 
     def stored_and_deleted(table: str) -> DataFrame:
@@ -74,16 +88,22 @@ def children_of_deleted(catalog: Catalog, tables: Tables, deletes: DataFrame) ->
         return matching(tables[table].select(*key), own, key)
 
     parents = {name: stored_and_deleted(name) for name in catalog.keys if catalog.children_of(name)}
-    deleted = materialize(catalog.stack(parents, only=parents))
+    return materialize(catalog.stack(parents, only=parents))
 
-    children = []
-    for fk in catalog.foreign_keys:
-        own = deleted.where(F.col("table_name") == fk.parent)
-        rows = matching(tables[fk.table], own, fk.on, unique=True)
-        children.append(catalog.references(rows.withColumn("table_name", F.lit(fk.table)), [fk]))
-    return stack(children).select(catalog.row_id().alias("row_id"), "constraint_name", "parent")
+
+def _referring(catalog: Catalog, rows: DataFrame, fk: ForeignKey, deleted: DataFrame) -> DataFrame:
+    rows = matching(rows, deleted.where(F.col("table_name") == fk.parent), fk.on, unique=True)
+    return catalog.references(rows.withColumn("table_name", F.lit(fk.table)), [fk])
 
 
 def _flag_stored(catalog: Catalog, tables: Tables, rows: DataFrame) -> DataFrame:
-    stored = catalog.stack(tables).select(catalog.row_id().alias("row_id"))
-    return flag_matching(rows, stored, "row_id", "stored", unique=True)
+    """Replace ``row_id`` by whether that row is ``stored``.
+
+    Each table is joined on its bare key, which takes far less memory to sort than a ``row_id``.
+    """
+    rows, table = materialize(rows), F.col("row_id.table_name")
+    flagged = [rows.where(~is_true(table.isin(*catalog.keys))).withColumn("stored", F.lit(False))]
+    for name, key in catalog.keys.items():
+        own = rows.where(table == name).withColumns({part: F.col("row_id")[part] for part in key})
+        flagged.append(flag_matching(own, tables[name], key, "stored", unique=True).drop(*key))
+    return stack(part.drop("row_id") for part in flagged)
